@@ -22,7 +22,7 @@ def squish(text: ColumnOrName) -> Column:
 def is_present(text: ColumnOrName) -> Column:
     """False for blank text, which is null, empty or only white space. Never null."""
     text = as_column(text)
-    return text.isNotNull() & (F.ltrim(text, F.lit(WHITE_SPACE)) != "")
+    return text.isNotNull() & text.rlike(f"[^{WHITE_SPACE}]")
 
 
 def blank_to_null(text: ColumnOrName) -> Column:

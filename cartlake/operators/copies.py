@@ -30,4 +30,11 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
 
     Copies are counted before the shuffle and unfolded after it.
     """
-    return unfold(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "_copies", name)
+    # Grouping would turn -0.0 into 0.0, so doubles are also grouped by sign and then carried over.
+    doubles = [column for column, kind in rows.dtypes if kind in ("double", "float")]
+    others = [column for column in rows.columns if column not in doubles]
+    keys = [key for column in doubles for key in (F.col(column), F.atan2(column, -1.0) < 0)]
+    counted = rows.groupBy(*others, *(key.alias(f"_key{n}") for n, key in enumerate(keys))).agg(
+        F.count("*").alias("_copies"), *(F.first(column).alias(column) for column in doubles)
+    )
+    return unfold(counted.select(*rows.columns, "_copies"), "_copies", name)

@@ -117,10 +117,11 @@ def _moves(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> Dat
     sources = nodes.select(F.col(key).alias("source"), "_node", "out_weight")
     targets = nodes.select(F.col(key).alias("target"), F.col("_node").alias("_next"))
     numbered = lookup(lookup(edges, sources, "source"), targets, "target")
+    # The hub keeps half its walkers for another step, which damps swings to and from it.
     moves = [
         numbered.select("_node", "_next", damping * F.col("weight") / F.col("out_weight")),
         nodes.select("_node", hub, F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)),
-        nodes.select(hub, "_node", F.lit(damping / size)),
-        nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(1 - damping)),
+        nodes.select(hub, "_node", F.lit(0.5 / size)),
+        nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(0.5)),
     ]
     return union_all(move.toDF("_node", "_next", "chance") for move in moves)

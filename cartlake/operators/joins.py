@@ -40,11 +40,6 @@ def with_parent(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return lookup(facts, distinct_ids(parents, key), key, "left_semi").select(*facts.columns)
 
 
-def without_parent(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The facts whose `key` is blank or the id of no parent."""
-    return lookup(facts, distinct_ids(parents, key), key, "left_anti").select(*facts.columns)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and missing ones filled with null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

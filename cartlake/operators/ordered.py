@@ -70,6 +70,7 @@ def group_sum(value: ColumnOrName) -> Measure:
         within=lambda rows: F.sum(value).over(_whole(rows)),
         summary=F.sum(value),
         across=lambda sums, slices: F.sum(sums).over(_whole(slices)),
+        combine=lambda own, inherited: F.coalesce(inherited, own),
     )
 
 

@@ -12,6 +12,7 @@ from cartlake.functions.draws import Draws
 from cartlake.operators.copies import number_copies
 from cartlake.operators.joins import lookup
 from cartlake.operators.ordered import number_rows
+from cartlake.workspace import materialize
 
 _TICKETS = 2**62
 
@@ -48,8 +49,9 @@ def exact_sample(rows: DataFrame, fraction: float, seed: int | str) -> DataFrame
     wanted = size + 10 * math.isqrt(size) + 100
     while True:
         bound = min(_TICKETS, _TICKETS * wanted // population)
-        shortlist = entrants.where(F.col("_ticket") < bound)
-        ranked = number_rows(shortlist, ["_ticket", *rows.columns], "_rank")
-        if bound == _TICKETS or ranked.count() >= size:
-            return ranked.where(F.col("_rank") <= size).select(*rows.columns)
+        shortlist = materialize(entrants.where(F.col("_ticket") < bound))
+        if bound == _TICKETS or shortlist.count() >= size:
+            break
         wanted *= 2
+    ranked = number_rows(shortlist, ["_ticket", *rows.columns], "_rank")
+    return ranked.where(F.col("_rank") <= size).select(*rows.columns)

@@ -48,9 +48,7 @@ class MaintainedTable:
         days = set(feed.days()) - self.applied_days(lake) if days is None else feed.require(days)
         if not days:
             return ChangeCounts()
-        table = self.table(lake)
-        table.recover()
-        counts = self.merge(lake, table, feed.read(days))
+        counts = self.merge(lake, self.table(lake), feed.read(days))
         entry = f"{self._log_folder(lake)}/{uuid.uuid4().hex}.txt"
         Storage(lake.spark, entry).create_text(entry, "\n".join(map(str, sorted(days))))
         return counts

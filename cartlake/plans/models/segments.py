@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from operator import attrgetter
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +29,18 @@ def segment_buyers(lake: Lake, segments: int = SEGMENTS) -> DataFrame:
 
     The scaling and the centres are saved together as a Spark ML pipeline.
     """
-    measures = buying_measures(lake.feed(ORDERS).read())
-    logs = array_to_vector(F.array(*map(F.log1p, MEASURES)))
-    buyers = materialize(measures).withColumn("logs", logs)
-    if buyers.isEmpty():
-        return buyers.drop("logs").withColumn("segment", F.lit(0))
+    measures = materialize(buying_measures(lake.feed(ORDERS).read()))
+    if len(measures.select(*MEASURES).distinct().take(2)) < 2:
+        return measures.withColumn("segment", F.lit(0))
+    buyers = measures.withColumn("logs", array_to_vector(F.array(*map(F.log1p, MEASURES))))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(buyers)
-    scaled = scaler.transform(buyers)
-    starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in START_SEEDS]
-    fits = concurrently(lake.spark, lambda start: start.setMaxIter(60).setTol(0.005).fit(scaled), starts)
-    model = PipelineModel([scaler, min(fits, key=lambda fit: fit.summary.trainingCost)])
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005, predictionCol="segment")
+        return k_means.fit(scaler.transform(buyers))
+
+    best = min(concurrently(lake.spark, fit, START_SEEDS), key=attrgetter("summary.trainingCost"))
+    model = PipelineModel([scaler, best])
     model.save(f"{new_model_folder(lake, 'segments')}/model")
     return model.transform(buyers).select(*measures.columns, "segment")
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Dataset
 from cartlake.functions.draws import hash_inputs
 from cartlake.functions.text import blank_to_null, is_present, squish
-from cartlake.operators.joins import distinct_ids, lookup, union_all
+from cartlake.operators.joins import distinct_ids, lookup, union_all, with_parent
 from cartlake.plans.views import current
-from cartlake.sources.lake import read_feed, read_feed_map
+from cartlake.sources.lake import read_feed, read_feed_map, read_feeds
 
 # Each feed with a feed that it refers to.
 REFERENCES = (
@@ -141,6 +141,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def valid_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order rows whose customer and product both occur in their raw feeds."""
+    orders, customers, products = read_feeds(spark, data_dir, ORDERS, CUSTOMERS, PRODUCTS)
+    return with_parent(with_parent(orders, customers, "customer_id"), products, "product_id")
+
+
 def code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs and transaction codes that different records share, each with its records' ids.
 

@@ -128,6 +128,12 @@ MISSING_PARENTS = " UNION ALL ".join(
     if parent.key in child.schema.names[1:]
 )
 
+ORDERS_WITH_KNOWN_PARENTS = f"""
+SELECT * FROM bronze_orders
+WHERE {present("customer_id")} AND customer_id IN (SELECT customer_id FROM bronze_customers)
+    AND {present("product_id")} AND product_id IN (SELECT product_id FROM bronze_products)
+"""
+
 SHARED_CODES = " UNION ALL ".join(
     f"""
     SELECT '{code}' AS code_type, upper({squish(code)}) AS code,

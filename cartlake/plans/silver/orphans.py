@@ -55,7 +55,6 @@ def hold_and_release(lake: Lake, parents: Parents, days: Collection[date] | None
     """
     feed, holding, released = lake.feed(ORDERS), holding_table(lake), released_table(lake)
     days = feed.require(days)
-    holding.recover()
     valid = first_of_day(feed.read(days), ORDERS).where(has_valid_values(ORDERS))
     candidates = valid.withColumns(standard_forms(ORDERS, lake.vocabulary)).unionByName(
         holding.read(set(holding.days()) - set(days)).drop(*_KNOWN_DAYS)

@@ -26,7 +26,8 @@ def _rounded(*names: str) -> str:
     return ", ".join(f"{money(name)} AS {name}" for name in names)
 
 
-def _tagged(dataset: Dataset, valid: str, orphan_cases: str = "") -> str:
+def _tagged(dataset: Dataset, orphan_cases: str = "") -> str:
+    valid = " AND ".join(_CHECKS[dataset].values())
     same_id_and_day = f"PARTITION BY partition_date, {dataset.key} ORDER BY created_at"
     return f"""(
         SELECT *, CASE
@@ -58,17 +59,16 @@ def _kept(dataset: Dataset, *replacements: str) -> str:
     """
 
 
-_TAGGED = {
-    CUSTOMERS: _tagged(CUSTOMERS, f"regexp_full_match({squish('email')}, '{EMAIL}')"),
-    PRODUCTS: _tagged(PRODUCTS, f"{money('cost_price')} > 0 AND {money('selling_price')} > 0"),
-    PAYMENTS: _tagged(PAYMENTS, f"{money('amount')} > 0"),
-    RETURNS: _tagged(RETURNS, f"{money('refund_amount')} > 0"),
+_CHECKS = {
+    CUSTOMERS: {"email": f"regexp_full_match({squish('email')}, '{EMAIL}')"},
+    PRODUCTS: {name: f"{money(name)} > 0" for name in ("cost_price", "selling_price")},
+    ORDERS: {"quantity": "quantity > 0", "total_amount": f"{money('total_amount')} > 0"},
+    PAYMENTS: {"amount": f"{money('amount')} > 0"},
+    RETURNS: {"refund_amount": f"{money('refund_amount')} > 0"},
 }
-_TAGGED[ORDERS] = _tagged(
-    ORDERS,
-    f"quantity > 0 AND {money('total_amount')} > 0",
-    _orphan_case(CUSTOMERS) + _orphan_case(PRODUCTS),
-)
+
+_TAGGED = {dataset: _tagged(dataset) for dataset in (CUSTOMERS, PRODUCTS, PAYMENTS, RETURNS)}
+_TAGGED[ORDERS] = _tagged(ORDERS, _orphan_case(CUSTOMERS) + _orphan_case(PRODUCTS))
 
 CLEAN_CUSTOMERS = _kept(
     CUSTOMERS,
@@ -117,6 +117,23 @@ SELECT dataset, partition_date, count(*) FILTER (reject_reason IS NULL) AS rows_
 FROM ({_OUTCOMES}) GROUP BY ALL
 """
 
+FAILED_CHECKS = " UNION ALL ".join(
+    f"""
+    SELECT '{dataset.name}' AS dataset, {dataset.key} AS record_id, created_at, partition_date,
+        '{name}' AS column_name, {name} IS NULL AS is_missing
+    FROM bronze_{dataset.name} WHERE NOT coalesce({check}, false)"""
+    for dataset, checks in _CHECKS.items()
+    for name, check in checks.items()
+)
+
+RESPELLED_NAMES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, {name} AS raw_value, {title_case(name)} AS standard_value,
+        count(*) AS row_count
+    FROM bronze_customers WHERE {name} <> {title_case(name)} GROUP BY {name}"""
+    for name in ("customer_name", "city", "state")
+)
+
 HELD_ORDERS = f"""
 SELECT *,
     CASE WHEN customer_known_on IS NOT NULL AND product_known_on IS NOT NULL

@@ -62,6 +62,13 @@ def estimate_active_buyers(sketches: DailyTable) -> DataFrame:
     return calendar.join(active.agg(*estimates), "activity_date", "left").fillna(0)
 
 
+def update_active_buyers(lake: Lake) -> DataFrame:
+    """Sketch the days that have no sketch, and the latest again, and estimate from all sketches."""
+    feed, sketches = lake.feed(ORDERS), buyer_sketches(lake)
+    sketch_buyers(lake, set(feed.days()) - set(sketches.days()) | {feed.latest_day()})
+    return estimate_active_buyers(sketches)
+
+
 def estimate_value_quantiles(orders: DataFrame) -> DataFrame:
     """Per state and category, the exact number of sales and approximate quantiles of their value."""
     cents = (F.col("total_amount") * 100).cast("long")
@@ -114,11 +121,14 @@ def screen_payments(payments: DataFrame, known_orders: DataFrame) -> DataFrame:
     return certainly_absent(cited, "order_id", known_orders)
 
 
+def screen_for_unknown_orders(lake: Lake) -> DataFrame:
+    """Renew the stored filter of order ids and screen all payments against it."""
+    return screen_payments(lake.feed(PAYMENTS).read(), summarize_order_ids(lake))
+
+
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and four-weekly active customers, estimated from stored daily sketches."""
-    lake = Lake.scratch(spark, data_dir)
-    sketch_buyers(lake, lake.feed(ORDERS).days())
-    return estimate_active_buyers(buyer_sketches(lake))
+    return update_active_buyers(Lake.scratch(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +143,4 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reference_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments for unknown orders, found from a stored summary instead of the order history."""
-    known_orders = summarize_order_ids(Lake.scratch(spark, data_dir))
-    return screen_payments(read_feed(spark, data_dir, PAYMENTS), known_orders)
+    return screen_for_unknown_orders(Lake.scratch(spark, data_dir))

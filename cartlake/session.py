@@ -1,26 +1,48 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on any of them."""
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results don't depend on any of these; splitting hot join keys and sizing files do.
 SETTINGS = {
+    # Adaptive execution splits hot join keys and sizes output files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Streams and iterative jobs repeat the same plans, so compiled code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Without its native library, Hadoop starts a `chmod` process for every local file that it writes.
+_FAST_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Local folders are listed faster than a listing job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {_FAST_PROCESS_START}",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", master))
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the choice is left to `spark-submit`."""
-    builder = SparkSession.builder.appName("cartlake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("cartlake").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

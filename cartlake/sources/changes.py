@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import is_one_of
+from cartlake.operators.joins import union_all
 from cartlake.sources.daily import DailyTable, days_in
 from cartlake.workspace import materialize
 
@@ -55,12 +56,13 @@ class Changes:
         """Those days of the table, or all, as they will be. Valid until `apply`."""
         kept = self._table.read(days)
         if self.counts.updated or self.counts.deleted:
-            kept = _by_keys_of(kept, self.old, self._keys, "left_anti")
+            kept = _join(kept, self.old, self._keys, "left_anti")
         new = self.new if days is None else self.new.where(is_one_of(self._table.day_column, days))
         return new.unionByName(kept)
 
     def apply(self) -> ChangeCounts:
         """Write the changes. Inserts alone are appended; otherwise their days are rewritten."""
+        self._table.recover()
         if self.counts.updated or self.counts.deleted:
             self._table.rewrite(self.preview(self.days), self.days)
         elif self.counts.inserted:
@@ -78,41 +80,30 @@ def plan_upsert(
     struct. If it ignores order and repeats, as `max_by` and `min` do, then so does the upsert.
     Of the days that hold none of the incoming keys, only the key columns are read.
     """
-    table.recover()
-    keys = list(keys)
+    incoming = incoming.to(table.schema)
     arriving = incoming.select(*keys).distinct()
     if not table.days():
         days = []
     elif table.day_column in keys:
         days = days_in(incoming, table.day_column)
     else:
-        days = days_in(_by_keys_of(table.read(), arriving, keys, "left_semi"), table.day_column)
-    stored = _by_keys_of(table.read(days), arriving, keys, "left_semi")
-    return Changes(table, keys, _pair_up(table, keys, stored, incoming, merged))
+        days = days_in(_join(table.read(), arriving, keys, "left_semi"), table.day_column)
+    stored = _join(table.read(days), arriving, keys, "left_semi").withColumn("old", F.struct("*"))
+    old = F.first("old", ignorenulls=True).alias("old")
+    pairs = union_all([stored, incoming]).groupBy(*keys).agg(old, merged.alias("new"))
+    return Changes(table, keys, pairs)
 
 
 def plan_restatement(
     table: DailyTable, keys: Sequence[str], stored: DataFrame, restated: DataFrame
 ) -> Changes:
     """The changes that turn `stored`, a part of the table, into `restated`."""
-    return Changes(table, keys, _pair_up(table, keys, stored, restated, _row_from(table, False)))
+    old = stored.to(table.schema).select(*keys, F.struct("*").alias("old"))
+    new = restated.to(table.schema).select(*keys, F.struct("*").alias("new"))
+    return Changes(table, keys, _join(old, new, keys, "full"))
 
 
-def _by_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null is a key value like any other."""
-    wanted = others.select(*(F.col(key).alias(f"_{key}") for key in keys))
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
-
-
-def _row_from(table: DailyTable, stored: bool) -> Column:
-    row = F.when(F.col("_stored") == stored, F.struct(*table.schema.names))
-    return F.first(row, ignorenulls=True)
-
-
-def _pair_up(
-    table: DailyTable, keys: Sequence[str], stored: DataFrame, incoming: DataFrame, new: Column
-) -> DataFrame:
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(
-        incoming.to(table.schema).withColumn("_stored", F.lit(False))
-    )
-    return both.groupBy(*keys).agg(_row_from(table, True).alias("old"), new.alias("new"))
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join in which null is a key value like any other."""
+    right = right.withColumnsRenamed({key: f"_{key}" for key in keys})
+    return left.join(right, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)

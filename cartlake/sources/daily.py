@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions.dates import is_one_of
-from cartlake.sources.storage import DataFile, Storage
+from cartlake.sources.storage import DataFile, Storage, input_bytes
 from cartlake.workspace import materialize
 
 _STAGING_PREFIX = "_rewrite-"
 _STREAM_LOG = "_spark_metadata"
+_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+_SMALL_INPUT_TASKS = 32
 
 Arrange = Callable[[DataFrame], DataFrame]
 
@@ -232,7 +234,11 @@ class DailyTable(DailySource):
         return rows.to(self.schema)
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
+        # Rebalancing gives a small day one file and splits a large one over many tasks. A small
+        # input it would leave to one task, which then creates all days' files one after another.
+        if input_bytes(rows) <= _SMALL_INPUT_BYTES:
+            tasks = min(self.spark.sparkContext.defaultParallelism, _SMALL_INPUT_TASKS)
+            return rows.repartition(tasks, self.day_column)
         return rows.hint("rebalance", self.day_column)
 
     def _overwrite(self, rows: DataFrame, days: set[date], arrange: Arrange) -> None:

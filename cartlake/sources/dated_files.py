@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
@@ -52,9 +51,9 @@ class DatedFiles(DailySource):
         `spark.sql.legacy.parquet.nanosAsLong`, which is turned on for the session if one is met.
         """
         paths = defaultdict(list)
-        for day in self.days():
-            if days is None or day in days:
-                paths[self._encoding(self.day_path(day))].append(self.day_path(day))
+        for path in (self.day_path(day) for day in self.days() if days is None or day in days):
+            if encoding := self._encoding(path):
+                paths[encoding].append(path)
         nothing = self.spark.createDataFrame([], self.schema).limit(0)
         return union_all([nothing, *(self._read_alike(*group) for group in paths.items())])
 
@@ -65,7 +64,7 @@ class DatedFiles(DailySource):
             staged.append(rows)
             days = staged.days()
             if taken := sorted(set(days) & set(self.days())):
-                raise FileExistsError(self.day_path(taken[0]))
+                raise FileExistsError(f"{self.day_path(taken[0])} already exists")
             for day in days:
                 files = staged.files(day)
                 entry = files[0].path if len(files) == 1 else staged.day_path(day)
@@ -77,12 +76,15 @@ class DatedFiles(DailySource):
         table.replace(self.read(days), days)
         return days
 
-    def _encoding(self, path: str) -> _Encoding:
+    def _encoding(self, path: str) -> _Encoding | None:
+        """None for a day without columns, which is how pandas stores an empty list of rows."""
         file = next(self._storage.data_files(path), None)
-        schema = self._storage.parquet_schema(file.path) if file else ""
+        types = self._storage.parquet_types(file.path) if file else {}
+        if not types:
+            return None
         return _Encoding(
-            in_nanoseconds=frozenset(re.findall(r"(\w+) \(TIMESTAMP\(NANOS", schema)),
-            untyped=frozenset(re.findall(r"(\w+) \(UNKNOWN\)", schema)),
+            in_nanoseconds=frozenset(n for n, kind in types.items() if "TIMESTAMP(NANOS" in kind),
+            untyped=frozenset(n for n, kind in types.items() if kind == "UNKNOWN"),
         )
 
     def _read_alike(self, encoding: _Encoding, paths: list[str]) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class DataFile(NamedTuple):
@@ -15,6 +16,12 @@ class DataFile(NamedTuple):
     size: int
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` are computed from, known without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
+
+
 class Storage:
     """The Hadoop file system that holds `root`, be it local, HDFS or an object store."""
 
@@ -66,15 +73,13 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def parquet_schema(self, path: str) -> str:
-        """A Parquet file's own schema as text, including types that Spark doesn't have."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromPath(self._path(path), self._settings)
-        reader = parquet.ParquetFileReader.open(source)
-        try:
-            return reader.getFileMetaData().getSchema().toString()
-        finally:
-            reader.close()
+    def parquet_types(self, path: str) -> dict[str, str]:
+        """A Parquet file's columns with their logical types, including those that Spark lacks."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        parts = getattr(self._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+        footer = reader.readFooter(self._settings, self._path(path), parts.SKIP_ROW_GROUPS)
+        schema = footer.getFileMetaData().getSchema().toString()
+        return dict(re.findall(r"(\w+)(?: \((.+)\))?(?: = \d+)?;", schema))
 
     def temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new folder in `parent` that is removed when this application ends."""

@@ -23,7 +23,8 @@ from cartlake.datasets import (
 from cartlake.functions.dates import month_start
 from cartlake.functions.money import money
 from cartlake.functions.text import is_present
-from cartlake.plans.silver.rules import Parents, clean_unique, has_valid_values
+from cartlake.plans.silver.jobs import stored_parents
+from cartlake.plans.silver.rules import Parents, clean_unique, first_of_day, has_valid_values
 from cartlake.sources.changes import plan_restatement, plan_upsert
 from cartlake.sources.daily import DailyTable
 from cartlake.sources.lake import Lake
@@ -46,13 +47,16 @@ def start_ingest(lake: Lake, inbox: Inbox, dataset: Dataset) -> StreamingQuery:
     return writer.format("parquet").partitionBy(table.day_column).start(table.path)
 
 
-def start_silver_orders(lake: Lake, inbox: Inbox, parents: Parents) -> StreamingQuery:
-    """Keep `silver/orders` equal to what the daily job makes of the rows that have arrived."""
+def start_silver_orders(lake: Lake, inbox: Inbox, parents: Parents | None = None) -> StreamingQuery:
+    """Keep `silver/orders` equal to what the daily job makes of the rows that have arrived.
+
+    References are checked against `parents`, by default Silver's as they are at the start.
+    """
     first_days = {
         parent: materialize(
             rows.groupBy(parent.key).agg(F.min("partition_date").alias("partition_date"))
         )
-        for parent, rows in parents.items()
+        for parent, rows in (parents or stored_parents(lake, ORDERS)).items()
     }
     apply = partial(apply_orders_to_silver, parents=first_days)
     return start_batches(inbox.stream(lake.spark, ORDERS), lake, inbox, "silver_orders", apply)
@@ -60,23 +64,21 @@ def start_silver_orders(lake: Lake, inbox: Inbox, parents: Parents) -> Streaming
 
 def apply_orders_to_silver(lake: Lake, orders: DataFrame, parents: Parents) -> None:
     """Clean one batch. An earlier row that arrives late displaces the one kept for its id and day."""
-    # Rejected rows are remembered as well, since they keep their later duplicates out.
+    # When each id first came on a day is remembered apart from Silver, because a rejected row
+    # keeps its later duplicates out too.
     keys = ["order_id", "partition_date"]
-    firsts = plan_upsert(
-        lake.table("state/first_order_of_day", ORDERS.schema),
-        keys,
-        orders.where(is_present("order_id")),
-        F.min_by(F.struct(*ORDERS.schema.names), "created_at"),
-    )
+    state = lake.table("state/first_order_of_day", orders.select(*keys, "created_at").schema)
+    first = F.min_by(F.struct(*state.schema.names), "created_at")
+    firsts = plan_upsert(state, keys, orders.where(is_present("order_id")), first)
     if not firsts:
         return
     silver = lake.silver(ORDERS)
-    silver.recover()
+    winners = first_of_day(orders, ORDERS).join(firsts.new, keys, "left_semi")
     counts = plan_restatement(
         silver,
         keys,
         stored=silver.read(firsts.days).join(firsts.new, keys, "left_semi"),
-        restated=clean_unique(firsts.new, ORDERS, lake.vocabulary, parents),
+        restated=clean_unique(winners, ORDERS, lake.vocabulary, parents),
     ).apply()
     firsts.apply()
     kept = counts.inserted + counts.updated

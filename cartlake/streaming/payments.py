@@ -124,7 +124,6 @@ def _apply_failures(lake: Lake, failures: DataFrame) -> None:
         nearby, "customer_id", "failed_at", minutes(ALERT_MINUTES), "recent_failures"
     )
     alerts = alerts_table(lake)
-    alerts.recover()
     plan_restatement(
         alerts,
         ["payment_id"],
@@ -164,7 +163,6 @@ def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
     successes.append(paid)
 
     matches = matches_table(lake)
-    matches.recover()
     stored = materialize(with_parent(matches.read(), events, "order_id"))
     orders = (
         union_all([stored, events.where(~is_payment).withColumnRenamed("created_at", "placed_at")])

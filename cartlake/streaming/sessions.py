@@ -68,7 +68,6 @@ def _apply_orders(lake: Lake, orders: DataFrame) -> None:
 
 def _restate_sessions(sessions: DailyTable, orders: Changes) -> None:
     """Redo each affected customer's sessions from the first one that their changes can reach."""
-    sessions.recover()
     reach = (
         orders.old.unionByName(orders.new)
         .dropna(subset="customer_id")
@@ -91,6 +90,6 @@ def _restate_sessions(sessions: DailyTable, orders: Changes) -> None:
     plan_restatement(
         sessions,
         ["customer_id", "session_start"],
-        stored=reopened.drop("since"),
+        stored=reopened,
         restated=restated.withColumn("end_day", day_of("session_end")),
     ).apply()
