@@ -1,0 +1,60 @@
+"""Fixtures for all tests."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from cartlake.session import build_session
+from cartlake.sources.lake import Lake
+from tests.odd_feeds import odd_feeds
+from tests.support import settings, write_feeds
+
+
+@pytest.fixture(scope="session")
+def spark():
+    # A zone with daylight saving shows up any code that lets the session's zone touch a timestamp.
+    session = build_session("local[*]", {"spark.sql.session.timeZone": "America/New_York"})
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def test_data() -> Path:
+    """The folder that holds the shop's exports at several scales."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def shop_dir(test_data) -> str:
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("odd"), odd_feeds(seed=1))
+
+
+@pytest.fixture(params=["shop_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """The shop's data as it is planned by default, and the odd rows spread over many tasks."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("many_tasks")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    """An empty lake."""
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Plan as for large data: shuffles aren't merged into one task, and nothing is small."""
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, as_if_large):
+        yield
