@@ -84,7 +84,7 @@ def page_rank(
     for end, total in (("target", "in_weight"), ("source", "out_weight")):
         weights = edges.groupBy(end).agg(F.sum("weight")).toDF(key, total)
         nodes = nodes.join(weights, key, "left").fillna(0, total)
-    # The numbers are stored with their nodes before anything uses them, so retries can't shift them.
+    # The numbers are stored before anything uses them, so a retried task can't shift them.
     nodes = materialize(nodes.withColumn("_node", F.monotonically_increasing_id()))
     size = nodes.count()
     if size == 0:

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.text import is_present
 
+ROWS_PER_SALT = 50_000
+MAX_SALTS = 4096
+
+# Any further key holds under 1% of the rows and is left to adaptive execution.
+MAX_SALTED_KEYS = 100
+
+_SAMPLED_PER_SALT = 50
+_SALT = "_salt"
 _KEY_HASH = "_key_hash"
 
 
@@ -30,6 +38,26 @@ def lookup(
     return facts.join(parents, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def salted_lookup(
+    facts: DataFrame, parents: DataFrame, on: str, how: str = "inner", *, raw: DataFrame
+) -> DataFrame:
+    """A `lookup` for facts that may be mostly identical copies.
+
+    Copies compress so well that adaptive execution, which goes by bytes, overlooks them. So hot
+    keys are found by counting a sample of `raw`, the stored rows behind `facts`, which runs a job.
+    Their facts are salted with their input split and their parents repeated for every salt.
+    """
+    sampled = raw.select(on).sample(_SAMPLED_PER_SALT / ROWS_PER_SALT, seed=0).groupBy(on).count()
+    needed = sampled.select(F.hash(on), F.ceil(F.col("count") / _SAMPLED_PER_SALT).alias("salts"))
+    hot = dict(needed.where("salts > 1").orderBy(F.desc("salts")).take(MAX_SALTED_KEYS))
+    if not hot:
+        return lookup(facts, parents, on, how)
+    salts = F.when(F.hash(on).isin(*hot), min(max(hot.values()), MAX_SALTS)).otherwise(1)
+    facts = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
+    parents = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(facts, parents, [on, _SALT], how).drop(_SALT)
+
+
 def distinct_ids(rows: DataFrame, key: str) -> DataFrame:
     """The different non-blank values of an id column."""
     return rows.select(key).where(is_present(key)).distinct()

@@ -40,10 +40,13 @@ def count_patterns(records: DataFrame, fields: Sequence[str]) -> dict[Pattern, i
         .collect()
     )
     at_least = {pattern: int(doubled.get(n, 0)) // 2 for n, pattern in enumerate(patterns)}
-    return {
-        pattern: sum((-1) ** len(more - pattern) * n for more, n in at_least.items() if more >= pattern)
-        for pattern in patterns
-    }
+
+    def exactly(pattern: Pattern) -> int:
+        # Inclusion and exclusion over the patterns that contain this one.
+        wider = (other for other in patterns if other >= pattern)
+        return sum((-1) ** len(other - pattern) * at_least[other] for other in wider)
+
+    return {pattern: exactly(pattern) for pattern in patterns}
 
 
 def match_probabilities(
@@ -80,7 +83,7 @@ def match_probabilities(
 def link_records(
     records: DataFrame, key: str, comparisons: Iterable[Iterable[str]], threshold: float
 ) -> DataFrame:
-    """Edges from `key` to `anchor` that connect all pairs whose `probability` reaches `threshold`."""
+    """Edges from `key` to `anchor` that join all pairs with a `probability` >= `threshold`."""
     groups = [frozenset(group) for group in comparisons]
     chances = match_probabilities(count_patterns(records, sorted(chain(*groups))), groups)
     # Records grouped by a pattern may agree on more, so it is only as sure as its least superset.
@@ -94,7 +97,7 @@ def link_records(
 
 
 def _values_by_pattern(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """Each record once per pattern whose text fields it has, with the pattern's index and values."""
+    """Each record once per pattern whose text fields it has, with its index and values."""
     values = F.array(*(F.array(*sorted(pattern)) for pattern in patterns))
     listed = F.posexplode(values.cast("array<array<string>>")).alias("_pattern", "_values")
     complete = F.size(F.array_compact("_values")) == F.size("_values")

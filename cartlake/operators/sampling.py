@@ -23,10 +23,10 @@ def assign_random(facts: DataFrame, parents: DataFrame, draw: Column) -> DataFra
     `draw` is a random bigint per fact. The parents are numbered in the order of their values and
     joined by number, so neither side has to fit on one machine.
     """
-    numbered = number_rows(parents, parents.columns, "_parent_no")
-    parent_count = numbered.count()
+    parent_count = parents.count()
     if parent_count == 0:
         raise ValueError(f"There are no parents to draw {parents.columns[0]} from")
+    numbered = number_rows(parents, parents.columns, "_parent_no")
     drawn = facts.withColumn("_parent_no", F.pmod(draw, parent_count) + 1)
     return lookup(drawn, numbered, "_parent_no").drop("_parent_no")
 

@@ -66,7 +66,7 @@ def within_one_edit(records: DataFrame, key: str, text: str, groups: Sequence[st
 
 
 def _candidate_pairs(spellings: DataFrame, text: str, groups: Sequence[str]) -> DataFrame:
-    """Pairs that are equal with the same position cut from both, or any position from the longer."""
+    """Pairs that are equal once the same position is cut from both, or any from the longer."""
     piece = F.col("piece")
     cut_piece = F.overlay(piece, F.lit(""), "cut", 1)
     shortened = (

@@ -55,12 +55,12 @@ def with_trailing_count(
     An event adds one when it happens and takes one off when it expires, and the count is read off
     the running sum. Unlike a self-join, this stays linear in a burst.
     """
-
-    def step(when: Column, turn: int, change: int) -> Column:
-        return F.struct(when.alias("_time"), F.lit(turn).alias("_turn"), F.lit(change).alias("_step"))
-
     # Within one instant, all arrivals come before the readings, and those before the expiries.
-    steps = F.array(step(F.col(time), 0, 1), step(F.col(time), 1, 0), step(F.col(time) + span, 2, -1))
-    timeline = in_order(events.select("*", F.inline(steps)), [key], ["_time", "_turn"])
+    turns = [(F.col(time), 1), (F.col(time), 0), (F.col(time) + span, -1)]
+    steps = [
+        F.struct(moment.alias("_time"), F.lit(turn).alias("_turn"), F.lit(step).alias("_step"))
+        for turn, (moment, step) in enumerate(turns)
+    ]
+    timeline = in_order(events.select("*", F.inline(F.array(*steps))), [key], ["_time", "_turn"])
     readings = timeline.measure(**{name: running_sum("_step")}).rows().where(F.col("_step") == 0)
     return readings.select(*events.columns, name)

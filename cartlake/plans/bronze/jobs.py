@@ -30,9 +30,8 @@ log = logging.getLogger(__name__)
 
 
 class Appended(NamedTuple):
-    """A batch's rows, the partition that took them, and the number of rows it now holds."""
+    """The partition that took a batch, and the number of rows it now holds."""
 
-    rows: DataFrame
     path: str
     total_rows: int
 
@@ -68,21 +67,27 @@ def _append(lake: Lake, dataset: Dataset, run: Run, rows: DataFrame) -> Appended
     table = lake.bronze(dataset)
     total = table.append_to_day(rows, run.run_date)
     log.info("%s now holds %d rows", table.day_path(run.run_date), total)
-    return Appended(rows, table.day_path(run.run_date), total)
+    return Appended(table.day_path(run.run_date), total)
+
+
+def _stored(lake: Lake, dataset: Dataset) -> DataFrame:
+    return lake.bronze(dataset).read().to(dataset.clean_schema)
 
 
 def bronze_customers_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce as many new customers as the feed has rows, for its latest day."""
     lake = Lake.scratch(spark, data_dir)
     feed = lake.feed(CUSTOMERS)
-    return append_customers(lake, Run(feed.latest_day()), feed.read().count()).rows
+    append_customers(lake, Run(feed.latest_day()), feed.read().count())
+    return _stored(lake, CUSTOMERS)
 
 
 def bronze_products_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce as many new products as the feed has rows, for its latest day."""
     lake = Lake.scratch(spark, data_dir)
     feed = lake.feed(PRODUCTS)
-    return append_products(lake, Run(feed.latest_day()), feed.read().count()).rows
+    append_products(lake, Run(feed.latest_day()), feed.read().count())
+    return _stored(lake, PRODUCTS)
 
 
 def bronze_orders_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +95,19 @@ def bronze_orders_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, data_dir)
     customers = lake.feed(CUSTOMERS)
     run = Run(max(customers.latest_day(), lake.feed(PRODUCTS).latest_day()))
-    return append_orders(lake, run, ORDERS_PER_CUSTOMER * customers.read().count()).rows
+    append_orders(lake, run, ORDERS_PER_CUSTOMER * customers.read().count())
+    return _stored(lake, ORDERS)
 
 
 def bronze_payments_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the payments for the latest day of orders."""
     lake = Lake.scratch(spark, data_dir)
-    return append_payments(lake, Run(lake.feed(ORDERS).latest_day())).rows
+    append_payments(lake, Run(lake.feed(ORDERS).latest_day()))
+    return _stored(lake, PAYMENTS)
 
 
 def bronze_returns_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce returns for 5% of the latest day's delivered orders."""
     lake = Lake.scratch(spark, data_dir)
-    return append_returns(lake, Run(lake.feed(ORDERS).latest_day()), TYPICAL_RETURN_RATE).rows
+    append_returns(lake, Run(lake.feed(ORDERS).latest_day()), TYPICAL_RETURN_RATE)
+    return _stored(lake, RETURNS)

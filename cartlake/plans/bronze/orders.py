@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.datasets import CUSTOMERS, ORDERS, PRODUCTS
 from cartlake.functions.draws import Draws
 from cartlake.functions.money import line_total, money
-from cartlake.operators.joins import distinct_ids, lookup
+from cartlake.operators.joins import distinct_ids, salted_lookup
 from cartlake.operators.records import latest
 from cartlake.operators.sampling import assign_random, exact_sample
 from cartlake.plans.bronze.generators import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
@@ -27,8 +27,10 @@ def with_current_attributes(
     goods = latest(
         versions(products, PRODUCTS, *PRODUCT_ATTRIBUTES, "selling_price"), ["product_id"]
     ).select("product_id", *PRODUCT_ATTRIBUTES, money("selling_price").alias("unit_price"))
-    enriched = lookup(orders.select(*facts, "quantity"), buyers.drop("created_at"), "customer_id")
-    return lookup(enriched, goods, "product_id").select(
+    enriched = orders.select(*facts, "quantity")
+    for key, parents in (("customer_id", buyers.drop("created_at")), ("product_id", goods)):
+        enriched = salted_lookup(enriched, parents, key, raw=orders)
+    return enriched.select(
         *facts,
         *CUSTOMER_ATTRIBUTES,
         *PRODUCT_ATTRIBUTES,

@@ -71,7 +71,8 @@ def track_cohorts(orders: DataFrame) -> DataFrame:
         .groupBy("cohort_week", weeks_since)
         .agg(F.count("*").alias("active_customers"), sum_money("revenue").alias("revenue"))
     )
-    size = F.first("active_customers").over(Window.partitionBy("cohort_week").orderBy("weeks_since"))
+    from_week_zero = Window.partitionBy("cohort_week").orderBy("weeks_since")
+    size = F.first("active_customers").over(from_week_zero)
     return cohorts.select(
         "cohort_week",
         "weeks_since",

@@ -19,7 +19,7 @@ from cartlake.operators.graphs import connected_components
 from cartlake.operators.joins import lookup
 from cartlake.operators.linkage import link_records
 from cartlake.sources.lake import Lake
-from cartlake.workspace import materialize, save_table
+from cartlake.workspace import materialize
 
 MATCH_THRESHOLD = 0.9
 
@@ -69,7 +69,7 @@ def match_accounts(customers: DataFrame, threshold: float = MATCH_THRESHOLD) ->
         accounts.select("customer_id"), links.select("customer_id", "anchor"), "person_id"
     )
     best_links = (
-        links.select(F.explode(F.array("customer_id", "anchor")).alias("customer_id"), "probability")
+        links.withColumn("customer_id", F.explode(F.array("customer_id", "anchor")))
         .groupBy("customer_id")
         .agg(F.max("probability").alias("match_probability"))
     )
@@ -80,9 +80,9 @@ def merge_accounts(customers: DataFrame, people: DataFrame) -> DataFrame:
     """One record per person.
 
     The name is the spelling on most of their accounts, and among those the oldest. Email, phone,
-    place and level are the newest usable ones. `match_probability` is that of the least sure account.
+    place and level are the newest usable ones. `match_probability` is the least sure account's.
     """
-    rows = lookup(customers, people.select("customer_id", "person_id"), "customer_id")
+    rows = lookup(customers.distinct(), people.select("customer_id", "person_id"), "customer_id")
     spellings = (
         rows.where(is_present("customer_name"))
         .groupBy("person_id", title_case("customer_name").alias("name"))
@@ -107,15 +107,24 @@ def merge_accounts(customers: DataFrame, people: DataFrame) -> DataFrame:
     return (
         sizes.join(details, "person_id")
         .join(names, "person_id", "left")
-        .select(*sizes.columns, "customer_name", "place.*", *details.drop("person_id", "place").columns)
+        .select(
+            *sizes.columns,
+            "customer_name",
+            "email",
+            "phone",
+            "place.*",
+            "loyalty_level",
+            "signup_date",
+            "last_seen",
+        )
     )
 
 
 def write_golden_records(lake: Lake) -> DataFrame:
     """Store `identity/accounts`, which maps accounts to people, and `identity/people`."""
     customers = lake.feed(CUSTOMERS).read()
-    people = save_table(match_accounts(customers), lake.path("identity/accounts"))
-    return save_table(merge_accounts(customers, people), lake.path("identity/people"))
+    people = lake.save("identity/accounts", match_accounts(customers))
+    return lake.save("identity/people", merge_accounts(customers, people))
 
 
 def customer_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def cluster_accounts(customers: DataFrame) -> DataFrame:
     # An email key has an @ and a phone key doesn't, so the two kinds can share a column.
     contact = F.explode(F.array(email_key("email"), phone_key("phone"))).alias("contact")
     contacts = versions(customers, CUSTOMERS, "email", "phone").select("customer_id", contact)
-    edges = star_edges(contacts.dropna(), "customer_id", ["contact"]).drop("contact")
+    edges = star_edges(contacts.dropna().distinct(), "customer_id", ["contact"]).drop("contact")
     accounts = connected_components(distinct_ids(customers, "customer_id"), edges, "cluster_id")
     sizes = accounts.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(accounts, sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

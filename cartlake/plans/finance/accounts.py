@@ -19,13 +19,12 @@ from cartlake.plans.views import (
     sales,
 )
 from cartlake.sources.lake import Lake, read_feeds
-from cartlake.workspace import save_table
 
 
 def build_order_fact(orders: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per booked order with what was paid and refunded.
 
-    Payments and returns are summed per order first, so the joins are one to one and multiply nothing.
+    Payments and returns are summed per order first, so the joins multiply nothing.
     """
     last_payment = F.max(F.struct("created_at", "payment_id", "payment_method"))
     paid = (
@@ -69,7 +68,7 @@ def build_order_fact(orders: DataFrame, payments: DataFrame, returns: DataFrame)
 def write_order_fact(lake: Lake) -> DataFrame:
     """Store the order facts as `reports/order_fact`, in place of the last run's."""
     facts = build_order_fact(*read_feeds(lake.spark, lake.data_dir, ORDERS, PAYMENTS, RETURNS))
-    return save_table(facts, lake.path("reports/order_fact"))
+    return lake.save("reports/order_fact", facts)
 
 
 def build_ledger(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ class MaintainedTable:
         folder = self._log_folder(lake)
         storage = Storage(lake.spark, folder)
         files = (f"{folder}/{name}" for name in storage.names(folder) if name.endswith(".txt"))
-        return {date.fromisoformat(day) for file in files for day in storage.read_text(file).split()}
+        days = (day for file in files for day in storage.read_text(file).split())
+        return set(map(date.fromisoformat, days))
 
     def update(self, lake: Lake, days: Collection[date] | None = None) -> ChangeCounts:
         """Apply the named raw days, by default those not applied yet. No other raw day is read.

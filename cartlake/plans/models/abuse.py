@@ -59,8 +59,13 @@ def count_signals(orders: DataFrame, payments: DataFrame, returns: DataFrame) ->
         is_failed().cast("int").alias("failed_payments"),
     )
     counts = [F.sum(name).alias(name) for name in ("order_count", "payment_count", *SIGNALS)]
-    customers = union_all([by_order, by_payment]).dropna(subset="customer_id").groupBy("customer_id")
-    return customers.agg(*counts, sum_money("refunded_amount").alias("refunded_amount")).fillna(0)
+    return (
+        union_all([by_order, by_payment])
+        .dropna(subset="customer_id")
+        .groupBy("customer_id")
+        .agg(*counts, sum_money("refunded_amount").alias("refunded_amount"))
+        .fillna(0)
+    )
 
 
 def _surprise(seen: Column, expected: Column) -> Column:

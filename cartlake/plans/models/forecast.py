@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from cartlake.datasets import ORDERS
 from cartlake.functions.dates import day_of, each_day
 from cartlake.functions.money import sum_units
-from cartlake.plans.models.training import new_model_folder, report_quality
+from cartlake.plans.models.training import ModelRun
 from cartlake.plans.views import Calendar, original
 from cartlake.sources.lake import Lake
 from cartlake.vocabulary import Vocabulary
-from cartlake.workspace import save_table
 
 HORIZON_DAYS = 14
 
@@ -21,7 +20,7 @@ CYCLE_DAYS = 28
 
 
 def daily_units(orders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The `units` ordered per category and day. `step` counts days from the start of the horizon."""
+    """The `units` ordered per category and day. `step` counts days from the horizon's start."""
     calendar = Calendar.of(orders)
     horizon_start = calendar.days_before_end(HORIZON_DAYS - 1)
     ordered = (
@@ -60,7 +59,8 @@ def extrapolate(series: DataFrame) -> DataFrame:
     growth = F.try_divide(
         F.sum(offset * F.log1p(seen)).over(category), F.sum(offset * offset).over(category)
     )
-    levels = [F.avg(seen / F.col("trend")).over(days) for days in (same_point, same_weekday, category)]
+    level = F.avg(seen / F.col("trend"))
+    levels = [level.over(days) for days in (same_point, same_weekday, category)]
     baseline = F.sum(F.when(step.between(-CYCLE_DAYS, -1), seen).otherwise(0)).over(category)
     return (
         series.withColumn("offset", seen_step - F.avg(seen_step).over(same_point))
@@ -80,14 +80,14 @@ def extrapolate(series: DataFrame) -> DataFrame:
 
 def forecast_demand(lake: Lake) -> DataFrame:
     """Store a forecast of the last two weeks, and report its error beside the flat baseline's."""
-    folder = new_model_folder(lake, "demand")
+    run = ModelRun(lake, "demand")
     series = daily_units(lake.feed(ORDERS).read(), lake.vocabulary)
-    forecast = save_table(extrapolate(series), f"{folder}/forecast")
+    forecast = run.save("forecast", extrapolate(series))
     errors = [
         F.sum(F.abs(F.col(f"{name}_units") - F.col("actual_units"))).alias(f"{name}_error")
         for name in ("forecast", "baseline")
     ]
-    report_quality(forecast.agg(*errors), folder)
+    run.report_quality(forecast.agg(*errors))
     return forecast.drop("baseline_units")
 
 

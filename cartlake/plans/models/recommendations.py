@@ -16,11 +16,11 @@ from cartlake.functions.dates import day_of
 from cartlake.operators.copies import unfold
 from cartlake.operators.joins import lookup, union_all
 from cartlake.operators.ordered import number_rows
-from cartlake.plans.models.training import new_model_folder, report_quality
+from cartlake.plans.models.training import ModelRun
 from cartlake.plans.sales.paths import purchases_of, with_previous_product
 from cartlake.plans.views import Calendar
 from cartlake.sources.lake import Lake
-from cartlake.workspace import materialize, save_table
+from cartlake.workspace import materialize
 
 HOLDOUT_DAYS = 14
 RECOMMENDATIONS = 10
@@ -62,7 +62,8 @@ def score_candidates(history: DataFrame, count: int = RECOMMENDATIONS) -> DataFr
     reach = owned.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
     places = unfold(reach, "reach", "place").withColumn("place", F.col("place") + 1)
     best_sellers = lookup(places, products, "place").drop("place")
-    rules = lookup(find_companions(steps), products.withColumnRenamed("product_id", "companion"), "companion")
+    as_companions = products.withColumnRenamed("product_id", "companion")
+    rules = lookup(find_companions(steps), as_companions, "companion")
     companions = lookup(owned, rules, "product_id").select(
         "customer_id", F.col("companion").alias("product_id"), "popularity", "confidence"
     )
@@ -73,7 +74,7 @@ def score_candidates(history: DataFrame, count: int = RECOMMENDATIONS) -> DataFr
         .join(owned, _PURCHASE, "left_anti")
     )
     mean_confidence = F.coalesce("confidence", F.lit(0.0)) / (F.col("reach") - count)
-    # Rounding hides the order of the floating-point sum, which would otherwise break ties at random.
+    # Rounding hides the order of the floating-point sum, which would break ties at random.
     score = F.round(F.col("popularity") + mean_confidence, 14).alias("score")
     return lookup(candidates, reach, "customer_id").select(*_PURCHASE, "popularity", score)
 
@@ -93,15 +94,15 @@ def recommend(lake: Lake) -> DataFrame:
     purchases = materialize(purchases_of(orders))
     is_history = day_of("created_at") <= Calendar.of(orders).days_before_end(HOLDOUT_DAYS)
     candidates = materialize(score_candidates(purchases.where(is_history)))
-    folder = new_model_folder(lake, "recommendations")
-    chosen = save_table(top_per_customer(candidates, "score"), f"{folder}/recommendations")
+    run = ModelRun(lake, "recommendations")
+    chosen = run.save("recommendations", top_per_customer(candidates, "score"))
 
     offers = {"hits": chosen, "best_seller_hits": top_per_customer(candidates, "popularity")}
     taken = union_all(
         offer.select(*_PURCHASE, F.lit(name).alias("offer")) for name, offer in offers.items()
     ).join(purchases.where(~is_history).select(*_PURCHASE).distinct(), _PURCHASE)
     hits = taken.select("offer", "customer_id").distinct()
-    report_quality(hits.agg(*(F.count_if(F.col("offer") == n).alias(n) for n in offers)), folder)
+    run.report_quality(hits.agg(*(F.count_if(F.col("offer") == n).alias(n) for n in offers)))
     return chosen
 
 

@@ -9,7 +9,7 @@ from cartlake.datasets import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, RETURNS
 from cartlake.functions.dates import day_of, epoch_seconds
 from cartlake.operators.joins import distinct_ids, lookup
 from cartlake.operators.records import earliest
-from cartlake.plans.models.training import HOLDOUT_DAYS, new_model_folder, train_and_score
+from cartlake.plans.models.training import HOLDOUT_DAYS, ModelRun, train_and_score
 from cartlake.plans.views import (
     Calendar,
     comparable,
@@ -37,11 +37,12 @@ def _log_amount(amount: str) -> Column:
 
 
 def score_return_risk(lake: Lake) -> DataFrame:
-    """Learn from older delivered orders which come back, and score those of the last three weeks."""
+    """Learn which delivered orders come back, and score those of the last three weeks."""
     orders = lake.feed(ORDERS).read()
     cutoff = Calendar.of(orders).days_before_end(HOLDOUT_DAYS)
     details = ["product_id", "category", "total_amount", "estimated_delivery_days"]
-    delivered = current(orders, ORDERS, "order_status", *details).where("order_status = 'delivered'")
+    is_delivered = F.col("order_status") == "delivered"
+    delivered = current(orders, ORDERS, "order_status", *details).where(is_delivered)
     products = current(lake.feed(PRODUCTS).read(), PRODUCTS, "rating", "category").select(
         "product_id", "rating", F.col("category").alias("listed_category")
     )
@@ -62,8 +63,8 @@ def score_return_risk(lake: Lake) -> DataFrame:
         "slowness": F.when(delivery_days.between(1, 30), delivery_days / TYPICAL_DELIVERY_DAYS - 1),
         "log_amount": _log_amount("total_amount"),
     }
-    folder = new_model_folder(lake, "return_risk")
-    return train_and_score(examples, features, folder, "return_probability")
+    run = ModelRun(lake, "return_risk")
+    return train_and_score(examples, features, run, "return_probability")
 
 
 def _recent_outcomes(events: DataFrame, key: str) -> DataFrame:
@@ -116,8 +117,8 @@ def score_payment_failures(lake: Lake) -> DataFrame:
         (F.col("outcome") == "failed").alias("has_failed"),
         *attempts.drop("payment_id").columns,
     )
-    folder = new_model_folder(lake, "payment_failure")
-    return train_and_score(examples, features, folder, "failure_probability")
+    run = ModelRun(lake, "payment_failure")
+    return train_and_score(examples, features, run, "failure_probability")
 
 
 def _buyers_as_of(active_days: DataFrame, customers: DataFrame, day: Column) -> DataFrame:
@@ -156,8 +157,8 @@ def score_repeat_purchases(lake: Lake) -> DataFrame:
         "log_active_days": F.log("active_days"),
         "log_recent_days": F.log1p("recent_days"),
     }
-    folder = new_model_folder(lake, "repeat_purchase")
-    return train_and_score(examples, features, folder, "repeat_probability")
+    run = ModelRun(lake, "repeat_purchase")
+    return train_and_score(examples, features, run, "repeat_probability")
 
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

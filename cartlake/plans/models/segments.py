@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import ORDERS
 from cartlake.plans.customers.behaviour import buying_measures
-from cartlake.plans.models.training import new_model_folder
+from cartlake.plans.models.training import ModelRun
 from cartlake.sources.lake import Lake
 from cartlake.workspace import concurrently, materialize
 
@@ -41,7 +41,7 @@ def segment_buyers(lake: Lake, segments: int = SEGMENTS) -> DataFrame:
 
     best = min(concurrently(lake.spark, fit, START_SEEDS), key=attrgetter("summary.trainingCost"))
     model = PipelineModel([scaler, best])
-    model.save(f"{new_model_folder(lake, 'segments')}/model")
+    model.save(ModelRun(lake, "segments").model_path)
     return model.transform(buyers).select(*measures.columns, "segment")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlake.operators.joins import union_all
 from cartlake.sources.lake import Lake
 from cartlake.sources.storage import Storage
-from cartlake.workspace import materialize, save_table
+from cartlake.workspace import materialize
 
 HOLDOUT_DAYS = 21
 HASHED_FEATURES = 4096
@@ -27,22 +27,28 @@ PENALTY_EXAMPLES = 3
 log = logging.getLogger(__name__)
 
 
-def new_model_folder(lake: Lake, name: str) -> str:
-    """The next free `models/<name>/<version>`. Earlier versions stay usable."""
-    parent = lake.path(f"models/{name}")
-    versions = [int(entry) for entry in Storage(lake.spark, parent).names(parent) if entry.isdigit()]
-    return f"{parent}/{max(versions, default=0) + 1}"
+class ModelRun:
+    """One training of a model, stored under `models/<name>/<version>` beside the earlier ones."""
 
+    def __init__(self, lake: Lake, name: str):
+        parent = lake.path(f"models/{name}")
+        versions = [int(n) for n in Storage(lake.spark, parent).names(parent) if n.isdigit()]
+        self._lake = lake
+        self._folder = f"models/{name}/{max(versions, default=0) + 1}"
+        self.model_path = lake.path(f"{self._folder}/model")
 
-def report_quality(measures: DataFrame, folder: str) -> None:
-    """Store and log a one-row table of quality measures."""
-    log.info("%s: %s", folder, save_table(measures, f"{folder}/quality").first().asDict())
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._lake.save(f"{self._folder}/{name}", rows)
+
+    def report_quality(self, measures: DataFrame) -> None:
+        """Store and log a one-row table of quality measures."""
+        log.info("%s: %s", self._folder, self.save("quality", measures).first().asDict())
 
 
 def train_and_score(
-    examples: DataFrame, features: Mapping[str, Column], folder: str, probability: str
+    examples: DataFrame, features: Mapping[str, Column], run: ModelRun, probability: str
 ) -> DataFrame:
-    """Fit a logistic regression, save it in `folder` and score the held-out rows from that copy.
+    """Fit a logistic regression, save it and score the held-out rows from that copy.
 
     `examples` starts with an id and a boolean label, and has a boolean `held_out`. Text features
     are categories, and numbers should be centred and of about unit size. A null feature or an
@@ -52,7 +58,7 @@ def train_and_score(
     inputs = (feature.alias(name) for name, feature in features.items())
     target = F.col(label).cast("double").alias("label")
     examples = materialize(examples.select(key, label, target, "held_out", *inputs))
-    # Laplace smoothing: one featureless example per label keeps the fit finite if a label is absent.
+    # Laplace smoothing: one featureless example per label keeps the fit finite if one is absent.
     smoothing = examples.sparkSession.range(2, numPartitions=1).toDF("label")
     training = union_all([examples.where(~F.col("held_out")), smoothing])
 
@@ -62,16 +68,16 @@ def train_and_score(
     regression = LogisticRegression(
         regParam=PENALTY_EXAMPLES / training.count(), standardization=False, tol=1e-5
     )
-    Pipeline(stages=[hasher, regression]).fit(training).save(f"{folder}/model")
+    Pipeline(stages=[hasher, regression]).fit(training).save(run.model_path)
 
-    predictions = PipelineModel.load(f"{folder}/model").transform(examples.where("held_out"))
+    predictions = PipelineModel.load(run.model_path).transform(examples.where("held_out"))
     score = vector_to_array(F.col("probability"))[1].alias(probability)
-    scores = save_table(predictions.select(key, label, score), f"{folder}/scores")
+    scores = run.save("scores", predictions.select(key, label, score))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
     quality = scores.agg(
         F.count("*").alias("held_out"),
         F.count_if(label).alias("positives"),
         F.lit(evaluator.evaluate(scores.select(probability, target))).alias("area_under_roc"),
     )
-    report_quality(quality, folder)
+    run.report_quality(quality)
     return scores

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Dataset
 from cartlake.functions.draws import hash_inputs
 from cartlake.functions.text import blank_to_null, is_present, squish
-from cartlake.operators.joins import distinct_ids, lookup, union_all, with_parent
+from cartlake.operators.joins import distinct_ids, lookup, salted_lookup, union_all
 from cartlake.plans.views import current
-from cartlake.sources.lake import read_feed, read_feed_map, read_feeds
+from cartlake.sources.lake import read_feed, read_feed_map
 
 # Each feed with a feed that it refers to.
 REFERENCES = (
@@ -85,6 +85,14 @@ def missing_parents(raw: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return missing.withColumnRenamed(key, "missing_id")
 
 
+def resolvable_rows(raw: DataFrame, parents_by_key: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows in which each of the keys is the id of one of its parents."""
+    kept = raw
+    for key, parents in parents_by_key.items():
+        kept = salted_lookup(kept, distinct_ids(parents, key), key, "left_semi", raw=raw)
+    return kept.select(*raw.columns)
+
+
 def records_sharing_a_code(raw: DataFrame, dataset: Dataset, code: str) -> DataFrame:
     """One row per `code` and `record_id` for the codes that `id_count` >= 2 records hold."""
     holders = (
@@ -102,7 +110,9 @@ def impossible_dates(feeds: Mapping[Dataset, DataFrame]) -> DataFrame:
     for rule in DATE_RULES.values():
         needed[rule.dataset] |= {rule.record_date, rule.parent.key}
         needed[rule.parent] |= {rule.parent_date}
-    records = {dataset: current(feeds[dataset], dataset, *sorted(needed[dataset])) for dataset in feeds}
+    records = {
+        dataset: current(raw, dataset, *sorted(needed[dataset])) for dataset, raw in feeds.items()
+    }
 
     def violations(name: str, rule: DateRule) -> DataFrame:
         children = records[rule.dataset].select(rule.dataset.key, rule.parent.key, rule.record_date)
@@ -143,8 +153,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order rows whose customer and product both occur in their raw feeds."""
-    orders, customers, products = read_feeds(spark, data_dir, ORDERS, CUSTOMERS, PRODUCTS)
-    return with_parent(with_parent(orders, customers, "customer_id"), products, "product_id")
+    parents = {parent.key: read_feed(spark, data_dir, parent) for parent in (CUSTOMERS, PRODUCTS)}
+    return resolvable_rows(read_feed(spark, data_dir, ORDERS), parents)
 
 
 def code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

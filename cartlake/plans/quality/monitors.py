@@ -121,7 +121,7 @@ def measure_status_drift(payments: DataFrame) -> DataFrame:
         .groupBy("partition_date")
         .agg(*(F.count_if(status == name).alias(f"{name}_count") for name in weights))
     )
-    # The distance is kept as a fraction of whole numbers, so a day right on the limit isn't flagged.
+    # The distance stays a fraction of whole numbers, so a day right on the limit isn't flagged.
     whole = sum(weights.values())
     total = sum(F.col(f"{name}_count") for name in weights)
     gap = sum(F.abs(F.col(f"{name}_count") * whole - total * w) for name, w in weights.items())

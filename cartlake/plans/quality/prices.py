@@ -63,7 +63,8 @@ def compare_with_list_prices(orders: DataFrame, products: DataFrame) -> DataFram
         comparable(PRODUCTS, "selling_price").alias("list_price"),
         F.col("created_at").alias("list_price_since"),
     )
-    priced = as_of_join(placed, prices.dropna(), "product_id", "ordered_at", "list_price_since")
+    prices = prices.dropna().distinct()
+    priced = as_of_join(placed, prices, "product_id", "ordered_at", "list_price_since")
     return priced.withColumn("verdict", compare("unit_price", "list_price", "equal"))
 
 

@@ -151,7 +151,8 @@ SELECT code_type, code, unnest(record_ids) AS record_id, id_count FROM ({SHARED_
 IMPOSSIBLE_DATES = " UNION ALL ".join(
     f"""
     SELECT '{rule}' AS rule_name, c.{child.key} AS record_id, p.{parent.key} AS parent_id,
-        c.{own} AS record_date, p.{other} AS parent_date, (p.{other} - c.{own})::INTEGER AS days_early
+        c.{own} AS record_date, p.{other} AS parent_date,
+        (p.{other} - c.{own})::INTEGER AS days_early
     FROM {current(child)} c JOIN {current(parent)} p ON c.{parent.key} = p.{parent.key}
     WHERE c.{own} < p.{other}"""
     for rule, child, own, parent, other in (

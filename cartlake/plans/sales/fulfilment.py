@@ -25,7 +25,7 @@ def time_status_changes(orders: DataFrame) -> DataFrame:
     Consecutive rows of an order with the same status are one stay, timed from the first of them.
     """
     statuses = versions(orders, ORDERS, "order_status").where(is_present("order_status"))
-    statuses = statuses.withColumn("order_status", fold("order_status"))
+    statuses = statuses.withColumn("order_status", fold("order_status")).distinct()
     stays = (
         in_order(statuses, ["order_id"], ["created_at"])
         .measure(row_before=previous_row("order_status"))

@@ -57,7 +57,7 @@ def margin_by_supplier(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
     costed = current(products, PRODUCTS, "supplier", "category", "cost_price")
     cost = F.col("units").cast(WHOLE_NUMBER) * F.col("cost_price")
-    margins = (
+    return (
         sold.join(costed.dropna(subset="cost_price"), "product_id")
         .groupBy("supplier", "category")
         .agg(
@@ -67,8 +67,8 @@ def margin_by_supplier(orders: DataFrame, products: DataFrame) -> DataFrame:
             F.sum(cost).try_cast(TOTAL).alias("cost"),
         )
         .withColumn("gross_profit", (F.col("revenue") - F.col("cost")).cast(TOTAL))
+        .withColumn("margin_ratio", F.col("gross_profit").cast("double") / F.col("revenue"))
     )
-    return margins.withColumn("margin_ratio", F.col("gross_profit").cast("double") / F.col("revenue"))
 
 
 def roll_sales_by_state(orders: DataFrame) -> DataFrame:

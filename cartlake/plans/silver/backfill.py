@@ -74,6 +74,8 @@ def stored_days(lake: Lake) -> DataFrame:
     )
     days = ["dataset", "partition_date"]
     stored = ids.groupBy(*days).agg(
-        F.count("*").alias("rows_stored"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+        F.count("*").alias("rows_stored"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
     )
     return RunLog(lake).read().select(*days).join(stored, days, "left").fillna(0, "rows_stored")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import DATASETS, ORDERS, TEXT, Dataset, schema_of, types_of
 from cartlake.functions.text import blank_to_null, is_present
-from cartlake.operators.joins import union_all
+from cartlake.operators.joins import salted_lookup, union_all
 from cartlake.operators.records import earliest, flag_repeats
 from cartlake.plans.silver.rules import (
     DUPLICATE_KEY,
@@ -26,7 +27,7 @@ from cartlake.plans.silver.rules import (
 )
 from cartlake.sources.daily import DailyTable
 from cartlake.sources.lake import Lake
-from cartlake.workspace import concurrently, save_table
+from cartlake.workspace import concurrently
 
 
 def tag_rejects(raw: DataFrame, dataset: Dataset, parents: Parents = NO_PARENTS) -> DataFrame:
@@ -37,7 +38,7 @@ def tag_rejects(raw: DataFrame, dataset: Dataset, parents: Parents = NO_PARENTS)
         .when(F.col("_is_repeat"), DUPLICATE_KEY)
         .otherwise(content_reason(dataset))
     )
-    judged = with_known_days(flagged, dataset, parents)
+    judged = with_known_days(flagged, dataset, parents, partial(salted_lookup, raw=raw))
     return judged.select(*raw.columns, reason.alias("reject_reason"))
 
 
@@ -92,7 +93,7 @@ def write_audit(lake: Lake) -> DataFrame:
         count_outcomes(lake.feed(dataset).read(), dataset, parents_from_feeds(lake, dataset))
         for dataset in DATASETS
     )
-    return save_table(audit, lake.path("reports/cleaning_audit"))
+    return lake.save("reports/cleaning_audit", audit)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

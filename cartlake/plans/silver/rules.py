@@ -11,7 +11,7 @@ Every day is cleaned on its own. A row is rejected for the first of these reason
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from types import MappingProxyType
@@ -100,13 +100,15 @@ def known_on(parent: Dataset) -> str:
     return f"{parent.record}_known_on"
 
 
-def with_known_days(rows: DataFrame, dataset: Dataset, parents: Parents) -> DataFrame:
+def with_known_days(
+    rows: DataFrame, dataset: Dataset, parents: Parents, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Add the first day on which each of a row's parents is in the clean layer, or null."""
     for parent in RULES[dataset].parents:
         if parent not in parents:
             raise ValueError(f"Cleaning {dataset.name} needs the clean {parent.name}")
         first_day = F.min("partition_date").alias(known_on(parent))
-        rows = lookup(rows, parents[parent].groupBy(parent.key).agg(first_day), parent.key, "left")
+        rows = join(rows, parents[parent].groupBy(parent.key).agg(first_day), parent.key, "left")
     return rows
 
 

@@ -17,7 +17,6 @@ from cartlake.operators.membership import bloom_filter, certainly_absent
 from cartlake.plans.views import sales
 from cartlake.sources.daily import DailyTable
 from cartlake.sources.lake import Lake, read_feed
-from cartlake.workspace import save_table
 
 BUYER_SPANS = (1, 7, 28)
 
@@ -70,7 +69,7 @@ def update_active_buyers(lake: Lake) -> DataFrame:
 
 
 def estimate_value_quantiles(orders: DataFrame) -> DataFrame:
-    """Per state and category, the exact number of sales and approximate quantiles of their value."""
+    """Per state and category, the number of sales and approximate quantiles of their value."""
     cents = (F.col("total_amount") * 100).cast("long")
     sketch = F.percentile_approx(cents, list(VALUE_QUANTILES.values()), QUANTILE_ACCURACY)
     quantiles = [
@@ -105,10 +104,10 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = HOT_SH
 
 
 def summarize_order_ids(lake: Lake) -> DataFrame:
-    """Store a Bloom filter of all order ids as `sketches/order_ids`: under 3 bytes per order row."""
+    """Store a Bloom filter of all order ids as `sketches/order_ids`: under 3 bytes per row."""
     orders = lake.feed(ORDERS).read()
     bloom = bloom_filter(orders.where(is_present("order_id")), "order_id", orders.count())
-    return save_table(bloom, lake.path("sketches/order_ids"))
+    return lake.save("sketches/order_ids", bloom)
 
 
 def screen_payments(payments: DataFrame, known_orders: DataFrame) -> DataFrame:

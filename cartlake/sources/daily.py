@@ -159,7 +159,8 @@ class DailyTable(DailySource):
         """Append rows, and report each of their days' `rows_added` and now stored `total_rows`."""
         added = materialize(rows.groupBy(self.day_column).agg(F.count("*").alias("rows_added")))
         self.append(rows)
-        totals = self.row_counts(days_in(added, self.day_column)).toDF(self.day_column, "total_rows")
+        stored = self.row_counts(days_in(added, self.day_column))
+        totals = stored.withColumnRenamed("row_count", "total_rows")
         return materialize(added.join(totals, self.day_column))
 
     def append_to_day(self, rows: DataFrame, day: date) -> int:
@@ -175,7 +176,7 @@ class DailyTable(DailySource):
         table, use `rewrite` instead.
         """
         self.recover()
-        self._overwrite(self._conform(rows), set(days), self._by_day)
+        self._overwrite(self._conform(rows), set(days))
 
     def rewrite(
         self,
@@ -198,7 +199,7 @@ class DailyTable(DailySource):
             if check:
                 check(self._scan(f"{folder}/rows", None))
             self._storage.create_text(f"{folder}/days", "\n".join(map(date.isoformat, days)))
-            self._publish(_Rewrite(folder, set(days)), arrange or self._by_day)
+            self._publish(_Rewrite(folder, set(days)), arrange)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after its rows had been staged."""
@@ -206,7 +207,7 @@ class DailyTable(DailySource):
         if _STREAM_LOG in names:
             raise PermissionError(f"{self.path} is written by a stream and takes no other writes")
         if rewrite := self._unfinished_rewrite(names):
-            self._publish(rewrite, self._by_day)
+            self._publish(rewrite)
 
     def _days_among(self, names: list[str]) -> set[date]:
         return {parse_day(name, prefix=f"{self.day_column}=") for name in names} - {None}
@@ -218,7 +219,7 @@ class DailyTable(DailySource):
                 return _Rewrite(folder, set(map(date.fromisoformat, days)))
         return None
 
-    def _publish(self, rewrite: _Rewrite, arrange: Arrange) -> None:
+    def _publish(self, rewrite: _Rewrite, arrange: Arrange | None = None) -> None:
         self._overwrite(self._scan(f"{rewrite.folder}/rows", None), rewrite.days, arrange)
         self._storage.rename(f"{rewrite.folder}/days", f"{rewrite.folder}/days.published")
 
@@ -241,15 +242,16 @@ class DailyTable(DailySource):
             return rows.repartition(tasks, self.day_column)
         return rows.hint("rebalance", self.day_column)
 
-    def _overwrite(self, rows: DataFrame, days: set[date], arrange: Arrange) -> None:
+    def _overwrite(self, rows: DataFrame, days: set[date], arrange: Arrange | None = None) -> None:
+        rows = rows.where(is_one_of(self.day_column, days))
+        if arrange or len(days) > 1:
+            rows = (arrange or self._by_day)(rows)
         # A dynamic overwrite skips days that get no rows. Those are recognised afterwards by a
         # missing folder or by a file that is still there, and are written as empty days.
         held = days & self._days_among(self._storage.names(self.path))
         old_files = {day: next(self._storage.data_files(self.day_path(day)), None) for day in held}
-        writer = arrange(rows.where(is_one_of(self.day_column, days))).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, partitionBy=self.day_column
-        )
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.day_column).parquet(self.path)
         missing = days - self._days_among(self._storage.names(self.path))
         stale = {day for day, old in old_files.items() if old and self._storage.exists(old.path)}
         for day in missing | stale:

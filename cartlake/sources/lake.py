@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,9 @@ class Lake:
         return cls(spark, scratch_path(spark, "lake"), data_dir)
 
     def path(self, name: str) -> str:
+        """Where a table lies. A name can't lead to the root itself or out of it."""
+        if not re.fullmatch(r"\w+(/\w+)*", name):
+            raise ValueError(f"{name!r} is not a table name")
         return f"{self.root}/{name}"
 
     def table(
@@ -49,6 +53,11 @@ class Lake:
     ) -> DailyTable:
         return DailyTable(self.spark, self.path(name), schema, day_column)
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store `rows` as the lake's unpartitioned table of that name, and read them back."""
+        rows.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def bronze(self, dataset: Dataset) -> DailyTable:
         return self.table(f"bronze/{dataset.name}", dataset.schema)
 

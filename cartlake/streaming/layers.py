@@ -63,7 +63,7 @@ def start_silver_orders(lake: Lake, inbox: Inbox, parents: Parents | None = None
 
 
 def apply_orders_to_silver(lake: Lake, orders: DataFrame, parents: Parents) -> None:
-    """Clean one batch. An earlier row that arrives late displaces the one kept for its id and day."""
+    """Clean one batch. An earlier row that arrives late displaces the one that was kept."""
     # When each id first came on a day is remembered apart from Silver, because a rejected row
     # keeps its later duplicates out too.
     keys = ["order_id", "partition_date"]

@@ -11,18 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.datasets import BOOLEAN, DATE, LONG, ORDERS, PAYMENTS, TEXT, TIMESTAMP, schema_of
-from cartlake.functions.dates import (
-    day_of,
-    epoch_seconds,
-    hour_start,
-    is_one_of,
-    minutes,
-    month_start,
-)
+from cartlake.functions.dates import day_of, hour_start, is_one_of, minutes
 from cartlake.functions.text import fold, is_present
 from cartlake.operators.joins import lookup, union_all, with_parent
 from cartlake.operators.timelines import with_trailing_count
-from cartlake.plans.views import is_failed, versions
+from cartlake.plans.views import versions
 from cartlake.sources.changes import plan_restatement, plan_upsert
 from cartlake.sources.daily import DailyTable, days_in
 from cartlake.sources.lake import Lake
@@ -51,44 +44,45 @@ def health_table(lake: Lake) -> DailyTable:
         event_count=LONG,
         failed_count=LONG,
         is_outage=BOOLEAN,
-        month=DATE,
+        day=DATE,
     )
-    return lake.table("reports/payment_health", schema, "month")
-
+    return lake.table("reports/payment_health", schema, "day")
 
-def start_health(lake: Lake, inbox: Inbox, max_lateness: str | None = None) -> StreamingQuery:
-    """Count payment events and failures per hour and method, and flag outages.
 
-    Replays are recognised in Spark's state store, which holds every event unless `max_lateness`,
-    such as `"14 days"`, lets it forget older ones and ignore rows that are later still.
-    """
-    labels = ["payment_method", "payment_status"]
-    events = versions(inbox.stream(lake.spark, PAYMENTS), PAYMENTS, *labels).withColumns(
-        {
-            **{name: fold(name) for name in labels},
-            "instant": F.timestamp_seconds(epoch_seconds("created_at")),
-        }
+def hourly_health(events: DataFrame) -> DataFrame:
+    """Per hour and method, the distinct `events`, how many failed, and if that is an outage."""
+    total, failed = F.count("*"), F.count_if("failed")
+    often_failing = failed * OUTAGE_SHARE.denominator >= total * OUTAGE_SHARE.numerator
+    return events.groupBy(hour_start("created_at").alias("hour_start"), "payment_method").agg(
+        total.alias("event_count"),
+        failed.alias("failed_count"),
+        ((failed >= OUTAGE_FAILURES) & often_failing).alias("is_outage"),
     )
-    if max_lateness:
-        events = events.withWatermark("instant", max_lateness)
-    hours = (
-        events.dropDuplicates(["payment_id", "created_at", "instant"])
-        .withColumn("hour_start", hour_start("created_at"))
-        .groupBy(F.window("instant", "1 hour"), "hour_start", "payment_method")
-        .agg(F.count("*").alias("event_count"), F.count_if(is_failed()).alias("failed_count"))
-    )
-    return start_batches(hours, lake, inbox, "payment_health", _store_hours)
 
 
-def _store_hours(lake: Lake, hours: DataFrame) -> None:
-    failed, events = F.col("failed_count"), F.col("event_count")
-    is_outage = (failed >= OUTAGE_FAILURES) & (
-        failed * OUTAGE_SHARE.denominator >= events * OUTAGE_SHARE.numerator
+def start_health(lake: Lake, inbox: Inbox) -> StreamingQuery:
+    """Keep the hourly figures. A replayed row counts once, and a later version counts again."""
+    payments = inbox.stream(lake.spark, PAYMENTS).where(is_present("payment_id"))
+    events = payments.select(
+        "payment_id",
+        "created_at",
+        fold("payment_method").alias("payment_method"),
+        (fold("payment_status") == "failed").alias("failed"),
+        day_of("created_at").alias("day"),
     )
-    figures = hours.withColumns({"is_outage": is_outage, "month": month_start("hour_start")})
-    health = health_table(lake)
-    fullest = F.max_by(F.struct(*health.schema.names), "event_count")
-    plan_upsert(health, ["month", "hour_start", "payment_method"], figures, fullest).apply()
+    return start_batches(events, lake, inbox, "payment_health", _apply_events)
+
+
+def _apply_events(lake: Lake, events: DataFrame) -> None:
+    # A replay has its original's timestamp, so only the batch's own days are searched for it.
+    seen = lake.table("state/payment_events", events.schema, "day")
+    any_copy = F.first(F.struct(*seen.schema.names))
+    changes = plan_upsert(seen, ["payment_id", "created_at", "day"], events, any_copy)
+    if not changes:
+        return
+    figures = hourly_health(changes.preview(changes.days))
+    health_table(lake).replace(figures.withColumn("day", day_of("hour_start")), changes.days)
+    changes.apply()
 
 
 def alerts_table(lake: Lake) -> DailyTable:
@@ -123,12 +117,13 @@ def _apply_failures(lake: Lake, failures: DataFrame) -> None:
     counted = with_trailing_count(
         nearby, "customer_id", "failed_at", minutes(ALERT_MINUTES), "recent_failures"
     )
+    is_alarming = F.col("recent_failures") >= ALERT_FAILURES
     alerts = alerts_table(lake)
     plan_restatement(
         alerts,
         ["payment_id"],
         stored=with_parent(alerts.read(days), customers, "customer_id"),
-        restated=counted.where(is_one_of("day", days) & (F.col("recent_failures") >= ALERT_FAILURES)),
+        restated=counted.where(is_one_of("day", days) & is_alarming),
     ).apply()
     changes.apply()
 
@@ -160,7 +155,7 @@ def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
     is_payment = F.col("payment_id").isNotNull()
     paid = events.where(is_payment).withColumn("day", day_of("created_at"))
     successes = lake.table("state/successful_payments", paid.schema, "day")
-    successes.append(paid)
+    successes.append(paid.distinct())
 
     matches = matches_table(lake)
     stored = materialize(with_parent(matches.read(), events, "order_id"))

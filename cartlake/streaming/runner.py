@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.datasets import Dataset
 from cartlake.sources.lake import Lake
+from cartlake.workspace import short_lived_results
 
 PROGRESS_SECONDS = 10
 
@@ -46,8 +47,12 @@ def start_batches(
     rows: DataFrame, lake: Lake, inbox: Inbox, name: str, apply: Callable[[Lake, DataFrame], None]
 ) -> StreamingQuery:
     """Start a stream that hands each batch to `apply`, and the last one again after a failure."""
-    writer = writer_for(rows, lake, inbox, name).outputMode("update")
-    return writer.foreachBatch(lambda batch, _: apply(lake, batch)).start()
+
+    def handle(batch: DataFrame, _: int) -> None:
+        with short_lived_results(lake.spark):
+            apply(lake, batch)
+
+    return writer_for(rows, lake, inbox, name).foreachBatch(handle).start()
 
 
 def drain(query: StreamingQuery) -> dict[int, int]:

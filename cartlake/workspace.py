@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -37,12 +41,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the Parquet table at `path`, in place of an earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, kept until the application ends.
 
@@ -50,12 +48,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     need, and Spark plans their joins from the table's real size rather than an estimate.
     """
     spark = rows.sparkSession
-    shared = shared_folder(spark)
-    path = Storage(spark, shared).temporary_folder(shared, "intermediate-")
+    if block_folder := _block_folder.get():
+        path = f"{block_folder}/{uuid.uuid4().hex}"
+    else:
+        shared = shared_folder(spark)
+        path = Storage(spark, shared).temporary_folder(shared, "intermediate-")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes only until it ends, for work that repeats without end."""
+    shared = shared_folder(spark)
+    with Storage(spark, shared).staging_folder(shared, "intermediate-") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -34,7 +34,8 @@ TEXTS = {
     ),
     "email": (
         *(f"user{n}@example.com" for n in range(60)),
-        *("a.b+c@example.co.in", "a@b", "a..b@example.com", "a b@example.com", "n/a", "é@example.com"),
+        "a.b+c@example.co.in",
+        *("a@b", "a..b@example.com", "a b@example.com", "n/a", "é@example.com"),
     ),
     "phone": (*(f"+91 90000 {n:05}" for n in range(200)), "9000000001", "0000000000", "12345"),
     "city": ("Pune", "Pune", "New Delhi"),
@@ -72,7 +73,8 @@ def _value(chance: random.Random, dataset: Dataset, name: str) -> object:
         return chance.choice((*BLANKS, text.upper(), f"{text} ")) if is_odd else text
     if name in TEXTS:
         text = chance.choice(TEXTS[name])
-        spellings = (text, text, text, text.upper(), f"\x0b{text.lower()} ", text.replace(" ", "\f "))
+        untidy = (text.upper(), f"\x0b{text.lower()} ", text.replace(" ", "\f "))
+        spellings = (text, text, text, *untidy)
         return chance.choice((*BLANKS, "Other  Thing") if is_odd else spellings)
     if name in MONEY_TYPES or name == "rating":
         return chance.choice(ODD_MONEY if is_odd else MONEY)

@@ -138,8 +138,9 @@ def _same_value(left: object, right: object) -> bool:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Compare as multisets. Doubles may differ by rounding, and NaN equals NaN."""
-    found = tuples(actual)
-    wanted = tuples(expected) if isinstance(expected, DataFrame) else sorted(expected, key=_sort_key)
+    if isinstance(expected, DataFrame):
+        expected = tuples(expected)
+    found, wanted = tuples(actual), sorted(expected, key=_sort_key)
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_same_value, one, other)), f"{one} != {other}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
@@ -192,6 +193,6 @@ def stopping_after_first_write() -> Iterator[None]:
 
         return write_and_stop
 
-    writes = {name: then_stop(getattr(DailyTable, name)) for name in ("append", "replace", "rewrite")}
-    with mock.patch.multiple(DailyTable, **writes):
+    writes = (DailyTable.append, DailyTable.replace, DailyTable.rewrite)
+    with mock.patch.multiple(DailyTable, **{write.__name__: then_stop(write) for write in writes}):
         yield

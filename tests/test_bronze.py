@@ -11,6 +11,7 @@ from cartlake.plans.bronze import generators, jobs
 from cartlake.plans.bronze.generators import Run
 from cartlake.plans.bronze.orders import assign_random_parent, sample_exact
 from cartlake.plans.day import bronze_to_silver_day, run_day
+from cartlake.plans.sql_fragments import LAST_DAY
 from cartlake.sources.daily import MissingPartitionError
 from cartlake.sources.lake import read_feed
 from cartlake.vocabulary import DEFAULT_VOCABULARY, PAYMENT_STATUS_WEIGHTS
@@ -19,7 +20,7 @@ from tests.support import assert_distributed, at, day, frame, records, row, run_
 RUN = Run(date(2024, 2, 29))
 TERMS = DEFAULT_VOCABULARY.terms
 
-LATEST_ORDERS = "bronze_orders WHERE partition_date = (SELECT max(partition_date) FROM bronze_orders)"
+LATEST_ORDERS = f"bronze_orders WHERE partition_date = {LAST_DAY}"
 
 
 def columns_of(rows, dataset):
@@ -27,7 +28,8 @@ def columns_of(rows, dataset):
     assert rows.schema.simpleString() == dataset.clean_schema.simpleString()
     columns = rows.toArrow().to_pydict()
     assert len(set(columns[dataset.key])) == len(columns[dataset.key])
-    assert {*columns["partition_date"], *(t.date() for t in columns["created_at"])} == {RUN.run_date}
+    assert set(columns["partition_date"]) == {RUN.run_date}
+    assert {moment.date() for moment in columns["created_at"]} == {RUN.run_date}
     return columns
 
 
@@ -54,14 +56,16 @@ def test_products(spark):
     assert_distributed(made["margin_percent"], range(10, 51))
     assert span(made["stock_quantity"]) == (20, 1000)
     assert all(re.fullmatch(r"SKU-\d{5}", sku) for sku in made["sku"])
-    for cost, margin, price in zip(made["cost_price"], made["margin_percent"], made["selling_price"]):
+    pricing = zip(made["cost_price"], made["margin_percent"], made["selling_price"])
+    for cost, margin, price in pricing:
         assert 100 <= cost <= 10_000
         assert price == (cost * (100 + margin) / 100).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
 def test_orders_copy_raw_parent_rows_drawn_independently(spark):
     customers = [row(CUSTOMERS, "c1", city=" pune "), row(CUSTOMERS, None), row(CUSTOMERS, None)]
-    products = [row(PRODUCTS, "p1", selling_price=2.675), row(PRODUCTS, "p2", selling_price=math.nan)]
+    prices = {"p1": 2.675, "p2": math.nan}
+    products = [row(PRODUCTS, key, selling_price=price) for key, price in prices.items()]
     parents = frame(spark, CUSTOMERS, customers), frame(spark, PRODUCTS, products)
     made = columns_of(generators.new_orders(*parents, 6000, RUN), ORDERS)
     assert len(made["order_id"]) == 6000
@@ -69,7 +73,8 @@ def test_orders_copy_raw_parent_rows_drawn_independently(spark):
     buyers = {("c1", " pune "): 1, (None, "Pune"): 2}
     goods = [("p1", Decimal("2.68")), ("p2", None)]
     assert_distributed(drawn, {(*who, *what): n for who, n in buyers.items() for what in goods})
-    assert made["total_amount"] == [p and p * n for p, n in zip(made["unit_price"], made["quantity"])]
+    lines = zip(made["unit_price"], made["quantity"])
+    assert made["total_amount"] == [price and price * quantity for price, quantity in lines]
     assert_distributed(made["quantity"], range(1, 6))
     assert_distributed(made["estimated_delivery_days"], range(1, 11))
     assert_distributed(made["order_status"], TERMS["order_status"])

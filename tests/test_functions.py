@@ -14,14 +14,11 @@ from cartlake.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from tests.support import assert_distributed, frame, records, tuples
 
 
-def evaluate(spark, kind, expression, inputs):
-    """The value of an expression of the column `x` for each input."""
-    rows = frame(spark, f"x {kind}", [(value,) for value in inputs])
-    return [found["y"] for found in records(rows.select(expression.alias("y")))]
-
-
-def check(spark, kind, expression, cases):
-    assert evaluate(spark, kind, expression, cases) == list(cases.values())
+def check(spark, kind, expression, cases, column="x"):
+    """The expression of one column maps each key of `cases` to its value."""
+    rows = frame(spark, f"{column} {kind}", zip(cases))
+    found = records(rows.select(expression.alias("y")))
+    assert [one["y"] for one in found] == list(cases.values())
 
 
 def drawn(spark, column, size=20_000):
@@ -29,7 +26,7 @@ def drawn(spark, column, size=20_000):
 
 
 def test_squish_knows_every_kind_of_white_space_and_no_other(spark):
-    cases = {" a\t\n\r\f\x0b\xa0b ": "a b", "\xa0": "", "a b": "a b", None: None}
+    cases = {" a\t\n\r\f\x0b\xa0b ": "a b", "\xa0": "", "a\u2003b": "a\u2003b", None: None}
     check(spark, "string", text.squish("x"), cases)
 
 
@@ -40,8 +37,8 @@ def test_blanks_are_absent_and_ids_are_not_trimmed(spark):
 
 
 def test_title_case_starts_words_only_after_spaces(spark):
-    cases = {"\tnew  DELHI\t": "New Delhi", "d'ORVEK": "D'orvek", "éA-b": "Éa-b", "": "", None: None}
-    check(spark, "string", text.title_case("x"), cases)
+    cases = {"\tnew  DELHI\t": "New Delhi", "d'ORVEK": "D'orvek", "éA-b": "Éa-b"}
+    check(spark, "string", text.title_case("x"), cases | {"": "", None: None})
 
 
 def test_email_format(spark):
@@ -60,7 +57,8 @@ def test_contact_keys_ignore_layout_and_placeholders(spark):
 
 
 def test_vocabulary_restores_spellings_and_keeps_unknown_labels(spark):
-    cases = {"upi": "UPI", " CREDIT\tcard": "Credit Card", "cash  Box": "cash Box", " ": "", None: None}
+    cases = {"upi": "UPI", " CREDIT\tcard": "Credit Card", "cash  Box": "cash Box"}
+    cases |= {" ": "", None: None}
     check(spark, "string", DEFAULT_VOCABULARY.standardize("payment_method", "x"), cases)
     check(spark, "string", Vocabulary({}, {}).standardize("brand", "x"), {" techmax": "techmax"})
 
@@ -74,16 +72,14 @@ def test_a_vocabulary_too_large_to_compile_is_refused(spark):
 def test_money_is_null_where_it_cannot_be_represented(spark):
     cases = {2.675: Decimal("2.68"), -0.005: Decimal("-0.01"), 0.004: Decimal("0.00")}
     cases |= dict.fromkeys([math.nan, math.inf, 1e12, 999999999999.995, None])
-    rows = frame(spark, "amount double", [(value,) for value in cases])
-    assert [one["amount"] for one in records(rows.select(money.money("amount")))] == [*cases.values()]
+    check(spark, "double", money.money("amount"), cases, "amount")
 
 
 def test_money_rounds_the_shortest_spelling_half_up(spark):
     chance = random.Random(1)
     values = [(chance.randrange(10 ** chance.randint(1, 13)) + 0.5) / 100 for _ in range(20_000)]
-    rows = frame(spark, "amount double", [(value,) for value in values])
-    expected = [Decimal(repr(value)).quantize(money.CENT, ROUND_HALF_UP) for value in values]
-    assert [one["amount"] for one in records(rows.select(money.money("amount")))] == expected
+    cases = {value: Decimal(repr(value)).quantize(money.CENT, ROUND_HALF_UP) for value in values}
+    check(spark, "double", money.money("amount"), cases, "amount")
 
 
 def test_markup_and_line_total_are_exact_and_never_overflow(spark):
@@ -105,7 +101,8 @@ def test_clock_arithmetic_ignores_daylight_saving(spark):
 
 def test_draws_depend_on_seed_and_tag_but_not_on_partitioning(spark):
     def draw(seed, tag, tasks):
-        return tuples(spark.range(500, numPartitions=tasks).select("id", Draws(seed, "id").bits(tag)))
+        rows = spark.range(500, numPartitions=tasks)
+        return tuples(rows.select("id", Draws(seed, "id").bits(tag)))
 
     assert draw(1, "a", 1) == draw(1, "a", 7)
     assert not set(draw(1, "a", 1)) & {*draw(2, "a", 1), *draw(1, "b", 1)}

@@ -22,10 +22,10 @@ from tests.support import (
 )
 
 STATEMENTS = [
-    (CUSTOMER_MASTER, sql.CUSTOMER_MASTER),
-    (CUSTOMER_HISTORY, sql.CUSTOMER_VERSIONS),
-    (CURRENT_ORDERS, sql.CURRENT_ORDERS),
-    (DAILY_SALES, sql.DAILY_SALES),
+    pytest.param(CUSTOMER_MASTER, sql.CUSTOMER_MASTER, id="master"),
+    pytest.param(CUSTOMER_HISTORY, sql.CUSTOMER_VERSIONS, id="history"),
+    pytest.param(CURRENT_ORDERS, sql.CURRENT_ORDERS, id="orders"),
+    pytest.param(DAILY_SALES, sql.DAILY_SALES, id="sales"),
 ]
 
 
@@ -34,7 +34,7 @@ def apply(maintained, lake, *rows):
     return maintained.update(lake)
 
 
-@pytest.mark.parametrize(("maintained", "statement"), STATEMENTS, ids=[m.name for m, _ in STATEMENTS])
+@pytest.mark.parametrize(("maintained", "statement"), STATEMENTS)
 def test_days_may_come_in_any_order_twice_or_after_a_stop(spark, odd_dir, maintained, statement):
     lake = Lake.scratch(spark, odd_dir)
     maintained.update(lake, [day(10), day(3)])
@@ -70,7 +70,8 @@ def test_a_late_row_splits_a_version_of_the_history(lake):
 
 
 def test_only_newer_rows_count_as_updates_of_current_orders(lake):
-    assert apply(CURRENT_ORDERS, lake, row(ORDERS, "a", at(1)), row(ORDERS, "b", at(2))) == (2, 0, 0)
+    first = [row(ORDERS, "a", at(1)), row(ORDERS, "b", at(2))]
+    assert apply(CURRENT_ORDERS, lake, *first) == ChangeCounts(inserted=2)
     stale = row(ORDERS, "b", at(0), partition_date=day(3))
     newer = [row(ORDERS, "a", at(3)), row(ORDERS, "c", at(3))]
     assert apply(CURRENT_ORDERS, lake, stale, *newer) == ChangeCounts(inserted=1, updated=1)

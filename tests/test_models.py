@@ -203,10 +203,11 @@ def test_path_ranks_equal_a_direct_solution(spark, data_dir):
     into, out = weights.sum(axis=0), weights.sum(axis=1)
     follow = 0.85 * weights.T / np.maximum(out, 1)
     scores = np.linalg.solve(np.eye(len(place)) - follow, np.ones(len(place)))
+    scores /= scores.sum()
     found = {product: values for product, *values in tuples(product_path_rank(spark, data_dir))}
     assert set(found) == set(place)
     for product, n in place.items():
-        assert found[product] == pytest.approx([into[n], out[n], scores[n] / scores.sum()], rel=1e-7)
+        assert found[product] == pytest.approx([into[n], out[n], scores[n]], rel=1e-7)
 
 
 def test_abusers_lead_the_queue_ahead_of_a_large_ordinary_account(spark, tmp_path):
@@ -266,8 +267,9 @@ def test_the_golden_record_takes_the_commonest_name_and_the_newest_usable_values
     links = [("a", "a", 0.95), ("b", "a", 1.0), ("c", "a", 1.0)]
     people = frame(spark, "customer_id string, person_id string, match_probability double", links)
     merged = golden.merge_accounts(frame(spark, CUSTOMERS, accounts), people)
-    found = tuples(merged, "account_count", "match_probability", "customer_name", "email", "phone", "city")
-    assert found == [(3, 0.95, "Asha Rao", "new@example.com", "0000012345", "Agra")]
+    assert tuples(merged, "account_count", "match_probability") == [(3, 0.95)]
+    found = tuples(merged, "customer_name", "email", "phone", "city")
+    assert found == [("Asha Rao", "new@example.com", "0000012345", "Agra")]
 
 
 def test_golden_records_account_for_every_account(spark, data_dir):
@@ -292,4 +294,5 @@ def test_golden_records_account_for_every_account(spark, data_dir):
 def test_models_stay_finite_with_next_to_no_data(spark, tmp_path, model, rows_per_feed):
     feeds = {dataset: [row(dataset, "only")] * rows_per_feed for dataset in DATASETS}
     found = tuples(model(spark, write_feeds(tmp_path, feeds)))
-    assert all(np.isfinite(value) for values in found for value in values if isinstance(value, float))
+    numbers = [value for values in found for value in values if isinstance(value, float)]
+    assert np.isfinite(numbers).all()

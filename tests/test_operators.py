@@ -96,7 +96,8 @@ def test_measures_equal_plain_windows(spark, chance, keys):
 
 
 def test_measures_reach_across_slices_that_a_filter_emptied(spark):
-    kept = ordered.in_order(spark.range(800), [], [F.desc("id")]).where(F.col("id").isin(5, 400, 790))
+    descending = ordered.in_order(spark.range(800), [], [F.desc("id")])
+    kept = descending.where(F.col("id").isin(5, 400, 790))
     rows = kept.measure(n=ordered.running_count(), before=ordered.previous_row("id")).rows()
     assert_same_rows(rows, [(790, 1, None), (400, 2, {"id": 790}), (5, 3, {"id": 400})])
 
@@ -163,7 +164,8 @@ def test_number_copies_treats_nulls_and_nans_as_equal(spark):
 
 
 @pytest.mark.parametrize(
-    ("rows", "fraction", "size"), [(0, 0.05, 0), (10, 0.05, 0), (50, 0.05, 2), (70, 0.05, 4), (9, 1, 9)]
+    ("rows", "fraction", "size"),
+    [(0, 0.05, 0), (10, 0.05, 0), (50, 0.05, 2), (70, 0.05, 4), (9, 1, 9)],
 )
 def test_sample_size_is_rounded_half_to_even(spark, rows, fraction, size):
     assert len(set(tuples(exact_sample(spark.range(rows), fraction, seed=1)))) == size

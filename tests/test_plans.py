@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.datasets import ORDERS
-from cartlake.operators.joins import lookup
+from cartlake.operators import joins
 from cartlake.operators.ordered import in_order
 from cartlake.plans.bronze.generators import Run, new_customers, new_products
 from cartlake.plans.sales.baskets import baskets_of
@@ -15,7 +15,7 @@ from cartlake.plans.silver.rejects import parents_from_feeds
 from cartlake.plans.silver.rules import clean
 from cartlake.reports import REPORTS
 from cartlake.sources.lake import Lake, read_feed
-from tests.support import day, final_plan, settings
+from tests.support import assert_same_rows, day, final_plan, settings
 
 # Thresholds scaled down to the size of the test data.
 EAGER_TO_SPLIT = {
@@ -37,10 +37,24 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, skewed, how)
     parents = skewed.groupBy("key").agg(F.max("id").alias("last"))
     with settings(spark, EAGER_TO_SPLIT):
         assert "skew=true" not in final_plan(skewed.join(parents, "key", how))
-        joined = lookup(skewed, parents, "key", how)
+        joined = joins.lookup(skewed, parents, "key", how)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(*map(F.sum, joined.columns)))
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salting_spreads_identical_copies_without_changing_the_result(spark, how, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    facts = spark.range(30_000, numPartitions=16).selectExpr(key)
+    parents = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        joined = joins.salted_lookup(facts, parents, "key", how, raw=facts)
+        assert_same_rows(joined, facts.join(parents, "key", how))
+        sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert sizes.agg(F.max("count")).first()[0] < 3000
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_cleaning_orders_splits_the_guest_account(spark, shop_dir):
     lake = Lake.scratch(spark, shop_dir)

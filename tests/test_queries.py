@@ -86,7 +86,8 @@ def test_query_equals_its_statement(spark, data_dir, query):
 
 
 def test_the_data_gives_every_statement_something_to_find(data_dir):
-    assert not [query.__name__ for query, sql in STATEMENTS.items() if not run_sql(data_dir, sql)[1]]
+    for query, statement in STATEMENTS.items():
+        assert run_sql(data_dir, statement)[1], query.__name__
 
 
 @pytest.mark.parametrize("report", REPORTS)

@@ -2,6 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from cartlake.datasets import ORDERS
 from cartlake.plans.sketches import summaries
 from cartlake.plans.sql_fragments import CALENDAR, SALES, every_row, present
@@ -10,16 +12,16 @@ from tests.support import assert_same_rows, at, row, run_sql, stored_files, tupl
 
 
 def test_active_buyers_are_within_two_percent(spark, data_dir):
-    counts = (f"count(DISTINCT customer_id) FILTER (day - partition_date < {n})" for n in (1, 7, 28))
     _, exact = run_sql(
         data_dir,
-        f"""SELECT day, {", ".join(counts)}
+        f"""SELECT day, count(DISTINCT customer_id) FILTER (day = partition_date),
+            count(DISTINCT customer_id) FILTER (day - partition_date < 7),
+            count(DISTINCT customer_id) FILTER (day - partition_date < 28)
         FROM {CALENDAR} JOIN {every_row(ORDERS)} ON partition_date <= day GROUP BY day""",
     )
-    estimates = {day: spans for day, *spans in tuples(summaries.approx_active_buyers(spark, data_dir))}
-    assert len(estimates) == len(exact)
-    for day, *spans in exact:
-        assert all(abs(guess - count) <= 0.02 * count for guess, count in zip(estimates[day], spans))
+    found = tuples(summaries.approx_active_buyers(spark, data_dir))
+    estimates = {day: counts for day, *counts in found}
+    assert estimates == {day: pytest.approx(counts, rel=0.02) for day, *counts in exact}
 
 
 def test_days_without_buyers_count_none(spark, tmp_path):
@@ -30,7 +32,8 @@ def test_days_without_buyers_count_none(spark, tmp_path):
 
 
 def test_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, data_dir):
-    _, groups = run_sql(data_dir, f"SELECT state, category, list(total_amount) FROM {SALES} GROUP BY ALL")
+    statement = f"SELECT state, category, list(total_amount) FROM {SALES} GROUP BY ALL"
+    _, groups = run_sql(data_dir, statement)
     amounts = {(state, category): sorted(values) for state, category, values in groups}
     found = tuples(summaries.approx_order_value_quantiles(spark, data_dir))
     assert len(found) == len(amounts)
@@ -53,7 +56,8 @@ def test_hot_keys_are_exactly_those_with_one_percent_of_the_rows(spark, data_dir
 
 
 def test_a_key_just_hot_enough_survives_the_merging_of_many_tasks(spark):
-    keys = spark.range(100_000, numPartitions=16).selectExpr("if(id % 100 = 0, 'hot', string(id)) k")
+    rows = spark.range(100_000, numPartitions=16)
+    keys = rows.selectExpr("if(id % 100 = 0, 'hot', string(id)) AS k")
     assert tuples(summaries.find_hot_keys(keys, ["k"])) == [("k", "hot", 1000, 100_000)]
 
 

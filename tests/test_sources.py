@@ -38,7 +38,7 @@ def stop_while_publishing(monkeypatch):
 
     def empty_the_days_and_stop(self, rows, days, arrange):
         monkeypatch.undo()
-        overwrite(self, rows.limit(0), days, self._by_day)
+        overwrite(self, rows.limit(0), days)
         raise InterruptedError
 
     monkeypatch.setattr(DailyTable, "_overwrite", empty_the_days_and_stop)

@@ -74,7 +74,8 @@ def test_an_earlier_order_row_displaces_the_kept_one(spark, lake, run):
     quantities = {"fixed": 2, "spoiled": 0, "changed": 3}
     earlier = [row(ORDERS, key, at(0, 4), quantity=n) for key, n in quantities.items()]
     run(start, {ORDERS: [*earlier, row(ORDERS, "barred", at(0, 6))]}, stop_first=True)
-    assert tuples(lake.silver(ORDERS).read(), "order_id", "quantity") == [("changed", 3), ("fixed", 2)]
+    silver = lake.silver(ORDERS).read()
+    assert tuples(silver, "order_id", "quantity") == [("changed", 3), ("fixed", 2)]
 
 
 def test_the_catalogue_ignores_bad_updates_and_ranges_over_late_ones(lake, run):
@@ -92,15 +93,7 @@ def test_late_failures_turn_an_hour_into_an_outage_and_replays_do_not(lake, run)
     run(payments.start_health, {PAYMENTS: [*failures[:2] * 2, row(PAYMENTS, "z", at(30))]})
     run(payments.start_health, {PAYMENTS: failures}, stop_first=True)
     expected = [(at(6, 2), None, 3, 3, True), (at(30), "upi", 1, 0, False)]
-    assert_same_rows(payments.health_table(lake).read().drop("month"), expected)
-
-
-def test_a_lateness_limit_lets_the_health_stream_ignore_very_late_rows(lake, run):
-    start = partial(payments.start_health, max_lateness="2 days")
-    for number in (10, 11, 0, 10):
-        run(start, {PAYMENTS: [row(PAYMENTS, f"y{number}", at(number))]})
-    health = payments.health_table(lake).read()
-    assert tuples(health, "hour_start", "event_count") == [(at(10), 1), (at(11), 1)]
+    assert_same_rows(payments.health_table(lake).read().drop("day"), expected)
 
 
 def test_alerts_appear_across_midnight_and_go_when_a_failure_moves(lake, run):
