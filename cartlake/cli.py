@@ -134,7 +134,11 @@ def export_command(lake: Lake, options: Options) -> None:
 def compact_command(lake: Lake, options: Options) -> None:
     """Merge the small files of fragmented raw days."""
     for dataset in _chosen(options):
-        print(f"{dataset.name}: {len(compact(lake.bronze(dataset)))} days compacted")
+        table = lake.bronze(dataset)
+        if table.is_streamed():
+            print(f"{dataset.name}: left to its stream")
+        else:
+            print(f"{dataset.name}: {len(compact(table))} days compacted")
 
 
 def ingest_command(lake: Lake, options: Options) -> None:

@@ -15,11 +15,13 @@ def unfold(rows: DataFrame, count: str, name: str, chunk: int = ROWS_PER_CHUNK)
     """
     kept = [column for column in rows.columns if column != count]
     last = F.col(count) - 1
+    # A stated number of partitions keeps Spark from merging these few rows into one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_chunks = rows.where(last >= 0).withColumn("_first", F.lit(0))
     further_chunks = (
         rows.where(last >= chunk)
         .withColumn("_first", F.explode(F.sequence(F.lit(chunk), last, F.lit(chunk))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *kept)
+        .repartition(tasks, "_first", *kept)
     )
     numbers = F.sequence("_first", F.least(last, F.col("_first") + (chunk - 1)))
     return first_chunks.unionByName(further_chunks).select(*kept, F.explode(numbers).alias(name))

@@ -30,9 +30,12 @@ def lookup(
     the oversized partitions of `facts`. It splits only a join that reads both sides straight from
     shuffles and whose partitioning nothing later relies on, which rules out the usual case of
     parents just aggregated by the same key. Joining on the key's hash as well as on the key gives
-    the join shuffles of its own. Both sides must hold the key in the same type.
+    the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        if dict(facts.dtypes)[key] != dict(parents.dtypes)[key]:
+            raise TypeError(f"{key} would hash differently on the two sides, as its types differ")
     key_hash = F.hash(*keys)
     facts, parents = facts.withColumn(_KEY_HASH, key_hash), parents.withColumn(_KEY_HASH, key_hash)
     return facts.join(parents, [*keys, _KEY_HASH], how).drop(_KEY_HASH)

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Joins needn't sort their facts if every partition of the parents turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams and iterative jobs repeat the same plans, so compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -21,6 +23,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_BATCH_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=256m"
+
 # Without its native library, Hadoop starts a `chmod` process for every local file that it writes.
 _FAST_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
@@ -29,7 +33,7 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "4g",
     # Local folders are listed faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {_FAST_PROCESS_START}",
+    "spark.driver.extraJavaOptions": f"{_BATCH_JVM} {_FAST_PROCESS_START}",
 }
 
 

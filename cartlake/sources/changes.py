@@ -81,14 +81,9 @@ def plan_upsert(
     Of the days that hold none of the incoming keys, only the key columns are read.
     """
     incoming = incoming.to(table.schema)
-    arriving = incoming.select(*keys).distinct()
-    if not table.days():
-        days = []
-    elif table.day_column in keys:
-        days = days_in(incoming, table.day_column)
-    else:
-        days = days_in(_join(table.read(), arriving, keys, "left_semi"), table.day_column)
-    stored = _join(table.read(days), arriving, keys, "left_semi").withColumn("old", F.struct("*"))
+    candidates = table.read(_days_holding(table, keys, incoming))
+    stored = _join(candidates, incoming.select(*keys).distinct(), keys, "left_semi")
+    stored = stored.withColumn("old", F.struct("*"))
     old = F.first("old", ignorenulls=True).alias("old")
     pairs = union_all([stored, incoming]).groupBy(*keys).agg(old, merged.alias("new"))
     return Changes(table, keys, pairs)
@@ -103,6 +98,18 @@ def plan_restatement(
     return Changes(table, keys, _join(old, new, keys, "full"))
 
 
+def _days_holding(table: DailyTable, keys: Sequence[str], incoming: DataFrame) -> list[date]:
+    """The days that may hold an incoming key. A hash collision only adds a day to look at."""
+    if not table.days():
+        return []
+    if table.day_column in keys:
+        return days_in(incoming, table.day_column)
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    stored = table.read().select(key_hash, table.day_column)
+    found = stored.join(incoming.select(key_hash).distinct(), "key_hash", "left_semi")
+    return days_in(found, table.day_column)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join in which null is a key value like any other."""
     right = right.withColumnsRenamed({key: f"_{key}" for key in keys})

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,6 +105,17 @@ class FlatTable(DailySource):
         return self._scan(self.path, days)
 
 
+def _appender(rows: DataFrame) -> DataFrameWriter:
+    # Hadoop commits all finished task output in a work folder that jobs share by default, so it
+    # would also add what a killed job left there. An attempt number of our own separates the two.
+    attempt = secrets.randbits(31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
+def _replacer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 class _Rewrite(NamedTuple):
     folder: str
     days: set[date]
@@ -146,14 +158,14 @@ class DailyTable(DailySource):
         rewrite = self._unfinished_rewrite(names)
         if rewrite is None:
             return self._read_folders(wanted)
-        staged = self._scan(f"{rewrite.folder}/rows", days)
+        staged_days = rewrite.days if days is None else rewrite.days & set(days)
+        staged = self._scan(f"{rewrite.folder}/rows", staged_days)
         return self._read_folders(wanted - rewrite.days).unionByName(staged)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows under their days, matching columns by name. Nothing is deduplicated."""
         self.recover()
-        arranged = self._by_day(self._conform(rows))
-        arranged.write.mode("append").partitionBy(self.day_column).parquet(self.path)
+        _appender(self._by_day(self._conform(rows))).partitionBy(self.day_column).parquet(self.path)
 
     def append_and_count(self, rows: DataFrame) -> DataFrame:
         """Append rows, and report each of their days' `rows_added` and now stored `total_rows`."""
@@ -166,7 +178,7 @@ class DailyTable(DailySource):
     def append_to_day(self, rows: DataFrame, day: date) -> int:
         """Create the day or add rows to it, without a shuffle. Returns the day's new total."""
         self.recover()
-        self._conform(rows).drop(self.day_column).write.mode("append").parquet(self.day_path(day))
+        _appender(self._conform(rows).drop(self.day_column)).parquet(self.day_path(day))
         return self.read([day]).count()
 
     def replace(self, rows: DataFrame, days: Collection[date]) -> None:
@@ -193,9 +205,7 @@ class DailyTable(DailySource):
         """
         self.recover()
         with self._storage.staging_folder(self.path, _STAGING_PREFIX) as folder:
-            self._conform(rows).where(is_one_of(self.day_column, days)).write.parquet(
-                f"{folder}/rows"
-            )
+            self._conform(rows).write.parquet(f"{folder}/rows")
             if check:
                 check(self._scan(f"{folder}/rows", None))
             self._storage.create_text(f"{folder}/days", "\n".join(map(date.isoformat, days)))
@@ -250,7 +260,7 @@ class DailyTable(DailySource):
         # missing folder or by a file that is still there, and are written as empty days.
         held = days & self._days_among(self._storage.names(self.path))
         old_files = {day: next(self._storage.data_files(self.day_path(day)), None) for day in held}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = _replacer(rows) if held else _appender(rows)
         writer.partitionBy(self.day_column).parquet(self.path)
         missing = days - self._days_among(self._storage.names(self.path))
         stale = {day for day, old in old_files.items() if old and self._storage.exists(old.path)}

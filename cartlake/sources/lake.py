@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.datasets import DATASETS, LONG, TEXT, Dataset, schema_of
 from cartlake.sources.daily import DailySource, DailyTable, FlatTable, MissingPartitionError
+from cartlake.sources.dated_files import DatedFiles
 from cartlake.sources.storage import Storage
 from cartlake.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from cartlake.workspace import scratch_path
@@ -84,11 +85,13 @@ def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
 
 
 def open_feed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DailySource:
-    """A feed's export if `data_dir` has one, else its table in the lake at `data_dir`."""
+    """A feed in whichever form `data_dir` has it: an export, a daily table or dated files."""
     export = f"{data_dir}/bronze_{dataset.name}.parquet"
     if Storage(spark, export).exists(export):
         return FlatTable(spark, export, dataset.schema)
-    return Lake(spark, data_dir).bronze(dataset)
+    table = Lake(spark, data_dir).bronze(dataset)
+    files = DatedFiles(spark, table.path, dataset)
+    return files if not table.days() and files.days() else table
 
 
 def read_feed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

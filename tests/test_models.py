@@ -13,32 +13,18 @@ from pyspark.ml import PipelineModel
 
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, RETURNS
 from cartlake.plans.customers import golden
-from cartlake.plans.customers.sql import RFM_SCORES
-from cartlake.plans.models import abuse, forecast, recommendations, risks, segments
+from cartlake.plans.incremental.sql import CUSTOMER_MASTER
+from cartlake.plans.models import abuse, forecast, recommendations, risks, segments, sql
 from cartlake.plans.sales.paths import product_path_rank
-from cartlake.plans.sql_fragments import LAST_DAY, current, original
 from cartlake.sources.lake import Lake
 from tests.support import assert_same_rows, at, frame, records, row, run_sql, tuples, write_feeds
 
-HELD_OUT = f"created_at::DATE > {LAST_DAY} - 21"
-
 LABELS = {
-    risks.return_risk_model: f"""
-        SELECT order_id, coalesce(order_id IN (SELECT order_id FROM bronze_returns), false)
-        FROM {current(ORDERS)} WHERE order_status = 'delivered' AND {HELD_OUT}""",
-    risks.payment_failure_model: f"""
-        SELECT payment_id, payment_status = 'failed'
-        FROM {current(PAYMENTS)} WHERE payment_status IN ('success', 'failed') AND {HELD_OUT}""",
-    risks.repeat_purchase_model: f"""
-        SELECT customer_id, bool_or({HELD_OUT} AND created_at::DATE <= {LAST_DAY})
-        FROM {original(ORDERS)} WHERE customer_id IS NOT NULL
-        GROUP BY customer_id HAVING NOT bool_and({HELD_OUT})""",
+    risks.return_risk_model: sql.RETURN_LABELS,
+    risks.payment_failure_model: sql.FAILURE_LABELS,
+    risks.repeat_purchase_model: sql.REPEAT_LABELS,
 }
 
-PURCHASES = f"""
-    SELECT customer_id, product_id, created_at::DATE > {LAST_DAY} - 14 FROM {original(ORDERS)}
-    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL ORDER BY created_at, order_id"""
-
 
 @pytest.fixture
 def shop(spark, lake, shop_dir):
@@ -120,8 +106,7 @@ def test_held_out_purchases_change_no_repeat_score(spark, shop_dir, shop_rows, t
 
 def test_segments_are_tight_and_their_model_is_saved(shop):
     found = segments.segment_buyers(shop)
-    measures = f"SELECT customer_id, recency_days, frequency, monetary FROM ({RFM_SCORES})"
-    assert_same_rows(found.drop("segment"), run_sql(shop.data_dir, measures)[1])
+    assert_same_rows(found.drop("segment"), run_sql(shop.data_dir, sql.BUYING_MEASURES)[1])
 
     table = np.array([values for _, *values in tuples(found)], dtype=float)
     logs, labels = np.log1p(table[:, :3]), table[:, 3].astype(int)
@@ -137,7 +122,7 @@ def test_segments_are_tight_and_their_model_is_saved(shop):
 
 def test_recommendations_are_the_exact_top_ten_and_beat_the_best_sellers(shop):
     history, later = defaultdict(list), defaultdict(list)
-    for customer, product, held_out in run_sql(shop.data_dir, PURCHASES)[1]:
+    for customer, product, held_out in run_sql(shop.data_dir, sql.PURCHASES_IN_ORDER)[1]:
         (later if held_out else history)[customer].append(product)
     buyers = Counter(product for bought in history.values() for product in set(bought))
     neighbours = defaultdict(Counter)
@@ -167,11 +152,7 @@ def test_recommendations_are_the_exact_top_ten_and_beat_the_best_sellers(shop):
 def test_the_forecast_halves_the_flat_baselines_error(spark, lake, test_data):
     shop = Lake(spark, lake.root, str(test_data / "sf0.1"))
     found = tuples(forecast.forecast_demand(shop))
-    _, daily = run_sql(
-        shop.data_dir,
-        f"SELECT category, created_at::DATE, sum(quantity) FROM {original(ORDERS)} "
-        "WHERE quantity > 0 GROUP BY ALL",
-    )
+    _, daily = run_sql(shop.data_dir, sql.DAILY_UNITS)
     units = Counter({(category, day): total for category, day, total in daily})
     start = min(day for _, day, *_ in found)
     error = flat_error = 0
@@ -193,7 +174,7 @@ def test_the_horizon_does_not_change_its_own_forecast(spark, shop_dir, shop_rows
 
 def test_path_ranks_equal_a_direct_solution(spark, data_dir):
     paths = defaultdict(list)
-    for customer, product, _ in run_sql(data_dir, PURCHASES)[1]:
+    for customer, product, _ in run_sql(data_dir, sql.PURCHASES_IN_ORDER)[1]:
         paths[customer].append(product)
     place = {p: n for n, p in enumerate({product for path in paths.values() for product in path})}
     weights = np.zeros((len(place), len(place)))
@@ -274,8 +255,8 @@ def test_the_golden_record_takes_the_commonest_name_and_the_newest_usable_values
 
 def test_golden_records_account_for_every_account(spark, data_dir):
     sizes = tuples(golden.customer_golden_record(spark, data_dir), "account_count")
-    _, [(accounts,)] = run_sql(data_dir, f"SELECT count(*) FROM {current(CUSTOMERS)}")
-    assert sum(size for (size,) in sizes) == accounts
+    _, accounts = run_sql(data_dir, CUSTOMER_MASTER)
+    assert sum(size for (size,) in sizes) == len(accounts)
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,7 @@ from cartlake.functions.draws import Draws
 from cartlake.operators import linkage, ordered, similarity
 from cartlake.operators.copies import number_copies, unfold
 from cartlake.operators.graphs import connected_components, page_rank
-from cartlake.operators.joins import with_parent
+from cartlake.operators.joins import lookup, with_parent
 from cartlake.operators.membership import bloom_filter, certainly_absent
 from cartlake.operators.quantiles import exact_quantiles
 from cartlake.operators.records import earliest, flag_repeats, latest
@@ -69,6 +69,11 @@ def test_with_parent_ignores_blank_and_repeated_parents(spark):
     assert tuples(with_parent(facts, parents, "key")) == [(0, "a"), (1, "a")]
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        lookup(spark.range(3), frame(spark, "id int", [(1,)]), "id")
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_measures_equal_plain_windows(spark, chance, keys):
     values = [(n, chance.choice(KEYS), n if n % 97 == 50 or n > 350 else None) for n in range(400)]

@@ -5,20 +5,22 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from cartlake.datasets import ORDERS
-from cartlake.plans.sketches import summaries
-from cartlake.plans.sql_fragments import CALENDAR, SALES, every_row, present
+from cartlake.plans.sketches import sql, summaries
 from cartlake.sources.lake import Lake
-from tests.support import assert_same_rows, at, row, run_sql, stored_files, tuples, write_feeds
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    row,
+    run_sql,
+    stored_files,
+    tuples,
+    write_feeds,
+)
 
 
 def test_active_buyers_are_within_two_percent(spark, data_dir):
-    _, exact = run_sql(
-        data_dir,
-        f"""SELECT day, count(DISTINCT customer_id) FILTER (day = partition_date),
-            count(DISTINCT customer_id) FILTER (day - partition_date < 7),
-            count(DISTINCT customer_id) FILTER (day - partition_date < 28)
-        FROM {CALENDAR} JOIN {every_row(ORDERS)} ON partition_date <= day GROUP BY day""",
-    )
+    _, exact = run_sql(data_dir, sql.ACTIVE_BUYERS)
     found = tuples(summaries.approx_active_buyers(spark, data_dir))
     estimates = {day: counts for day, *counts in found}
     assert estimates == {day: pytest.approx(counts, rel=0.02) for day, *counts in exact}
@@ -32,9 +34,8 @@ def test_days_without_buyers_count_none(spark, tmp_path):
 
 
 def test_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, data_dir):
-    statement = f"SELECT state, category, list(total_amount) FROM {SALES} GROUP BY ALL"
-    _, groups = run_sql(data_dir, statement)
-    amounts = {(state, category): sorted(values) for state, category, values in groups}
+    _, groups = run_sql(data_dir, sql.SORTED_ORDER_VALUES)
+    amounts = {(state, category): values for state, category, values in groups}
     found = tuples(summaries.approx_order_value_quantiles(spark, data_dir))
     assert len(found) == len(amounts)
     for state, category, count, *quantiles in found:
@@ -47,12 +48,7 @@ def test_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, data_dir
 
 
 def test_hot_keys_are_exactly_those_with_one_percent_of_the_rows(spark, data_dir):
-    statement = " UNION ALL ".join(
-        f"""SELECT '{name}', {name}, count(*), (SELECT count(*) FROM bronze_orders) AS total
-        FROM bronze_orders WHERE {present(name)} GROUP BY {name} HAVING count(*) * 100 >= total"""
-        for name in ("customer_id", "product_id")
-    )
-    assert_same_rows(summaries.approx_hot_keys(spark, data_dir), run_sql(data_dir, statement)[1])
+    assert_matches_sql(summaries.approx_hot_keys(spark, data_dir), data_dir, sql.HOT_KEYS)
 
 
 def test_a_key_just_hot_enough_survives_the_merging_of_many_tasks(spark):
@@ -62,12 +58,7 @@ def test_a_key_just_hot_enough_survives_the_merging_of_many_tasks(spark):
 
 
 def test_the_screen_reports_no_known_order_and_nearly_all_unknown_ones(spark, data_dir):
-    _, unknown = run_sql(
-        data_dir,
-        f"""SELECT order_id, count(*), min(partition_date)
-        FROM bronze_payments ANTI JOIN bronze_orders USING (order_id)
-        WHERE {present("order_id")} GROUP BY order_id""",
-    )
+    _, unknown = run_sql(data_dir, sql.UNKNOWN_ORDERS)
     found = set(tuples(summaries.approx_reference_screen(spark, data_dir)))
     assert found <= set(unknown) and len(found) >= 0.99 * len(unknown) - 1
 

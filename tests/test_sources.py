@@ -74,6 +74,13 @@ def test_appends_keep_repeats_match_columns_by_name_and_report_stored_totals(spa
         table.append(rows_of(*ROWS).withColumn("colour", F.lit("red")))
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left_behind(table, rows_of):
+    uncommitted = f"{table.path}/_temporary/0/task_202403040000_0001_m_000000"
+    rows_of(("d", 4, day(0))).write.partitionBy("partition_date").parquet(uncommitted)
+    table.append(rows_of(("d", 4, day(0))))
+    assert tuples(table.read()) == [*ROWS, ("d", 4, day(0))]
+
+
 def test_replace_touches_only_its_days_and_can_empty_one(spark, table, rows_of):
     untouched = stored_files(table.day_path(day(1)))
     for _ in range(2):
@@ -177,6 +184,12 @@ def test_dated_files_round_trip_and_importing_again_adds_nothing(spark, lake, tm
         files.write(payments)
 
 
+def test_a_lake_of_dated_files_is_read_in_place(spark, tmp_path):
+    payments = frame(spark, PAYMENTS, [row(PAYMENTS, "a", at(0)), row(PAYMENTS, "b", at(1))])
+    DatedFiles(spark, str(tmp_path / "bronze" / "payments"), PAYMENTS).write(payments)
+    assert_same_rows(read_feed(spark, str(tmp_path), PAYMENTS), payments)
+
+
 def test_dated_files_as_pandas_writes_them(spark, lake, tmp_path):
     folder = tmp_path / "dated"
     folder.mkdir()
