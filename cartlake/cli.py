@@ -12,6 +12,7 @@ from datetime import date, datetime
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Dataset
 from cartlake.plans.bronze import jobs as bronze
 from cartlake.plans.bronze.generators import Run
+from cartlake.plans.bronze.masking import write_masked_copy
 from cartlake.plans.customers.golden import write_golden_records
 from cartlake.plans.day import run_day
 from cartlake.plans.finance.accounts import write_order_fact
@@ -131,6 +132,11 @@ def export_command(lake: Lake, options: Options) -> None:
     DatedFiles(lake.spark, options.folder, dataset).write(feed.read(days))
 
 
+def mask_command(lake: Lake, options: Options) -> None:
+    """Copy the raw feeds to a new lake, with invented ids and contact details."""
+    write_masked_copy(lake, Lake(lake.spark, options.target))
+
+
 def compact_command(lake: Lake, options: Options) -> None:
     """Merge the small files of fragmented raw days."""
     for dataset in _chosen(options):
@@ -237,6 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(update_command, "dates").add_argument("name", choices=MAINTAINED_TABLES)
     add(import_command, "dataset", "dates").add_argument("folder")
     add(export_command, "dataset", "dates").add_argument("folder")
+    add(mask_command).add_argument("target")
     add(compact_command, "datasets")
     add(ingest_command, "dataset", "inbox")
     add(stream_command, "inbox").add_argument("name", choices=STREAMS)

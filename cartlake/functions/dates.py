@@ -14,8 +14,14 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def day_literal(day: date | None) -> Column:
-    """A date constant that keeps its type when it is missing."""
-    return F.lit(day).cast("date")
+    """A date constant of any year, which keeps its type when it is missing."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def with_neighbours(days: Iterable[date], *offsets: int) -> set[date]:
+    """The days themselves and those at the given offsets from them, as far as dates go."""
+    ordinals = {day.toordinal() + offset for day in days for offset in (0, *offsets)}
+    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
 
 
 def is_one_of(column: str, days: Iterable[date]) -> Column:

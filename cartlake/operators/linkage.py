@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain, combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.graphs import star_edges
@@ -98,7 +98,11 @@ def link_records(
 
 def _values_by_pattern(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Each record once per pattern whose text fields it has, with its index and values."""
-    values = F.array(*(F.array(*sorted(pattern)) for pattern in patterns))
-    listed = F.posexplode(values.cast("array<array<string>>")).alias("_pattern", "_values")
-    complete = F.size(F.array_compact("_values")) == F.size("_values")
-    return records.select("*", listed).where(complete)
+
+    def joined(pattern: Pattern) -> Column:
+        # `concat` is null if any field is, so a missing value agrees with nothing.
+        return F.concat(F.lit(""), *(F.concat(field, F.lit("\0")) for field in sorted(pattern)))
+
+    values = F.array(*map(joined, patterns)).cast("array<string>")
+    listed = records.select("*", F.posexplode(values).alias("_pattern", "_values"))
+    return listed.dropna(subset="_values")

@@ -33,7 +33,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY created_at DESC) = 1
 
 DAILY_SALES = f"""
 SELECT order_date, category, count(*) AS sale_count,
-    coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS units,
+    try_cast(coalesce(sum(quantity) FILTER (quantity > 0), 0) AS BIGINT) AS units,
     {total("sum(total_amount)")} AS revenue
 FROM {SALES} GROUP BY ALL
 """

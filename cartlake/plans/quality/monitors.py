@@ -13,7 +13,7 @@ from cartlake.functions.dates import day_of, each_day
 from cartlake.functions.text import fold, is_present
 from cartlake.operators.joins import union_all
 from cartlake.plans.silver.rules import RULES, first_of_day
-from cartlake.sources.lake import read_feed, read_feed_map, read_vocabulary
+from cartlake.sources.lake import open_feed, read_feed, read_feed_map, read_vocabulary
 from cartlake.vocabulary import PAYMENT_STATUS_WEIGHTS, Vocabulary
 
 SPIKE_FACTOR = 2
@@ -130,6 +130,16 @@ def measure_status_drift(payments: DataFrame) -> DataFrame:
     return counts.where(total > 0).withColumns({"distance": gap / scale, "drifted": drifted})
 
 
+def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows stored for each feed and day. In a lake this reads nothing but file footers."""
+    return union_all(
+        open_feed(spark, data_dir, dataset)
+        .row_counts()
+        .select(F.lit(dataset.name).alias("dataset"), "*")
+        for dataset in DATASETS
+    )
+
+
 def partition_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing days, volume spikes and late rows of every feed."""
     return check_deliveries(read_feed_map(spark, data_dir))

@@ -25,6 +25,10 @@ from cartlake.plans.sql_fragments import (
     squish,
 )
 
+ROWS_PER_DAY = for_each_dataset("""
+    SELECT '$name' AS dataset, partition_date, count(*) AS row_count
+    FROM bronze_$name GROUP BY partition_date""")
+
 _DELAYS = for_each_dataset("""
     SELECT '$name' AS dataset, partition_date, partition_date - created_at::DATE AS delay
     FROM bronze_$name""")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import ORDERS, PRODUCTS, RETURNS, TOTAL
 from cartlake.functions.dates import week_start
-from cartlake.functions.money import sum_money, sum_units
+from cartlake.functions.money import WHOLE_NUMBER, positive, sum_money
 from cartlake.operators.joins import lookup
 from cartlake.operators.ordered import group_sum, in_order, running_count, running_sum
 from cartlake.plans.views import Calendar, current, sales
@@ -77,9 +77,9 @@ def estimate_stock_cover(products: DataFrame, orders: DataFrame) -> DataFrame:
         sales(orders, "product_id", "quantity", "order_date")
         .where(F.col("order_date").between(calendar.days_before_end(PACE_DAYS - 1), calendar.last))
         .groupBy("product_id")
-        .agg(sum_units("quantity").alias("units_28d"))
+        .agg(F.sum(positive("quantity").cast(WHOLE_NUMBER)).alias("units_28d"))
     )
-    stock, units = F.col("stock_quantity"), F.col("units_28d")
+    stock, units = F.col("stock_quantity"), F.coalesce("units_28d", F.lit(0))
     cover = F.when((stock > 0) & (units > 0), stock * float(PACE_DAYS) / units)
     verdict = (
         F.when(stock.isNull(), "unknown")
@@ -92,8 +92,7 @@ def estimate_stock_cover(products: DataFrame, orders: DataFrame) -> DataFrame:
         current(products, PRODUCTS, "supplier", "stock_quantity")
         .drop("created_at")
         .join(pace, "product_id", "left")
-        .fillna(0, "units_28d")
-        .withColumns({"cover_days": cover, "verdict": verdict})
+        .withColumns({"units_28d": units.try_cast("long"), "cover_days": cover, "verdict": verdict})
     )
 
 

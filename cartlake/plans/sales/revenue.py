@@ -52,17 +52,18 @@ def margin_by_supplier(orders: DataFrame, products: DataFrame) -> DataFrame:
     sold = (
         sales(orders, "product_id", "quantity")
         .where(F.col("quantity") > 0)
+        .withColumn("quantity", F.col("quantity").cast(WHOLE_NUMBER))
         .groupBy("product_id")
-        .agg(F.try_sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
     )
     costed = current(products, PRODUCTS, "supplier", "category", "cost_price")
-    cost = F.col("units").cast(WHOLE_NUMBER) * F.col("cost_price")
+    cost = F.col("units") * F.col("cost_price")
     return (
         sold.join(costed.dropna(subset="cost_price"), "product_id")
         .groupBy("supplier", "category")
         .agg(
             F.count("*").alias("products_sold"),
-            F.try_sum("units").alias("units"),
+            F.sum("units").try_cast("long").alias("units"),
             sum_money("revenue").alias("revenue"),
             F.sum(cost).try_cast(TOTAL).alias("cost"),
         )

@@ -26,9 +26,9 @@ GROUP BY CUBE (month_start, state, category) HAVING count(*) > 0
 
 SUPPLIER_MARGINS = f"""
 SELECT supplier, p.category, count(DISTINCT product_id) AS products_sold,
-    sum(quantity)::BIGINT AS units, {total("sum(total_amount)")} AS revenue,
-    {total("sum(quantity::DECIMAL(20,0) * cost_price)")} AS cost,
-    {total("revenue - cost")} AS gross_profit, gross_profit / revenue AS margin_ratio
+    try_cast(sum(quantity) AS BIGINT) AS units, {total("sum(total_amount)")} AS revenue,
+    try_cast(sum(quantity::DECIMAL(20,0) * cost_price) AS DECIMAL(24,2)) AS cost,
+    (revenue - cost)::DECIMAL(24,2) AS gross_profit, gross_profit / revenue AS margin_ratio
 FROM {SALES} JOIN {current(PRODUCTS)} p USING (product_id)
 WHERE quantity > 0 AND cost_price IS NOT NULL
 GROUP BY supplier, p.category
@@ -75,7 +75,7 @@ WINDOW w AS (ORDER BY revenue DESC, product_id)
 """
 
 STOCK_COVER = f"""
-SELECT product_id, supplier, stock_quantity, coalesce(units, 0)::BIGINT AS units_28d,
+SELECT product_id, supplier, stock_quantity, try_cast(coalesce(units, 0) AS BIGINT) AS units_28d,
     CASE WHEN stock_quantity > 0 AND units > 0 THEN 28 * stock_quantity::DOUBLE / units END
         AS cover_days,
     CASE WHEN stock_quantity IS NULL THEN 'unknown' WHEN stock_quantity <= 0 THEN 'out'

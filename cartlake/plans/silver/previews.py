@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, Dataset
+from cartlake.datasets import CUSTOMERS, ORDERS, Dataset
 from cartlake.functions.text import title_case
 from cartlake.operators.joins import union_all
-from cartlake.plans.silver.rules import RULES, has_valid_values, value_checks
+from cartlake.plans.silver.rules import RULES, first_of_day, has_valid_values, value_checks
 from cartlake.sources.lake import read_feed, read_feed_map
 
 
@@ -41,6 +41,11 @@ def list_respellings(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return spellings.where(F.col("raw_value") != F.col("standard_value"))
 
 
+def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw orders after the id rules alone: each day's earliest row of every non-blank id."""
+    return first_of_day(read_feed(spark, data_dir, ORDERS), ORDERS)
+
+
 def failed_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed email and every quantity or amount that isn't positive, by row and column."""
     feeds = read_feed_map(spark, data_dir)

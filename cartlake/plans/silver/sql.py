@@ -117,6 +117,11 @@ SELECT dataset, partition_date, count(*) FILTER (reject_reason IS NULL) AS rows_
 FROM ({_OUTCOMES}) GROUP BY ALL
 """
 
+FIRST_ORDERS_OF_DAY = f"""
+SELECT * FROM bronze_orders WHERE {present("order_id")}
+QUALIFY row_number() OVER (PARTITION BY partition_date, order_id ORDER BY created_at) = 1
+"""
+
 FAILED_CHECKS = " UNION ALL ".join(
     f"""
     SELECT '{dataset.name}' AS dataset, {dataset.key} AS record_id, created_at, partition_date,

@@ -78,12 +78,9 @@ def plan_upsert(
 
     `merged` is an aggregate over a key's stored and incoming rows that yields its new row as a
     struct. If it ignores order and repeats, as `max_by` and `min` do, then so does the upsert.
-    Of the days that hold none of the incoming keys, only the key columns are read.
     """
     incoming = incoming.to(table.schema)
-    candidates = table.read(_days_holding(table, keys, incoming))
-    stored = _join(candidates, incoming.select(*keys).distinct(), keys, "left_semi")
-    stored = stored.withColumn("old", F.struct("*"))
+    stored = rows_with_keys(table, keys, incoming).withColumn("old", F.struct("*"))
     old = F.first("old", ignorenulls=True).alias("old")
     pairs = union_all([stored, incoming]).groupBy(*keys).agg(old, merged.alias("new"))
     return Changes(table, keys, pairs)
@@ -98,6 +95,12 @@ def plan_restatement(
     return Changes(table, keys, _join(old, new, keys, "full"))
 
 
+def rows_with_keys(table: DailyTable, keys: Sequence[str], incoming: DataFrame) -> DataFrame:
+    """The table's rows with a key of `incoming`. Of other days only the key columns are read."""
+    candidates = table.read(_days_holding(table, keys, incoming))
+    return _join(candidates, incoming.select(*keys).distinct(), keys, "left_semi")
+
+
 def _days_holding(table: DailyTable, keys: Sequence[str], incoming: DataFrame) -> list[date]:
     """The days that may hold an incoming key. A hash collision only adds a day to look at."""
     if not table.days():

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -11,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.datasets import BOOLEAN, DATE, LONG, ORDERS, PAYMENTS, TEXT, TIMESTAMP, schema_of
-from cartlake.functions.dates import day_of, hour_start, is_one_of, minutes
+from cartlake.functions.dates import day_of, hour_start, is_one_of, minutes, with_neighbours
 from cartlake.functions.text import fold, is_present
 from cartlake.operators.joins import lookup, union_all, with_parent
 from cartlake.operators.timelines import with_trailing_count
 from cartlake.plans.views import versions
-from cartlake.sources.changes import plan_restatement, plan_upsert
+from cartlake.sources.changes import plan_restatement, plan_upsert, rows_with_keys
 from cartlake.sources.daily import DailyTable, days_in
 from cartlake.sources.lake import Lake
 from cartlake.streaming.runner import Inbox, start_batches
@@ -33,10 +31,6 @@ EARLIEST_PAYMENT_MINUTES = 60
 LATEST_PAYMENT_MINUTES = 24 * 60
 
 
-def _around(days: Iterable[date], *offsets: int) -> set[date]:
-    return {day + timedelta(offset) for day in days for offset in (0, *offsets)}
-
-
 def health_table(lake: Lake) -> DailyTable:
     schema = schema_of(
         hour_start=TIMESTAMP,
@@ -112,8 +106,8 @@ def _apply_failures(lake: Lake, failures: DataFrame) -> None:
         return
     # A failure that comes or moves changes counts up to the next day, which look back a day.
     customers = changes.old.unionByName(changes.new)
-    days = _around(changes.days, 1)
-    nearby = with_parent(changes.preview(_around(days, -1)), customers, "customer_id")
+    days = with_neighbours(changes.days, 1)
+    nearby = with_parent(changes.preview(with_neighbours(days, -1)), customers, "customer_id")
     counted = with_trailing_count(
         nearby, "customer_id", "failed_at", minutes(ALERT_MINUTES), "recent_failures"
     )
@@ -158,7 +152,7 @@ def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
     successes.append(paid.distinct())
 
     matches = matches_table(lake)
-    stored = materialize(with_parent(matches.read(), events, "order_id"))
+    stored = materialize(rows_with_keys(matches, ["order_id"], events))
     orders = (
         union_all([stored, events.where(~is_payment).withColumnRenamed("created_at", "placed_at")])
         .groupBy("order_id")
@@ -169,7 +163,7 @@ def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
         F.col("placed_at") - minutes(EARLIEST_PAYMENT_MINUTES),
         F.col("placed_at") + minutes(LATEST_PAYMENT_MINUTES),
     )
-    nearby = successes.read(_around(days_in(orders, "day"), -1, 1)).drop("day")
+    nearby = successes.read(with_neighbours(days_in(orders, "day"), -1, 1)).drop("day")
     settlements = (
         lookup(nearby, orders, "order_id")
         .where(in_time)

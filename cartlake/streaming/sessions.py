@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.datasets import DATE, LONG, ORDERS, TEXT, TIMESTAMP, schema_of
-from cartlake.functions.dates import day_of, minutes
+from cartlake.functions.dates import day_literal, day_of, minutes, with_neighbours
 from cartlake.functions.text import blank_to_null
 from cartlake.operators.joins import lookup
 from cartlake.operators.timelines import with_session_start
 from cartlake.plans.views import versions
 from cartlake.sources.changes import Changes, plan_restatement, plan_upsert
-from cartlake.sources.daily import DailyTable
+from cartlake.sources.daily import DailyTable, days_in
 from cartlake.sources.lake import Lake
 from cartlake.streaming.runner import Inbox, start_batches
 from cartlake.workspace import materialize
@@ -74,7 +72,7 @@ def _restate_sessions(sessions: DailyTable, orders: Changes) -> None:
         .groupBy("customer_id")
         .agg((F.min("created_at") - minutes(QUIET_MINUTES)).alias("since"))
     )
-    first_day = orders.days[0] - timedelta(1)
+    first_day = min(with_neighbours(orders.days, -1))
     recent = sessions.read([day for day in sessions.days() if day >= first_day])
     reopened = materialize(
         lookup(recent, reach, "customer_id").where(F.col("session_end") >= F.col("since"))
@@ -84,8 +82,9 @@ def _restate_sessions(sessions: DailyTable, orders: Changes) -> None:
         .groupBy("customer_id")
         .agg(F.min("since").alias("since"))
     )
-    (start_day,) = reopened.agg(F.least(day_of(F.min("session_start")), F.lit(first_day))).first()
-    affected = lookup(orders.preview().where(F.col("day") >= start_day), restarts, "customer_id")
+    start_day = min([first_day, *days_in(reopened, day_of("session_start"))])
+    in_reach = orders.preview().where(F.col("day") >= day_literal(start_day))
+    affected = lookup(in_reach, restarts, "customer_id")
     restated = sessions_of(affected.where(F.col("created_at") >= F.col("since")))
     plan_restatement(
         sessions,

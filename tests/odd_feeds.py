@@ -79,6 +79,6 @@ def _value(chance: random.Random, dataset: Dataset, name: str) -> object:
     if name in MONEY_TYPES or name == "rating":
         return chance.choice(ODD_MONEY if is_odd else MONEY)
     if name.endswith("_date"):
-        odd_dates = (None, date(1970, 1, 1), date(2034, 1, 1), date(1969, 12, 31), day(-30))
+        odd_dates = (None, date(1970, 1, 1), date(2034, 1, 1), date.min, date.max, day(-30))
         return chance.choice(odd_dates) if is_odd else day(chance.choice(DAYS))
-    return chance.choice((None, 0, -2, 15, 10**9) if is_odd else (1, 2, 3))
+    return chance.choice((None, 0, -2, 15, 2**63 - 1) if is_odd else (1, 2, 3))

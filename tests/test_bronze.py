@@ -7,15 +7,27 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, PRODUCTS, RETURNS
-from cartlake.plans.bronze import generators, jobs
+from cartlake.plans.bronze import generators, jobs, masking
 from cartlake.plans.bronze.generators import Run
 from cartlake.plans.bronze.orders import assign_random_parent, sample_exact
 from cartlake.plans.day import bronze_to_silver_day, run_day
+from cartlake.plans.silver.rejects import cleaning_audit
+from cartlake.plans.silver.sql import OUTCOME_COUNTS
 from cartlake.plans.sql_fragments import LAST_DAY
 from cartlake.sources.daily import MissingPartitionError
-from cartlake.sources.lake import read_feed
+from cartlake.sources.lake import Lake, read_feed
 from cartlake.vocabulary import DEFAULT_VOCABULARY, PAYMENT_STATUS_WEIGHTS
-from tests.support import assert_distributed, at, day, frame, records, row, run_sql, tuples
+from tests.support import (
+    assert_distributed,
+    assert_matches_sql,
+    at,
+    day,
+    frame,
+    records,
+    row,
+    run_sql,
+    tuples,
+)
 
 RUN = Run(date(2024, 2, 29))
 TERMS = DEFAULT_VOCABULARY.terms
@@ -188,3 +200,22 @@ def test_assigned_customers_pass_a_chi_square_test(spark, shop_dir):
     expected = len(assigned) / len(customers)
     chi_square = sum((counts[customer] - expected) ** 2 / expected for customer in customers)
     assert abs(chi_square - len(customers) + 1) <= 4 * math.sqrt(2 * len(customers))
+
+
+def test_masking_replaces_every_identity_and_nothing_else(spark, data_dir):
+    personal = ["customer_id", "customer_name", "email", "phone"]
+    real, masked = read_feed(spark, data_dir, CUSTOMERS), masking.masked_customers(spark, data_dir)
+    for name in personal:
+        survivors = set(tuples(real, name)) & set(tuples(masked, name))
+        assert not [value for (value,) in survivors if value and value.strip()]
+    others = real.drop(*personal, "city", "state").columns
+    assert tuples(masked, *others) == tuples(real, *others)
+    assert tuples(masked) != tuples(masking.masked_customers(spark, data_dir, secret="made up"))
+
+
+def test_a_masked_copy_is_as_dirty_and_as_connected_as_the_original(spark, lake, odd_dir):
+    source = Lake.scratch(spark, odd_dir)
+    masking.write_masked_copy(source, lake)
+    assert_matches_sql(cleaning_audit(spark, lake.root), odd_dir, OUTCOME_COUNTS)
+    with pytest.raises(FileExistsError):
+        masking.write_masked_copy(source, lake)

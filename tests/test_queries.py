@@ -21,8 +21,10 @@ from tests.support import assert_matches_sql, run_sql, write_feeds
 
 REPORTS = {
     order_steps.enrich_orders: bronze_sql.ENRICHED_ORDERS,
+    previews.dedupe_by_key: silver_sql.FIRST_ORDERS_OF_DAY,
     previews.failed_value_checks: silver_sql.FAILED_CHECKS,
     previews.text_standardization: silver_sql.RESPELLED_NAMES,
+    monitors.partition_counts: quality_sql.ROWS_PER_DAY,
     monitors.partition_calendar: quality_sql.DELIVERY_CALENDAR,
     monitors.column_profile: quality_sql.COLUMN_PROFILES,
     monitors.vocabulary_mapping: quality_sql.SPELLINGS,
