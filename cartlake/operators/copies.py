@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 ROWS_PER_CHUNK = 100_000
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Spark would merge so few bytes into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def unfold(rows: DataFrame, count: str, name: str, chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Repeat each row `count` times, numbered from 0 in `name`, which replaces that column.
 
@@ -15,16 +20,12 @@ def unfold(rows: DataFrame, count: str, name: str, chunk: int = ROWS_PER_CHUNK)
     """
     kept = [column for column in rows.columns if column != count]
     last = F.col(count) - 1
-    # A stated number of partitions keeps Spark from merging these few rows into one task.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_chunks = rows.where(last >= 0).withColumn("_first", F.lit(0))
-    further_chunks = (
-        rows.where(last >= chunk)
-        .withColumn("_first", F.explode(F.sequence(F.lit(chunk), last, F.lit(chunk))))
-        .repartition(tasks, "_first", *kept)
-    )
+    further_starts = F.explode(F.sequence(F.lit(chunk), last, F.lit(chunk)))
+    further_chunks = rows.where(last >= chunk).withColumn("_first", further_starts)
+    chunks = first_chunks.unionByName(spread(further_chunks, "_first", *kept))
     numbers = F.sequence("_first", F.least(last, F.col("_first") + (chunk - 1)))
-    return first_chunks.unionByName(further_chunks).select(*kept, F.explode(numbers).alias(name))
+    return chunks.select(*kept, F.explode(numbers).alias(name))
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
@@ -50,14 +50,16 @@ def count_patterns(records: DataFrame, fields: Sequence[str]) -> dict[Pattern, i
 
 
 def match_probabilities(
-    pairs: Mapping[Pattern, int], comparisons: Sequence[Pattern]
+    pairs: Mapping[Pattern, int], comparisons: Sequence[Pattern], identifying: Sequence[Pattern]
 ) -> dict[Pattern, float]:
     """The chance that a pair with each pattern is a match.
 
     `comparisons` groups the fields. Agreement may be correlated inside a group, as for the parts
-    of a name, and is taken to be independent between groups.
+    of a name, and is taken to be independent between groups. A match must agree on one of the
+    `identifying` sets; otherwise the fit may settle on any pairs that are merely related.
     """
     fields = frozenset(chain.from_iterable(comparisons))
+    possible = {pattern for pattern in pairs if any(pattern >= needed for needed in identifying)}
     expected_matches = INITIAL_MATCHES_PER_RECORD * math.sqrt(2 * sum(pairs.values()))
     prior = {
         p: INITIAL_AGREEMENT ** len(p) * (1 - INITIAL_AGREEMENT) ** len(fields - p) for p in pairs
@@ -75,17 +77,21 @@ def match_probabilities(
         # One pair's worth of prior in each class keeps unseen patterns from being impossible.
         alike = smoothed({p: matches[p] + prior[p] for p in pairs})
         unlike = smoothed({p: pairs[p] - matches[p] + prior[fields - p] for p in pairs})
-        chances = {p: alike[p] / (alike[p] + unlike[p]) for p in pairs}
+        chances = {p: alike[p] / (alike[p] + unlike[p]) if p in possible else 0.0 for p in pairs}
         matches = {p: chances[p] * pairs[p] for p in pairs}
     return chances
 
 
 def link_records(
-    records: DataFrame, key: str, comparisons: Iterable[Iterable[str]], threshold: float
+    records: DataFrame,
+    key: str,
+    comparisons: Sequence[Pattern],
+    identifying: Sequence[Pattern],
+    threshold: float,
 ) -> DataFrame:
     """Edges from `key` to `anchor` that join all pairs with a `probability` >= `threshold`."""
-    groups = [frozenset(group) for group in comparisons]
-    chances = match_probabilities(count_patterns(records, sorted(chain(*groups))), groups)
+    pairs = count_patterns(records, sorted(chain.from_iterable(comparisons)))
+    chances = match_probabilities(pairs, comparisons, identifying)
     # Records grouped by a pattern may agree on more, so it is only as sure as its least superset.
     floors = {p: min(chance for more, chance in chances.items() if more >= p) for p in chances}
     convincing = [pattern for pattern, floor in floors.items() if pattern and floor >= threshold]

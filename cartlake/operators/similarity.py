@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.copies import spread
 from cartlake.operators.joins import lookup
 from cartlake.workspace import materialize
 
@@ -30,20 +31,7 @@ def within_one_edit(records: DataFrame, key: str, text: str, groups: Sequence[st
     spellings = materialize(
         records.groupBy(*spelling).agg(F.min(key).alias("_id"), F.count("*").alias("_size"), chunks)
     )
-
-    other = spellings.select(F.col("_id").alias("_other_id"), F.struct("*").alias("_other"))
-    repeated = spellings.where("_size > 1").select("_id", F.col("_id").alias("_other_id"))
-    candidates = _candidate_pairs(spellings, text, groups).unionByName(repeated)
-    # Candidates only share a hash, so each is confirmed on the texts themselves.
-    distance = F.levenshtein(F.col(text), F.col("_other")[text], threshold=1)
-    same_group = F.struct(*groups) == F.struct(*(F.col("_other")[g].alias(g) for g in groups))
-    links = (
-        lookup(lookup(candidates, spellings, "_id"), other, "_other_id")
-        .withColumn("distance", distance)
-        .where((F.col("distance") >= 0) & same_group)
-        .select(*spelling, "_other", "distance")
-    )
-
+    links = _linked_spellings(spellings, text, groups)
     left = lookup(records, links, spelling).select(
         F.col(key).alias("_left"),
         "distance",
@@ -54,7 +42,8 @@ def within_one_edit(records: DataFrame, key: str, text: str, groups: Sequence[st
         "_chunk", F.pmod(F.xxhash64(key), F.col("_chunks"))
     )
     return (
-        lookup(left, right, ["_id", "_chunk"])
+        spread(left, "_id", "_chunk")
+        .join(right.hint("merge"), ["_id", "_chunk"])
         .where((F.col("distance") == 1) | (F.col("_left") < F.col(key)))
         .select(
             F.least("_left", key).alias("key_a"),
@@ -65,36 +54,61 @@ def within_one_edit(records: DataFrame, key: str, text: str, groups: Sequence[st
     )
 
 
+def _linked_spellings(spellings: DataFrame, text: str, groups: Sequence[str]) -> DataFrame:
+    """Spellings with an `_other` one edit away, and with themselves if records share them."""
+    others = spellings.select(F.col("_id").alias("_other_id"), F.struct("*").alias("_other"))
+    repeated = spellings.where("_size > 1").select("_id", "_id", F.lit(1))
+    candidates = _candidate_pairs(spellings, text, groups).union(repeated)
+    # Candidates only share a hash, so each is confirmed on the texts themselves. With the place of
+    # the edit known that is linear, which `levenshtein` isn't even with a threshold.
+    one, other = F.col(text), F.col("_other")[text]
+    one_cut, other_cut = _without(one, F.col("cut")), _without(other, F.col("cut"))
+    confirmed = (one_cut == other_cut) | (one_cut == other) | (one == other_cut)
+    same_group = F.struct(*groups) == F.struct(*(F.col("_other")[g].alias(g) for g in groups))
+    return (
+        lookup(lookup(candidates, spellings, "_id"), others, "_other_id")
+        .where(confirmed & same_group)
+        .select(*groups, text, "_other", (one != other).cast("int").alias("distance"))
+    )
+
+
 def _candidate_pairs(spellings: DataFrame, text: str, groups: Sequence[str]) -> DataFrame:
-    """Pairs that are equal once the same position is cut from both, or any from the longer."""
-    piece = F.col("piece")
-    cut_piece = F.overlay(piece, F.lit(""), "cut", 1)
+    """Pairs that hash alike once the position `cut` is taken from both, or from the longer."""
+    spellings = spread(spellings.select("_id", text, *groups), "_id")
+    piece, place = F.col("piece"), F.col("place")
     shortened = (
-        _pieces(spellings.where(F.length(text) > 0), text, groups, missing=0)
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(piece))))
-        .select("_id", F.xxhash64("context", cut_piece).alias("signature"), "cut")
+        _pieces(spellings, text, groups, missing=0)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.greatest(F.length(piece), F.lit(1)))))
+        .select("_id", F.xxhash64("context", _without(piece, place)), F.col("_start") + place - 1)
     )
     whole = _pieces(spellings, text, groups, missing=1).select(
-        "_id", F.xxhash64("context", piece).alias("signature"), F.lit(None).alias("cut")
+        "_id", F.xxhash64("context", piece), F.lit(None)
     )
     # Spark doesn't see how much the explosion grows this side, and might broadcast it otherwise.
-    signatures = shortened.unionByName(whole).hint("merge")
-    same_cut = F.coalesce(F.col("cut") == F.col("other_cut"), F.lit(True))
+    signatures = shortened.union(whole).toDF("_id", "signature", "cut").hint("merge")
+    same_cut = F.coalesce(F.col("a.cut") == F.col("b.cut"), F.lit(True))
     return (
-        signatures.join(signatures.toDF("_other_id", "signature", "other_cut"), "signature")
-        .where((F.col("_id") < F.col("_other_id")) & same_cut)
-        .select("_id", "_other_id")
-        .distinct()
+        signatures.alias("a")
+        .join(signatures.alias("b"), "signature")
+        .where((F.col("a._id") < F.col("b._id")) & same_cut)
+        .groupBy("a._id", F.col("b._id").alias("_other_id"))
+        .agg(F.min(F.coalesce("a.cut", "b.cut")).alias("cut"))
     )
 
 
 def _pieces(spellings: DataFrame, text: str, groups: Sequence[str], missing: int) -> DataFrame:
     """Each `piece` of a text and a hash of the rest, supposing it lacks `missing` characters."""
-    starts = F.sequence(F.lit(1), F.length(text) + missing, F.lit(PIECE_LENGTH))
+    length = F.greatest(F.length(text) + missing, F.lit(1))
+    starts = F.sequence(F.lit(1), length, F.lit(PIECE_LENGTH))
     start, width = F.col("_start"), PIECE_LENGTH - missing
     before, after = F.substr(text, F.lit(1), start - 1), F.substr(text, start + width)
     return spellings.withColumn("_start", F.explode(starts)).select(
         "_id",
+        "_start",
         F.xxhash64(*groups, before, after).alias("context"),
         F.substr(text, start, F.lit(width)).alias("piece"),
     )
+
+
+def _without(text: Column, position: Column) -> Column:
+    return F.overlay(text, F.lit(""), position, 1)

@@ -17,7 +17,7 @@ from cartlake.functions.text import (
 )
 from cartlake.operators.graphs import connected_components
 from cartlake.operators.joins import lookup
-from cartlake.operators.linkage import link_records
+from cartlake.operators.linkage import Pattern, link_records
 from cartlake.sources.lake import Lake
 from cartlake.workspace import materialize
 
@@ -26,7 +26,14 @@ MATCH_THRESHOLD = 0.9
 # An email or phone on more accounts than this is a placeholder or a shop's, not a person's.
 MAX_ACCOUNTS_PER_CONTACT = 20
 
-COMPARISONS = (("given_name", "family_name"), ("place",), ("email",), ("phone",))
+NAME = Pattern({"given_name", "family_name"})
+PLACE = Pattern({"place"})
+EMAIL = Pattern({"email"})
+PHONE = Pattern({"phone"})
+COMPARISONS = (NAME, PLACE, EMAIL, PHONE)
+
+# Relatives share half a name and a place, so a match needs one of these in full.
+IDENTIFYING = (NAME, EMAIL, PHONE)
 
 
 def _newest(value: Column) -> Column:
@@ -64,7 +71,7 @@ def comparison_fields(customers: DataFrame) -> DataFrame:
 def match_accounts(customers: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Each account's `person_id`, and the `match_probability` of its best link if it has one."""
     accounts = materialize(comparison_fields(customers))
-    links = materialize(link_records(accounts, "customer_id", COMPARISONS, threshold))
+    links = materialize(link_records(accounts, "customer_id", COMPARISONS, IDENTIFYING, threshold))
     people = connected_components(
         accounts.select("customer_id"), links.select("customer_id", "anchor"), "person_id"
     )

@@ -210,7 +210,7 @@ def test_abusers_lead_the_queue_ahead_of_a_large_ordinary_account(spark, tmp_pat
     assert (queue[1]["main_signal"], queue[-1]["main_signal"]) == ("failed_payments", None)
 
 
-def test_linkage_recovers_planted_duplicates_despite_namesakes_and_a_placeholder(spark):
+def test_linkage_recovers_planted_duplicates_despite_namesakes_relatives_and_placeholders(spark):
     # The people, typos and contact details are made up for the test.
     chance = random.Random(3)
 
@@ -232,7 +232,13 @@ def test_linkage_recovers_planted_duplicates_despite_namesakes_and_a_placeholder
         twin["customer_name"] = person["customer_name"].upper() + chance.choice(["", "", "x"])
         twins.append(twin | ({"city": person["city"]} if chance.random() < 0.8 else {}))
 
-    matched = golden.match_accounts(frame(spark, CUSTOMERS, people + twins))
+    relatives = [
+        account(f"r{home}-{n}")
+        | {"customer_name": f"given{home + n} clan{home}", "city": f"village{home}"}
+        for home in range(50)
+        for n in range(10)
+    ]
+    matched = golden.match_accounts(frame(spark, CUSTOMERS, people + twins + relatives))
     merged = tuples(matched.where("customer_id != person_id"), "customer_id", "person_id")
     right = sum(key == f"{person}-twin" for key, person in merged)
     assert right >= 0.95 * len(twins) and right >= 0.99 * len(merged)

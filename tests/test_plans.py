@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import ORDERS
 from cartlake.operators import joins
 from cartlake.operators.ordered import in_order
+from cartlake.operators.similarity import within_one_edit
 from cartlake.plans.bronze.generators import Run, new_customers, new_products
 from cartlake.plans.sales.baskets import baskets_of
 from cartlake.plans.sales.products import weekly_best_sellers
@@ -26,6 +27,10 @@ EAGER_TO_SPLIT = {
 }
 
 
+def task_sizes(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.fixture
 def skewed(spark):
     return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
@@ -51,8 +56,7 @@ def test_salting_spreads_identical_copies_without_changing_the_result(spark, how
     with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
         joined = joins.salted_lookup(facts, parents, "key", how, raw=facts)
         assert_same_rows(joined, facts.join(parents, "key", how))
-        sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        assert sizes.agg(F.max("count")).first()[0] < 3000
+        assert max(task_sizes(joined)) < 3000
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -88,6 +92,13 @@ def test_reports_have_no_cross_join_python_or_global_window(spark, odd_dir, repo
         assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+def test_the_pairs_of_one_common_name_are_made_by_many_tasks(spark):
+    namesakes = spark.range(2000).selectExpr("id", "'guest' AS name", "'pune' AS city")
+    pairs = within_one_edit(namesakes, "id", "name", ["city"])
+    sizes = task_sizes(pairs)
+    assert sum(sizes) == 2000 * 1999 // 2 and max(sizes) < sum(sizes) / 2
+
+
 def test_top_k_and_basket_limits_apply_before_the_shuffle(spark, odd_dir):
     orders = read_feed(spark, odd_dir, ORDERS)
     for limited in (weekly_best_sellers(orders), baskets_of(orders, "product_id", 30)):
