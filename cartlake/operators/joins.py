@@ -56,6 +56,7 @@ def salted_lookup(
     if not hot:
         return lookup(facts, parents, on, how)
     salts = F.when(F.hash(on).isin(*hot), min(max(hot.values()), MAX_SALTS)).otherwise(1)
+    # A retried task reads the same split, so unlike a random salt this one can't change.
     facts = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     parents = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(facts, parents, [on, _SALT], how).drop(_SALT)

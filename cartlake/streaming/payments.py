@@ -146,15 +146,15 @@ def start_matching(lake: Lake, inbox: Inbox) -> StreamingQuery:
 def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
     # Every success is kept, as a late order row can move its order's window onto any of them.
     # Only the earliest in a window is used, so storing a replayed batch again does no harm.
-    is_payment = F.col("payment_id").isNotNull()
-    paid = events.where(is_payment).withColumn("day", day_of("created_at"))
+    has_payment = F.col("payment_id").isNotNull()
+    paid = events.where(has_payment).withColumn("day", day_of("created_at"))
     successes = lake.table("state/successful_payments", paid.schema, "day")
     successes.append(paid.distinct())
 
     matches = matches_table(lake)
     stored = materialize(rows_with_keys(matches, ["order_id"], events))
     orders = (
-        union_all([stored, events.where(~is_payment).withColumnRenamed("created_at", "placed_at")])
+        union_all([stored, events.where(~has_payment).withColumnRenamed("created_at", "placed_at")])
         .groupBy("order_id")
         .agg(F.min("placed_at").alias("placed_at"))
         .withColumn("day", day_of("placed_at"))
@@ -171,5 +171,5 @@ def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
         .agg(F.min(F.struct(F.col("created_at").alias("paid_at"), "payment_id")).alias("first"))
         .select("order_id", "first.*")
     )
-    restated = orders.join(settlements, "order_id", "left").withColumn("is_paid", is_payment)
+    restated = orders.join(settlements, "order_id", "left").withColumn("is_paid", has_payment)
     plan_restatement(matches, ["order_id"], stored, restated).apply()

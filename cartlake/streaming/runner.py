@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 class Inbox:
     """A folder that Parquet files of raw rows arrive in, under `<folder>/<dataset>`.
 
-    With `poll`, such as `"1 minute"`, a stream keeps watching. Without, it takes in what is there
-    and ends.
+    A file must appear whole, as by a rename. With `poll`, such as `"1 minute"`, a stream keeps
+    watching. Without, it takes in what is there and ends.
     """
 
     folder: str
@@ -56,7 +56,10 @@ def start_batches(
 
 
 def drain(query: StreamingQuery) -> dict[int, int]:
-    """Wait for a stream to end, logging the rows of each batch. Returns them by batch number."""
+    """Wait for a stream to end, logging the rows that each batch read. Returns them by batch.
+
+    For ingest those are the rows taken in. A job that scans its batch again counts them again.
+    """
     taken: dict[int, int] = {}
     ended = False
     while not ended:
@@ -64,5 +67,5 @@ def drain(query: StreamingQuery) -> dict[int, int]:
         for progress in query.recentProgress:
             if progress.numInputRows and progress.batchId not in taken:
                 taken[progress.batchId] = progress.numInputRows
-                log.info("Batch %d took in %d rows", progress.batchId, progress.numInputRows)
+                log.info("Batch %d read %d rows", progress.batchId, progress.numInputRows)
     return taken

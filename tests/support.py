@@ -96,11 +96,12 @@ def write_feeds(folder: Path, feeds: Feeds) -> str:
 
 
 def deliver(inbox: Path, dataset: Dataset, rows: Iterable[dict]) -> None:
-    """Add one file to a stream's inbox."""
+    """Add one file to a stream's inbox. It stays hidden until it is complete."""
     folder = inbox / dataset.name
     folder.mkdir(parents=True, exist_ok=True)
     name = f"{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(arrow_table(dataset.schema, rows), folder / name)
+    pq.write_table(arrow_table(dataset.schema, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def stored_files(folder: Path | str) -> set[Path]:

@@ -1,6 +1,8 @@
 import math
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -12,7 +14,7 @@ from cartlake.sources.compaction import compact
 from cartlake.sources.daily import DailyTable, MissingPartitionError
 from cartlake.sources.dated_files import DatedFiles
 from cartlake.sources.lake import read_feed
-from cartlake.workspace import materialize, shared_folder
+from cartlake.workspace import materialize, shared_folder, short_lived_results
 from tests.support import assert_same_rows, at, day, frame, row, stored_files, tuples
 
 SCHEMA = schema_of(key=TEXT, value=LONG, partition_date=DATE)
@@ -214,3 +216,28 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert tuples(stored) == [(0,), (1,), (2,)]
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in stored.inputFiles())
+
+
+def test_short_lived_results_go_with_their_block_and_others_stay(spark):
+    def exists(files):
+        return all(Path(urlparse(file).path).exists() for file in files)
+
+    lasting = materialize(spark.range(3)).inputFiles()
+    with short_lived_results(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+        assert exists(passing)
+    assert exists(lasting) and not exists(passing)
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x/"})
+    assert shared_folder(configured) == "hdfs:///x"
+
+
+@pytest.mark.parametrize("name", ["", "..", "reports/../..", "/etc"])
+def test_a_table_name_cannot_leave_the_lake(lake, name):
+    with pytest.raises(ValueError, match="not a table name"):
+        lake.path(name)

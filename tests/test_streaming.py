@@ -57,6 +57,19 @@ def test_ingest_lands_each_row_once_and_reports_its_batches(spark, lake, run, tm
         bronze.append(frame(spark, PAYMENTS, first))
 
 
+def test_a_polling_stream_takes_in_files_while_it_runs(lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, PRODUCTS, [])
+    query = layers.start_catalog(lake, Inbox(str(inbox), poll="100 milliseconds"))
+    try:
+        for stock in (5, 4):
+            deliver(inbox, PRODUCTS, [row(PRODUCTS, "p", at(9 - stock), stock_quantity=stock)])
+            query.processAllAvailable()
+            assert tuples(layers.catalog_table(lake).read(), "stock_quantity") == [(stock,)]
+    finally:
+        query.stop()
+
+
 def test_ingest_refuses_a_table_that_batch_jobs_have_written(spark, lake, run):
     lake.bronze(PAYMENTS).append(frame(spark, PAYMENTS, [row(PAYMENTS, "a")]))
     with pytest.raises(PermissionError):
