@@ -18,6 +18,8 @@ from cartlake.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -53,10 +55,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     else:
         shared = shared_folder(spark)
         path = Storage(spark, shared).temporary_folder(shared, "intermediate-")
-    rows.write.mode("append").parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
 @contextmanager
 def short_lived_results(spark: SparkSession) -> Iterator[None]:
     """Keep what the block materializes only until it ends, for work that repeats without end."""
