@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup, union_all
-from cartlake.workspace import materialize
+from cartlake.workspace import discard, materialize
 
 STEPS_PER_PASS = 6
 
@@ -37,7 +37,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, name: str) -> DataF
     )
     links = materialize(ends.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, links = links, materialize(_small_star(_large_star(links)))
+        discard(previous)
     node = nodes.columns[0]
     labelled = nodes.join(links.select("high", "low").toDF(node, name), node, "left")
     return labelled.withColumn(name, F.coalesce(name, node))
@@ -91,7 +92,7 @@ def page_rank(
         return nodes.drop("_node").withColumn("score", F.lit(0.0))
 
     moves = materialize(_moves(nodes, edges, size, damping))
-    mass = nodes.select("_node", F.lit(1 / size).alias("mass"))
+    mass = materialize(nodes.select("_node", F.lit(1 / size).alias("mass")))
     change = 1.0
     while change >= tolerance:
         start = mass
@@ -107,6 +108,8 @@ def page_rank(
             )
             .first()
         )
+        discard(start)
+    discard(edges, moves)
     scores = mass.select("_node", (F.col("mass") / on_real_nodes).alias("score"))
     return nodes.join(scores, "_node").drop("_node")
 

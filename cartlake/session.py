@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Creating a file costs more than filling a small one, so even small writes use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Joins needn't sort their facts if every partition of the parents turns out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams and iterative jobs repeat the same plans, so compiled code is kept and shared.

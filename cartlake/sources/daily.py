@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import secrets
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property
@@ -15,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions.dates import is_one_of
-from cartlake.sources.storage import DataFile, Storage, input_bytes
+from cartlake.sources.storage import DataFile, Storage
 from cartlake.workspace import materialize
 
-_STAGING_PREFIX = "_rewrite-"
-_STREAM_LOG = "_spark_metadata"
-_SMALL_INPUT_BYTES = 16 * 1024 * 1024
-_SMALL_INPUT_TASKS = 32
+_REWRITE_PREFIX = "_rewrite-"
+_BATCH_PREFIX = "_batch-"
+_RECEIPTS = "_receipts"
 
 Arrange = Callable[[DataFrame], DataFrame]
 
@@ -63,6 +64,10 @@ class DailySource(ABC):
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of those days, or of all. Days that aren't held add nothing."""
 
+    @abstractmethod
+    def versions(self) -> dict[date, str]:
+        """For each day held, a word that changes whenever the day gains rows or is rewritten."""
+
     def latest_day(self) -> date:
         days = self.days()
         if not days:
@@ -95,11 +100,14 @@ class FlatTable(DailySource):
     """A read-only export that holds all days together, with the day as an ordinary column."""
 
     @cached_property
-    def _days(self) -> list[date]:
-        return days_in(self.read(), self.day_column)
+    def _counts(self) -> dict[date, int]:
+        return {day: count for day, count in self.row_counts().collect() if day}
 
     def days(self) -> list[date]:
-        return list(self._days)
+        return sorted(self._counts)
+
+    def versions(self) -> dict[date, str]:
+        return {day: str(count) for day, count in self._counts.items()}
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         return self._scan(self.path, days)
@@ -116,7 +124,9 @@ def _replacer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-class _Rewrite(NamedTuple):
+class _Staged(NamedTuple):
+    """Rows that are complete in `folder` and count as written, but aren't yet in their days."""
+
     folder: str
     days: set[date]
 
@@ -137,36 +147,74 @@ class DailyTable(DailySource):
     def day_path(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day.isoformat()}"
 
-    def is_streamed(self) -> bool:
-        """Whether a streaming sink writes this table."""
-        return self._storage.exists(f"{self.path}/{_STREAM_LOG}")
-
     def files(self, day: date) -> list[DataFile]:
         return list(self._storage.data_files(self.day_path(day)))
 
     def days(self) -> list[date]:
         names = self._storage.names(self.path)
-        rewrite = self._unfinished_rewrite(names)
-        return sorted(self._days_among(names) | (rewrite.days if rewrite else set()))
+        staged = self._unpublished(names)
+        return sorted(self._days_among(names) | (staged.days if staged else set()))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         names = self._storage.names(self.path)
-        if _STREAM_LOG in names:
-            # Only the log of a streaming sink knows which files belong to finished batches.
-            return self._scan(self.path, days)
         wanted = self._days_among(names) if days is None else self._days_among(names) & set(days)
-        rewrite = self._unfinished_rewrite(names)
-        if rewrite is None:
+        staged = self._unpublished(names)
+        if staged is None:
             return self._read_folders(wanted)
-        staged_days = rewrite.days if days is None else rewrite.days & set(days)
-        staged = self._scan(f"{rewrite.folder}/rows", staged_days)
-        return self._read_folders(wanted - rewrite.days).unionByName(staged)
+        staged_days = staged.days if days is None else staged.days & set(days)
+        if self._is_batch(staged):
+            return self._read_folders(wanted).unionByName(self._batch(staged).read(staged_days))
+        rewritten = self._scan(f"{staged.folder}/rows", staged_days)
+        return self._read_folders(wanted - staged.days).unionByName(rewritten)
+
+    def versions(self) -> dict[date, str]:
+        # Every write names its files anew, so a listing is enough and no file is opened.
+        names = self._storage.names(self.path)
+        files = defaultdict(list)
+        for path in sorted(self._read_folders(self._days_among(names)).inputFiles()):
+            folder, name = path.split("/")[-2:]
+            files[date.fromisoformat(folder[-10:])].append(name)
+        if staged := self._unpublished(names):
+            files |= dict.fromkeys(staged.days, [staged.folder])
+        return {day: hashlib.sha1(repr(held).encode()).hexdigest() for day, held in files.items()}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows under their days, matching columns by name. Nothing is deduplicated."""
         self.recover()
         _appender(self._by_day(self._conform(rows))).partitionBy(self.day_column).parquet(self.path)
 
+    def append_once(
+        self, rows: DataFrame, receipt: str, note: str = "", days: Collection[date] = ()
+    ) -> None:
+        """Append all the rows or none, unless the table already has the `receipt` of that name.
+
+        Files are written once, beside the table, and then moved into their days. After a stop on
+        the way, `read` finds them in either place. `days` are created even if they get no rows.
+        """
+        self.recover()
+        if self._storage.exists(f"{self.path}/{_RECEIPTS}/{receipt}"):
+            return
+        with self._storage.staging_folder(self.path, _BATCH_PREFIX) as folder:
+            batch = self._batch(_Staged(folder, set()))
+            batch.append(rows)
+            for day in set(days) - set(batch.days()):
+                batch.append_to_day(rows.limit(0), day)
+            self._storage.create_text(f"{folder}/receipt", f"{receipt}\n{note}")
+            self._commit(_Staged(folder, set(batch.days())))
+
+    def receipt_notes(self, group: str) -> list[str]:
+        """The notes of the batches whose receipts are named `<group>/...`."""
+        folder = f"{self.path}/{_RECEIPTS}/{group}"
+        paths = [f"{folder}/{name}" for name in self._storage.names(folder)]
+        if staged := self._unpublished(self._storage.names(self.path)):
+            paths += filter(self._storage.exists, [f"{staged.folder}/receipt"])
+        receipts = (self._storage.read_text(path).partition("\n") for path in paths)
+        return [note for name, _, note in receipts if name.startswith(f"{group}/")]
+
+    def next_receipt_number(self, group: str) -> int:
+        self.recover()
+        return self._storage.count(f"{self.path}/{_RECEIPTS}/{group}") + 1
+
     def append_and_count(self, rows: DataFrame) -> DataFrame:
         """Append rows, and report each of their days' `rows_added` and now stored `total_rows`."""
         added = materialize(rows.groupBy(self.day_column).agg(F.count("*").alias("rows_added")))
@@ -204,34 +252,56 @@ class DailyTable(DailySource):
         copy until the next write finishes the job. `arrange` distributes the rows over files.
         """
         self.recover()
-        with self._storage.staging_folder(self.path, _STAGING_PREFIX) as folder:
+        with self._storage.staging_folder(self.path, _REWRITE_PREFIX) as folder:
             self._conform(rows).write.parquet(f"{folder}/rows")
             if check:
                 check(self._scan(f"{folder}/rows", None))
-            self._storage.create_text(f"{folder}/days", "\n".join(map(date.isoformat, days)))
-            self._publish(_Rewrite(folder, set(days)), arrange)
+            self._commit(_Staged(folder, set(days)), arrange)
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped after its rows had been staged."""
-        names = self._storage.names(self.path)
-        if _STREAM_LOG in names:
-            raise PermissionError(f"{self.path} is written by a stream and takes no other writes")
-        if rewrite := self._unfinished_rewrite(names):
-            self._publish(rewrite)
+        """Finish a write that was stopped after its rows had been staged."""
+        if staged := self._unpublished(self._storage.names(self.path)):
+            self._publish(staged)
+
+    def leftovers(self) -> list[str]:
+        """The work folders of stopped jobs, which no reader uses once `recover` has run."""
+        prefixes = (_REWRITE_PREFIX, _BATCH_PREFIX, "_export-", "_temporary", ".spark-staging-")
+        names = (name for name in self._storage.names(self.path) if name.startswith(prefixes))
+        return list(filter(self._storage.count, (f"{self.path}/{name}" for name in names)))
 
     def _days_among(self, names: list[str]) -> set[date]:
         return {parse_day(name, prefix=f"{self.day_column}=") for name in names} - {None}
 
-    def _unfinished_rewrite(self, names: list[str]) -> _Rewrite | None:
-        for folder in (f"{self.path}/{name}" for name in names if name.startswith(_STAGING_PREFIX)):
-            if self._storage.exists(f"{folder}/days"):
-                days = self._storage.read_text(f"{folder}/days").split()
-                return _Rewrite(folder, set(map(date.fromisoformat, days)))
+    def _unpublished(self, names: list[str]) -> _Staged | None:
+        for name in names:
+            marker = f"{self.path}/{name}/days"
+            if name.startswith((_REWRITE_PREFIX, _BATCH_PREFIX)) and self._storage.exists(marker):
+                days = self._storage.read_text(marker).split()
+                return _Staged(f"{self.path}/{name}", set(map(date.fromisoformat, days)))
         return None
 
-    def _publish(self, rewrite: _Rewrite, arrange: Arrange | None = None) -> None:
-        self._overwrite(self._scan(f"{rewrite.folder}/rows", None), rewrite.days, arrange)
-        self._storage.rename(f"{rewrite.folder}/days", f"{rewrite.folder}/days.published")
+    def _is_batch(self, staged: _Staged) -> bool:
+        return staged.folder.startswith(f"{self.path}/{_BATCH_PREFIX}")
+
+    def _batch(self, staged: _Staged) -> DailyTable:
+        return DailyTable(self.spark, f"{staged.folder}/rows", self.schema, self.day_column)
+
+    def _commit(self, staged: _Staged, arrange: Arrange | None = None) -> None:
+        self._storage.create_text(f"{staged.folder}/days", "\n".join(map(str, staged.days)))
+        self._publish(staged, arrange)
+
+    def _publish(self, staged: _Staged, arrange: Arrange | None = None) -> None:
+        receipt = f"{staged.folder}/receipt"
+        if not self._is_batch(staged):
+            self._overwrite(self._scan(f"{staged.folder}/rows", None), staged.days, arrange)
+        elif self._storage.exists(receipt):
+            batch = self._batch(staged)
+            for day in staged.days:
+                for path, _ in batch.files(day):
+                    self._storage.rename(path, f"{self.day_path(day)}/{path.rpartition('/')[2]}")
+            name = self._storage.read_text(receipt).partition("\n")[0]
+            self._storage.rename(receipt, f"{self.path}/{_RECEIPTS}/{name}")
+        self._storage.rename(f"{staged.folder}/days", f"{staged.folder}/days.published")
 
     def _read_folders(self, days: set[date]) -> DataFrame:
         if not days:
@@ -245,11 +315,7 @@ class DailyTable(DailySource):
         return rows.to(self.schema)
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small day one file and splits a large one over many tasks. A small
-        # input it would leave to one task, which then creates all days' files one after another.
-        if input_bytes(rows) <= _SMALL_INPUT_BYTES:
-            tasks = min(self.spark.sparkContext.defaultParallelism, _SMALL_INPUT_TASKS)
-            return rows.repartition(tasks, self.day_column)
+        # Rebalancing gives a small day one file and splits a large one over many tasks.
         return rows.hint("rebalance", self.day_column)
 
     def _overwrite(self, rows: DataFrame, days: set[date], arrange: Arrange | None = None) -> None:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class DataFile(NamedTuple):
@@ -16,17 +16,12 @@ class DataFile(NamedTuple):
     size: int
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that `rows` are computed from, known without running a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
-
-
 class Storage:
     """The Hadoop file system that holds `root`, be it local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(self._settings)
@@ -40,6 +35,10 @@ class Storage:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def count(self, folder: str) -> int:
+        """The number of a folder's entries."""
+        return len(self._files.listStatus(self._path(folder))) if self.exists(folder) else 0
+
     def data_files(self, path: str) -> Iterator[DataFile]:
         """The files directly in a folder that Spark would read, or the file `path` itself."""
         entries = self._files.listStatusIterator(self._path(path))
@@ -67,12 +66,23 @@ class Storage:
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is still free."""
+        """Give a file or folder a name that is still free, in a folder that is made if need be."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._files.mkdirs(self._path(target).getParent())
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def replace_content(self, path: str, draft: str) -> None:
+        """Let a finished file become the content of the file at `path`, in one step."""
+        if not self._files.rename(self._path(draft), self._path(path)):
+            option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self._files.getUri(), self._settings)
+            context.rename(self._path(draft), self._path(path), options)
+
     def parquet_types(self, path: str) -> dict[str, str]:
         """A Parquet file's columns with their logical types, including those that Spark lacks."""
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
@@ -81,12 +91,23 @@ class Storage:
         schema = footer.getFileMetaData().getSchema().toString()
         return dict(re.findall(r"(\w+)(?: \((.+)\))?(?: = \d+)?;", schema))
 
+    def parquet_rows(self, path: str) -> int:
+        """The number of rows in a Parquet file, from its footer."""
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(self._settings, self._path(path))) as reader:
+            return reader.getRecordCount()
+
     def temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new folder in `parent` that is removed when this application ends."""
         folder = self._new_folder(parent, prefix)
         self._files.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_temporary(self, folder: str) -> None:
+        """Remove one of this application's temporary folders now. Any other path is left alone."""
+        if self._files.cancelDeleteOnExit(self._path(folder)):
+            self._files.delete(self._path(folder), True)
+
     @contextmanager
     def staging_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Make a new folder in `parent` for the block. It is kept only if the block fails."""

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,7 +59,16 @@ def materialize(rows: DataFrame) -> DataFrame:
         path = Storage(spark, shared).temporary_folder(shared, "intermediate-")
     with _releasing_shuffles(spark):
         rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(*results: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for stored in results:
+        folder = _folders.pop(stored)
+        Storage(stored.sparkSession, folder).remove_temporary(folder)
 
 
 @contextmanager
