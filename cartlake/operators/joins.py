@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.text import is_present
@@ -62,6 +62,15 @@ def salted_lookup(
     return lookup(facts, parents, [on, _SALT], how).drop(_SALT)
 
 
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
+    """A join in which null is a key value like any other. The right keys get a leading `_`."""
+    right = right.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    return left.join(right, [*same, *conditions], how)
+
+
 def distinct_ids(rows: DataFrame, key: str) -> DataFrame:
     """The different non-blank values of an id column."""
     return rows.select(key).where(is_present(key)).distinct()

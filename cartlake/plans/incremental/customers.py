@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from cartlake.datasets import BOOLEAN, CUSTOMERS, DATE, INT, TEXT, TIMESTAMP, schema_of
 from cartlake.functions.dates import month_start
 from cartlake.functions.text import blank_to_null, fold, is_present
-from cartlake.operators.joins import with_parent
 from cartlake.operators.ordered import in_order, next_row, previous_row, running_count
 from cartlake.plans.incremental.progress import MaintainedTable
 from cartlake.plans.views import versions
 from cartlake.sources.changes import ChangeCounts, plan_restatement, plan_upsert
-from cartlake.sources.daily import DailyTable
+from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.lake import Lake
 
 MASTER_ATTRIBUTES = ("customer_name", "email", "phone", "city", "state", "loyalty_level")
 TRACKED_ATTRIBUTES = ("city", "state", "loyalty_level")
 
+_ID = CUSTOMERS.key
+
 # The master stores when each value was recorded, so that a late row can't displace a newer value.
 _RECORDED_AT = {name: f"{name}_recorded_at" for name in MASTER_ATTRIBUTES}
 
@@ -49,14 +50,8 @@ def _merged_master_row() -> Column:
     )
 
 
-def _merge_into_master(lake: Lake, master: DailyTable, customers: DataFrame) -> ChangeCounts:
-    entries = master_entries(customers)
-    return plan_upsert(master, ["customer_id"], entries, _merged_master_row()).apply()
-
-
-CUSTOMER_MASTER = MaintainedTable(
-    name="current/customers",
-    schema=schema_of(
+def master_table(lake: Lake) -> KeyedTable:
+    schema = schema_of(
         customer_id=TEXT,
         **dict.fromkeys(MASTER_ATTRIBUTES, TEXT),
         signup_date=DATE,
@@ -64,15 +59,37 @@ CUSTOMER_MASTER = MaintainedTable(
         last_seen=TIMESTAMP,
         **dict.fromkeys(_RECORDED_AT.values(), TIMESTAMP),
         first_month=DATE,
-    ),
-    day_column="first_month",
-    source=CUSTOMERS,
-    merge=_merge_into_master,
-)
+    )
+    return lake.keyed_table("current/customers", schema, "first_month", [_ID], index=_ID)
 
-_SIGHTINGS_SCHEMA = schema_of(
-    customer_id=TEXT, created_at=TIMESTAMP, **dict.fromkeys(TRACKED_ATTRIBUTES, TEXT), month=DATE
-)
+
+def _merge_into_master(lake: Lake, customers: DataFrame) -> ChangeCounts:
+    return plan_upsert(master_table(lake), master_entries(customers), _merged_master_row()).apply()
+
+
+CUSTOMER_MASTER = MaintainedTable("customer_master", CUSTOMERS, master_table, _merge_into_master)
+
+
+def sightings_table(lake: Lake) -> KeyedTable:
+    """Every row of a customer, since one that starts no version may do so after a late row."""
+    tracked = dict.fromkeys(TRACKED_ATTRIBUTES, TEXT)
+    schema = schema_of(customer_id=TEXT, created_at=TIMESTAMP, **tracked, month=DATE)
+    keys = [_ID, "created_at"]
+    return lake.keyed_table("state/customer_sightings", schema, "month", keys, index=_ID)
+
+
+def history_table(lake: Lake) -> KeyedTable:
+    schema = schema_of(
+        customer_id=TEXT,
+        version_no=INT,
+        **dict.fromkeys(TRACKED_ATTRIBUTES, TEXT),
+        valid_from=TIMESTAMP,
+        valid_to=TIMESTAMP,
+        is_current=BOOLEAN,
+        valid_from_month=DATE,
+    )
+    keys = [_ID, "valid_from"]
+    return lake.keyed_table("history/customers", schema, "valid_from_month", keys, index=_ID)
 
 
 def validity_intervals(sightings: DataFrame) -> DataFrame:
@@ -94,22 +111,19 @@ def validity_intervals(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _merge_into_history(lake: Lake, history: DailyTable, customers: DataFrame) -> ChangeCounts:
-    # Rows that start no version are kept too: one can become a change when a late row lands
-    # just before it.
-    sightings = lake.table("state/customer_sightings", _SIGHTINGS_SCHEMA, "month")
+def _merge_into_history(lake: Lake, customers: DataFrame) -> ChangeCounts:
+    sightings, history = sightings_table(lake), history_table(lake)
     arrived = versions(customers, CUSTOMERS, *TRACKED_ATTRIBUTES).withColumns(
         {**{name: fold(name) for name in TRACKED_ATTRIBUTES}, "month": month_start("created_at")}
     )
-    any_copy = F.first(F.struct(*_SIGHTINGS_SCHEMA.names))
-    seen = plan_upsert(sightings, ["customer_id", "created_at", "month"], arrived, any_copy)
+    seen = plan_upsert(sightings, arrived, F.first(F.struct(*sightings.schema.names)))
     if not seen:
         return ChangeCounts()
-    restated = validity_intervals(with_parent(seen.preview(), seen.new, "customer_id"))
+    restated = validity_intervals(seen.rows_with(_ID, seen.new))
     counts = plan_restatement(
         history,
-        ["customer_id", "valid_from"],
-        stored=with_parent(history.read(), seen.new, "customer_id"),
+        history.keys,
+        stored=history.rows_with(_ID, seen.new),
         restated=restated.withColumn("valid_from_month", month_start("valid_from")),
     ).apply()
     seen.apply()
@@ -117,19 +131,7 @@ def _merge_into_history(lake: Lake, history: DailyTable, customers: DataFrame) -
 
 
 CUSTOMER_HISTORY = MaintainedTable(
-    name="history/customers",
-    schema=schema_of(
-        customer_id=TEXT,
-        version_no=INT,
-        **dict.fromkeys(TRACKED_ATTRIBUTES, TEXT),
-        valid_from=TIMESTAMP,
-        valid_to=TIMESTAMP,
-        is_current=BOOLEAN,
-        valid_from_month=DATE,
-    ),
-    day_column="valid_from_month",
-    source=CUSTOMERS,
-    merge=_merge_into_history,
+    "customer_history", CUSTOMERS, history_table, _merge_into_history
 )
 
 

@@ -14,11 +14,13 @@ from cartlake.plans.incremental.progress import MaintainedTable
 from cartlake.plans.views import comparable, is_cancelled, versions
 from cartlake.sources.changes import ChangeCounts, plan_upsert
 from cartlake.sources.daily import DailyTable
+from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.lake import Lake
 
 # Orders without a plausible order date share the partition of this day.
 UNDATED = date(1970, 1, 1)
 
+_ID = ORDERS.key
 _SALE_COLUMNS = ("order_date", "category", "order_status", "quantity", "total_amount")
 _SALE_STATE_SCHEMA = schema_of(
     **{n: ORDERS.clean_schema[n].dataType for n in ("order_id", "created_at", *_SALE_COLUMNS)},
@@ -26,29 +28,40 @@ _SALE_STATE_SCHEMA = schema_of(
 )
 
 
-def _merge_into_current(lake: Lake, current: DailyTable, orders: DataFrame) -> ChangeCounts:
+def current_table(lake: Lake) -> KeyedTable:
+    # Orders are filed under the day they first arrived. They settle within weeks, so a merge leaves
+    # the older part of the table alone.
+    schema = schema_of(**types_of(ORDERS.schema), first_partition_date=DATE)
+    return lake.keyed_table("current/orders", schema, "first_partition_date", [_ID], index=_ID)
+
+
+def _merge_into_current(lake: Lake, orders: DataFrame) -> ChangeCounts:
+    current = current_table(lake)
     first_day = current.day_column
-    entries = orders.where(is_present("order_id")).withColumn(first_day, F.col("partition_date"))
+    entries = orders.where(is_present(_ID)).withColumn(first_day, F.col("partition_date"))
     newest = F.max_by(F.struct(*ORDERS.schema.names), "created_at")
-    merged = newest.withField(first_day, F.min(first_day))
-    return plan_upsert(current, ["order_id"], entries, merged).apply()
-
-
-# Orders are filed under the day they first arrived. They settle within weeks, so a merge leaves
-# the older part of the table alone.
-CURRENT_ORDERS = MaintainedTable(
-    name="current/orders",
-    schema=schema_of(**types_of(ORDERS.schema), first_partition_date=DATE),
-    day_column="first_partition_date",
-    source=ORDERS,
-    merge=_merge_into_current,
-)
+    return plan_upsert(current, entries, newest.withField(first_day, F.min(first_day))).apply()
 
 
-def _restate_sales(lake: Lake, summary: DailyTable, orders: DataFrame) -> ChangeCounts:
+CURRENT_ORDERS = MaintainedTable("current_orders", ORDERS, current_table, _merge_into_current)
+
+
+def sales_table(lake: Lake) -> DailyTable:
+    schema = schema_of(
+        order_date=DATE,
+        category=TEXT,
+        sale_count=LONG,
+        units=LONG,
+        revenue=TOTAL,
+        business_day=DATE,
+    )
+    return lake.table("reports/daily_sales", schema, "business_day")
+
+
+def _restate_sales(lake: Lake, orders: DataFrame) -> ChangeCounts:
     # An order's latest row is kept under its business day. A newer row thus names both the day
     # that the order leaves and the day that it joins, and only those days are summed again.
-    state = lake.table("state/sales_by_order", _SALE_STATE_SCHEMA, "business_day")
+    state = lake.keyed_table("state/sales_by_order", _SALE_STATE_SCHEMA, "business_day", [_ID], _ID)
     is_dated = F.col("order_date").between(F.lit(UNDATED), F.lit(date.max))
     entries = versions(orders, ORDERS, *_SALE_COLUMNS).withColumns(
         {
@@ -57,7 +70,7 @@ def _restate_sales(lake: Lake, summary: DailyTable, orders: DataFrame) -> Change
         }
     )
     newest = F.max_by(F.struct(*state.schema.names), "created_at")
-    changes = plan_upsert(state, ["order_id"], entries, newest)
+    changes = plan_upsert(state, entries, newest)
     if changes:
         sums = (
             changes.preview(changes.days)
@@ -69,24 +82,11 @@ def _restate_sales(lake: Lake, summary: DailyTable, orders: DataFrame) -> Change
                 sum_money("total_amount").alias("revenue"),
             )
         )
-        summary.replace(sums, changes.days)
+        sales_table(lake).replace(sums, changes.days)
     return changes.apply()
 
 
-DAILY_SALES = MaintainedTable(
-    name="reports/daily_sales",
-    schema=schema_of(
-        order_date=DATE,
-        category=TEXT,
-        sale_count=LONG,
-        units=LONG,
-        revenue=TOTAL,
-        business_day=DATE,
-    ),
-    day_column="business_day",
-    source=ORDERS,
-    merge=_restate_sales,
-)
+DAILY_SALES = MaintainedTable("daily_sales", ORDERS, sales_table, _restate_sales)
 
 
 def merge_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,18 @@
-"""Remembering which raw days a maintained table has already taken in."""
+"""What the maintained tables share: applying the raw days that are new or have grown."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cartlake.datasets import Dataset
 from cartlake.sources.changes import ChangeCounts
-from cartlake.sources.daily import DailyTable
+from cartlake.sources.daily import DailySource
 from cartlake.sources.lake import Lake
-from cartlake.sources.storage import Storage
+from cartlake.sources.progress import catching_up
 
 # `build` loads the history at once and applies this many of the last days as an increment.
 INCREMENT_DAYS = 3
@@ -25,34 +23,18 @@ class MaintainedTable:
     """A table of the lake, the feed it follows, and the merge that applies raw rows to it."""
 
     name: str
-    schema: StructType
-    day_column: str
     source: Dataset
-    merge: Callable[[Lake, DailyTable, DataFrame], ChangeCounts]
-
-    def table(self, lake: Lake) -> DailyTable:
-        return lake.table(self.name, self.schema, self.day_column)
-
-    def applied_days(self, lake: Lake) -> set[date]:
-        folder = self._log_folder(lake)
-        storage = Storage(lake.spark, folder)
-        files = (f"{folder}/{name}" for name in storage.names(folder) if name.endswith(".txt"))
-        days = (day for file in files for day in storage.read_text(file).split())
-        return set(map(date.fromisoformat, days))
+    table: Callable[[Lake], DailySource]
+    merge: Callable[[Lake, DataFrame], ChangeCounts]
 
     def update(self, lake: Lake, days: Collection[date] | None = None) -> ChangeCounts:
-        """Apply the named raw days, by default those not applied yet. No other raw day is read.
+        """Apply the named raw days, by default those that are new or have gained rows.
 
-        Name a day again if rows were appended to it after it was applied.
+        No other raw day is read, and rows that were applied before change nothing.
         """
         feed = lake.feed(self.source)
-        days = set(feed.days()) - self.applied_days(lake) if days is None else feed.require(days)
-        if not days:
-            return ChangeCounts()
-        counts = self.merge(lake, self.table(lake), feed.read(days))
-        entry = f"{self._log_folder(lake)}/{uuid.uuid4().hex}.txt"
-        Storage(lake.spark, entry).create_text(entry, "\n".join(map(str, sorted(days))))
-        return counts
+        with catching_up(lake, self.name, feed, days) as due:
+            return self.merge(lake, feed.read(due)) if due else ChangeCounts()
 
     def build(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Set the table up in a new lake as in operation: an initial load, then an update."""
@@ -61,6 +43,3 @@ class MaintainedTable:
             self.update(lake, history)
         self.update(lake)
         return self.table(lake).read()
-
-    def _log_folder(self, lake: Lake) -> str:
-        return lake.path(f"logs/{self.name}")

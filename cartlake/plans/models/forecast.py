@@ -23,20 +23,15 @@ def daily_units(orders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The `units` ordered per category and day. `step` counts days from the horizon's start."""
     calendar = Calendar.of(orders)
     horizon_start = calendar.days_before_end(HORIZON_DAYS - 1)
+    placed = original(orders, ORDERS, "category", "quantity")
     ordered = (
-        original(orders, ORDERS, "category", "quantity")
-        .groupBy(
-            vocabulary.term_for("category", "category").alias("category"),
-            day_of("created_at").alias("day"),
-        )
+        vocabulary.with_term(placed, "category", "category", "term")
+        .groupBy(F.col("term").alias("category"), day_of("created_at").alias("day"))
         .agg(sum_units("quantity").alias("units"))
     )
-    categories = F.lit(list(vocabulary.terms.get("category", ()))).cast("array<string>")
-    grid = (
-        orders.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(categories).alias("category"))
-        .withColumn("day", each_day(F.least(calendar.first, horizon_start), calendar.last))
-    )
+    days = each_day(F.least(calendar.first, horizon_start), calendar.last)
+    categories = vocabulary.terms_of(orders.sparkSession, "category")
+    grid = categories.toDF("category").withColumn("day", days)
     series = grid.join(ordered, ["category", "day"], "left").fillna(0, "units")
     return series.withColumn("step", F.datediff("day", horizon_start))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import DATASETS, DOUBLE, PAYMENTS, TEXT, Dataset, types_of
 from cartlake.functions.dates import day_of, each_day
-from cartlake.functions.text import fold, is_present
+from cartlake.functions.text import fold, is_present, squish
 from cartlake.operators.joins import union_all
 from cartlake.plans.silver.rules import RULES, first_of_day
 from cartlake.sources.lake import open_feed, read_feed, read_feed_map, read_vocabulary
@@ -100,11 +100,11 @@ def map_spellings(raw: DataFrame, field: str, vocabulary: Vocabulary) -> DataFra
         .groupBy(F.col(field).alias("raw_value"))
         .agg(F.count("*").alias("row_count"), F.min("partition_date").alias("first_date"))
     )
-    return spellings.select(
+    return vocabulary.with_term(spellings, field, "raw_value", "term").select(
         F.lit(field).alias("field_name"),
         "raw_value",
-        vocabulary.standardize(field, "raw_value").alias("standard_value"),
-        vocabulary.term_for(field, "raw_value").isNotNull().alias("is_known"),
+        F.coalesce("term", squish("raw_value")).alias("standard_value"),
+        F.isnotnull("term").alias("is_known"),
         "row_count",
         "first_date",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 from itertools import batched, chain
 
@@ -20,11 +20,12 @@ from cartlake.workspace import concurrently
 DAYS_PER_STEP = 60
 
 
-def pending_days(lake: Lake) -> dict[Dataset, list[date]]:
+def pending_days(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> dict[Dataset, list[date]]:
     """Each dataset's raw days that lack a finished Silver day.
 
     A day is finished if the log has it and both layers still hold the logged number of rows. So a
-    half-written day is pending, and so is one that raw rows were appended to since.
+    half-written day is pending, and so is one that raw rows were appended to since, or whose orders
+    have gained or lost a parent.
     """
     logged = {CleanedDay(*row) for row in RunLog(lake).read().collect()}
 
@@ -39,7 +40,20 @@ def pending_days(lake: Lake) -> dict[Dataset, list[date]]:
             if CleanedDay(dataset.name, day, before.get(day, 0), after.get(day, 0)) not in logged
         ]
 
-    return dict(zip(DATASETS, concurrently(lake.spark, pending, DATASETS)))
+    return dict(zip(datasets, concurrently(lake.spark, pending, datasets)))
+
+
+def planned_steps(lake: Lake, days_per_step: int) -> Iterator[dict[Dataset, Sequence[date]]]:
+    """The pending days in steps, oldest first. Clean each step before asking for the next.
+
+    Orders are planned last, when their parents have reopened the days that they affect.
+    """
+    for has_parents in (False, True):
+        datasets = [dataset for dataset in DATASETS if bool(RULES[dataset].parents) == has_parents]
+        pending = pending_days(lake, datasets)
+        queues = {dataset: batched(days, days_per_step) for dataset, days in pending.items()}
+        while step := {d: days for d, queue in queues.items() if (days := next(queue, None))}:
+            yield step
 
 
 def backfill_steps(lake: Lake, days_per_step: int = DAYS_PER_STEP) -> Iterator[list[CleanedDay]]:
@@ -47,15 +61,7 @@ def backfill_steps(lake: Lake, days_per_step: int = DAYS_PER_STEP) -> Iterator[l
 
     A step cleans many days of a dataset in one job, and is the most that a stop can waste.
     """
-    pending = pending_days(lake)
-    for has_parents in (False, True):
-        queues = {
-            dataset: batched(days, days_per_step)
-            for dataset, days in pending.items()
-            if bool(RULES[dataset].parents) == has_parents
-        }
-        while step := {d: days for d, queue in queues.items() if (days := next(queue, None))}:
-            yield clean_together(lake, step)
+    return (clean_together(lake, step) for step in planned_steps(lake, days_per_step))
 
 
 def backfill(lake: Lake, days_per_step: int = DAYS_PER_STEP) -> list[CleanedDay]:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Dataset
+from cartlake.operators.joins import lookup, union_all
 from cartlake.plans.silver.rules import RULES, Parents, clean
 from cartlake.plans.silver.run_log import CleanedDay, RunLog
-from cartlake.sources.daily import MissingPartitionError
+from cartlake.sources.daily import MissingPartitionError, days_in
 from cartlake.sources.lake import Lake
 from cartlake.workspace import concurrently
 
@@ -35,11 +36,17 @@ def stored_parents(lake: Lake, dataset: Dataset, through: date = date.max) -> Pa
 def clean_days(
     lake: Lake, dataset: Dataset, days: Collection[date] | None = None
 ) -> list[CleanedDay]:
-    """Clean the named raw days, by default the latest, and replace those days of Silver."""
+    """Clean the named raw days, by default the latest, and replace those days of Silver.
+
+    Finished order days that this gives or costs a parent become pending for the next backfill.
+    """
     feed, silver = lake.feed(dataset), lake.silver(dataset)
     days = feed.require(days)
     parents = stored_parents(lake, dataset, through=days[-1])
-    silver.replace(clean(feed.read(days), dataset, lake.vocabulary, parents), days)
+    kept = clean(feed.read(days), dataset, lake.vocabulary, parents)
+    if dataset in RULES[ORDERS].parents:
+        _reopen_order_days(lake, dataset, days, kept)
+    silver.replace(kept, days)
 
     before, after = (dict(table.row_counts(days).collect()) for table in (feed, silver))
     cleaned = [CleanedDay(dataset.name, day, before.get(day, 0), after.get(day, 0)) for day in days]
@@ -49,6 +56,25 @@ def clean_days(
     return cleaned
 
 
+def _reopen_order_days(lake: Lake, parent: Dataset, days: list[date], kept: DataFrame) -> None:
+    """Reopen the days with an order whose parent's first day is about to move across its own."""
+    run_log, silver, key = RunLog(lake), lake.silver(parent), parent.key
+    if not (exposed := [day for day in run_log.cleaned_days(ORDERS) if day >= days[0]]):
+        return
+    finished = {day for day in run_log.cleaned_days(parent) if day <= exposed[-1]}
+    day = F.col("partition_date")
+    sightings = [
+        silver.read(finished - set(days)).select(key, day.alias("before"), day.alias("after")),
+        silver.read(finished & set(days)).select(key, day.alias("before")),
+        kept.select(key, day.alias("after")),
+    ]
+    first = union_all(sightings).groupBy(key).agg(*(F.min(n).alias(n) for n in ("before", "after")))
+    orders = lookup(lake.feed(ORDERS).read(exposed), first.where("NOT before <=> after"), key)
+    was_known, is_known = (F.equal_null(F.col(n) <= day, F.lit(True)) for n in ("before", "after"))
+    if affected := days_in(orders.where(was_known != is_known), day):
+        run_log.reopen(ORDERS, affected)
+
+
 def clean_together(
     lake: Lake, days_by_dataset: Mapping[Dataset, Collection[date] | None]
 ) -> list[CleanedDay]:

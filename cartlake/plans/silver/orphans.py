@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import DATE, ORDERS, schema_of, types_of
+from cartlake.functions.dates import is_one_of
 from cartlake.plans.silver.rejects import parents_from_feeds
 from cartlake.plans.silver.rules import (
     RULES,
@@ -21,7 +22,7 @@ from cartlake.plans.silver.rules import (
     has_valid_values,
     known_on,
     orphan_reason,
-    standard_forms,
+    standardize,
     with_known_days,
 )
 from cartlake.sources.changes import plan_restatement
@@ -50,23 +51,31 @@ def _released_on() -> Column:
 def hold_and_release(lake: Lake, parents: Parents, days: Collection[date] | None = None) -> None:
     """Hold the orphans of those raw days, by default the latest, and release all that can go.
 
-    Of earlier days only the holding table is read. Orders are released before they leave it, and
-    never twice, so the job can be stopped and repeated at any point.
+    Of other days only the held and released orders are judged again, since their parents may have
+    changed. An order is written to its new table before it leaves the old one, and leaves both only
+    for Silver or because a rule rejects it. So the job can be stopped and repeated at any point.
     """
     feed, holding, released = lake.feed(ORDERS), holding_table(lake), released_table(lake)
-    days = feed.require(days)
+    days = feed.require(days) if days is None or days else []
+    earlier = holding.read().unionByName(released.read()).drop(*_KNOWN_DAYS).dropDuplicates(_KEYS)
+    earlier = earlier.withColumn("_was_held", F.lit(True))
     valid = first_of_day(feed.read(days), ORDERS).where(has_valid_values(ORDERS))
-    candidates = valid.withColumns(standard_forms(ORDERS, lake.vocabulary)).unionByName(
-        holding.read(set(holding.days()) - set(days)).drop(*_KNOWN_DAYS)
+    candidates = (
+        standardize(valid, ORDERS, lake.vocabulary)
+        .join(earlier.select(*_KEYS, "_was_held"), _KEYS, "left")
+        .unionByName(earlier.where(~is_one_of("partition_date", days)))
     )
-    orphans = materialize(
-        with_known_days(candidates, ORDERS, parents).where(orphan_reason(ORDERS).isNotNull())
-    )
-
-    ready = orphans.where(_released_on().isNotNull())
-    gone = released.read(days_in(ready, "partition_date"))
-    released.append(ready.join(gone, _KEYS, "left_anti"))
-    plan_restatement(holding, _KEYS, holding.read(), orphans.where(_released_on().isNull())).apply()
+    judged = with_known_days(candidates, ORDERS, parents)
+    judged = materialize(judged.where(orphan_reason(ORDERS).isNotNull() | F.col("_was_held")))
+
+    # A parent may have come late on the order's own day, which Silver hasn't been redone for yet.
+    in_time = judged.where(orphan_reason(ORDERS).isNull())
+    in_silver = lake.silver(ORDERS).read(days_in(in_time, "partition_date"))
+    ready = judged.where(_released_on().isNotNull()).join(in_silver, _KEYS, "left_anti")
+    waiting = judged.where(_released_on().isNull()).drop("_was_held")
+    holding.append(waiting.join(holding.read(), _KEYS, "left_anti"))
+    plan_restatement(released, _KEYS, released.read(), ready).apply()
+    plan_restatement(holding, _KEYS, holding.read(), waiting).apply()
 
 
 def held_order_report(lake: Lake) -> DataFrame:

@@ -79,11 +79,19 @@ def quarantine_table(lake: Lake, dataset: Dataset) -> DailyTable:
     return lake.table(f"quarantine/{dataset.name}", schema)
 
 
-def quarantine_days(lake: Lake, dataset: Dataset, days: Collection[date] | None = None) -> None:
-    """Store the rejected rows of those days, by default the latest, in place of earlier ones."""
+def quarantine_days(
+    lake: Lake,
+    dataset: Dataset,
+    days: Collection[date] | None = None,
+    parents: Parents = NO_PARENTS,
+) -> None:
+    """Store the rejected rows of those days, by default the latest, in place of earlier ones.
+
+    Pass Silver's `parents` if they are up to date. Otherwise all raw ones are judged anew.
+    """
     feed = lake.feed(dataset)
     days = feed.require(days)
-    tagged = tag_rejects(feed.read(days), dataset, parents_from_feeds(lake, dataset))
+    tagged = tag_rejects(feed.read(days), dataset, parents or parents_from_feeds(lake, dataset))
     quarantine_table(lake, dataset).replace(tagged.dropna(subset="reject_reason"), days)
 
 

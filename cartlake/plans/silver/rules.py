@@ -79,15 +79,15 @@ def has_valid_values(dataset: Dataset) -> Column:
     return reduce(operator.and_, value_checks(dataset).values())
 
 
-def standard_forms(dataset: Dataset, vocabulary: Vocabulary) -> dict[str, Column]:
-    """The clean form of each column that cleaning may change."""
+def standardize(rows: DataFrame, dataset: Dataset, vocabulary: Vocabulary) -> DataFrame:
+    """The rows with names, emails, money and labels in their clean form."""
     rules = RULES[dataset]
-    return {
+    forms = {
         **{name: title_case(name) for name in rules.proper_names},
         **{name: squish(name) for name in rules.emails},
-        **{name: vocabulary.standardize(name, name) for name in rules.labels},
         **{name: money(name) for name in dataset.schema.names if name in MONEY_TYPES},
     }
+    return vocabulary.standardize(rows.withColumns(forms), *rules.labels)
 
 
 def first_of_day(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -133,7 +133,7 @@ def clean_unique(
     """Check and standardise rows that are already one per id and day."""
     valid = unique.where(has_valid_values(dataset))
     kept = with_known_days(valid, dataset, parents).where(orphan_reason(dataset).isNull())
-    return kept.withColumns(standard_forms(dataset, vocabulary)).select(*dataset.schema.names)
+    return standardize(kept, dataset, vocabulary).select(*dataset.schema.names)
 
 
 def clean(

@@ -20,8 +20,8 @@ _SCHEMA = schema_of(dataset=TEXT, partition_date=DATE, rows_before=LONG, rows_af
 class CleanedDay(NamedTuple):
     dataset: str
     partition_date: date
-    rows_before: int
-    rows_after: int
+    rows_before: int | None
+    rows_after: int | None
 
 
 class RunLog:
@@ -38,14 +38,25 @@ class RunLog:
         lines = (json.dumps({**day._asdict(), "run": run}, default=str) + "\n" for day in days)
         self._storage.create_text(f"{self._folder}/{dataset.name}.{run:06d}.json", "".join(lines))
 
+    def reopen(self, dataset: Dataset, days: Iterable[date]) -> None:
+        """Note that finished days have to be cleaned again."""
+        self.record(dataset, (CleanedDay(dataset.name, day, None, None) for day in days))
+
+    def cleaned_days(self, dataset: Dataset) -> list[date]:
+        """The days that some run has finished, even if they were reopened since."""
+        files = [name for name in self._files() if name.startswith(f"{dataset.name}.")]
+        texts = (self._storage.read_text(f"{self._folder}/{name}") for name in files)
+        entries = (json.loads(line) for text in texts for line in text.splitlines())
+        return sorted({date.fromisoformat(entry["partition_date"]) for entry in entries})
+
     def read(self) -> DataFrame:
-        """For each dataset and day, the counts of the last run that cleaned it."""
+        """For each dataset and finished day, the counts of the last run that cleaned it."""
         if not self._files():
             return self._spark.createDataFrame([], _SCHEMA).limit(0).drop("run")
         counts = F.max_by(F.struct("rows_before", "rows_after"), "run").alias("counts")
         entries = self._spark.read.schema(_SCHEMA).json(self._folder, mode="FAILFAST")
         days = ["dataset", "partition_date"]
-        return entries.groupBy(*days).agg(counts).select(*days, "counts.*")
+        return entries.groupBy(*days).agg(counts).select(*days, "counts.*").dropna()
 
     def _files(self) -> list[str]:
         return [name for name in self._storage.names(self._folder) if name.endswith(".json")]

@@ -70,6 +70,9 @@ _CHECKS = {
 _TAGGED = {dataset: _tagged(dataset) for dataset in (CUSTOMERS, PRODUCTS, PAYMENTS, RETURNS)}
 _TAGGED[ORDERS] = _tagged(ORDERS, _orphan_case(CUSTOMERS) + _orphan_case(PRODUCTS))
 
+QUARANTINED_CUSTOMERS = f"SELECT * FROM {_TAGGED[CUSTOMERS]} WHERE reject_reason IS NOT NULL"
+QUARANTINED_ORDERS = f"SELECT * FROM {_TAGGED[ORDERS]} WHERE reject_reason IS NOT NULL"
+
 CLEAN_CUSTOMERS = _kept(
     CUSTOMERS,
     *(f"{title_case(name)} AS {name}" for name in ("customer_name", "city", "state")),
@@ -92,6 +95,8 @@ _OUTCOMES = " UNION ALL ".join(
     for dataset, rows in _TAGGED.items()
 )
 
+KEPT_ROWS = f"SELECT * EXCLUDE (reject_reason) FROM ({_OUTCOMES}) WHERE reject_reason IS NULL"
+
 REJECTED_ROWS = f"SELECT * FROM ({_OUTCOMES}) WHERE reject_reason IS NOT NULL"
 
 OUTCOME_COUNTS = f"""

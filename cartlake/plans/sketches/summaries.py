@@ -17,6 +17,7 @@ from cartlake.operators.membership import bloom_filter, certainly_absent
 from cartlake.plans.views import sales
 from cartlake.sources.daily import DailyTable
 from cartlake.sources.lake import Lake, read_feed
+from cartlake.sources.progress import catching_up
 
 BUYER_SPANS = (1, 7, 28)
 
@@ -61,11 +62,17 @@ def estimate_active_buyers(sketches: DailyTable) -> DataFrame:
     return calendar.join(active.agg(*estimates), "activity_date", "left").fillna(0)
 
 
+def update_buyer_sketches(lake: Lake) -> None:
+    """Sketch the raw order days that are new or have gained rows."""
+    with catching_up(lake, "buyer_sketches", lake.feed(ORDERS)) as days:
+        if days:
+            sketch_buyers(lake, days)
+
+
 def update_active_buyers(lake: Lake) -> DataFrame:
-    """Sketch the days that have no sketch, and the latest again, and estimate from all sketches."""
-    feed, sketches = lake.feed(ORDERS), buyer_sketches(lake)
-    sketch_buyers(lake, set(feed.days()) - set(sketches.days()) | {feed.latest_day()})
-    return estimate_active_buyers(sketches)
+    """Bring the sketches up to date and estimate from all of them."""
+    update_buyer_sketches(lake)
+    return estimate_active_buyers(buyer_sketches(lake))
 
 
 def estimate_value_quantiles(orders: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Inserts, updates and deletes by key in a daily table, rewriting only the days they touch."""
+"""Working out the inserts, updates and deletes that bring a stored table up to date."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import is_one_of
-from cartlake.operators.joins import union_all
+from cartlake.operators.joins import null_safe_join, union_all
 from cartlake.sources.daily import DailyTable, days_in
+from cartlake.sources.keyed import KeyedTable
 from cartlake.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ class Changes:
     changes again.
     """
 
-    def __init__(self, table: DailyTable, keys: Sequence[str], pairs: DataFrame):
+    def __init__(self, table: KeyedTable | DailyTable, keys: Sequence[str], pairs: DataFrame):
         self._table = table
         self._keys = list(keys)
         old, new = F.col("old"), F.col("new")
@@ -56,64 +57,56 @@ class Changes:
         """Those days of the table, or all, as they will be. Valid until `apply`."""
         kept = self._table.read(days)
         if self.counts.updated or self.counts.deleted:
-            kept = _join(kept, self.old, self._keys, "left_anti")
+            kept = null_safe_join(kept, self.old, self._keys, "left_anti")
         new = self.new if days is None else self.new.where(is_one_of(self._table.day_column, days))
         return new.unionByName(kept)
 
+    def rows_with(self, column: str, wanted: DataFrame) -> DataFrame:
+        """`KeyedTable.rows_with` as it will be. Valid until `apply`."""
+        stored = self._table.rows_with(column, wanted)
+        kept = null_safe_join(stored, self.old, self._keys, "left_anti")
+        new = null_safe_join(self.new, wanted.select(column).distinct(), [column], "left_semi")
+        return new.unionByName(kept)
+
     def apply(self) -> ChangeCounts:
-        """Write the changes. Inserts alone are appended; otherwise their days are rewritten."""
-        self._table.recover()
-        if self.counts.updated or self.counts.deleted:
-            self._table.rewrite(self.preview(self.days), self.days)
-        elif self.counts.inserted:
-            self._table.append(self.new)
+        """Write the changes. A plain daily table has to rewrite the days that lose a row."""
+        table = self._table
+        if isinstance(table, KeyedTable):
+            if self:
+                table.change(self.old, self.new)
+        elif self.counts.updated or self.counts.deleted:
+            table.recover()
+            table.rewrite(self.preview(self.days), self.days)
+        elif self:
+            table.append(self.new)
         log.info("%s: %d inserted, %d updated, %d deleted", self._table.path, *self.counts)
         return self.counts
 
 
-def plan_upsert(
-    table: DailyTable, keys: Sequence[str], incoming: DataFrame, merged: Column
-) -> Changes:
+def plan_upsert(table: KeyedTable, incoming: DataFrame, merged: Column) -> Changes:
     """The changes that fold `incoming` rows, any number per key, into the table.
 
     `merged` is an aggregate over a key's stored and incoming rows that yields its new row as a
     struct. If it ignores order and repeats, as `max_by` and `min` do, then so does the upsert.
+    Unless the day is one of the table's keys, the first of them must be indexed.
     """
-    incoming = incoming.to(table.schema)
-    stored = rows_with_keys(table, keys, incoming).withColumn("old", F.struct("*"))
+    incoming, keys = incoming.to(table.schema), table.keys
+    if table.day_column in keys:
+        stored = table.read(days_in(incoming, table.day_column) if table.days() else [])
+    else:
+        stored = table.rows_with(keys[0], incoming)
+    if len(keys) > 1:
+        stored = null_safe_join(stored, incoming.select(*keys).distinct(), keys, "left_semi")
+    stored = stored.withColumn("old", F.struct("*"))
     old = F.first("old", ignorenulls=True).alias("old")
     pairs = union_all([stored, incoming]).groupBy(*keys).agg(old, merged.alias("new"))
     return Changes(table, keys, pairs)
 
 
 def plan_restatement(
-    table: DailyTable, keys: Sequence[str], stored: DataFrame, restated: DataFrame
+    table: KeyedTable | DailyTable, keys: Sequence[str], stored: DataFrame, restated: DataFrame
 ) -> Changes:
     """The changes that turn `stored`, a part of the table, into `restated`."""
     old = stored.to(table.schema).select(*keys, F.struct("*").alias("old"))
     new = restated.to(table.schema).select(*keys, F.struct("*").alias("new"))
-    return Changes(table, keys, _join(old, new, keys, "full"))
-
-
-def rows_with_keys(table: DailyTable, keys: Sequence[str], incoming: DataFrame) -> DataFrame:
-    """The table's rows with a key of `incoming`. Of other days only the key columns are read."""
-    candidates = table.read(_days_holding(table, keys, incoming))
-    return _join(candidates, incoming.select(*keys).distinct(), keys, "left_semi")
-
-
-def _days_holding(table: DailyTable, keys: Sequence[str], incoming: DataFrame) -> list[date]:
-    """The days that may hold an incoming key. A hash collision only adds a day to look at."""
-    if not table.days():
-        return []
-    if table.day_column in keys:
-        return days_in(incoming, table.day_column)
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    stored = table.read().select(key_hash, table.day_column)
-    found = stored.join(incoming.select(key_hash).distinct(), "key_hash", "left_semi")
-    return days_in(found, table.day_column)
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A join in which null is a key value like any other."""
-    right = right.withColumnsRenamed({key: f"_{key}" for key in keys})
-    return left.join(right, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
+    return Changes(table, keys, null_safe_join(old, new, keys, "full"))

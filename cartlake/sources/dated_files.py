@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from cartlake.operators.joins import union_all
 from cartlake.sources.daily import DailySource, DailyTable, parse_day
 from cartlake.sources.storage import Storage
 
+_IMPORTS = "dated_files"
 _DAY_IN_PATH = r".*/(\d{4}-\d\d-\d\d)\.parquet"
 
 
@@ -44,6 +46,9 @@ class DatedFiles(DailySource):
         names = self._storage.names(self.path)
         return sorted({parse_day(name, suffix=".parquet") for name in names} - {None})
 
+    def versions(self) -> dict[date, str]:
+        return {day: str(self._size(day)) for day in self.days()}
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of those days, or of all, each with the day in its file's name.
 
@@ -57,24 +62,67 @@ class DatedFiles(DailySource):
         nothing = self.spark.createDataFrame([], self.schema).limit(0)
         return union_all([nothing, *(self._read_alike(*group) for group in paths.items())])
 
-    def write(self, rows: DataFrame) -> None:
-        """Lay rows out as one entry per day. Fails rather than overwrite a day that is there."""
+    def write(self, rows: DataFrame, as_folders: bool = False) -> None:
+        """Lay rows out as one entry per day. Fails rather than overwrite a day that is there.
+
+        A day is one file, which one task writes. For days too large for that, `as_folders` makes
+        every entry a folder of files instead.
+        """
         with self._storage.staging_folder(self.path, "_export-") as folder:
             staged = DailyTable(self.spark, f"{folder}/rows", self.schema)
-            staged.append(rows)
+            if as_folders:
+                staged.append(rows)
+            else:
+                by_day = rows.to(self.schema).repartition(self.day_column)
+                writer = by_day.write.option("maxRecordsPerFile", 0)
+                writer.partitionBy(self.day_column).parquet(staged.path)
             days = staged.days()
             if taken := sorted(set(days) & set(self.days())):
                 raise FileExistsError(f"{self.day_path(taken[0])} already exists")
             for day in days:
-                files = staged.files(day)
-                entry = files[0].path if len(files) == 1 else staged.day_path(day)
+                entry = staged.day_path(day) if as_folders else staged.files(day)[0].path
                 self._storage.rename(entry, self.day_path(day))
 
+    def unimported(self, table: DailyTable, among: Collection[date] | None = None) -> list[date]:
+        """The days here that `table` hasn't taken in. Fails if one was changed after its import."""
+        days = [day for day in self.days() if among is None or day in among]
+        lines = "\n".join(table.receipt_notes(_IMPORTS) if days else []).splitlines()
+        imported = {date.fromisoformat(line[:10]): line.split()[1:] for line in lines}
+        for day in imported.keys() & days:
+            size, rows = map(int, imported[day])
+            if self._size(day) != size and self._row_count(day) != rows:
+                raise FileExistsError(f"{self.day_path(day)} differs from the one imported earlier")
+        return [day for day in days if day not in imported]
+
     def import_into(self, table: DailyTable, days: Collection[date] | None = None) -> list[date]:
-        """Make those days of `table`, or all days here, equal their files. Safe to repeat."""
-        days = self.require(self.days() if days is None else days)
-        table.replace(self.read(days), days)
-        return days
+        """Add those days, or all, to the rows that `table` holds. Returns the days that were new.
+
+        The files stay where they are. A day is imported only once, even after a stop.
+        """
+        new = self.unimported(table, None if days is None else self.require(days))
+        table.recover()
+        if new:
+            note = "\n".join(f"{day} {self._size(day)} {self._row_count(day)}" for day in new)
+            table.append_once(self.read(new), f"{_IMPORTS}/{uuid.uuid4().hex}", note, new)
+        return new
+
+    def transform(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Give each file of those days, one after another, its rows as `change` returns them."""
+        files = [file for day in days for file in self._storage.data_files(self.day_path(day))]
+        for path, _ in files:
+            rows = change(self._read_alike(self._encoding(path), [path]).to(self.schema))
+            with self._storage.staging_folder(self.path, "_export-") as folder:
+                writer = rows.drop(self.day_column).coalesce(1).write
+                writer.option("maxRecordsPerFile", 0).parquet(f"{folder}/rows")
+                (draft,) = self._storage.data_files(f"{folder}/rows")
+                self._storage.replace_content(path, draft.path)
+
+    def _size(self, day: date) -> int:
+        return sum(file.size for file in self._storage.data_files(self.day_path(day)))
+
+    def _row_count(self, day: date) -> int:
+        paths = (file.path for file in self._storage.data_files(self.day_path(day)))
+        return sum(map(self._storage.parquet_rows, filter(self._storage.parquet_types, paths)))
 
     def _encoding(self, path: str) -> _Encoding | None:
         """None for a day without columns, which is how pandas stores an empty list of rows."""
@@ -99,3 +147,36 @@ class DatedFiles(DailySource):
         day = F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1).cast("date")
         rows = self.spark.read.schema(schema_of(**stored)).parquet(*paths)
         return rows.withColumns({**converted, self.day_column: day})
+
+
+class RawTable(DailyTable):
+    """A daily table whose folder may also hold dated files, read in place until imported."""
+
+    def __init__(self, spark: SparkSession, path: str, dataset: Dataset):
+        super().__init__(spark, path, dataset.schema)
+        self.partitions = DailyTable(spark, path, dataset.schema)
+        self.dated_files = DatedFiles(spark, path, dataset)
+
+    def days(self) -> list[date]:
+        return sorted({*super().days(), *self.dated_files.days()})
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        dated = self.dated_files.unimported(self, days)
+        rows = super().read(days)
+        return rows.unionByName(self.dated_files.read(dated)) if dated else rows
+
+    def versions(self) -> dict[date, str]:
+        own, dated = super().versions(), self.dated_files.versions()
+        return {day: own.get(day, "") + dated.get(day, "") for day in own | dated}
+
+    def replace(self, rows: DataFrame, days: Collection[date]) -> None:
+        self._import(days)
+        super().replace(rows, days)
+
+    def rewrite(self, rows: DataFrame, days: Collection[date], **options) -> None:
+        self._import(days)
+        super().rewrite(rows, days, **options)
+
+    def _import(self, days: Collection[date]) -> None:
+        if dated := self.dated_files.unimported(self, days):
+            self.dated_files.import_into(self, dated)

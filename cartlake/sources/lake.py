@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlake.datasets import DATASETS, LONG, TEXT, Dataset, schema_of
+from cartlake.functions import ColumnOrName
 from cartlake.sources.daily import DailySource, DailyTable, FlatTable, MissingPartitionError
-from cartlake.sources.dated_files import DatedFiles
+from cartlake.sources.dated_files import RawTable
+from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.storage import Storage
-from cartlake.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+from cartlake.vocabulary import DEFAULT_VOCABULARY, StoredVocabulary, Vocabulary
 from cartlake.workspace import scratch_path
 
 VOCABULARY_SCHEMA = schema_of(term_id=LONG, field_name=TEXT, term=TEXT, parent_term=TEXT)
@@ -54,13 +57,23 @@ class Lake:
     ) -> DailyTable:
         return DailyTable(self.spark, self.path(name), schema, day_column)
 
+    def keyed_table(
+        self,
+        name: str,
+        schema: StructType,
+        day_column: str,
+        keys: Sequence[str],
+        index: ColumnOrName | None = None,
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, day_column, keys, index)
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the lake's unpartitioned table of that name, and read them back."""
         rows.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def bronze(self, dataset: Dataset) -> DailyTable:
-        return self.table(f"bronze/{dataset.name}", dataset.schema)
+    def bronze(self, dataset: Dataset) -> RawTable:
+        return RawTable(self.spark, self.path(f"bronze/{dataset.name}"), dataset)
 
     def silver(self, dataset: Dataset) -> DailyTable:
         return self.table(f"silver/{dataset.name}", dataset.clean_schema)
@@ -81,17 +94,15 @@ def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     path = f"{data_dir}/vocabulary.parquet"
     if not Storage(spark, path).exists(path):
         return DEFAULT_VOCABULARY
-    return Vocabulary.from_table(spark.read.schema(VOCABULARY_SCHEMA).parquet(path))
+    return StoredVocabulary(spark.read.schema(VOCABULARY_SCHEMA).parquet(path))
 
 
 def open_feed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DailySource:
-    """A feed in whichever form `data_dir` has it: an export, a daily table or dated files."""
+    """A feed in whichever form `data_dir` has it: an export, or partitions and dated files."""
     export = f"{data_dir}/bronze_{dataset.name}.parquet"
     if Storage(spark, export).exists(export):
         return FlatTable(spark, export, dataset.schema)
-    table = Lake(spark, data_dir).bronze(dataset)
-    files = DatedFiles(spark, table.path, dataset)
-    return files if not table.days() and files.days() else table
+    return Lake(spark, data_dir).bronze(dataset)
 
 
 def read_feed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current while files arrive.
 
 Rows may be days late and must still count, which rules out a watermark. Without one, Spark's state
-store would grow for ever on the executors. So what a job must remember is kept in daily tables of
-the lake, of which a batch writes only the days it changes. Applying a batch twice changes nothing,
-which makes the output exact across restarts.
+store would grow for ever on the executors. So what a job must remember is kept in keyed tables of
+the lake, to which a batch appends only its changes. Applying a batch twice changes nothing, which
+makes the output exact across restarts.
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +25,9 @@ from cartlake.functions.text import is_present
 from cartlake.plans.silver.jobs import stored_parents
 from cartlake.plans.silver.rules import Parents, clean_unique, first_of_day, has_valid_values
 from cartlake.sources.changes import plan_restatement, plan_upsert
-from cartlake.sources.daily import DailyTable
+from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.lake import Lake
-from cartlake.streaming.runner import Inbox, start_batches, writer_for
+from cartlake.streaming.runner import Inbox, start_batches, stream_id, writer_for
 from cartlake.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -37,28 +36,31 @@ log = logging.getLogger(__name__)
 def start_ingest(lake: Lake, inbox: Inbox, dataset: Dataset) -> StreamingQuery:
     """Land arriving rows unchanged under their `partition_date`, each exactly once.
 
-    Spark's file sink commits every batch to a log inside the table, which from then on belongs to
-    this stream.
+    A batch is appended whole and under its number, so a repeated one adds nothing. It leaves about
+    one file per day, and between runs the table can be compacted or appended to like any other.
     """
-    table = lake.bronze(dataset)
-    if table.days() and not table.is_streamed():
-        raise PermissionError(f"A stream's log would hide the days already in {table.path}")
-    writer = writer_for(inbox.stream(lake.spark, dataset), lake, inbox, f"ingest_{dataset.name}")
-    return writer.format("parquet").partitionBy(table.day_column).start(table.path)
+    table, name = lake.bronze(dataset), f"ingest_{dataset.name}"
+
+    def land(batch: DataFrame, number: int) -> None:
+        table.append_once(batch, f"{stream_id(lake, name)}/{number}")
+
+    arriving = inbox.stream(lake.spark, dataset)
+    return writer_for(arriving, lake, inbox, name).foreachBatch(land).start()
 
 
 def start_silver_orders(lake: Lake, inbox: Inbox, parents: Parents | None = None) -> StreamingQuery:
     """Keep `silver/orders` equal to what the daily job makes of the rows that have arrived.
 
-    References are checked against `parents`, by default Silver's as they are at the start.
+    References are checked against `parents`, by default Silver's as they are at each batch.
     """
-    first_days = {
-        parent: materialize(
-            rows.groupBy(parent.key).agg(F.min("partition_date").alias("partition_date"))
-        )
-        for parent, rows in (parents or stored_parents(lake, ORDERS)).items()
+    fixed = {
+        parent: materialize(rows.select(parent.key, "partition_date"))
+        for parent, rows in (parents or {}).items()
     }
-    apply = partial(apply_orders_to_silver, parents=first_days)
+
+    def apply(lake: Lake, orders: DataFrame) -> None:
+        apply_orders_to_silver(lake, orders, fixed or stored_parents(lake, ORDERS))
+
     return start_batches(inbox.stream(lake.spark, ORDERS), lake, inbox, "silver_orders", apply)
 
 
@@ -67,9 +69,10 @@ def apply_orders_to_silver(lake: Lake, orders: DataFrame, parents: Parents) -> N
     # When each id first came on a day is remembered apart from Silver, because a rejected row
     # keeps its later duplicates out too.
     keys = ["order_id", "partition_date"]
-    state = lake.table("state/first_order_of_day", orders.select(*keys, "created_at").schema)
+    schema = orders.select(*keys, "created_at").schema
+    state = lake.keyed_table("state/first_order_of_day", schema, "partition_date", keys)
     first = F.min_by(F.struct(*state.schema.names), "created_at")
-    firsts = plan_upsert(state, keys, orders.where(is_present("order_id")), first)
+    firsts = plan_upsert(state, orders.where(is_present("order_id")), first)
     if not firsts:
         return
     silver = lake.silver(ORDERS)
@@ -85,7 +88,7 @@ def apply_orders_to_silver(lake: Lake, orders: DataFrame, parents: Parents) -> N
     log.info("orders: %d rows before cleaning, %d after", orders.count(), kept)
 
 
-def catalog_table(lake: Lake) -> DailyTable:
+def catalog_table(lake: Lake) -> KeyedTable:
     schema = schema_of(
         product_id=TEXT,
         sku=TEXT,
@@ -97,7 +100,8 @@ def catalog_table(lake: Lake) -> DailyTable:
         highest_price=PRICE,
         listed_month=DATE,
     )
-    return lake.table("current/products", schema, "listed_month")
+    key = PRODUCTS.key
+    return lake.keyed_table("current/products", schema, "listed_month", [key], index=key)
 
 
 def start_catalog(lake: Lake, inbox: Inbox) -> StreamingQuery:
@@ -124,4 +128,4 @@ def apply_catalog_changes(lake: Lake, products: DataFrame) -> None:
         .withField("highest_price", F.max("highest_price"))
         .withField("listed_month", F.min("listed_month"))
     )
-    plan_upsert(catalog, ["product_id"], entries, merged).apply()
+    plan_upsert(catalog, entries, merged).apply()

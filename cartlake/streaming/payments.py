@@ -14,8 +14,9 @@ from cartlake.functions.text import fold, is_present
 from cartlake.operators.joins import lookup, union_all, with_parent
 from cartlake.operators.timelines import with_trailing_count
 from cartlake.plans.views import versions
-from cartlake.sources.changes import plan_restatement, plan_upsert, rows_with_keys
+from cartlake.sources.changes import plan_restatement, plan_upsert
 from cartlake.sources.daily import DailyTable, days_in
+from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.lake import Lake
 from cartlake.streaming.runner import Inbox, start_batches
 from cartlake.workspace import materialize
@@ -69,9 +70,9 @@ def start_health(lake: Lake, inbox: Inbox) -> StreamingQuery:
 
 def _apply_events(lake: Lake, events: DataFrame) -> None:
     # A replay has its original's timestamp, so only the batch's own days are searched for it.
-    seen = lake.table("state/payment_events", events.schema, "day")
-    any_copy = F.first(F.struct(*seen.schema.names))
-    changes = plan_upsert(seen, ["payment_id", "created_at", "day"], events, any_copy)
+    keys = ["payment_id", "created_at", "day"]
+    seen = lake.keyed_table("state/payment_events", events.schema, "day", keys)
+    changes = plan_upsert(seen, events, F.first(F.struct(*seen.schema.names)))
     if not changes:
         return
     figures = hourly_health(changes.preview(changes.days))
@@ -79,11 +80,11 @@ def _apply_events(lake: Lake, events: DataFrame) -> None:
     changes.apply()
 
 
-def alerts_table(lake: Lake) -> DailyTable:
+def alerts_table(lake: Lake) -> KeyedTable:
     schema = schema_of(
         payment_id=TEXT, customer_id=TEXT, failed_at=TIMESTAMP, recent_failures=LONG, day=DATE
     )
-    return lake.table("reports/failed_payment_alerts", schema, "day")
+    return lake.keyed_table("reports/failed_payment_alerts", schema, "day", ["payment_id"])
 
 
 def start_alerts(lake: Lake, inbox: Inbox) -> StreamingQuery:
@@ -99,9 +100,10 @@ def start_alerts(lake: Lake, inbox: Inbox) -> StreamingQuery:
 
 
 def _apply_failures(lake: Lake, failures: DataFrame) -> None:
-    known = lake.table("state/failed_payments", failures.schema, "day")
+    key = PAYMENTS.key
+    known = lake.keyed_table("state/failed_payments", failures.schema, "day", [key], index=key)
     first = F.min_by(F.struct(*known.schema.names), "failed_at")
-    changes = plan_upsert(known, ["payment_id"], failures, first)
+    changes = plan_upsert(known, failures, first)
     if not changes:
         return
     # A failure that comes or moves changes counts up to the next day, which look back a day.
@@ -115,14 +117,14 @@ def _apply_failures(lake: Lake, failures: DataFrame) -> None:
     alerts = alerts_table(lake)
     plan_restatement(
         alerts,
-        ["payment_id"],
+        alerts.keys,
         stored=with_parent(alerts.read(days), customers, "customer_id"),
         restated=counted.where(is_one_of("day", days) & is_alarming),
     ).apply()
     changes.apply()
 
 
-def matches_table(lake: Lake) -> DailyTable:
+def matches_table(lake: Lake) -> KeyedTable:
     schema = schema_of(
         order_id=TEXT,
         placed_at=TIMESTAMP,
@@ -131,7 +133,7 @@ def matches_table(lake: Lake) -> DailyTable:
         is_paid=BOOLEAN,
         day=DATE,
     )
-    return lake.table("reports/order_payments", schema, "day")
+    return lake.keyed_table("reports/order_payments", schema, "day", ["order_id"], "order_id")
 
 
 def start_matching(lake: Lake, inbox: Inbox) -> StreamingQuery:
@@ -152,7 +154,7 @@ def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
     successes.append(paid.distinct())
 
     matches = matches_table(lake)
-    stored = materialize(rows_with_keys(matches, ["order_id"], events))
+    stored = materialize(matches.rows_with("order_id", events))
     orders = (
         union_all([stored, events.where(~has_payment).withColumnRenamed("created_at", "placed_at")])
         .groupBy("order_id")
@@ -172,4 +174,4 @@ def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
         .select("order_id", "first.*")
     )
     restated = orders.join(settlements, "order_id", "left").withColumn("is_paid", has_payment)
-    plan_restatement(matches, ["order_id"], stored, restated).apply()
+    plan_restatement(matches, matches.keys, stored, restated).apply()

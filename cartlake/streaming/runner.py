@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.datasets import Dataset
 from cartlake.sources.lake import Lake
+from cartlake.sources.storage import Storage
 from cartlake.workspace import short_lived_results
 
 PROGRESS_SECONDS = 10
@@ -39,8 +41,13 @@ class Inbox:
 def writer_for(rows: DataFrame, lake: Lake, inbox: Inbox, name: str) -> DataStreamWriter:
     """A writer whose progress is saved in the lake, so that a new start resumes from it."""
     trigger = {"processingTime": inbox.poll} if inbox.poll else {"availableNow": True}
-    progress = lake.path(f"checkpoints/{name}")
-    return rows.writeStream.option("checkpointLocation", progress).trigger(**trigger)
+    return rows.writeStream.option("checkpointLocation", _progress(lake, name)).trigger(**trigger)
+
+
+def stream_id(lake: Lake, name: str) -> str:
+    """The id that a started stream keeps for as long as it resumes from the same progress."""
+    metadata = f"{_progress(lake, name)}/metadata"
+    return json.loads(Storage(lake.spark, metadata).read_text(metadata))["id"]
 
 
 def start_batches(
@@ -69,3 +76,7 @@ def drain(query: StreamingQuery) -> dict[int, int]:
                 taken[progress.batchId] = progress.numInputRows
                 log.info("Batch %d read %d rows", progress.batchId, progress.numInputRows)
     return taken
+
+
+def _progress(lake: Lake, name: str) -> str:
+    return lake.path(f"checkpoints/{name}")

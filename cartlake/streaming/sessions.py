@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.datasets import DATE, LONG, ORDERS, TEXT, TIMESTAMP, schema_of
-from cartlake.functions.dates import day_literal, day_of, minutes, with_neighbours
+from cartlake.functions.dates import day_of, each_day, minutes
 from cartlake.functions.text import blank_to_null
 from cartlake.operators.joins import lookup
 from cartlake.operators.timelines import with_session_start
 from cartlake.plans.views import versions
 from cartlake.sources.changes import Changes, plan_restatement, plan_upsert
-from cartlake.sources.daily import DailyTable, days_in
+from cartlake.sources.daily import days_in
+from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.lake import Lake
 from cartlake.streaming.runner import Inbox, start_batches
 from cartlake.workspace import materialize
@@ -21,7 +22,11 @@ from cartlake.workspace import materialize
 QUIET_MINUTES = 30
 
 
-def sessions_table(lake: Lake) -> DailyTable:
+def _covered_days() -> Column:
+    return each_day(day_of("session_start"), day_of("session_end"))
+
+
+def sessions_table(lake: Lake) -> KeyedTable:
     schema = schema_of(
         customer_id=TEXT,
         session_start=TIMESTAMP,
@@ -30,7 +35,8 @@ def sessions_table(lake: Lake) -> DailyTable:
         product_count=LONG,
         end_day=DATE,
     )
-    return lake.table("reports/shopping_sessions", schema, "end_day")
+    keys = ["customer_id", "session_start"]
+    return lake.keyed_table("reports/shopping_sessions", schema, "end_day", keys, _covered_days())
 
 
 def sessions_of(orders: DataFrame) -> DataFrame:
@@ -56,39 +62,34 @@ def start_sessions(lake: Lake, inbox: Inbox) -> StreamingQuery:
 
 
 def _apply_orders(lake: Lake, orders: DataFrame) -> None:
-    placed = lake.table("state/placed_orders", orders.schema, "day")
+    placed = lake.keyed_table("state/placed_orders", orders.schema, "day", ["order_id"], "order_id")
     first = F.min_by(F.struct(*placed.schema.names), "created_at")
-    changes = plan_upsert(placed, ["order_id"], orders, first)
+    changes = plan_upsert(placed, orders, first)
     if changes:
         _restate_sessions(sessions_table(lake), changes)
         changes.apply()
 
 
-def _restate_sessions(sessions: DailyTable, orders: Changes) -> None:
-    """Redo each affected customer's sessions from the first one that their changes can reach."""
-    reach = (
-        orders.old.unionByName(orders.new)
-        .dropna(subset="customer_id")
-        .groupBy("customer_id")
-        .agg((F.min("created_at") - minutes(QUIET_MINUTES)).alias("since"))
-    )
-    first_day = min(with_neighbours(orders.days, -1))
-    recent = sessions.read([day for day in sessions.days() if day >= first_day])
-    reopened = materialize(
-        lookup(recent, reach, "customer_id").where(F.col("session_end") >= F.col("since"))
-    )
-    restarts = (
-        reach.union(reopened.select("customer_id", "session_start"))
-        .groupBy("customer_id")
-        .agg(F.min("since").alias("since"))
+def _restate_sessions(sessions: KeyedTable, orders: Changes) -> None:
+    """Redo the sessions that reach into a day on which their customer has a change nearby.
+
+    Only the days that those sessions cover are read, however late an order comes.
+    """
+    place, moment, gap = ["customer_id", "day"], F.col("created_at"), minutes(QUIET_MINUTES)
+    changed = orders.old.unionByName(orders.new).dropna(subset="customer_id")
+    nearby = each_day(day_of(moment - gap), day_of(moment + gap)).alias("day")
+    touched = changed.select("customer_id", nearby).distinct()
+    candidates = sessions.read(sessions.days_holding(touched.select("day")))
+    reaching = lookup(candidates.withColumn("day", _covered_days()), touched, place, "left_semi")
+    reopened = materialize(reaching.drop("day").distinct())
+
+    # A touched day is redone whole, and another only where a reopened session covers it.
+    spans = reopened.withColumn("day", _covered_days()).unionByName(touched, True)
+    spans = spans.groupBy(*place).agg(
+        F.collect_list(F.struct("session_start", "session_end")).alias("spans")
     )
-    start_day = min([first_day, *days_in(reopened, day_of("session_start"))])
-    in_reach = orders.preview().where(F.col("day") >= day_literal(start_day))
-    affected = lookup(in_reach, restarts, "customer_id")
-    restated = sessions_of(affected.where(F.col("created_at") >= F.col("since")))
-    plan_restatement(
-        sessions,
-        ["customer_id", "session_start"],
-        stored=reopened,
-        restated=restated.withColumn("end_day", day_of("session_end")),
-    ).apply()
+    is_outside = F.forall("spans", lambda one: ~moment.between(one.session_start, one.session_end))
+    affected = lookup(orders.preview(days_in(spans, "day")), spans, place)
+    restated = sessions_of(affected.where(~is_outside.eqNullSafe(True)).drop("spans"))
+    restated = restated.withColumn("end_day", day_of("session_end"))
+    plan_restatement(sessions, sessions.keys, reopened, restated).apply()

@@ -2,51 +2,71 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions import ColumnOrName
 from cartlake.functions.text import squish
+from cartlake.operators.joins import lookup
 
-# Terms are compiled into expressions, so the table they come from has to be a small lookup.
-MAX_TERMS = 10_000
 
-
-@dataclass(frozen=True)
 class Vocabulary:
     """The terms of each field, and the product names that belong to each category."""
 
-    terms: Mapping[str, Sequence[str]]
-    products_by_category: Mapping[str, Sequence[str]]
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> Vocabulary:
-        """Load a table of `term_id`, `field_name`, `term` and `parent_term`."""
-        rows = table.orderBy("term_id").take(MAX_TERMS + 1)
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"A vocabulary may hold at most {MAX_TERMS} terms")
-        terms, products = defaultdict(list), defaultdict(list)
-        for row in rows:
-            terms[row.field_name].append(row.term)
-            if row.field_name == "product_name" and row.parent_term is not None:
-                products[row.parent_term].append(row.term)
-        return cls(dict(terms), dict(products))
-
-    def term_for(self, field: str, text: ColumnOrName) -> Column:
-        """The term of `field` that `text` spells, ignoring case and white space, or null."""
-        terms = self.terms.get(field)
-        if not terms:
-            return F.lit(None).cast("string")
-        spellings = F.create_map(*(F.lit(x) for term in terms for x in (term.lower(), term)))
-        return F.try_element_at(spellings, F.lower(squish(text)))
-
-    def standardize(self, field: str, text: ColumnOrName) -> Column:
-        """The term that `text` spells. An unknown label only has its white space tidied."""
-        return F.coalesce(self.term_for(field, text), squish(text))
+    def __init__(
+        self, terms: Mapping[str, Sequence[str]], products_by_category: Mapping[str, Sequence[str]]
+    ):
+        self.terms = terms
+        self.products_by_category = products_by_category
+
+    def terms_of(self, spark: SparkSession, field: str) -> DataFrame:
+        """A row for each `term` of a field."""
+        terms = F.lit(list(self.terms.get(field, ()))).cast("array<string>")
+        return spark.range(1, numPartitions=1).select(F.explode(terms).alias("term"))
+
+    def with_term(self, rows: DataFrame, field: str, text: str, name: str) -> DataFrame:
+        """Add the term of `field` that a column spells, ignoring case and white space, or null."""
+        terms = self.terms_of(rows.sparkSession, field)
+        known = terms.groupBy(F.lower("term").alias("_spelling")).agg(F.min("term").alias(name))
+        spelled = rows.withColumn("_spelling", F.lower(squish(text)))
+        return lookup(spelled, known, "_spelling", "left").drop("_spelling")
+
+    def standardize(self, rows: DataFrame, *fields: str) -> DataFrame:
+        """Spell those columns as their terms. An unknown label only has its white space tidied."""
+        for field in fields:
+            rows = self.with_term(rows, field, field, "_term")
+            rows = rows.withColumn(field, F.coalesce("_term", squish(field))).drop("_term")
+        return rows
+
+
+class StoredVocabulary(Vocabulary):
+    """A table of `term_id`, `field_name`, `term` and `parent_term`.
+
+    Cleaning joins it at any size. Only generators, which draw from lists of terms, load it.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+
+    def terms_of(self, spark: SparkSession, field: str) -> DataFrame:
+        return self._table.where(F.col("field_name") == field).select("term")
+
+    @cached_property
+    def terms(self) -> Mapping[str, Sequence[str]]:
+        return _listed(self._table, "field_name")
+
+    @cached_property
+    def products_by_category(self) -> Mapping[str, Sequence[str]]:
+        return _listed(self._table.where("field_name = 'product_name'"), "parent_term")
+
+
+def _listed(table: DataFrame, by: str) -> dict[str, list[str]]:
+    lists = {}
+    for _, group, term in sorted(table.select("term_id", by, "term").dropna().collect()):
+        lists.setdefault(group, []).append(term)
+    return lists
 
 
 # Expected share of each payment status, in percent.

@@ -22,6 +22,8 @@ def spark():
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the shop's exports at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Dataset
 from cartlake.sources.daily import DailyTable
-from cartlake.sources.lake import VOCABULARY_SCHEMA
+from cartlake.sources.lake import VOCABULARY_SCHEMA, Lake
 from cartlake.vocabulary import DEFAULT_VOCABULARY
 
 FIRST_DAY = date(2024, 3, 4)
@@ -125,8 +126,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of exports."""
     with duckdb.connect() as database:
-        for name in ("vocabulary", *(f"bronze_{dataset.name}" for dataset in DATASETS)):
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -184,16 +185,35 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def stopping_after_first_write() -> Iterator[None]:
-    """Interrupt a job as soon as it has changed one daily table."""
+def stopping_after_write(number: int = 1) -> Iterator[None]:
+    """Interrupt a job as soon as it has made that many changes to the lake's daily tables."""
+    finished = count(1)
 
     def then_stop(write: Callable) -> Callable:
-        def write_and_stop(*arguments, **options):
-            write(*arguments, **options)
-            raise InterruptedError("stopped by the test")
+        def write_and_stop(table: DailyTable, *arguments, **options):
+            write(table, *arguments, **options)
+            if "/_" not in table.path and next(finished) >= number:
+                raise InterruptedError("stopped by the test")
 
         return write_and_stop
 
-    writes = (DailyTable.append, DailyTable.replace, DailyTable.rewrite)
+    writes = (DailyTable.append, DailyTable.append_once, DailyTable.replace, DailyTable.rewrite)
     with mock.patch.multiple(DailyTable, **{write.__name__: then_stop(write) for write in writes}):
         yield
+
+
+@contextmanager
+def unreadable(*folders: Path | str) -> Iterator[None]:
+    """Fill the stored files with made-up bytes for a block, so that opening any of them fails."""
+    contents = {file: file.read_bytes() for folder in folders for file in stored_files(folder)}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def land(lake: Lake, dataset: Dataset, *rows: dict) -> None:
+    """Append raw rows to a lake."""
+    lake.bronze(dataset).append(frame(lake.spark, dataset, rows))

@@ -4,13 +4,12 @@ import uuid
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from cartlake.functions import dates, money, text
 from cartlake.functions.contacts import contact_columns
 from cartlake.functions.draws import Draws
-from cartlake.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+from cartlake.vocabulary import DEFAULT_VOCABULARY, StoredVocabulary, Vocabulary
 from tests.support import assert_distributed, frame, records, tuples
 
 
@@ -59,14 +58,16 @@ def test_contact_keys_ignore_layout_and_placeholders(spark):
 def test_vocabulary_restores_spellings_and_keeps_unknown_labels(spark):
     cases = {"upi": "UPI", " CREDIT\tcard": "Credit Card", "cash  Box": "cash Box"}
     cases |= {" ": "", None: None}
-    check(spark, "string", DEFAULT_VOCABULARY.standardize("payment_method", "x"), cases)
-    check(spark, "string", Vocabulary({}, {}).standardize("brand", "x"), {" techmax": "techmax"})
+    rows = frame(spark, "raw string, payment_method string", [(raw, raw) for raw in cases])
+    assert dict(tuples(DEFAULT_VOCABULARY.standardize(rows, "payment_method"))) == cases
+    assert dict(tuples(Vocabulary({}, {}).standardize(rows, "payment_method")))["upi"] == "upi"
 
 
-def test_a_vocabulary_too_large_to_compile_is_refused(spark):
-    terms = spark.range(10_001).selectExpr("id AS term_id", "'brand' AS field_name", "id AS term")
-    with pytest.raises(ValueError, match="at most"):
-        Vocabulary.from_table(terms)
+def test_a_large_vocabulary_works(spark):
+    terms = spark.range(200_000).selectExpr("'brand' AS field_name", "concat('Brand ', id) AS term")
+    rows = frame(spark, "brand string", [(" BRAND  199999",), ("brand 200000",)])
+    standard = StoredVocabulary(terms).standardize(rows, "brand")
+    assert tuples(standard) == [("Brand 199999",), ("brand 200000",)]
 
 
 def test_money_is_null_where_it_cannot_be_represented(spark):

@@ -1,6 +1,6 @@
 from decimal import Decimal
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartlake.datasets import CUSTOMERS, ORDERS
@@ -13,12 +13,13 @@ from tests.support import (
     assert_same_rows,
     at,
     day,
-    frame,
+    land,
     row,
     run_sql,
-    stopping_after_first_write,
+    stopping_after_write,
     stored_files,
     tuples,
+    unreadable,
 )
 
 STATEMENTS = [
@@ -30,7 +31,7 @@ STATEMENTS = [
 
 
 def apply(maintained, lake, *rows):
-    lake.bronze(maintained.source).append(frame(lake.spark, maintained.source, rows))
+    land(lake, maintained.source, *rows)
     return maintained.update(lake)
 
 
@@ -38,7 +39,7 @@ def apply(maintained, lake, *rows):
 def test_days_may_come_in_any_order_twice_or_after_a_stop(spark, odd_dir, maintained, statement):
     lake = Lake.scratch(spark, odd_dir)
     maintained.update(lake, [day(10), day(3)])
-    with stopping_after_first_write(), pytest.raises(InterruptedError):
+    with stopping_after_write(), pytest.raises(InterruptedError):
         maintained.update(lake)
     maintained.update(lake)
     assert maintained.update(lake, [day(3), day(7)]) == ChangeCounts()
@@ -48,10 +49,9 @@ def test_days_may_come_in_any_order_twice_or_after_a_stop(spark, odd_dir, mainta
 
 def test_master_keeps_newer_values_and_never_rereads_applied_days(lake):
     apply(CUSTOMER_MASTER, lake, row(CUSTOMERS, "c1", at(2), city="Agra"))
-    # Corrupt bytes, made up for the test, would fail any read of the applied day.
-    Path(lake.bronze(CUSTOMERS).day_path(day(2)), "part-x.parquet").write_text("corrupt")
     late = row(CUSTOMERS, "c1", at(0), partition_date=day(5), city="Pune", phone="0000000001")
-    apply(CUSTOMER_MASTER, lake, late, row(CUSTOMERS, "c1", at(5), city=" ", state="Goa"))
+    with unreadable(lake.bronze(CUSTOMERS).day_path(day(2))):
+        apply(CUSTOMER_MASTER, lake, late, row(CUSTOMERS, "c1", at(5), city=" ", state="Goa"))
     master = CUSTOMER_MASTER.table(lake).read()
     found = tuples(master, "city", "state", "phone", "first_seen", "last_seen")
     assert found == [("Agra", "Goa", "0000000001", at(0), at(5))]
@@ -86,3 +86,17 @@ def test_sales_restate_only_the_days_that_orders_leave_or_join(lake):
     found = tuples(summary.read(), "order_date", "revenue")
     assert found == [(None, Decimal(120)), (day(2), Decimal(120))]
     assert stored_files(summary.day_path(day(2))) == untouched
+
+
+@pytest.mark.parametrize("maintained", [CUSTOMER_MASTER, CUSTOMER_HISTORY, CURRENT_ORDERS])
+def test_a_batch_writes_as_much_against_ten_times_the_history(spark, tmp_path, maintained):
+    def rows_written(history: int) -> int:
+        lake, source = Lake(spark, str(tmp_path / str(history))), maintained.source
+        apply(maintained, lake, *(row(source, f"k{n}", at(-90 * (n % 2))) for n in range(history)))
+        table, before = maintained.table(lake), stored_files(lake.root)
+        batch = [row(source, key, at(1), city="Agra") for key in ("k0", "k2", "new")]
+        with unreadable(table.log.day_path(table.days()[0])):
+            assert apply(maintained, lake, *batch).updated == 2
+        return sum(pq.read_metadata(file).num_rows for file in stored_files(lake.root) - before)
+
+    assert rows_written(100) == rows_written(1000) < 30

@@ -18,16 +18,13 @@ from tests.support import (
     at,
     day,
     frame,
+    land,
     row,
     stored_files,
     tuples,
 )
 
 
-def land(lake, dataset, *rows):
-    lake.bronze(dataset).append(frame(lake.spark, dataset, rows))
-
-
 def test_each_row_is_rejected_for_the_first_rule_it_fails(spark):
     parents = {
         CUSTOMERS: frame(spark, CUSTOMERS, [row(CUSTOMERS, "c1", at(n)) for n in (0, 1)]),
@@ -133,3 +130,24 @@ def test_an_orphan_is_held_until_both_parents_exist_and_released_once(lake):
     assert run_and_report() == run_and_report([day(0)]) == expected
     released = orphans.released_table(lake).read()
     assert tuples(released, "order_status", "partition_date") == [("Shipped", day(0))]
+
+
+def test_a_parent_that_comes_late_on_the_same_day_loses_no_order(lake):
+    def places():
+        orphans.hold_and_release(lake, stored_parents(lake, ORDERS))
+        tables = lake.silver(ORDERS), orphans.holding_table(lake), orphans.released_table(lake)
+        return [table.read().where("order_id = 'early'").count() for table in tables]
+
+    land(lake, CUSTOMERS, row(CUSTOMERS, "c1"))
+    land(lake, PRODUCTS, row(PRODUCTS, "p1"))
+    land(lake, ORDERS, row(ORDERS, "early", customer_id="c2"))
+    backfill(lake)
+    assert places() == [0, 1, 0]
+
+    land(lake, ORDERS, row(ORDERS, "unaffected", at(1)))
+    clean_days(lake, ORDERS)
+    land(lake, CUSTOMERS, row(CUSTOMERS, "c2", at(0, 5)))
+    clean_days(lake, CUSTOMERS)
+    assert places() == [0, 0, 1]
+    assert backfill(lake) == [("orders", day(0), 1, 1)]
+    assert places() == [1, 0, 0]

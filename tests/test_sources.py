@@ -9,13 +9,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.datasets import DATE, LONG, PAYMENTS, TEXT, schema_of
+from cartlake.sources import keyed
 from cartlake.sources.changes import ChangeCounts, plan_restatement, plan_upsert
 from cartlake.sources.compaction import compact
 from cartlake.sources.daily import DailyTable, MissingPartitionError
 from cartlake.sources.dated_files import DatedFiles
 from cartlake.sources.lake import read_feed
-from cartlake.workspace import materialize, shared_folder, short_lived_results
-from tests.support import assert_same_rows, at, day, frame, row, stored_files, tuples
+from cartlake.sources.storage import Storage
+from cartlake.workspace import discard, materialize, shared_folder, short_lived_results
+from tests.support import (
+    assert_same_rows,
+    at,
+    day,
+    frame,
+    land,
+    row,
+    settings,
+    stored_files,
+    tuples,
+    unreadable,
+)
 
 SCHEMA = schema_of(key=TEXT, value=LONG, partition_date=DATE)
 ROWS = [("a", 1, day(0)), ("b", 2, day(1)), ("c", 3, day(2))]
@@ -115,14 +128,51 @@ def test_a_rewrite_that_stops_late_is_readable_and_is_finished_by_the_next_write
         assert tuples(spark.read.parquet(table.path)) == tuples(table.read()) == expected
 
 
-def test_upsert_moves_rows_between_days_and_rewrites_only_what_changes(table, rows_of):
-    untouched = stored_files(table.day_path(day(1)))
-    incoming = rows_of(("a", 5, day(3)), ("a", 4, day(2)), ("b", 0, day(0)), (None, 7, day(2)))
+def test_a_hot_day_is_split_over_files_and_a_small_one_is_not(spark, table):
+    days = F.when(F.col("id") < 8, day(7)).otherwise(day(8)).alias("partition_date")
+    rows = spark.range(40_000, numPartitions=8).select(F.col("id").alias("value"), days)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        table.append(rows)
+    assert len(table.files(day(7))) == 1 and len(table.files(day(8))) >= 4
+
+
+@pytest.mark.parametrize("renames", range(1, 7))
+def test_a_batch_is_appended_whole_and_once_wherever_it_stops(table, rows_of, monkeypatch, renames):
+    rename, done, batch = Storage.rename, [], [ROWS[0], ("d", 4, day(3))]
+
+    def rename_and_stop(*arguments):
+        done.append(rename(*arguments))
+        if len(done) == renames:
+            raise InterruptedError
+
+    monkeypatch.setattr(Storage, "rename", rename_and_stop)
+    with pytest.raises(InterruptedError):
+        table.append_once(rows_of(*batch), "loads/1", "a note")
+    is_committed = table.receipt_notes("loads") == ["a note"]
+    assert tuples(table.read()) == sorted(ROWS + batch * is_committed)
+    for _ in range(2):
+        table.append_once(rows_of(*batch), "loads/1", "a note")
+    assert tuples(table.read()) == sorted(ROWS + batch)
+
+
+def test_upserts_only_append_and_compaction_drops_what_they_replaced(lake, rows_of, monkeypatch):
+    monkeypatch.setattr(keyed, "BATCHES_PER_COMPACTION", 3)
+    table = lake.keyed_table("things", SCHEMA, "partition_date", ["key"], index="key")
     greatest = F.max_by(F.struct(*SCHEMA.names), "value")
-    assert plan_upsert(table, ["key"], incoming, greatest).apply() == ChangeCounts(1, 1)
-    assert not plan_upsert(table, ["key"], incoming, greatest)
+    plan_upsert(table, rows_of(*ROWS), greatest).apply()
+    earlier = stored_files(table.path)
+    incoming = rows_of(("a", 5, day(3)), ("a", 4, day(2)), ("b", 0, day(0)), (None, 7, day(2)))
+    with unreadable(table.log.day_path(day(2))):
+        assert plan_upsert(table, incoming, greatest).apply() == ChangeCounts(1, 1)
+    assert not plan_upsert(table, incoming, greatest)
     assert tuples(table.read()) == [("a", 5, day(3)), *ROWS[1:], (None, 7, day(2))]
-    assert stored_files(table.day_path(day(1))) == untouched
+    assert earlier < stored_files(table.path)
+
+    for value in (8, 9):
+        moved = [("a", value, day(0)), (None, value, day(2))]
+        assert plan_upsert(table, rows_of(*moved), greatest).apply() == ChangeCounts(updated=2)
+        assert tuples(table.read()) == [moved[0], *ROWS[1:], moved[1]]
+        assert table.log.read().count() == (4 if value == 8 else 8)
 
 
 def test_restatement_inserts_updates_and_deletes(table, rows_of):
@@ -186,10 +236,33 @@ def test_dated_files_round_trip_and_importing_again_adds_nothing(spark, lake, tm
         files.write(payments)
 
 
-def test_a_lake_of_dated_files_is_read_in_place(spark, tmp_path):
-    payments = frame(spark, PAYMENTS, [row(PAYMENTS, "a", at(0)), row(PAYMENTS, "b", at(1))])
-    DatedFiles(spark, str(tmp_path / "bronze" / "payments"), PAYMENTS).write(payments)
-    assert_same_rows(read_feed(spark, str(tmp_path), PAYMENTS), payments)
+def test_appending_and_importing_in_a_lake_of_dated_files_loses_nothing(spark, lake):
+    table = lake.bronze(PAYMENTS)
+    stored = [row(PAYMENTS, f"old{n}", at(n % 2)) for n in range(100)]
+    table.dated_files.write(frame(spark, PAYMENTS, stored))
+    added = [row(PAYMENTS, f"new{n}", at(1)) for n in range(5)]
+    assert table.append_to_day(frame(spark, PAYMENTS, added), day(1)) == 55
+    for imported in ([day(0), day(1)], []):
+        assert read_feed(spark, lake.root, PAYMENTS).count() == 105
+        assert table.dated_files.import_into(table) == imported
+    assert_same_rows(table.partitions.read(), frame(spark, PAYMENTS, stored + added))
+    assert table.read_latest().count() == 55
+
+    dated_file = Path(table.dated_files.day_path(day(1)))
+    grown = pd.concat([pd.read_parquet(dated_file)] * 2)
+    dated_file.with_name(f".{dated_file.name}.crc").write_bytes(b"")
+    grown.to_parquet(dated_file)
+    with pytest.raises(FileExistsError, match="differs from the one imported"):
+        table.read()
+
+
+def test_replacing_a_day_also_replaces_its_dated_file(spark, lake):
+    table = lake.bronze(PAYMENTS)
+    table.dated_files.write(frame(spark, PAYMENTS, [row(PAYMENTS, "dated")]), as_folders=True)
+    assert Path(table.dated_files.day_path(day(0))).is_dir()
+    land(lake, PAYMENTS, row(PAYMENTS, "appended"))
+    table.replace(frame(spark, PAYMENTS, [row(PAYMENTS, "only")]), [day(0)])
+    assert tuples(table.read(), "payment_id") == [("only",)]
 
 
 def test_dated_files_as_pandas_writes_them(spark, lake, tmp_path):
@@ -206,7 +279,7 @@ def test_dated_files_as_pandas_writes_them(spark, lake, tmp_path):
     in_microseconds = row(PAYMENTS, "y2", at(8, micros=1))
     files.write(frame(spark, PAYMENTS, [in_microseconds]))
     assert files.import_into(bronze, [day(7)]) == bronze.days() == [day(7)]
-    assert files.import_into(bronze) == [day(6), day(7), day(8)]
+    assert files.import_into(bronze) == [day(6), day(8)]
     cut = payment | {"created_at": datetime(2024, 3, 10, 2, 30, 0, 123456)}
     assert_same_rows(bronze.read(), frame(spark, PAYMENTS, [cut, in_microseconds]))
 
@@ -229,6 +302,14 @@ def test_short_lived_results_go_with_their_block_and_others_stay(spark):
     assert exists(lasting) and not exists(passing)
 
 
+def test_only_what_the_application_stored_for_itself_can_be_discarded(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    discard(stored)
+    Storage(spark, str(tmp_path)).remove_temporary(str(tmp_path))
+    assert tmp_path.exists() and not folder.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartlake.datasets import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
+from cartlake.plans.silver.jobs import clean_days
+from cartlake.sources.compaction import compact
 from cartlake.streaming import layers, payments, sessions
 from cartlake.streaming.runner import Inbox, drain
 from tests.support import (
@@ -16,9 +18,11 @@ from tests.support import (
     day,
     deliver,
     frame,
+    land,
     row,
-    stopping_after_first_write,
+    stopping_after_write,
     tuples,
+    unreadable,
 )
 
 
@@ -31,7 +35,7 @@ def run(lake, tmp_path):
             deliver(tmp_path / "inbox", dataset, rows)
         inbox = Inbox(str(tmp_path / "inbox"), files_per_batch=1)
         if stop_first:
-            with stopping_after_first_write(), pytest.raises(StreamingQueryException):
+            with stopping_after_write(), pytest.raises(StreamingQueryException):
                 drain(start(lake, inbox))
         return drain(start(lake, inbox))
 
@@ -50,11 +54,7 @@ def test_ingest_lands_each_row_once_and_reports_its_batches(spark, lake, run, tm
     deliver(tmp_path / "inbox", PAYMENTS, late)
     assert run(start, {PAYMENTS: late}) == {1: 3, 2: 3}
     assert run(start, {}) == {}
-    bronze = lake.bronze(PAYMENTS)
-    frame(spark, PAYMENTS, first).write.mode("append").parquet(bronze.day_path(day(3)))
-    assert_same_rows(bronze.read(), frame(spark, PAYMENTS, first + late * 2))
-    with pytest.raises(PermissionError):
-        bronze.append(frame(spark, PAYMENTS, first))
+    assert_same_rows(lake.bronze(PAYMENTS).read(), frame(spark, PAYMENTS, first + late * 2))
 
 
 def test_a_polling_stream_takes_in_files_while_it_runs(lake, tmp_path):
@@ -70,10 +70,31 @@ def test_a_polling_stream_takes_in_files_while_it_runs(lake, tmp_path):
         query.stop()
 
 
-def test_ingest_refuses_a_table_that_batch_jobs_have_written(spark, lake, run):
-    lake.bronze(PAYMENTS).append(frame(spark, PAYMENTS, [row(PAYMENTS, "a")]))
-    with pytest.raises(PermissionError):
-        run(partial(layers.start_ingest, dataset=PAYMENTS), {PAYMENTS: []})
+def test_an_ingested_table_can_be_compacted_between_a_stop_and_the_restart(lake, run, tmp_path):
+    start, bronze = partial(layers.start_ingest, dataset=PAYMENTS), lake.bronze(PAYMENTS)
+    land(lake, PAYMENTS, row(PAYMENTS, "a"))
+    deliver(tmp_path / "inbox", PAYMENTS, [row(PAYMENTS, "b")])
+    with stopping_after_write(), pytest.raises(StreamingQueryException):
+        run(start, {})
+    assert compact(bronze) == [day(0)] and len(bronze.files(day(0))) == 1
+    run(start, {PAYMENTS: [row(PAYMENTS, "c")]})
+    assert tuples(bronze.read(), "payment_id") == [("a",), ("b",), ("c",)]
+
+
+def test_a_polling_stream_accepts_the_order_of_a_new_customer(lake, tmp_path):
+    for parent, key in ((CUSTOMERS, "c1"), (PRODUCTS, "p1")):
+        land(lake, parent, row(parent, key))
+        clean_days(lake, parent)
+    deliver(tmp_path / "inbox", ORDERS, [])
+    query = layers.start_silver_orders(lake, Inbox(str(tmp_path / "inbox"), poll="1 second"))
+    try:
+        land(lake, CUSTOMERS, row(CUSTOMERS, "c2", at(1)))
+        clean_days(lake, CUSTOMERS)
+        deliver(tmp_path / "inbox", ORDERS, [row(ORDERS, "o1", at(1), customer_id="c2")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(lake.silver(ORDERS).read(), "customer_id") == [("c2",)]
 
 
 def test_an_earlier_order_row_displaces_the_kept_one(spark, lake, run):
@@ -149,3 +170,14 @@ def test_a_late_order_joins_sessions_and_its_moving_splits_them_again(lake, run)
     assert stored() == [("c1", start, end, 4)]
     run(sessions.start_sessions, {ORDERS: [row(ORDERS, "bridge", at(0), customer_id="c2")]})
     assert stored() == [("c1", start, middle, 2), ("c1", end, end, 1), ("c2", at(0), at(0), 1)]
+
+
+def test_a_late_order_reads_only_the_days_that_its_sessions_cover(lake, run):
+    endless = [row(ORDERS, f"o{n}", at(0, 12, 30 * n)) for n in range(100)]
+    others = [row(ORDERS, "evening", at(2, 20)), row(ORDERS, "later", at(9, 12))]
+    run(sessions.start_sessions, {ORDERS: endless + others})
+    table = sessions.sessions_table(lake)
+    with unreadable(table.log.day_path(day(9)), f"{lake.root}/state/placed_orders/day={day(9)}"):
+        run(sessions.start_sessions, {ORDERS: [row(ORDERS, "late", at(0, 11.5))]})
+    found = dict(tuples(table.read(), "session_start", "order_count"))
+    assert found == {at(0, 11.5): 101, at(2, 20): 1, at(9, 12): 1}
