@@ -1,114 +1,143 @@
-"""Probabilistic record linkage after Fellegi and Sunter, over all pairs but without listing any.
+"""Probabilistic record linkage after Fellegi and Sunter, with Winkler's weights by value.
 
-The chance that two records are one entity depends only on the fields they agree on. The number of
-pairs with each such pattern follows from group sizes, and expectation maximisation on those few
-numbers separates matches from coincidences. Records that agree on a convincing pattern are then
-linked by grouping, so there is no blocking rule that could lose a match.
+The odds that two records are one entity are multiplied, for each field, by how much likelier its
+agreement is for a match than by chance. That chance is measured for the very value: from how many
+different entities hold it, or a spelling one edit away. So a placeholder that many people give
+counts for nothing, while a value that one person gives thousands of times loses none of its weight.
+
+Records that agree exactly are compared with the least of them rather than in pairs, and near
+agreement is sought among different spellings, so the work grows in proportion to the records.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from itertools import chain, combinations
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.graphs import star_edges
+from cartlake.operators.joins import lookup
+from cartlake.operators.similarity import neighbouring_spellings
+from cartlake.workspace import materialize
 
-EM_STEPS = 200
-
-# The starting guess: matches agree on a field this often, and there is one for every ten records.
-INITIAL_AGREEMENT = 0.8
-INITIAL_MATCHES_PER_RECORD = 0.1
-
-Pattern = frozenset[str]
-
-
-def count_patterns(records: DataFrame, fields: Sequence[str]) -> dict[Pattern, int]:
-    """How many pairs of records agree on exactly each set of fields. Nulls agree with nothing."""
-    patterns = [frozenset(s) for n in range(len(fields) + 1) for s in combinations(fields, n)]
-    size = F.col("count").cast("decimal(18,0)")
-    doubled = dict(
-        _values_by_pattern(records, patterns)
-        .groupBy("_pattern", F.xxhash64("_values"))
-        .count()
-        .groupBy("_pattern")
-        .agg(F.sum(size * (size - 1)))
-        .collect()
-    )
-    at_least = {pattern: int(doubled.get(n, 0)) // 2 for n, pattern in enumerate(patterns)}
-
-    def exactly(pattern: Pattern) -> int:
-        # Inclusion and exclusion over the patterns that contain this one.
-        wider = (other for other in patterns if other >= pattern)
-        return sum((-1) ** len(other - pattern) * at_least[other] for other in wider)
-
-    return {pattern: exactly(pattern) for pattern in patterns}
+# Before any evidence, a record is expected to have this many duplicates among all the others.
+DUPLICATES_PER_RECORD = 0.2
 
 
-def match_probabilities(
-    pairs: Mapping[Pattern, int], comparisons: Sequence[Pattern], identifying: Sequence[Pattern]
-) -> dict[Pattern, float]:
-    """The chance that a pair with each pattern is a match.
+@dataclass(frozen=True)
+class Field:
+    """A text column, with the share of true matches in which it is the `same` or `near`.
 
-    `comparisons` groups the fields. Agreement may be correlated inside a group, as for the parts
-    of a name, and is taken to be independent between groups. A match must agree on one of the
-    `identifying` sets; otherwise the fit may settle on any pairs that are merely related.
+    Different values of `owner` count as different entities. `strangers` is how many entities are
+    expected to hold a value by chance when no others are seen to. Those seen count to the power of
+    `crowding`, which is above 1 where a shared value is probably nobody's own. Near spellings are
+    sought among the records that share one of the columns `within`.
     """
-    fields = frozenset(chain.from_iterable(comparisons))
-    possible = {pattern for pattern in pairs if any(pattern >= needed for needed in identifying)}
-    expected_matches = INITIAL_MATCHES_PER_RECORD * math.sqrt(2 * sum(pairs.values()))
-    prior = {
-        p: INITIAL_AGREEMENT ** len(p) * (1 - INITIAL_AGREEMENT) ** len(fields - p) for p in pairs
-    }
-
-    def smoothed(counts: Mapping[Pattern, float]) -> dict[Pattern, float]:
-        total = sum(counts.values())
-        shares = Counter()
-        for pattern, count in counts.items():
-            shares.update({(group, group & pattern): count / total for group in comparisons})
-        return {p: total * math.prod(shares[g, g & p] for g in comparisons) for p in counts}
-
-    matches = {pattern: min(expected_matches * prior[pattern], n) for pattern, n in pairs.items()}
-    for _ in range(EM_STEPS):
-        # One pair's worth of prior in each class keeps unseen patterns from being impossible.
-        alike = smoothed({p: matches[p] + prior[p] for p in pairs})
-        unlike = smoothed({p: pairs[p] - matches[p] + prior[fields - p] for p in pairs})
-        chances = {p: alike[p] / (alike[p] + unlike[p]) if p in possible else 0.0 for p in pairs}
-        matches = {p: chances[p] * pairs[p] for p in pairs}
-    return chances
+
+    name: str
+    owner: str
+    strangers: float
+    same: float
+    near: float = 0.0
+    within: tuple[str, ...] = ()
+    crowding: float = 1.0
 
 
 def link_records(
     records: DataFrame,
     key: str,
-    comparisons: Sequence[Pattern],
-    identifying: Sequence[Pattern],
+    fields: Sequence[Field],
+    identifying: Sequence[set[str]],
     threshold: float,
 ) -> DataFrame:
-    """Edges from `key` to `anchor` that join all pairs with a `probability` >= `threshold`."""
-    pairs = count_patterns(records, sorted(chain.from_iterable(comparisons)))
-    chances = match_probabilities(pairs, comparisons, identifying)
-    # Records grouped by a pattern may agree on more, so it is only as sure as its least superset.
-    floors = {p: min(chance for more, chance in chances.items() if more >= p) for p in chances}
-    convincing = [pattern for pattern, floor in floors.items() if pattern and floor >= threshold]
-    probability = F.lit([floors[pattern] for pattern in convincing]).cast("array<double>")
-    holders = _values_by_pattern(records, convincing).select(key, "_pattern", "_values")
-    return star_edges(holders, key, ["_pattern", "_values"]).select(
-        key, "anchor", probability[F.col("_pattern")].alias("probability")
-    )
+    """Edges from `key` to `anchor` for the matches whose `probability` reaches `threshold`.
 
+    A match must agree, at least nearly, on all fields of one `identifying` set, since relatives
+    agree on the others without being the same. A null agrees with nothing.
+    """
+    size = max(records.count(), 1)
+    profiles = materialize(_with_frequencies(records, key, fields))
+    pairs = _exact_candidates(records, key, fields, identifying)
+    pairs = pairs.union(_near_candidates(records, key, fields)).distinct()
+    pairs = lookup(pairs, profiles.select(key, F.struct("*").alias("one")), key)
+    pairs = lookup(pairs, profiles.select(key, F.struct("*")).toDF("anchor", "other"), "anchor")
+
+    odds = math.prod(_weight(field, size) for field in fields) * DUPLICATES_PER_RECORD / size
+    agreeing = F.array(*(F.when(_is_same(f) | _is_near(f), f.name) for f in fields))
+    missing = (F.size(F.array_except(F.lit(sorted(needed)), agreeing)) for needed in identifying)
+    possible = pairs.where(F.array_min(F.array(*missing)) == 0)
+    scored = possible.select(key, "anchor", (odds / (1 + odds)).alias("probability"))
+    return scored.where(F.col("probability") >= threshold)
+
+
+def _with_frequencies(records: DataFrame, key: str, fields: Sequence[Field]) -> DataFrame:
+    """Add for each field the entities that hold the record's value, and those near it."""
+    entries = (
+        F.struct(F.lit(f.name).alias("field"), F.col(f.name).alias("value"), F.xxhash64(f.owner))
+        for f in fields
+    )
+    held = records.select(key, F.inline(F.array(*entries))).toDF(key, "field", "value", "owner")
+    values = held.dropna().groupBy("field", "value").agg(F.count_distinct("owner").alias("owners"))
+    values = materialize(values)
+    fuzzy = values.where(F.col("field").isin([field.name for field in fields if field.near]))
+    nearby = neighbouring_spellings(fuzzy, "value", ["field"]).groupBy("one.field", "one.value")
+    nearby = nearby.agg(F.sum("other.owners").alias("nearby"))
+    values = values.join(nearby, ["field", "value"], "left")
+    counts = (
+        F.max(F.when(F.col("field") == field.name, F.col(count))).alias(f"{field.name}_{count}")
+        for field in fields
+        for count in ("owners", "nearby")
+    )
+    return records.join(lookup(held, values, ["field", "value"]).groupBy(key).agg(*counts), key)
 
-def _values_by_pattern(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """Each record once per pattern whose text fields it has, with its index and values."""
-
-    def joined(pattern: Pattern) -> Column:
-        # `concat` is null if any field is, so a missing value agrees with nothing.
-        return F.concat(F.lit(""), *(F.concat(field, F.lit("\0")) for field in sorted(pattern)))
 
-    values = F.array(*map(joined, patterns)).cast("array<string>")
-    listed = records.select("*", F.posexplode(values).alias("_pattern", "_values"))
-    return listed.dropna(subset="_values")
+def _exact_candidates(
+    records: DataFrame, key: str, fields: Sequence[Field], identifying: Sequence[set[str]]
+) -> DataFrame:
+    """For each set of fields that can identify, every record with the least that agrees on them."""
+    names = [field.name for field in fields]
+    subsets = (subset for size in range(len(names)) for subset in combinations(names, size + 1))
+    # `concat` is null if any field is.
+    joined = [
+        F.concat(*(F.concat(name, F.lit("\0")) for name in subset))
+        for subset in subsets
+        if any(needed <= set(subset) for needed in identifying)
+    ]
+    holders = records.select(key, F.posexplode(F.array(*joined)).alias("subset", "values"))
+    return star_edges(holders.dropna(), key, ["subset", "values"]).select(key, "anchor")
+
+
+def _near_candidates(records: DataFrame, key: str, fields: Sequence[Field]) -> DataFrame:
+    """The least records of two spellings that are one edit apart and share another value."""
+    entries = [
+        F.array(F.lit(f"{field.name} within {shared}"), shared, field.name)
+        for field in fields
+        for shared in field.within
+    ]
+    listed = records.select(key, F.explode(F.array(*entries).cast("array<array<string>>")))
+    parts = (F.col("col")[n].alias(name) for n, name in enumerate(["search", "shared", "value"]))
+    spellings = listed.groupBy(*parts).agg(F.min(key).alias("least"))
+    pairs = neighbouring_spellings(spellings, "value", ["search", "shared"])
+    return pairs.where("one.least > other.least").select("one.least", "other.least")
+
+
+def _is_same(field: Field) -> Column:
+    return F.col("one")[field.name] == F.col("other")[field.name]
+
+
+def _is_near(field: Field) -> Column:
+    distance = F.levenshtein(F.col("one")[field.name], F.col("other")[field.name], 1)
+    return F.lit(bool(field.near)) & (distance == 1)
+
+
+def _weight(field: Field, size: int) -> Column:
+    """The likelihood ratio of a pair's outcome. Agreement never weighs less than disagreement."""
+    others = F.greatest(F.col("one")[f"{field.name}_owners"] - 2, F.lit(0))
+    nearby = F.greatest(*(F.col(end)[f"{field.name}_nearby"] for end in ("one", "other")))
+    same = field.same * size / (field.strangers + others**field.crowding)
+    agreement = F.when(_is_same(field), same).when(_is_near(field), field.near * size / nearby)
+    return F.greatest(agreement, F.lit(1 - field.same - field.near))

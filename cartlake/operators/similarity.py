@@ -54,22 +54,43 @@ def within_one_edit(records: DataFrame, key: str, text: str, groups: Sequence[st
     )
 
 
+def neighbouring_spellings(spellings: DataFrame, text: str, groups: Sequence[str]) -> DataFrame:
+    """Both ways round, the rows of a group whose texts are one edit apart, as `one` and `other`.
+
+    The rows must differ in text or group. A text has only so many neighbours, so unlike the pairs
+    of records that hold them, these grow in proportion to the input.
+    """
+    identity = F.xxhash64(*groups, text), F.xxhash64(F.lit(1), text, *groups)
+    known = spellings.dropna(subset=[*groups, text]).select(
+        *groups, text, F.struct(*identity).alias("_id"), F.struct("*").alias("_row")
+    )
+    known = materialize(known)
+    pairs = _confirmed(_candidate_pairs(known, text, groups), known, text, groups)
+    ends = [F.col("_row"), F.col("_other._row")]
+    both = (F.struct(one.alias("one"), other.alias("other")) for one, other in (ends, ends[::-1]))
+    return pairs.select(F.inline(F.array(*both)))
+
+
 def _linked_spellings(spellings: DataFrame, text: str, groups: Sequence[str]) -> DataFrame:
     """Spellings with an `_other` one edit away, and with themselves if records share them."""
-    others = spellings.select(F.col("_id").alias("_other_id"), F.struct("*").alias("_other"))
     repeated = spellings.where("_size > 1").select("_id", "_id", F.lit(1))
     candidates = _candidate_pairs(spellings, text, groups).union(repeated)
+    distance = (F.col(text) != F.col("_other")[text]).cast("int").alias("distance")
+    return _confirmed(candidates, spellings, text, groups).select(*groups, text, "_other", distance)
+
+
+def _confirmed(
+    candidates: DataFrame, spellings: DataFrame, text: str, groups: Sequence[str]
+) -> DataFrame:
+    others = spellings.select(F.col("_id").alias("_other_id"), F.struct("*").alias("_other"))
     # Candidates only share a hash, so each is confirmed on the texts themselves. With the place of
     # the edit known that is linear, which `levenshtein` isn't even with a threshold.
     one, other = F.col(text), F.col("_other")[text]
     one_cut, other_cut = _without(one, F.col("cut")), _without(other, F.col("cut"))
     confirmed = (one_cut == other_cut) | (one_cut == other) | (one == other_cut)
     same_group = F.struct(*groups) == F.struct(*(F.col("_other")[g].alias(g) for g in groups))
-    return (
-        lookup(lookup(candidates, spellings, "_id"), others, "_other_id")
-        .where(confirmed & same_group)
-        .select(*groups, text, "_other", (one != other).cast("int").alias("distance"))
-    )
+    pairs = lookup(lookup(candidates, spellings, "_id"), others, "_other_id")
+    return pairs.where(confirmed & same_group)
 
 
 def _candidate_pairs(spellings: DataFrame, text: str, groups: Sequence[str]) -> DataFrame:

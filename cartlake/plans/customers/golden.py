@@ -17,23 +17,24 @@ from cartlake.functions.text import (
 )
 from cartlake.operators.graphs import connected_components
 from cartlake.operators.joins import lookup
-from cartlake.operators.linkage import Pattern, link_records
+from cartlake.operators.linkage import Field, link_records
 from cartlake.sources.lake import Lake
 from cartlake.workspace import materialize
 
 MATCH_THRESHOLD = 0.9
 
-# An email or phone on more accounts than this is a placeholder or a shop's, not a person's.
-MAX_ACCOUNTS_PER_CONTACT = 20
+ACCOUNTS_TABLE = "identity/accounts"
+PEOPLE_TABLE = "identity/people"
 
-NAME = Pattern({"given_name", "family_name"})
-PLACE = Pattern({"place"})
-EMAIL = Pattern({"email"})
-PHONE = Pattern({"phone"})
-COMPARISONS = (NAME, PLACE, EMAIL, PHONE)
+FIELDS = (
+    Field("name", "contact", strangers=1, same=0.8, near=0.17, within=("place", "email", "phone")),
+    Field("place", "name", strangers=1, same=0.8),
+    Field("email", "name", strangers=0.01, same=0.55, near=0.03, within=("name",), crowding=2),
+    Field("phone", "name", strangers=0.01, same=0.55, crowding=2),
+)
 
-# Relatives share half a name and a place, so a match needs one of these in full.
-IDENTIFYING = (NAME, EMAIL, PHONE)
+# A household shares its place and often one contact.
+IDENTIFYING = ({"name"}, {"email", "phone"})
 
 
 def _newest(value: Column) -> Column:
@@ -42,36 +43,26 @@ def _newest(value: Column) -> Column:
 
 
 def comparison_fields(customers: DataFrame) -> DataFrame:
-    """Each account's latest usable values. A name is split, so a typo spoils only half of it."""
-    words = F.split(fold("customer_name"), " ")
+    """Each account's latest usable values, and the `contact` that tells namesakes apart."""
     fields = {
-        "given_name": F.get(words, 0),
-        "family_name": F.get(words, 1),
+        "name": fold("customer_name"),
         "place": F.concat(fold("city"), F.lit("\n"), fold("state")),
         "email": email_key("email"),
         "phone": phone_key("phone"),
     }
-    accounts = materialize(
+    return (
         customers.where(is_present("customer_id"))
         .withColumns(fields)
         .groupBy("customer_id")
         .agg(*(_newest(F.col(name)).alias(name) for name in fields))
+        .withColumn("contact", F.concat_ws(" ", "email", "phone"))
     )
-    personal = accounts
-    for contact in ("email", "phone"):
-        common = accounts.groupBy(contact).count().where(F.col("count") > MAX_ACCOUNTS_PER_CONTACT)
-        personal = (
-            lookup(personal, common, contact, "left")
-            .withColumn(contact, F.when(F.col("count").isNull(), F.col(contact)))
-            .drop("count")
-        )
-    return personal
 
 
 def match_accounts(customers: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Each account's `person_id`, and the `match_probability` of its best link if it has one."""
     accounts = materialize(comparison_fields(customers))
-    links = materialize(link_records(accounts, "customer_id", COMPARISONS, IDENTIFYING, threshold))
+    links = materialize(link_records(accounts, "customer_id", FIELDS, IDENTIFYING, threshold))
     people = connected_components(
         accounts.select("customer_id"), links.select("customer_id", "anchor"), "person_id"
     )
@@ -130,8 +121,8 @@ def merge_accounts(customers: DataFrame, people: DataFrame) -> DataFrame:
 def write_golden_records(lake: Lake) -> DataFrame:
     """Store `identity/accounts`, which maps accounts to people, and `identity/people`."""
     customers = lake.feed(CUSTOMERS).read()
-    people = lake.save("identity/accounts", match_accounts(customers))
-    return lake.save("identity/people", merge_accounts(customers, people))
+    people = lake.save(ACCOUNTS_TABLE, match_accounts(customers))
+    return lake.save(PEOPLE_TABLE, merge_accounts(customers, people))
 
 
 def customer_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from cartlake.datasets import CUSTOMERS
 from cartlake.functions.text import email_key, phone_key
 from cartlake.operators.graphs import connected_components, star_edges
 from cartlake.operators.joins import distinct_ids, lookup
-from cartlake.operators.similarity import within_one_edit
+from cartlake.operators.similarity import neighbouring_spellings, within_one_edit
 from cartlake.plans.views import current, versions
 from cartlake.sources.lake import read_feed
+from cartlake.workspace import materialize
 
 
 def cluster_accounts(customers: DataFrame) -> DataFrame:
@@ -32,6 +33,29 @@ def pair_similar_names(customers: DataFrame) -> DataFrame:
     return pairs.toDF("customer_a", "customer_b", "city", "state", "name_distance")
 
 
+def group_similar_names(customers: DataFrame) -> DataFrame:
+    """One row for each account that `pair_similar_names` would pair with any other.
+
+    `spelling_id` is the least account with exactly its name and place, and `group_id` the least
+    that a chain of single edits reaches there.
+    """
+    spelling = ["city", "state", "customer_name"]
+    accounts = materialize(current(customers, CUSTOMERS, *spelling).drop("created_at").dropna())
+    spellings = materialize(
+        accounts.groupBy(*spelling).agg(
+            F.min("customer_id").alias("spelling_id"), F.count("*").alias("spelling_size")
+        )
+    )
+    links = neighbouring_spellings(spellings, "customer_name", ["city", "state"])
+    edges = links.select("one.spelling_id", F.col("other.spelling_id").alias("other_id"))
+    nodes = spellings.select("spelling_id", "spelling_size", *spelling)
+    grouped = connected_components(nodes, edges, "group_id")
+    sizes = grouped.groupBy("group_id").agg(F.sum("spelling_size").alias("group_size"))
+    shared = lookup(grouped, sizes.where("group_size > 1"), "group_id")
+    groups = ["spelling_id", "spelling_size", "group_id", "group_size"]
+    return lookup(accounts, shared, spelling).select("customer_id", "city", "state", *groups)
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into people through any chain of shared emails and phone numbers."""
     return cluster_accounts(read_feed(spark, data_dir, CUSTOMERS))
@@ -40,3 +64,8 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicate accounts: the same place and nearly the same name."""
     return pair_similar_names(read_feed(spark, data_dir, CUSTOMERS))
+
+
+def similar_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely duplicate accounts as groups, which stay small however common a name is."""
+    return group_similar_names(read_feed(spark, data_dir, CUSTOMERS))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import minutes
 from cartlake.functions.draws import Draws
-from cartlake.operators import linkage, ordered, similarity
+from cartlake.operators import ordered, similarity
 from cartlake.operators.copies import number_copies, unfold
 from cartlake.operators.graphs import connected_components, page_rank
 from cartlake.operators.joins import lookup, with_parent
@@ -264,11 +264,10 @@ def test_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
     assert certainly_absent(ids, "key", bloom_filter(ids.limit(0), "key", 0)).count() == 60_000
 
 
-def test_pattern_counts_equal_those_of_all_pairs(spark, chance):
-    rows = [tuple(chance.choice(["x", "y", None]) for _ in "abc") for _ in range(60)]
-    expected = Counter(
-        frozenset(field for field, p, q in zip("abc", one, other) if p and p == q)
-        for one, other in combinations(rows, 2)
-    )
-    counts = linkage.count_patterns(frame(spark, "a string, b string, c string", rows), "abc")
-    assert +Counter(counts) == expected
+def test_neighbouring_spellings_are_those_one_edit_apart(spark, chance):
+    texts = {("".join(chance.choices("ab", k=chance.randrange(6))), n % 2) for n in range(80)}
+    spellings = frame(spark, "text string, group int", [*texts, (None, 0)])
+    pairs = spellings.toDF("one", "group").join(spellings.toDF("other", "group"), "group")
+    found = similarity.neighbouring_spellings(spellings, "text", ["group"])
+    expected = pairs.where("levenshtein(one, other) = 1")
+    assert_same_rows(found.selectExpr("one.group", "one.text", "other.text AS other"), expected)
