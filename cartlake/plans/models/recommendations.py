@@ -1,9 +1,9 @@
 """New products for every buyer.
 
-A product's score for a customer is its share of all buyers' products, plus the mean confidence
-with which it accompanies the products they have bought. Most products accompany none of those, and
-among them the best sellers score highest. So the exact top ten over the whole catalogue are found
-among the companions and the ten best sellers that the customer lacks.
+A product's score for a customer is its share of all buyers' products, plus the highest confidence
+with which it accompanies a product that they have bought. For a customer who owns n products, the
+exact top ten over the whole catalogue therefore lie among the n + 10 best sellers and the n + 10
+best companions of each product owned. Nothing further down has to be joined.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from cartlake.datasets import ORDERS
 from cartlake.functions.dates import day_of
 from cartlake.operators.copies import unfold
 from cartlake.operators.joins import lookup, union_all
-from cartlake.operators.ordered import number_rows
+from cartlake.operators.ordered import in_order, number_rows, running_count
 from cartlake.plans.models.training import ModelRun
 from cartlake.plans.sales.paths import purchases_of, with_previous_product
 from cartlake.plans.views import Calendar
@@ -25,9 +25,6 @@ from cartlake.workspace import materialize
 HOLDOUT_DAYS = 14
 RECOMMENDATIONS = 10
 
-# The least confidence of a companion. Confidences sum to under 1, so a product has fewer than 50.
-MIN_CONFIDENCE = 0.02
-
 # Unseen neighbours added to each product's total, which holds back products with little evidence.
 SMOOTHING = 10
 
@@ -48,7 +45,7 @@ def find_companions(steps: DataFrame) -> DataFrame:
     # Any pair can occur once by chance, so the first buyer doesn't count.
     confidence = ((F.col("buyers") - 1) / (F.col("total") + SMOOTHING)).alias("confidence")
     rules = lookup(pairs, totals, "product_id").select("product_id", "companion", confidence)
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return rules.where("confidence > 0")
 
 
 def score_candidates(history: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -56,27 +53,31 @@ def score_candidates(history: DataFrame, count: int = RECOMMENDATIONS) -> DataFr
     steps = with_previous_product(history)
     owned = materialize(steps.select(*_PURCHASE).distinct())
     popularity = (F.count("*") / owned.count()).alias("popularity")
-    products = number_rows(
-        owned.groupBy("product_id").agg(popularity), [F.desc("popularity"), "product_id"], "place"
-    )
+    products = owned.groupBy("product_id").agg(popularity)
+    products = materialize(number_rows(products, [F.desc("popularity"), "product_id"], "place"))
     reach = owned.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
-    places = unfold(reach, "reach", "place").withColumn("place", F.col("place") + 1)
-    best_sellers = lookup(places, products, "place").drop("place")
-    as_companions = products.withColumnRenamed("product_id", "companion")
+    best_sellers = lookup(_places(reach), products, "place").selectExpr("*", "popularity AS score")
+
+    as_companions = products.select(F.col("product_id").alias("companion"), "popularity")
     rules = lookup(find_companions(steps), as_companions, "companion")
-    companions = lookup(owned, rules, "product_id").select(
-        "customer_id", F.col("companion").alias("product_id"), "popularity", "confidence"
-    )
-    candidates = (
-        union_all([best_sellers, companions])
+    rules = rules.withColumn("score", F.col("popularity") + F.col("confidence"))
+    ranked = in_order(rules, ["product_id"], [F.desc("score"), "companion"])
+    ranked = materialize(ranked.measure(place=running_count()).rows())
+    lengths = ranked.groupBy("product_id").agg(F.max("place").alias("length"))
+    wanted = lookup(lookup(owned, lengths, "product_id"), reach, "customer_id")
+    wanted = wanted.select(*_PURCHASE, F.least("length", "reach").alias("reach"))
+    companions = lookup(_places(wanted), ranked, ["product_id", "place"])
+    return (
+        union_all([best_sellers, companions.withColumn("product_id", F.col("companion"))])
         .groupBy(*_PURCHASE)
-        .agg(F.max("popularity").alias("popularity"), F.sum("confidence").alias("confidence"))
+        .agg(F.max("popularity").alias("popularity"), F.max("score").alias("score"))
         .join(owned, _PURCHASE, "left_anti")
     )
-    mean_confidence = F.coalesce("confidence", F.lit(0.0)) / (F.col("reach") - count)
-    # Rounding hides the order of the floating-point sum, which would break ties at random.
-    score = F.round(F.col("popularity") + mean_confidence, 14).alias("score")
-    return lookup(candidates, reach, "customer_id").select(*_PURCHASE, "popularity", score)
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    """Each row once for every `place` from 1 through its `reach`."""
+    return unfold(rows, "reach", "place").withColumn("place", F.col("place") + 1)
 
 
 def top_per_customer(candidates: DataFrame, by: str, count: int = RECOMMENDATIONS) -> DataFrame:

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, RETURNS
 from cartlake.functions.dates import day_of, epoch_seconds
-from cartlake.operators.joins import distinct_ids, lookup
+from cartlake.operators.joins import distinct_ids, lookup, union_all
 from cartlake.operators.records import earliest
-from cartlake.plans.models.training import HOLDOUT_DAYS, ModelRun, train_and_score
+from cartlake.plans.models.training import (
+    HOLDOUT_DAYS,
+    ModelRun,
+    held_out_scores,
+    save_scores,
+    train_and_score,
+)
 from cartlake.plans.views import (
     Calendar,
     comparable,
@@ -20,7 +26,7 @@ from cartlake.plans.views import (
     versions,
 )
 from cartlake.sources.lake import Lake
-from cartlake.workspace import materialize
+from cartlake.workspace import concurrently, materialize
 
 # Typical values, which the features are centred on.
 TYPICAL_AMOUNT = 3000
@@ -31,6 +37,9 @@ TYPICAL_DELIVERY_DAYS = 5
 SLOT_SECONDS = 300
 RECENT_SLOTS = 18
 
+# Payments that straddle the cutoff are scored by one of this many models, each blind to its own.
+PAYMENT_FOLDS = 2
+
 
 def _log_amount(amount: str) -> Column:
     return F.log(F.col(amount).cast("double") / TYPICAL_AMOUNT)
@@ -79,9 +88,10 @@ def _recent_outcomes(events: DataFrame, key: str) -> DataFrame:
 
 
 def score_payment_failures(lake: Lake) -> DataFrame:
-    """Learn which settled payments failed, and score those of the last three weeks.
+    """Learn from the payments as they stood three weeks ago, and score those settled since.
 
-    A payment is described as of its first row, from outcomes recorded strictly before that.
+    A payment is described as of its first row, from outcomes recorded strictly before that. One
+    that began before the cutoff is scored by a model that saw no status from its fold of ids.
     """
     payments = lake.feed(PAYMENTS).read()
     cutoff = Calendar.of(payments).days_before_end(HOLDOUT_DAYS)
@@ -92,12 +102,34 @@ def score_payment_failures(lake: Lake) -> DataFrame:
         .withColumn("slot", F.floor(epoch_seconds("created_at") / SLOT_SECONDS))
         .distinct()
     )
-    attempts = earliest(
-        events,
-        ["payment_id"],
-        outcome=F.max_by("payment_status", "created_at"),
-        held_out=day_of(F.max("created_at")) > cutoff,
-    ).where(F.col("outcome").isin("success", "failed"))
+    is_early, recorded = day_of("created_at") <= cutoff, F.col("created_at")
+    attempts = materialize(
+        earliest(
+            events,
+            ["payment_id"],
+            at_cutoff=F.max_by("payment_status", F.when(is_early, recorded)),
+            since_cutoff=F.max_by("payment_status", F.when(~is_early, recorded)),
+        )
+    )
+    run = ModelRun(lake, "payment_failure")
+
+    def scores(fold: int | None) -> DataFrame:
+        in_fold = F.pmod(F.xxhash64("payment_id"), PAYMENT_FOLDS).eqNullSafe(fold)
+        training = attempts.where(~in_fold).withColumn("held_out", F.lit(False))
+        scored = attempts.where(~is_early if fold is None else is_early & in_fold)
+        examples = training.unionByName(scored.withColumn("held_out", F.lit(True)))
+        known = events.withColumn("payment_status", F.when(~in_fold, F.col("payment_status")))
+        path = run.model_path if fold is None else f"{run.model_path}_without_fold_{fold}"
+        return held_out_scores(*_describe_attempts(examples, known), path, "failure_probability")
+
+    folds = [None, *range(PAYMENT_FOLDS)]
+    return save_scores(union_all(concurrently(lake.spark, scores, folds)), run)
+
+
+def _describe_attempts(attempts: DataFrame, events: DataFrame) -> tuple[DataFrame, dict]:
+    """The settled attempts with their labels, and their features from the outcomes in `events`."""
+    outcome = F.when(F.col("held_out"), F.col("since_cutoff")).otherwise(F.col("at_cutoff"))
+    attempts = attempts.withColumn("outcome", outcome).where(outcome.isin("success", "failed"))
     first_failures = events.where(is_failed()).groupBy("order_id").agg(
         F.min("created_at").alias("order_failed_at")
     )
@@ -117,8 +149,7 @@ def score_payment_failures(lake: Lake) -> DataFrame:
         (F.col("outcome") == "failed").alias("has_failed"),
         *attempts.drop("payment_id").columns,
     )
-    run = ModelRun(lake, "payment_failure")
-    return train_and_score(examples, features, run, "failure_probability")
+    return examples, features
 
 
 def _buyers_as_of(active_days: DataFrame, customers: DataFrame, day: Column) -> DataFrame:

@@ -47,6 +47,13 @@ class ModelRun:
 
 def train_and_score(
     examples: DataFrame, features: Mapping[str, Column], run: ModelRun, probability: str
+) -> DataFrame:
+    """Store the `held_out_scores` of a single model, and their quality."""
+    return save_scores(held_out_scores(examples, features, run.model_path, probability), run)
+
+
+def held_out_scores(
+    examples: DataFrame, features: Mapping[str, Column], model_path: str, probability: str
 ) -> DataFrame:
     """Fit a logistic regression, save it and score the held-out rows from that copy.
 
@@ -68,11 +75,18 @@ def train_and_score(
     regression = LogisticRegression(
         regParam=PENALTY_EXAMPLES / training.count(), standardization=False, tol=1e-5
     )
-    Pipeline(stages=[hasher, regression]).fit(training).save(run.model_path)
+    Pipeline(stages=[hasher, regression]).fit(training).save(model_path)
 
-    predictions = PipelineModel.load(run.model_path).transform(examples.where("held_out"))
+    predictions = PipelineModel.load(model_path).transform(examples.where("held_out"))
     score = vector_to_array(F.col("probability"))[1].alias(probability)
-    scores = run.save("scores", predictions.select(key, label, score))
+    return predictions.select(key, label, score)
+
+
+def save_scores(scores: DataFrame, run: ModelRun) -> DataFrame:
+    """Store rows of an id, a boolean label and a probability, and report their quality."""
+    scores = run.save("scores", scores)
+    _, label, probability = scores.columns
+    target = F.col(label).cast("double").alias("label")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
     quality = scores.agg(
         F.count("*").alias("held_out"),

@@ -92,6 +92,25 @@ def test_neither_its_own_status_nor_later_rows_change_a_payments_score(
     assert all(after[key] == pytest.approx(before[key]) for key in begun & set(before))
 
 
+def test_resending_old_payments_changes_no_other_score_and_their_old_status_not_their_own(
+    spark, shop_dir, shop_rows, tmp_path
+):
+    def scores(data_dir):
+        return dict(tuples(risks.payment_failure_model(spark, data_dir).drop("has_failed")))
+
+    payments = sorted(shop_rows[PAYMENTS], key=lambda one: one["created_at"])
+    rows_per_id = Counter(one["payment_id"] for one in payments)
+    failures = [one for one in payments if one["payment_status"] == "Failed"]
+    old = [one for one in failures if rows_per_id[one["payment_id"]] == 1][:50]
+    now = {name: payments[-1][name] for name in ("created_at", "partition_date")}
+    shop_rows[PAYMENTS] += [one | now | {"payment_status": "Success"} for one in old]
+    before, after = scores(shop_dir), scores(write_feeds(tmp_path / "resent", shop_rows))
+    assert len(after) == len(before) + 50
+    assert {key: after[key] for key in before} == pytest.approx(before)
+    old[0]["payment_status"], key = "Success", old[0]["payment_id"]
+    assert scores(write_feeds(tmp_path / "flipped", shop_rows))[key] == pytest.approx(after[key])
+
+
 def test_held_out_purchases_change_no_repeat_score(spark, shop_dir, shop_rows, tmp_path):
     for one in recent(shop_rows[ORDERS], 21):
         one["customer_id"] = None
@@ -131,15 +150,15 @@ def test_recommendations_are_the_exact_top_ten_and_beat_the_best_sellers(shop):
             neighbours[one][other] += one != other
 
     def top_ten(scores, bought):
-        return sorted(set(scores) - set(bought), key=lambda p: (-round(scores[p], 14), p))[:10]
+        return sorted(set(scores) - set(bought), key=lambda p: (-scores[p], p))[:10]
 
-    expected = {}
+    expected, popularity = {}, {product: n / buyers.total() for product, n in buyers.items()}
     for customer, bought in history.items():
-        scores = {product: count / buyers.total() for product, count in buyers.items()}
+        scores = dict(popularity)
         for product in set(bought):
             for other, count in neighbours[product].items():
                 confidence = (count - 1) / (neighbours[product].total() + 10)
-                scores[other] += (confidence >= 0.02) * confidence / len(set(bought))
+                scores[other] = max(scores[other], popularity[other] + confidence)
         expected[customer] = top_ten(scores, bought)
 
     ranked = [(c, rank, p) for c, top in expected.items() for rank, p in enumerate(top, start=1)]
@@ -244,6 +263,27 @@ def test_linkage_recovers_planted_duplicates_despite_namesakes_relatives_and_pla
     assert right >= 0.95 * len(twins) and right >= 0.99 * len(merged)
 
 
+def test_linkage_reads_whole_names_forgives_typos_and_has_no_limit_on_accounts(spark, shop_rows):
+    # The people, typos and contact details are made up for the test.
+    def account(key, name, mailbox, phone, city="Pune"):
+        contacts = {"email": f"{mailbox}@example.com", "phone": f"000{phone:07}"}
+        return row(CUSTOMERS, f"~{key}", customer_name=name, city=city, **contacts)
+
+    planted = [
+        account("sharma 0", "Ravi Kumar Sharma", "sharma", 1),
+        account("patel 0", "Ravi Kumar Patel", "patel", 2),
+        account("typo 0", "Zubin Quereshy", "zubinq", 3),
+        account("typo 1", "Zubin Quereshi", "zubing", 4),
+        *(account(f"few {n}", "Ila Vohra", "ila", 5, f"town {n}") for n in range(21)),
+        *(account(f"many {n}", "Om Zaveri", "om", 6, f"town {n}") for n in range(5000)),
+    ]
+    names = sorted({one["customer_name"] or "" for one in shop_rows[CUSTOMERS]})[::10] * 2
+    planted += [account(f"s{n} 0", name, "none", 100 + n, f"v{n}") for n, name in enumerate(names)]
+    matched = golden.match_accounts(frame(spark, CUSTOMERS, shop_rows[CUSTOMERS] + planted))
+    people = dict(tuples(matched.where("customer_id LIKE '~%'"), "customer_id", "person_id"))
+    assert people == {key: f"{key.split()[0]} 0" for key in people} and len(people) == len(planted)
+
+
 def test_the_golden_record_takes_the_commonest_name_and_the_newest_usable_values(spark):
     # The person and the contact details are made up for the test.
     accounts = [
