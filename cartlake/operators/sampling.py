@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.draws import Draws
-from cartlake.operators.copies import number_copies
+from cartlake.operators.copies import unfold
 from cartlake.operators.joins import lookup
 from cartlake.operators.ordered import number_rows
 from cartlake.workspace import materialize
@@ -26,7 +26,8 @@ def assign_random(facts: DataFrame, parents: DataFrame, draw: Column) -> DataFra
     parent_count = parents.count()
     if parent_count == 0:
         raise ValueError(f"There are no parents to draw {parents.columns[0]} from")
-    numbered = number_rows(parents, parents.columns, "_parent_no")
+    # Stored, so that Spark knows their size before it decides whether to shuffle the facts.
+    numbered = materialize(number_rows(parents, parents.columns, "_parent_no"))
     drawn = facts.withColumn("_parent_no", F.pmod(draw, parent_count) + 1)
     return lookup(drawn, numbered, "_parent_no").drop("_parent_no")
 
@@ -36,6 +37,8 @@ def exact_sample(rows: DataFrame, fraction: float, seed: int | str) -> DataFrame
 
     Every row draws a ticket and the lowest tickets win. Only a shortlist slightly longer than the
     sample is sorted (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013).
+    A ticket comes from a digest of the row and its number among identical rows. Copies are counted
+    by that digest alone, so only rows on the shortlist are shuffled whole.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}")
@@ -43,15 +46,37 @@ def exact_sample(rows: DataFrame, fraction: float, seed: int | str) -> DataFrame
     size = round(Fraction(str(fraction)) * population)
     if size == 0:
         return rows.limit(0)
-    ticket = Draws(seed, *rows.columns, "_copy").index("ticket", _TICKETS)
-    entrants = number_copies(rows, "_copy").withColumn("_ticket", ticket)
+    digested = rows.withColumn("_digest", _digest(rows))
+    counts = digested.groupBy("_digest").count().where("count > 1")
+    further = unfold(materialize(counts), "count", "_copy").where("_copy > 0")
     # Ten standard deviations of slack; should the shortlist still fall short, it is widened.
     wanted = size + 10 * math.isqrt(size) + 100
     while True:
         bound = min(_TICKETS, _TICKETS * wanted // population)
-        shortlist = materialize(entrants.where(F.col("_ticket") < bound))
+        shortlist = materialize(_shortlist(digested, further, seed, bound))
         if bound == _TICKETS or shortlist.count() >= size:
             break
         wanted *= 2
     ranked = number_rows(shortlist, ["_ticket", *rows.columns], "_rank")
     return ranked.where(F.col("_rank") <= size).select(*rows.columns)
+
+
+def _digest(rows: DataFrame) -> Column:
+    """128 bits that tell different rows apart, even by the sign of a zero."""
+    signs = [F.atan2(name, -1.0) < 0 for name, kind in rows.dtypes if kind in ("double", "float")]
+    draws = Draws("digest", *rows.columns, *signs)
+    return F.struct(draws.bits("high").alias("high"), draws.bits("low").alias("low"))
+
+
+def _shortlist(digested: DataFrame, further: DataFrame, seed: int | str, bound: int) -> DataFrame:
+    """Each first and `further` copy of a row whose `_ticket` is below `bound`."""
+
+    def drawn(copies: DataFrame) -> DataFrame:
+        ticket = Draws(seed, "_digest", F.col("_copy").cast("long")).index("ticket", _TICKETS)
+        return copies.withColumn("_ticket", ticket).where(F.col("_ticket") < bound).drop("_copy")
+
+    firsts = drawn(digested.withColumn("_copy", F.lit(0))).dropDuplicates(["_digest"])
+    winners = materialize(drawn(further))
+    wanted = lookup(digested, winners.select("_digest").distinct(), "_digest", "left_semi")
+    others = lookup(winners, wanted.dropDuplicates(["_digest"]), "_digest")
+    return firsts.unionByName(others).drop("_digest")

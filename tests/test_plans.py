@@ -5,17 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.datasets import ORDERS
-from cartlake.operators import joins
+from cartlake.datasets import CUSTOMERS, ORDERS, PRODUCTS
+from cartlake.operators import joins, sampling
 from cartlake.operators.ordered import in_order
+from cartlake.operators.sampling import exact_sample
 from cartlake.operators.similarity import within_one_edit
-from cartlake.plans.bronze.generators import Run, new_customers, new_products
+from cartlake.plans.bronze.generators import Run, new_customers, new_orders, new_products
+from cartlake.plans.customers.identity import group_similar_names
 from cartlake.plans.sales.baskets import baskets_of
 from cartlake.plans.sales.products import weekly_best_sellers
 from cartlake.plans.silver.rejects import parents_from_feeds
 from cartlake.plans.silver.rules import clean
 from cartlake.reports import REPORTS
 from cartlake.sources.lake import Lake, read_feed
+from cartlake.workspace import materialize
 from tests.support import assert_same_rows, day, final_plan, settings
 
 # Thresholds scaled down to the size of the test data.
@@ -99,6 +102,15 @@ def test_the_pairs_of_one_common_name_are_made_by_many_tasks(spark):
     assert sum(sizes) == 2000 * 1999 // 2 and max(sizes) < sum(sizes) / 2
 
 
+def test_a_name_on_a_third_of_the_accounts_is_one_group_of_single_rows(spark):
+    name = "CASE WHEN id % 3 = 0 THEN 'guest' WHEN id = 1 THEN 'guests' ELSE md5(string(id)) END"
+    columns = {"customer_id": "string(id)", "customer_name": name, "city": "'a'", "state": "'b'"}
+    accounts = spark.range(6000).withColumns({n: F.expr(value) for n, value in columns.items()})
+    groups = group_similar_names(accounts.withColumn("created_at", F.lit(0)))
+    sizes = groups.groupBy("spelling_id", "group_id", "group_size").count()
+    assert_same_rows(sizes, [("0", "0", 2001, 2000), ("1", "0", 2001, 1)])
+
+
 def test_top_k_and_basket_limits_apply_before_the_shuffle(spark, odd_dir):
     orders = read_feed(spark, odd_dir, ORDERS)
     for limited in (weekly_best_sellers(orders), baskets_of(orders, "product_id", 30)):
@@ -115,3 +127,25 @@ def test_reports_read_only_the_columns_they_use(spark, odd_dir):
 @pytest.mark.parametrize("generate", [new_customers, new_products])
 def test_dimensions_are_generated_without_a_shuffle(spark, generate):
     assert "Exchange" not in final_plan(generate(spark, 10, Run(day(0))))
+
+
+def test_generated_orders_are_not_shuffled_to_meet_few_parents(spark, odd_dir):
+    parents = [read_feed(spark, odd_dir, dataset) for dataset in (CUSTOMERS, PRODUCTS)]
+    plan = final_plan(new_orders(*parents, 3_000_000, Run(day(0))).where("order_id < '00001'"))
+    assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
+
+
+def test_sampling_shuffles_only_the_shortlist_whole(spark, shop_dir, monkeypatch):
+    def note_plan(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    plans = []
+    monkeypatch.setattr(sampling, "materialize", note_plan)
+    exact_sample(read_feed(spark, shop_dir, ORDERS), 0.05, seed=1)
+    counting, _, shortlisting = plans
+    assert re.search(r"Exchange hashpartitioning\(_digest#\d+, \d+\).*\n.*partial_count", counting)
+    ways_to_scans = re.findall(r"(?s)Exchange (?:(?!Exchange ).)*?bronze_orders", shortlisting)
+    assert len(ways_to_scans) == 2
+    for way in ways_to_scans:
+        assert re.search(r"Filter .*pmod|BroadcastHashJoin .*LeftSemi", way)
