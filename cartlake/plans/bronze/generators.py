@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import CUSTOMERS, ORDERS, PAYMENTS, PRICE, PRODUCTS, RETURNS, Dataset
 from cartlake.functions.contacts import contact_columns
+from cartlake.functions.dates import minutes
 from cartlake.functions.draws import Draws
 from cartlake.functions.money import line_total, markup_price, money
-from cartlake.operators.sampling import assign_random, exact_sample, number_copies
+from cartlake.operators.copies import number_copies
+from cartlake.operators.sampling import assign_random, exact_sample
 from cartlake.vocabulary import DEFAULT_VOCABULARY, PAYMENT_STATUS_WEIGHTS, Vocabulary
 
 # Ranges of drawn values, both ends included.
@@ -29,17 +31,23 @@ RETURN_RATE = (0.02, 0.08)
 CUSTOMER_ATTRIBUTES = ("customer_name", "city", "state")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "brand")
 
+# The hour by which a feed's drawn recording times end, which leaves room for the feeds after it.
+CLOSING_HOURS = {CUSTOMERS: 20, PRODUCTS: 20, ORDERS: 22, PAYMENTS: 24, RETURNS: 24}
+
 ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class Run:
-    """One batch of a day. A further batch on the same day needs another number to get new ids."""
+    """One batch of a day. A further batch on the same day needs another number to get new ids.
+
+    Without a `time_of_day`, every row draws a recording time of its own, later than its parents'.
+    """
 
     run_date: date
     seed: int = 42
     batch: int = 0
-    time_of_day: time = time.min
+    time_of_day: time | None = time.min
 
     def seed_for(self, dataset: Dataset) -> str:
         return f"{self.seed}|{self.run_date}|{self.batch}|{dataset.name}"
@@ -59,7 +67,7 @@ def new_customers(spark: SparkSession, count: int, run: Run) -> DataFrame:
         **_labels(draws, DEFAULT_VOCABULARY, "loyalty_level"),
         "signup_date": draws.day("signup_date", run.two_years_ago(), run.run_date),
     }
-    return _stamp(_numbers(spark, count).withColumns(columns), CUSTOMERS, run)
+    return _stamp(_numbers(spark, count).withColumns(columns), CUSTOMERS, run, draws)
 
 
 def new_products(
@@ -81,7 +89,8 @@ def new_products(
         "product_name": draws.dependent_choice("name", "category", vocabulary.products_by_category),
         "selling_price": markup_price("cost_price", "margin_percent"),
     }
-    return _stamp(_numbers(spark, count).withColumns(drawn).withColumns(derived), PRODUCTS, run)
+    products = _numbers(spark, count).withColumns(drawn).withColumns(derived)
+    return _stamp(products, PRODUCTS, run, draws)
 
 
 def new_orders(
@@ -93,9 +102,9 @@ def new_orders(
 ) -> DataFrame:
     """`count` new orders, each for a customer row and a product row drawn independently."""
     draws = Draws(run.seed_for(ORDERS), "id")
-    buyers = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
+    buyers = customers.select("customer_id", *CUSTOMER_ATTRIBUTES, *_recorded(CUSTOMERS, run))
     price = money("selling_price").alias("unit_price")
-    goods = products.select("product_id", *PRODUCT_ATTRIBUTES, price)
+    goods = products.select("product_id", *PRODUCT_ATTRIBUTES, price, *_recorded(PRODUCTS, run))
     orders = assign_random(_numbers(customers.sparkSession, count), buyers, draws.bits("customer"))
     orders = assign_random(orders, goods, draws.bits("product"))
     quantity = draws.integer("quantity", *ORDER_QUANTITY)
@@ -107,7 +116,7 @@ def new_orders(
         "estimated_delivery_days": draws.integer("delivery_days", *DELIVERY_DAYS),
         "order_date": draws.day("order_date", run.run_date.replace(month=1, day=1), run.run_date),
     }
-    return _stamp(orders.withColumns(columns), ORDERS, run)
+    return _stamp(orders.withColumns(columns), ORDERS, run, draws)
 
 
 def new_payments(orders: DataFrame, run: Run) -> DataFrame:
@@ -117,6 +126,7 @@ def new_payments(orders: DataFrame, run: Run) -> DataFrame:
         "customer_id",
         money("total_amount").alias("amount"),
         F.col("order_date").alias("payment_date"),
+        *_recorded(ORDERS, run),
     )
     draws = Draws(run.seed_for(PAYMENTS), *carried.columns, "copy_no")
     columns = {
@@ -125,7 +135,7 @@ def new_payments(orders: DataFrame, run: Run) -> DataFrame:
         **_labels(draws, DEFAULT_VOCABULARY, "payment_method"),
         "payment_status": draws.weighted_choice("payment_status", PAYMENT_STATUS_WEIGHTS),
     }
-    return _stamp(number_copies(carried, "copy_no").withColumns(columns), PAYMENTS, run)
+    return _stamp(number_copies(carried, "copy_no").withColumns(columns), PAYMENTS, run, draws)
 
 
 def return_rate(run: Run) -> float:
@@ -140,8 +150,9 @@ def new_returns(
     rate: float | None = None,
 ) -> DataFrame:
     """A full refund for an exact share of the order rows whose status is exactly `Delivered`."""
+    refund = money("total_amount").alias("refund_amount")
     delivered = orders.where(F.col("order_status") == "Delivered").select(
-        "order_id", "customer_id", "product_id", money("total_amount").alias("refund_amount")
+        "order_id", "customer_id", "product_id", refund, *_recorded(ORDERS, run)
     )
     seed = run.seed_for(RETURNS)
     returned = exact_sample(delivered, return_rate(run) if rate is None else rate, seed)
@@ -151,7 +162,7 @@ def new_returns(
         **_labels(draws, vocabulary, "return_reason", "refund_status"),
         "return_date": draws.day("return_date", run.run_date.replace(day=1), run.run_date),
     }
-    return _stamp(number_copies(returned, "copy_no").withColumns(columns), RETURNS, run)
+    return _stamp(number_copies(returned, "copy_no").withColumns(columns), RETURNS, run, draws)
 
 
 def _numbers(spark: SparkSession, count: int) -> DataFrame:
@@ -165,10 +176,19 @@ def _labels(draws: Draws, vocabulary: Vocabulary, *fields: str) -> dict[str, Col
     return {field: draws.choice(field, vocabulary.terms.get(field, ())) for field in fields}
 
 
-def _stamp(rows: DataFrame, dataset: Dataset, run: Run) -> DataFrame:
-    recorded = datetime.combine(run.run_date, run.time_of_day).isoformat()
-    stamps = {
-        "created_at": F.lit(recorded).cast("timestamp_ntz"),
-        "partition_date": F.lit(run.run_date),
-    }
+def _recorded(parent: Dataset, run: Run) -> list[Column]:
+    """A parent's recording time, if `_stamp` has to draw a later one."""
+    return [F.col("created_at").alias(f"{parent.record}_at")] if run.time_of_day is None else []
+
+
+def _stamp(rows: DataFrame, dataset: Dataset, run: Run, draws: Draws) -> DataFrame:
+    start = datetime.combine(run.run_date, run.time_of_day or time.min).isoformat()
+    recorded = F.lit(start).cast("timestamp_ntz")
+    if run.time_of_day is None:
+        closing = recorded + minutes(60 * CLOSING_HOURS[dataset])
+        after = F.array_max(F.array(recorded, *(n for n in rows.columns if n.endswith("_at"))))
+        room = ((closing - after).cast("decimal(20,6)") * 10**6).cast("long")
+        micros = 1 + draws.index("created_at", F.greatest(room - 1, F.lit(1)))
+        recorded = after + F.expr("INTERVAL 1 MICROSECOND") * micros
+    stamps = {"created_at": recorded, "partition_date": F.lit(run.run_date)}
     return rows.withColumns(stamps).to(dataset.clean_schema)

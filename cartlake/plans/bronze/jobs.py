@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,23 +47,32 @@ def append_products(lake: Lake, run: Run, count: int = DEFAULT_PRODUCTS) -> Appe
     return _append(lake, PRODUCTS, run, new_products(lake.spark, count, run, lake.vocabulary))
 
 
-def append_orders(lake: Lake, run: Run, count: int = DEFAULT_ORDERS) -> Appended:
-    """Add orders drawn from the latest day of customers and the latest day of products."""
-    customers, products = lake.feed(CUSTOMERS).read_latest(), lake.feed(PRODUCTS).read_latest()
+def append_orders(
+    lake: Lake, run: Run, count: int = DEFAULT_ORDERS, day: date | None = None
+) -> Appended:
+    """Add orders drawn from the customers and the products of a `day`, by default their latest."""
+    customers, products = _rows_of(lake, CUSTOMERS, day), _rows_of(lake, PRODUCTS, day)
     return _append(lake, ORDERS, run, new_orders(customers, products, count, run, lake.vocabulary))
 
 
-def append_payments(lake: Lake, run: Run) -> Appended:
-    """Add a payment for every order of the latest day."""
-    return _append(lake, PAYMENTS, run, new_payments(lake.feed(ORDERS).read_latest(), run))
+def append_payments(lake: Lake, run: Run, day: date | None = None) -> Appended:
+    """Add a payment for every order of a `day`, by default the latest."""
+    return _append(lake, PAYMENTS, run, new_payments(_rows_of(lake, ORDERS, day), run))
 
 
-def append_returns(lake: Lake, run: Run, rate: float | None = None) -> Appended:
-    """Add returns for `rate` of the latest day's delivered orders; by default for 2 to 8%."""
-    orders = lake.feed(ORDERS).read_latest()
+def append_returns(
+    lake: Lake, run: Run, rate: float | None = None, day: date | None = None
+) -> Appended:
+    """Add returns for `rate`, or 2 to 8%, of the delivered orders of a `day`, or the latest."""
+    orders = _rows_of(lake, ORDERS, day)
     return _append(lake, RETURNS, run, new_returns(orders, run, lake.vocabulary, rate))
 
 
+def _rows_of(lake: Lake, dataset: Dataset, day: date | None) -> DataFrame:
+    feed = lake.feed(dataset)
+    return feed.read(feed.require(day and [day]))
+
+
 def _append(lake: Lake, dataset: Dataset, run: Run, rows: DataFrame) -> Appended:
     table = lake.bronze(dataset)
     total = table.append_to_day(rows, run.run_date)

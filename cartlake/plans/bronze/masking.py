@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, DATASETS, Dataset
 from cartlake.functions.contacts import contact_columns
 from cartlake.functions.draws import Draws
-from cartlake.functions.text import is_email, is_present
+from cartlake.functions.text import fold, is_email, is_present, phone_key
 from cartlake.sources.lake import Lake, read_feed
 from cartlake.workspace import concurrently
 
@@ -22,21 +22,27 @@ from cartlake.workspace import concurrently
 def mask(raw: DataFrame, secret: str) -> DataFrame:
     """Replace the ids, transaction codes and contact details in a feed's rows.
 
-    The same `secret` maps an id to the same stand-in in every feed, so references still resolve.
-    Blanks stay as they are, and a malformed email stays malformed. Amounts, dates and free-text
-    return reasons are kept, so the copy is pseudonymous rather than anonymous.
+    The same `secret` maps a value to the same stand-in in every row and feed, so references still
+    resolve, accounts share the contacts that they shared, and customers who moved still move.
+    Blanks stay as they are, and a malformed email or unusable phone stays so. Amounts, dates and
+    free-text return reasons are kept, so the copy is pseudonymous rather than anonymous.
     """
+    if not secret:
+        raise ValueError("Masking needs a secret")
 
-    def draws_for(key: str) -> Draws:
+    def draws_for(name: str, value: Column) -> Draws:
         # Draws use a fast hash that could be reversed, so they only get to see a keyed digest.
-        return Draws(key, F.sha2(F.concat(F.lit(secret), F.col(key)), 256))
+        return Draws(name, F.sha2(F.concat(F.lit(secret), value), 256))
 
+    contacts = {name: fold(name) for name in ("customer_name", "email", "city", "state")}
+    contacts["phone"] = phone_key("phone")
     stand_ins: dict[str, Column] = {
-        **{dataset.key: draws_for(dataset.key).uuid("id") for dataset in DATASETS},
-        **contact_columns(draws_for("customer_id")),
-        "transaction_id": draws_for("transaction_id").code("code", "TXN", 8),
+        **{feed.key: draws_for(feed.key, F.col(feed.key)).uuid("id") for feed in DATASETS},
+        **{name: contact_columns(draws_for(name, value))[name] for name, value in contacts.items()},
+        "transaction_id": draws_for("transaction", F.col("transaction_id")).code("code", "TXN", 8),
     }
     stand_ins["email"] = F.when(is_email("email"), stand_ins["email"]).otherwise("malformed")
+    stand_ins["phone"] = F.nvl2(contacts["phone"], stand_ins["phone"], F.lit("unusable"))
     return raw.withColumns(
         {
             name: F.when(is_present(name), stand_ins[name]).otherwise(F.col(name))
@@ -58,6 +64,6 @@ def write_masked_copy(source: Lake, target: Lake, secret: str | None = None) ->
     concurrently(source.spark, copy, DATASETS)
 
 
-def masked_customers(spark: SparkSession, data_dir: str, secret: str = "preview") -> DataFrame:
+def masked_customers(spark: SparkSession, data_dir: str, secret: str) -> DataFrame:
     """Every raw customer row as a masked copy would hold it."""
     return mask(read_feed(spark, data_dir, CUSTOMERS), secret)

@@ -1,11 +1,14 @@
-"""A whole day from nothing: produce the five raw feeds, then clean them."""
+"""Whole days from nothing: producing the five raw feeds, and cleaning them."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import CUSTOMERS, DATASETS
+from cartlake.operators.joins import union_all
 from cartlake.plans.bronze import jobs as bronze
 from cartlake.plans.bronze.generators import Run
 from cartlake.plans.silver.jobs import clean_together
@@ -14,43 +17,82 @@ from cartlake.sources.lake import Lake, open_feed, read_vocabulary
 from cartlake.workspace import concurrently, scratch_path
 
 
-def run_day(
+def produce_day(
     lake: Lake,
     run: Run,
     customers: int = bronze.DEFAULT_CUSTOMERS,
     products: int = bronze.DEFAULT_PRODUCTS,
     orders: int = bronze.DEFAULT_ORDERS,
     return_rate: float | None = None,
-) -> list[CleanedDay]:
-    """Run all ten jobs. Each reads what earlier ones stored, and a failure stops what follows."""
+) -> None:
+    """Run the five raw jobs. Each reads what earlier ones stored, and a failure stops the rest."""
+    day = run.run_date
     waves = [
         [
             lambda: bronze.append_customers(lake, run, customers),
             lambda: bronze.append_products(lake, run, products),
         ],
-        [lambda: bronze.append_orders(lake, run, orders)],
+        [lambda: bronze.append_orders(lake, run, orders, day)],
         [
-            lambda: bronze.append_payments(lake, run),
-            lambda: bronze.append_returns(lake, run, return_rate),
+            lambda: bronze.append_payments(lake, run, day),
+            lambda: bronze.append_returns(lake, run, return_rate, day),
         ],
     ]
     for wave in waves:
         concurrently(lake.spark, lambda job: job(), wave)
+
+
+def run_day(lake: Lake, run: Run, *sizes: int, **options: float) -> list[CleanedDay]:
+    """Run all ten jobs of a day: `produce_day` with those arguments, and then cleaning."""
+    produce_day(lake, run, *sizes, **options)
     return clean_together(lake, dict.fromkeys(DATASETS, [run.run_date]))
 
 
+def seed_history(
+    lake: Lake, first: date, last: date, *sizes: int, seed: int = Run.seed, **options: float
+) -> None:
+    """Fill an empty lake with the raw days from `first` through `last`, as by `produce_day`.
+
+    Every row gets its own recording time. The days don't depend on each other and run side by side.
+    """
+    if any(lake.bronze(dataset).days() for dataset in DATASETS):
+        raise FileExistsError(f"{lake.root} already holds raw feeds")
+    days = (first + timedelta(offset) for offset in range((last - first).days + 1))
+    runs = [Run(day, seed, time_of_day=None) for day in days]
+    concurrently(lake.spark, lambda run: produce_day(lake, run, *sizes, **options), runs)
+
+
+def _empty_lake(spark: SparkSession, data_dir: str) -> Lake:
+    return Lake(spark, scratch_path(spark, "lake"), vocabulary=read_vocabulary(spark, data_dir))
+
+
+def _usual_sizes(customers: int) -> dict[str, float]:
+    return {
+        "customers": customers,
+        "products": (customers + 1) // 2,
+        "orders": bronze.ORDERS_PER_CUSTOMER * customers,
+        "return_rate": bronze.TYPICAL_RETURN_RATE,
+    }
+
+
 def bronze_to_silver_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of a day run in an empty lake, with as many customers as the feed has rows."""
-    feed = open_feed(spark, data_dir, CUSTOMERS)
-    customers = feed.read().count()
-    lake = Lake(spark, scratch_path(spark, "lake"), vocabulary=read_vocabulary(spark, data_dir))
-    run_day(
-        lake,
-        Run(feed.latest_day()),
-        customers=customers,
-        products=(customers + 1) // 2,
-        orders=bronze.ORDERS_PER_CUSTOMER * customers,
-        return_rate=bronze.TYPICAL_RETURN_RATE,
-    )
+    feed, lake = open_feed(spark, data_dir, CUSTOMERS), _empty_lake(spark, data_dir)
+    run_day(lake, Run(feed.latest_day()), **_usual_sizes(feed.read().count()))
     counts = RunLog(lake).read()
     return counts.withColumn("rows_rejected", F.col("rows_before") - F.col("rows_after"))
+
+
+def seed_lake_history(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """The records of a week seeded into an empty lake, with a customer for each row of the feed."""
+    feed, lake = open_feed(spark, data_dir, CUSTOMERS), _empty_lake(spark, data_dir)
+    last, customers = feed.latest_day(), -(-feed.read().count() // days)
+    seed_history(lake, last - timedelta(days - 1), last, **_usual_sizes(customers))
+    records = union_all(
+        lake.bronze(dataset)
+        .read()
+        .withColumns({"dataset": F.lit(dataset.name), "record_id": F.col(dataset.key)})
+        for dataset in DATASETS
+    )
+    ids = ["dataset", "record_id", "customer_id", "product_id", "order_id"]
+    return records.select(*ids, "order_status", "created_at", "partition_date")

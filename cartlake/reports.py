@@ -1,6 +1,6 @@
 """The reports that only read the raw feeds, by name, for the command line."""
 
-from cartlake.plans.bronze import masking, orders
+from cartlake.plans.bronze import orders
 from cartlake.plans.customers import behaviour, identity
 from cartlake.plans.finance import accounts, payments
 from cartlake.plans.models import abuse
@@ -15,7 +15,6 @@ REPORTS = {
         orders.enrich_orders,
         orders.assign_random_parent,
         orders.sample_exact,
-        masking.masked_customers,
         previews.dedupe_by_key,
         previews.failed_value_checks,
         previews.text_standardization,
@@ -56,6 +55,7 @@ REPORTS = {
         behaviour.customer_lifetime_summary,
         identity.customer_identity_clusters,
         identity.similar_customer_names,
+        identity.similar_name_groups,
         summaries.approx_order_value_quantiles,
         summaries.approx_hot_keys,
         abuse.refund_abuse_scores,

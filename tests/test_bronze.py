@@ -1,6 +1,6 @@
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,7 +10,7 @@ from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, PRODUCTS, R
 from cartlake.plans.bronze import generators, jobs, masking
 from cartlake.plans.bronze.generators import Run
 from cartlake.plans.bronze.orders import assign_random_parent, sample_exact
-from cartlake.plans.day import bronze_to_silver_day, run_day
+from cartlake.plans.day import bronze_to_silver_day, run_day, seed_history, seed_lake_history
 from cartlake.plans.silver.rejects import cleaning_audit
 from cartlake.plans.silver.sql import OUTCOME_COUNTS
 from cartlake.plans.sql_fragments import LAST_DAY
@@ -204,7 +204,9 @@ def test_assigned_customers_pass_a_chi_square_test(spark, shop_dir):
 
 def test_masking_replaces_every_identity_and_nothing_else(spark, data_dir):
     personal = ["customer_id", "customer_name", "email", "phone"]
-    real, masked = read_feed(spark, data_dir, CUSTOMERS), masking.masked_customers(spark, data_dir)
+    # The secrets are made up for the test.
+    real = read_feed(spark, data_dir, CUSTOMERS)
+    masked = masking.masked_customers(spark, data_dir, secret="invented")
     for name in personal:
         survivors = set(tuples(real, name)) & set(tuples(masked, name))
         assert not [value for (value,) in survivors if value and value.strip()]
@@ -219,3 +221,49 @@ def test_a_masked_copy_is_as_dirty_and_as_connected_as_the_original(spark, lake,
     assert_matches_sql(cleaning_audit(spark, lake.root), odd_dir, OUTCOME_COUNTS)
     with pytest.raises(FileExistsError):
         masking.write_masked_copy(source, lake)
+
+
+def test_masking_keeps_shared_contacts_and_moves_and_needs_a_secret(spark):
+    # The people, contact details and secret are made up for the test.
+    accounts = [
+        row(CUSTOMERS, "a", at(0), email="Asha@example.com", phone="+91 00000 12345"),
+        row(CUSTOMERS, "a", at(1), phone="0000012345", city="Agra"),
+        row(CUSTOMERS, "b", at(2), phone="00000-12345"),
+    ]
+    masked = masking.mask(frame(spark, CUSTOMERS, accounts), "invented")
+    columns = ["customer_id", "customer_name", "email", "phone", "city"]
+    assert [len(set(tuples(masked, name))) for name in columns] == [2, 1, 1, 1, 2]
+    with pytest.raises(ValueError, match="secret"):
+        masking.mask(masked, "")
+
+
+def test_seeded_rows_have_their_own_times_after_their_parents(spark, shop_dir):
+    seeded = records(seed_lake_history(spark, shop_dir))
+    recorded = {one["record_id"]: one["created_at"] for one in seeded}
+    assert len(recorded) == len(seeded)
+    by_day = defaultdict(list)
+    for one in seeded:
+        parents = {one[key] for key in ("customer_id", "product_id", "order_id")}
+        assert all(recorded[key] < one["created_at"] for key in parents - {None, one["record_id"]})
+        assert one["created_at"].date() == one["partition_date"]
+        by_day[one["dataset"], one["partition_date"]].append(one)
+    customers = -(-read_feed(spark, shop_dir, CUSTOMERS).count() // 7)
+    assert len(by_day) == 5 * 7
+    for (dataset, seeded_day), rows in by_day.items():
+        delivered = sum(one["order_status"] == "Delivered" for one in by_day["orders", seeded_day])
+        sizes = {"customers": customers, "products": (customers + 1) // 2}
+        assert len(rows) == (sizes | {"returns": round(delivered / 20)}).get(dataset, 5 * customers)
+        if len(rows) >= 100:
+            assert len({one["created_at"] for one in rows}) >= 0.99 * len(rows)
+            assert max(Counter(one["created_at"].hour for one in rows).values()) < 0.4 * len(rows)
+
+
+def test_seeding_is_reproducible_and_needs_an_empty_lake(spark, lake, tmp_path, request):
+    seed_history(lake, day(6), day(6), 20, 10, 200)
+    request.getfixturevalue("many_tasks")
+    again = Lake(spark, str(tmp_path / "again"))
+    seed_history(again, day(6), day(6), 20, 10, 200)
+    for dataset in DATASETS:
+        assert tuples(lake.bronze(dataset).read()) == tuples(again.bronze(dataset).read())
+    with pytest.raises(FileExistsError):
+        seed_history(lake, day(7), day(7))
