@@ -1,7 +1,17 @@
 """The results of this package's queries, stated in DuckDB SQL where that can be done."""
 
 from cartlake.datasets import CUSTOMERS
-from cartlake.plans.sql_fragments import FIRST_DAY, LAST_DAY, SALES, current, every_row, total
+from cartlake.plans.silver import sql as silver
+from cartlake.plans.sql_fragments import (
+    FIRST_DAY,
+    LAST_DAY,
+    SALES,
+    current,
+    every_row,
+    present,
+    squish,
+    total,
+)
 
 
 def _score(worst_first: str) -> str:
@@ -82,3 +92,54 @@ WHERE a.customer_id < b.customer_id AND CASE WHEN abs(length(a.n) - length(b.n))
         FOR i IN range(length(a.n) + 1)
     ]) END
 """
+
+SIMILAR_NAME_GROUPS = f"""
+WITH RECURSIVE pairs AS MATERIALIZED ({SIMILAR_NAME_PAIRS}), links AS MATERIALIZED (
+    SELECT customer_a AS customer_id, customer_b AS other, city, state, name_distance FROM pairs
+    UNION ALL SELECT customer_b, customer_a, city, state, name_distance FROM pairs
+), reached AS (
+    SELECT customer_id, other FROM links
+    UNION SELECT r.customer_id, l.other FROM reached r JOIN links l ON l.customer_id = r.other
+)
+SELECT * FROM (
+    SELECT customer_id, city, state,
+        least(customer_id, min(other) FILTER (name_distance = 0)) AS spelling_id,
+        1 + count(*) FILTER (name_distance = 0) AS spelling_size
+    FROM links GROUP BY customer_id, city, state
+) JOIN (
+    SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL
+) USING (customer_id)
+"""
+
+_LAYERS = " UNION ALL BY NAME ".join(
+    f"SELECT '{layer}' AS layer, '{record}s' AS dataset, {record}_id AS record_id, * FROM ({rows})"
+    for layer, record, rows in [
+        ("bronze", "customer", "FROM bronze_customers"),
+        ("bronze", "order", "FROM bronze_orders"),
+        ("silver", "customer", silver.CLEAN_CUSTOMERS),
+        ("silver", "order", silver.CLEAN_ORDERS),
+        ("quarantine", "customer", silver.QUARANTINED_CUSTOMERS),
+        ("quarantine", "order", silver.QUARANTINED_ORDERS),
+    ]
+)
+
+LAYERS_AFTER_ERASURE = f"""
+WITH stored AS (
+    SELECT *, [customer_name, email, phone, city, state] AS before,
+        CASE WHEN customer_id = (
+            SELECT customer_id FROM bronze_orders WHERE {present("customer_id")}
+            GROUP BY customer_id ORDER BY count(*) DESC, customer_id LIMIT 1 OFFSET 1
+        ) THEN [
+            NULL,
+            CASE WHEN regexp_full_match({squish("email")}, '{silver.EMAIL}')
+                THEN 'erased@example.invalid' END,
+            NULL, NULL, NULL
+        ] ELSE before END AS after
+    FROM ({_LAYERS})
+)
+SELECT layer, dataset, record_id, customer_id, after[1] AS customer_name, after[2] AS email,
+    after[3] AS phone, after[4] AS city, after[5] AS state, created_at, partition_date,
+    bool_or(before IS DISTINCT FROM after) OVER (PARTITION BY layer, dataset, partition_date)
+        AS day_rewritten
+FROM stored
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from cartlake.plans.bronze import orders as order_steps
 from cartlake.plans.bronze import sql as bronze_sql
-from cartlake.plans.customers import behaviour, identity
+from cartlake.plans.customers import behaviour, erasure, identity
 from cartlake.plans.customers import sql as customers_sql
 from cartlake.plans.finance import accounts, payments
 from cartlake.plans.finance import sql as finance_sql
@@ -61,6 +61,7 @@ REPORTS = {
     behaviour.customer_lifetime_summary: customers_sql.CUSTOMER_PROFILES,
     identity.customer_identity_clusters: customers_sql.ACCOUNT_CLUSTERS,
     identity.similar_customer_names: customers_sql.SIMILAR_NAME_PAIRS,
+    identity.similar_name_groups: customers_sql.SIMILAR_NAME_GROUPS,
 }
 
 JOBS = {
@@ -77,6 +78,7 @@ JOBS = {
     customer_tables.customer_history: incremental_sql.CUSTOMER_VERSIONS,
     order_tables.merge_current_orders: incremental_sql.CURRENT_ORDERS,
     order_tables.refresh_daily_sales: incremental_sql.DAILY_SALES,
+    erasure.erase_customer: customers_sql.LAYERS_AFTER_ERASURE,
 }
 
 STATEMENTS = REPORTS | JOBS
