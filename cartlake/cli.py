@@ -13,12 +13,13 @@ from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, PRODUCTS, R
 from cartlake.plans.bronze import jobs as bronze
 from cartlake.plans.bronze.generators import Run
 from cartlake.plans.bronze.masking import write_masked_copy
+from cartlake.plans.customers.erasure import erase
 from cartlake.plans.customers.golden import write_golden_records
-from cartlake.plans.day import run_day
+from cartlake.plans.day import run_day, seed_history
 from cartlake.plans.finance.accounts import write_order_fact
-from cartlake.plans.incremental.customers import CUSTOMER_HISTORY, CUSTOMER_MASTER
-from cartlake.plans.incremental.orders import CURRENT_ORDERS, DAILY_SALES
+from cartlake.plans.gold.star import update_star
 from cartlake.plans.models import forecast, recommendations, risks, segments
+from cartlake.plans.refresh import MAINTAINED_TABLES, refresh
 from cartlake.plans.silver.backfill import DAYS_PER_STEP, backfill
 from cartlake.plans.silver.jobs import clean_together, stored_parents
 from cartlake.plans.silver.orphans import hold_and_release
@@ -36,16 +37,12 @@ from cartlake.streaming.runner import Inbox, drain
 
 FEEDS = {dataset.name: dataset for dataset in DATASETS}
 
-MAINTAINED_TABLES = {
-    "customer_master": CUSTOMER_MASTER,
-    "customer_history": CUSTOMER_HISTORY,
-    "current_orders": CURRENT_ORDERS,
-    "daily_sales": DAILY_SALES,
-}
+UPDATES = {table.name: table for table in MAINTAINED_TABLES}
 
 BUILDS = {
     "cleaning_audit": write_audit,
     "order_fact": write_order_fact,
+    "star_schema": update_star,
     "golden_records": write_golden_records,
     "active_buyers": summaries.update_active_buyers,
     "unknown_orders": summaries.screen_for_unknown_orders,
@@ -90,6 +87,12 @@ def day_command(lake: Lake, options: Options) -> None:
     _print_counts(run_day(lake, _run(lake, CUSTOMERS, options), *sizes))
 
 
+def seed_command(lake: Lake, options: Options) -> None:
+    """Fill an empty lake with a range of raw days."""
+    sizes = options.customers, options.products, options.orders
+    seed_history(lake, options.first, options.last, *sizes, seed=options.seed)
+
+
 def clean_command(lake: Lake, options: Options) -> None:
     """Clean the latest raw day, or named days, into Silver."""
     _print_counts(clean_together(lake, dict.fromkeys(_chosen(options), options.dates)))
@@ -100,6 +103,19 @@ def backfill_command(lake: Lake, options: Options) -> None:
     _print_counts(backfill(lake, options.days_per_step))
 
 
+def refresh_command(lake: Lake, options: Options) -> None:
+    """Carry new days and late batches through Silver and every maintained table."""
+    counts = refresh(lake).groupBy("dataset", "change_type").count().collect()
+    for dataset, change, count in sorted(counts):
+        print(f"{dataset} {change}: {count} rows")
+
+
+def erase_command(lake: Lake, options: Options) -> None:
+    """Remove customers' personal data from every layer."""
+    for path, days in sorted(erase(lake, *options.customer_ids).items()):
+        print(f"{path}: {len(days)} days rewritten")
+
+
 def quarantine_command(lake: Lake, options: Options) -> None:
     """Store the rows that cleaning rejects, with their reasons."""
     for dataset in _chosen(options):
@@ -112,8 +128,8 @@ def release_command(lake: Lake, options: Options) -> None:
 
 
 def update_command(lake: Lake, options: Options) -> None:
-    """Apply new raw days, or named ones, to a maintained table."""
-    counts = MAINTAINED_TABLES[options.name].update(lake, options.dates)
+    """Apply new and grown raw days, or named ones, to a maintained table."""
+    counts = UPDATES[options.name].update(lake, options.dates)
     print(f"{counts.inserted} inserted, {counts.updated} updated, {counts.deleted} deleted")
 
 
@@ -129,7 +145,7 @@ def export_command(lake: Lake, options: Options) -> None:
     dataset = FEEDS[options.dataset]
     feed = lake.feed(dataset)
     days = feed.require(options.dates or feed.days())
-    DatedFiles(lake.spark, options.folder, dataset).write(feed.read(days))
+    DatedFiles(lake.spark, options.folder, dataset).write(feed.read(days), options.as_folders)
 
 
 def mask_command(lake: Lake, options: Options) -> None:
@@ -140,11 +156,7 @@ def mask_command(lake: Lake, options: Options) -> None:
 def compact_command(lake: Lake, options: Options) -> None:
     """Merge the small files of fragmented raw days."""
     for dataset in _chosen(options):
-        table = lake.bronze(dataset)
-        if table.is_streamed():
-            print(f"{dataset.name}: left to its stream")
-        else:
-            print(f"{dataset.name}: {len(compact(table))} days compacted")
+        print(f"{dataset.name}: {len(compact(lake.bronze(dataset).partitions))} days compacted")
 
 
 def ingest_command(lake: Lake, options: Options) -> None:
@@ -232,17 +244,25 @@ def build_parser() -> argparse.ArgumentParser:
     feeds = add(generate_command).add_subparsers(dest="dataset", required=True)
     generators = {feed: feeds.add_parser(feed.name, parents=[shared["run"]]) for feed in DATASETS}
     generators[RETURNS].add_argument("--rate", type=float, help="default: drawn from 0.02 to 0.08")
-    whole_day = add(day_command, "run")
+    whole_day, history = add(day_command, "run"), add(seed_command)
+    history.add_argument("first", type=date.fromisoformat)
+    history.add_argument("last", type=date.fromisoformat)
+    history.add_argument("--seed", type=int, default=Run.seed)
     for dataset, rows in default_rows.items():
         generators[dataset].add_argument("--rows", dest="count", type=int, default=rows)
-        whole_day.add_argument(f"--{dataset.name}", type=int, default=rows)
+        for command in (whole_day, history):
+            command.add_argument(f"--{dataset.name}", type=int, default=rows)
     add(clean_command, "datasets", "dates")
     add(backfill_command).add_argument("--days-per-step", type=int, default=DAYS_PER_STEP)
+    add(refresh_command)
+    add(erase_command).add_argument("customer_ids", nargs="+")
     add(quarantine_command, "datasets", "dates")
     add(release_command, "dates")
-    add(update_command, "dates").add_argument("name", choices=MAINTAINED_TABLES)
+    add(update_command, "dates").add_argument("name", choices=UPDATES)
     add(import_command, "dataset", "dates").add_argument("folder")
-    add(export_command, "dataset", "dates").add_argument("folder")
+    export = add(export_command, "dataset", "dates")
+    export.add_argument("folder")
+    export.add_argument("--as-folders", action="store_true", help="for days too large for one file")
     add(mask_command).add_argument("target")
     add(compact_command, "datasets")
     add(ingest_command, "dataset", "inbox")
