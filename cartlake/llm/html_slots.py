@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Mapping
 from typing import NamedTuple
 
-from cartlake.llm.html_tree import CONTAINERS, HEADINGS, Node
+from cartlake.llm.html_tree import CONTAINERS, HEADINGS, Node, lineage
 
 # What all pages of a host say about a slot counts twice as much as what the page at hand says.
 _HOST_WEIGHT = 2 / 3
 
 _MAJORITY = 0.5
+_WHOLE_PAGE = 0.98
 _SHARE_UNDER_HEADLINE = 0.15
 _LINK_LIST_DENSITY = 0.6
 _LISTS = CONTAINERS - {"td", "tr", "tbody"} | {"ul", "ol"}
@@ -34,8 +35,10 @@ def content(nodes: list[Node]) -> list[Node]:
     """
     sizes, wrappers = text_sizes(nodes), set()
     for node in nodes:
-        if node.tag in ("h1", "main"):
-            for outer in _lineage(node):
+        if node.tag == "form" and sizes[node] > _WHOLE_PAGE * sizes[nodes[0]]:
+            wrappers.add(node)
+        elif node.tag in ("h1", "main"):
+            for outer in lineage(node):
                 holds_more = sizes[outer] - sizes[node] > _MAJORITY * sizes[nodes[0]]
                 if node.tag == "main" or holds_more or _heads_an_article(outer):
                     wrappers.add(outer)
@@ -46,34 +49,43 @@ def content(nodes: list[Node]) -> list[Node]:
     return list(kept)
 
 
-def text_sizes(nodes: list[Node], constant: Template = {}) -> Counter:
+def text_sizes(nodes: list[Node], constant: Container[int] = ()) -> Counter:
     """The characters under each node that are neither linked nor `constant`."""
     return _totals(nodes, (0 if n.token in constant else len(n.text) - n.linked for n in nodes))
 
 
 def main_text(nodes: list[Node], template: Template) -> str:
     """The blocks of a page's main slot and its headline, joined by spaces."""
+    if template and not template[nodes[0].token].share:
+        # Pages that all carry the same article make it look like their template.
+        template = {}
     nodes = content(nodes)
     sizes = text_sizes(nodes, template)
     headline = next((n for n in nodes if n.tag == "h1" and _varies(n, template)), None)
-    if not sizes[nodes[0]] and not headline and template:
-        # Pages that all carry the same article make it look like their template.
-        return main_text(nodes, {})
     slot = _main_slot(nodes[0], headline, sizes, template)
     surplus = _totals(nodes, (n.linked - _LINK_LIST_DENSITY * len(n.text) for n in nodes))
-    pages = template[slot.token].pages if slot.token in template else float("inf")
 
     inside, blocks = {slot, headline, *_between(headline, slot)}, []
     for node in nodes[1:]:
         if node.parent not in inside or (node.tag in _LISTS and surplus[node] > 0):
             continue
         inside.add(node)
-        # Text that only some of the slot's pages repeat is their content, not the template's.
-        if node.text and not (node.token in template and template[node.token].pages >= pages):
+        if node.text and not _is_boilerplate(node, slot, template):
             blocks.append(node.text)
     return " ".join(blocks)
 
 
+def _is_boilerplate(block: Node, slot: Node, template: Template) -> bool:
+    """Whether a text comes with every use of the slot, or of the named element around it.
+
+    One that only some pages repeat among their paragraphs is their content.
+    """
+    if block.token not in template:
+        return False
+    owner = template.get((block.parent if block.parent.name else slot).token)
+    return bool(owner) and template[block.token].pages >= owner.pages
+
+
 def _totals(nodes: list[Node], amounts: Iterable[float]) -> Counter:
     totals = Counter(dict(zip(nodes, amounts)))
     for node in reversed(nodes[1:]):
@@ -81,14 +93,8 @@ def _totals(nodes: list[Node], amounts: Iterable[float]) -> Counter:
     return totals
 
 
-def _lineage(node: Node | None) -> Iterator[Node]:
-    while node:
-        yield node
-        node = node.parent
-
-
 def _heads_an_article(node: Node) -> bool:
-    return node.tag == "h1" or any(outer.tag in ("article", "main") for outer in _lineage(node))
+    return node.tag == "h1" or any(outer.tag in ("article", "main") for outer in lineage(node))
 
 
 def _varies(heading: Node, template: Template) -> bool:
@@ -96,14 +102,14 @@ def _varies(heading: Node, template: Template) -> bool:
 
 
 def _main_slot(root: Node, headline: Node | None, sizes: Counter, template: Template) -> Node:
-    """Descend while one container has most of the varying text, or much of it under the headline."""
+    """Descend while a container has most of the varying text, or much of it under the headline."""
 
     def share(node: Node) -> float:
         own = sizes[node] / max(sizes[root], 1)
         usual = template[node.token].share if node.token in template else own
         return _HOST_WEIGHT * usual + (1 - _HOST_WEIGHT) * own
 
-    slot, over_headline = root, set(_lineage(headline))
+    slot, over_headline = root, set(lineage(headline))
     while not _is_article(slot, headline, sizes):
         repeats = Counter(child.token for child in slot.children)
         parts = [c for c in slot.children if c.tag in CONTAINERS and repeats[c.token] == 1]
@@ -117,7 +123,7 @@ def _main_slot(root: Node, headline: Node | None, sizes: Counter, template: Temp
             )
         ]
         marked = [part for part in parts if part.tag in ("article", "main")]
-        large = [part for part in parts if sizes[part] and share(part) > _MAJORITY * share(slot)]
+        large = [part for part in parts if share(part) > _MAJORITY * share(slot)]
         if not (choice := headed or (marked if len(marked) == 1 else large)):
             break
         slot = choice[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -26,23 +27,17 @@ _BLOCK_TAGS = HEADINGS | CONTAINERS | frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _IGNORED_TAGS = _VOID_TAGS | {"html", "head", "body"}
 
-# The open elements that a start tag ends, besides a paragraph.
-_ENDED_BY = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
+# The open elements that a start tag ends, unless a list or table has begun inside them.
+_ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "tr"}
+_SCOPES = frozenset("body dl menu ol table ul".split())
 
 # Words by which a class, id or role declares that an element surrounds the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense adv advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply respond search share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disqus foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply respond search share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>])*+"""
@@ -54,6 +49,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|and|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -68,6 +64,7 @@ class Node:
     token: int
     parent: Node | None
     tag: str = ""
+    name: str = ""
     text: str = ""
     linked: int = 0
     is_furniture: bool = False
@@ -88,13 +85,22 @@ def parse(html: str) -> list[Node]:
     return builder.nodes
 
 
+def lineage(node: Node | None) -> Iterator[Node]:
+    """A node and the elements around it, from the inside out."""
+    while node:
+        yield node
+        node = node.parent
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """What an element's attributes call it, without serial numbers, and whether it is furniture."""
     if not attributes:
         return "", tag in _FURNITURE_TAGS
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = [values[name] for name in ("class", "id", "role") if name in values]
-    words = {word.lower() for name in names for word in _NAME_PART.findall(name)}
+    # A heading's id is made from its text, and a class like "has-sidebar" describes a neighbour.
+    labels = _MODIFIER.sub("", values.get("class", "") if tag in HEADINGS else " ".join(names))
+    words = {word.lower() for word in _NAME_PART.findall(labels)}
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     first_name = "".join(_NAME_PART.findall(names[0].partition(" ")[0])) if names else ""
     return first_name, is_hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
@@ -150,13 +156,17 @@ class _TreeBuilder:
 
     def _start_block(self, tag: str, name: str, is_furniture: bool) -> None:
         self.end_block()
-        while self._open.tag == "p" or self._open.tag in _ENDED_BY.get(tag, ()):
+        if self._open.tag == "p":
             self._close()
+        if ended := [name for name in _ENDED_BY.get(tag, "").split() if self._open_tags[name]]:
+            nearest = next(n.tag for n in lineage(self._open) if n.tag in ended or n.tag in _SCOPES)
+            if nearest in ended:
+                self.end(nearest)
         # Containers that nothing names differ in role only by their place among their siblings.
+        role = name
         if not name and tag in CONTAINERS:
-            self._unnamed[self._open, tag] += 1
-            name = str(self._unnamed[self._open, tag])
-        self._open = self._add(f"<{tag} {name}", tag=tag, is_furniture=is_furniture)
+            role = self._unnamed[self._open, tag] = self._unnamed[self._open, tag] + 1
+        self._open = self._add(f"<{tag} {role}", tag=tag, name=name, is_furniture=is_furniture)
         self._open_tags[tag] += 1
 
     def _add(self, content: str, **fields) -> Node:
