@@ -1,4 +1,4 @@
-"""Preparing text for language-model training. Nothing else in the library depends on this package."""
+"""Preparing text for language-model training. Nothing else in the library depends on this."""
 
 import sys
 

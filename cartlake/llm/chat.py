@@ -29,7 +29,7 @@ TURNS_PER_PIECE = 1024
 
 @dataclass(frozen=True)
 class Role:
-    """The control strings around a role's text, and whether the text and the closing are learned."""
+    """The control strings around a role's text, and whether text and closing are learned."""
 
     opening: str
     closing: str
@@ -41,7 +41,7 @@ class Role:
 class Template:
     """`transitions` gives the next state by state and role, beginning at `START`.
 
-    A role that isn't in `roles` is written as `other`, with its name and `name_end` before its text.
+    A role that isn't in `roles` is written as `other`, its name and `name_end` before its text.
     """
 
     roles: Mapping[str, Role]
@@ -150,7 +150,7 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """A row per `conv_id` and `piece` of so many turn numbers, with its `segments` and their `text`.
+    """A row per `conv_id` and `piece` of so many turn numbers, with its `segments` and `text`.
 
     Nearly every conversation is one piece, and an endless one is spread over many tasks. `moves`
     maps each state to the one in which the piece leaves the machine, for `validate` to chain.

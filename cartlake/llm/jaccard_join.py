@@ -9,8 +9,8 @@
 4. Blocks whose holders still lie in different components are joined exhaustively, tile against
    tile, except where both tiles are connected already. So no link that matters is missed.
 
-Pairs never become rows. A task compares at most two tiles, by bit sketch and then exactly, and emits
-one edge per component that it merges. Shingles are compared by their 64-bit hashes.
+Pairs never become rows. A task compares at most two tiles, by bit sketch and then exactly, and
+emits at most one edge per set. Shingles are compared by their 64-bit hashes.
 
 A null or blank text has no shingles and links with nothing, and texts of any length are read whole.
 Rows with one id, null included, are one document that has the greatest of their texts; with a null
@@ -33,7 +33,7 @@ from cartlake.llm.parity_sketch import Similarity
 from cartlake.llm.tasks import in_runs, map_rows, rows_of
 from cartlake.operators.graphs import connected_components
 from cartlake.operators.joins import lookup
-from cartlake.workspace import materialize
+from cartlake.workspace import discard, materialize
 
 _KEYS_PER_BATCH = 1 << 16
 
@@ -73,6 +73,7 @@ def near_duplicate_groups(
     labels = materialize(connected_components(nodes, early, "label").select("id", "label"))
     late = _compare(_tiles_across_components(holders, labels, tiling), sets, similarity)
     components = connected_components(nodes, labels.union(late), "label").drop("id")
+    discard(holders, labels)
 
     linked = lookup(possible, components, "digest").select("id", "size", "label")
     alone = screened.where(F.isnull("digest")).select("id", "size", F.col("id").alias("label"))
@@ -123,7 +124,7 @@ def _unpack(shingles: bytes) -> np.ndarray:
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each id's set `size`, with its `shingles` and their `digest` only if it may have a partner."""
+    """Each id's set `size`, with its `shingles` and their `digest` if it may have a partner."""
     unshared = materialize(
         _blocks(texts.where(F.isnotnull("id")), similarity.shingles, similarity)
         .groupBy("key", "band")
@@ -166,12 +167,15 @@ def _rarest_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
             "rank": F.row_number().over(sketch.orderBy("count", "key")),
         }
     )
-    kept = materialize(ranked.where("unshared + rank <= allowed + 1").select("key", "id", "unshared"))
+    rarest = ranked.where("unshared + rank <= allowed + 1")
+    kept = materialize(rarest.select("key", "id", "unshared"))
     centres = kept.groupBy("key").agg(
         F.min(F.struct("unshared", "id")).alias("centre"), F.count("*").alias("holders")
     )
     holders = lookup(kept, centres.where("holders > 1"), "key").select("key", "id", "centre")
-    return materialize(holders.join(sets.select("id", "size"), "id"))
+    holders = materialize(holders.join(sets.select("id", "size"), "id"))
+    discard(kept)
+    return holders
 
 
 def _tile(tiles: Column) -> Column:

@@ -27,7 +27,7 @@ _FILTER_BITS_PER_SHINGLE = 8
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of `words`-word shingles have a Jaccard index of `threshold` or more.
+    """Texts link if their sets of shingles of so many `words` reach a Jaccard `threshold`.
 
     Sizes fall into bands that double in width, and a pair is sought in the band of its smaller set.
     """
@@ -37,11 +37,11 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError("Shingles need a word, and the threshold must lie in (0, 1]")
         object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(10**6))
 
     def shingles(self, raw: bytes) -> np.ndarray:
-        """The sorted 64-bit hashes of a text's different shingles. A shorter text is one shingle."""
+        """The sorted 64-bit hashes of a text's different shingles. A shorter text is just one."""
         words = np.fromiter(map(xxh3_64_intdigest, raw.lower().split()), np.uint64)
         if not len(words):
             return words
@@ -61,7 +61,8 @@ class Similarity:
         """The bands in which a set may have partners, each with the most that they may differ."""
         shared, whole = self.threshold.as_integer_ratio()
         own, lowest = size.bit_length(), (-(-size * shared // whole)).bit_length()
-        partners = {band: 2**band - 1 for band in range(lowest, own)} | {own: size * whole // shared}
+        partners = {band: 2**band - 1 for band in range(lowest, own)}
+        partners[own] = size * whole // shared
         return {band: self.max_difference(size + other) for band, other in partners.items() if size}
 
     def block_keys(self, shingles: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:

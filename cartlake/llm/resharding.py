@@ -7,8 +7,8 @@ others where they lie, and the old one stays valid. The application holds one re
 Spark does for any scan.
 
 A row's size is the UTF-8 bytes of its text plus 1, so a null or empty text counts 1. A row is never
-divided, however long. Rows are known by their place in a file, so nulls, ties and repeated rows need
-no care, and all columns are kept under any names. An empty table gives shards without files.
+divided, however long. Rows are known by their place in a file, so nulls, ties and repeats are kept
+as they are, like all columns under any names. An empty table gives shards without files.
 """
 
 from __future__ import annotations
@@ -149,7 +149,9 @@ class Shards:
         return self.like.sparkSession.createDataFrame(table, struct)
 
 
-def plan_transfers(blocks: Sequence[Block], capacities: Sequence[int], unit: Unit) -> list[Transfer]:
+def plan_transfers(
+    blocks: Sequence[Block], capacities: Sequence[int], unit: Unit
+) -> list[Transfer]:
     """The transfers that fit `blocks` into `capacities` and move the fewest bytes.
 
     Part of a block is priced at the block's average size per row. All moves pass through one node,

@@ -162,7 +162,7 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     problem = (
         F.when(~is_gapless, "segments are missing or conflict")
         .when(F.isnull("total_length"), "the last segment is missing")
-        .when(F.length("block") != F.col("total_length"), "the segments have the wrong total length")
+        .when(F.length("block") != F.col("total_length"), "the total length is wrong")
     )
     records = origins.withColumn("block", block).withColumn("problem", problem)
     repeated = records.withColumn("capture", F.explode(F.sequence(F.lit(1), "captures")))
