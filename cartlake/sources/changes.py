@@ -40,7 +40,7 @@ class Changes:
         pairs = materialize(pairs.where(~old.eqNullSafe(new)).select("old", "new"))
         self.old = pairs.where(old.isNotNull()).select("old.*")
         self.new = pairs.where(new.isNotNull()).select("new.*")
-        *counts, old_days, new_days = pairs.agg(
+        *counts, self._old_days, new_days = pairs.agg(
             F.count_if(old.isNull()),
             F.count_if(old.isNotNull() & new.isNotNull()),
             F.count_if(new.isNull()),
@@ -48,7 +48,7 @@ class Changes:
             F.collect_set(new[table.day_column]),
         ).first()
         self.counts = ChangeCounts(*counts)
-        self.days = sorted({*old_days, *new_days})
+        self.days = sorted({*self._old_days, *new_days})
 
     def __bool__(self) -> bool:
         return any(self.counts)
@@ -73,7 +73,7 @@ class Changes:
         table = self._table
         if isinstance(table, KeyedTable):
             if self:
-                table.change(self.old, self.new)
+                table.change(self.old, self.new, self._old_days)
         elif self.counts.updated or self.counts.deleted:
             table.recover()
             table.rewrite(self.preview(self.days), self.days)

@@ -7,7 +7,7 @@ import re
 import secrets
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -202,18 +202,17 @@ class DailyTable(DailySource):
             self._storage.create_text(f"{folder}/receipt", f"{receipt}\n{note}")
             self._commit(_Staged(folder, set(batch.days())))
 
-    def receipt_notes(self, group: str) -> list[str]:
-        """The notes of the batches whose receipts are named `<group>/...`."""
+    def receipt_notes(self, group: str, names: Iterable[object] | None = None) -> list[str]:
+        """The notes of the receipts `<group>/<name>`, followed by that of any unfinished batch."""
         folder = f"{self.path}/{_RECEIPTS}/{group}"
-        paths = [f"{folder}/{name}" for name in self._storage.names(folder)]
+        paths = [f"{folder}/{name}" for name in names or self._storage.names(folder)]
         if staged := self._unpublished(self._storage.names(self.path)):
-            paths += filter(self._storage.exists, [f"{staged.folder}/receipt"])
-        receipts = (self._storage.read_text(path).partition("\n") for path in paths)
-        return [note for name, _, note in receipts if name.startswith(f"{group}/")]
+            paths.append(f"{staged.folder}/receipt")
+        texts = map(self._storage.read_text, filter(self._storage.exists, paths))
+        return [text.partition("\n")[2] for text in texts if text.startswith(f"{group}/")]
 
-    def next_receipt_number(self, group: str) -> int:
-        self.recover()
-        return self._storage.count(f"{self.path}/{_RECEIPTS}/{group}") + 1
+    def receipt_count(self, group: str) -> int:
+        return self._storage.count(f"{self.path}/{_RECEIPTS}/{group}")
 
     def append_and_count(self, rows: DataFrame) -> DataFrame:
         """Append rows, and report each of their days' `rows_added` and now stored `total_rows`."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,8 @@ class KeyedTable(DailySource):
     """A daily table with one row per `keys`, to which changes are only ever appended.
 
     A batch adds its new rows and a retraction of each row that they replace, all or nothing.
-    Reading leaves out what was retracted, and every so many batches a compaction drops it.
+    Reading leaves out what was retracted, and every so many batches a compaction drops it. The last
+    receipt lists the days that hold retractions, so all others are read as a plain scan.
 
     `index` is a column, or a generator of several values per row. The hash of each value is noted
     with its day, so that finding a batch's rows reads eight bytes per value and opens no other day.
@@ -55,7 +56,7 @@ class KeyedTable(DailySource):
         return self.log.versions()
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return self._resolve(self.log.read(days))
+        return self._live_rows(self.days() if days is None else days, lambda rows: rows)
 
     def days_holding(self, wanted: DataFrame) -> list[date]:
         """The days with an indexed value that is in the first column of `wanted`, and perhaps more.
@@ -73,31 +74,33 @@ class KeyedTable(DailySource):
     def rows_with(self, column: str, wanted: DataFrame) -> DataFrame:
         """The rows that have one of the values of `wanted` in an indexed column."""
         values = wanted.select(column).distinct()
-        candidates = self.log.read(self.days_holding(values))
-        return self._resolve(null_safe_join(candidates, values, [column], "left_semi"))
+        return self._live_rows(
+            self.days_holding(values), lambda rows: null_safe_join(rows, values, [column], "semi")
+        )
 
     def next_batch(self) -> int:
         """The number that the next change will have."""
-        return self.log.next_receipt_number(_RECEIPTS)
+        self.log.recover()
+        return self.log.receipt_count(_RECEIPTS) + 1
 
-    def change(self, old: DataFrame, new: DataFrame) -> None:
-        """Take the stored rows `old` out of the table and put `new` in."""
-        number = self.next_batch()
+    def change(self, old: DataFrame, new: DataFrame, old_days: Collection[date]) -> None:
+        """Take the stored rows `old`, which lie in `old_days`, out and put `new` in."""
+        number, old = self.next_batch(), old if old_days else old.limit(0)
         if self._indexed is not None:
             # The index goes first, as an entry without a row does no harm.
             self._index.append(self._entries(new).subtract(self._entries(old)))
         retractions = old.select(*self._place, F.lit(True).alias(_RETRACTED))
         rows = new.withColumn(_RETRACTED, F.lit(False)).unionByName(retractions, True)
-        self.log.append_once(rows.withColumn(_BATCH, F.lit(number)), f"{_RECEIPTS}/{number}")
+        self._append(rows, number, self._days_with_retractions() | set(old_days))
         if number % BATCHES_PER_COMPACTION == 0:
             self.compact()
 
     def compact(self) -> list[date]:
-        """Rewrite the days that changes have fragmented as just their rows, and return them."""
-        self.log.recover()
-        if days := sorted(fragmented_days(self.log)):
-            marks = {_BATCH: F.lit(0), _RETRACTED: F.lit(False)}
-            self.log.rewrite(self.read(days).withColumns(marks), days)
+        """Rewrite the days that have retractions or many small files, and return them."""
+        number = self.next_batch()
+        if days := sorted({*fragmented_days(self.log), *self._days_with_retractions()}):
+            self.log.rewrite(self.read(days), days)
+            self._append(self.log.read([]), number, set())
         compact(self._index)
         return days
 
@@ -110,10 +113,24 @@ class KeyedTable(DailySource):
         entries = values.select(F.xxhash64("value"), "day", F.trunc("day", "year"))
         return entries.toDF(*self._index.schema.names)
 
-    def _resolve(self, logged: DataFrame) -> DataFrame:
-        # Rows without marks are from a table that was written whole, and precede all batches.
-        retractions = logged.where(_RETRACTED).select(*self._place, F.col(_BATCH).alias("_by"))
-        rows = logged.where(~F.equal_null(_RETRACTED, F.lit(True)))
-        is_later = F.col("_by") > F.coalesce(_BATCH, F.lit(0))
-        live = null_safe_join(rows, retractions, self._place, "left_anti", is_later)
+    def _append(self, rows: DataFrame, number: int, days_with_retractions: set[date]) -> None:
+        note = " ".join(map(str, sorted(days_with_retractions)))
+        self.log.append_once(rows.withColumn(_BATCH, F.lit(number)), f"{_RECEIPTS}/{number}", note)
+
+    def _days_with_retractions(self) -> set[date]:
+        notes = self.log.receipt_notes(_RECEIPTS, [self.log.receipt_count(_RECEIPTS)])
+        return set(map(date.fromisoformat, " ".join(notes).split()))
+
+    def _live_rows(
+        self, days: Collection[date], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        changed = self._days_with_retractions() & set(days)
+        live = narrow(self.log.read(set(days) - changed))
+        if changed:
+            # Rows without marks were written by a compaction, and precede all batches.
+            logged = narrow(self.log.read(changed))
+            retractions = logged.where(_RETRACTED).select(*self._place, F.col(_BATCH).alias("_by"))
+            rows = logged.where(~F.equal_null(_RETRACTED, F.lit(True)))
+            is_later = F.col("_by") > F.coalesce(_BATCH, F.lit(0))
+            live = live.union(null_safe_join(rows, retractions, self._place, "anti", is_later))
         return live.select(*self.schema.names)
