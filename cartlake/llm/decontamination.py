@@ -24,15 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import utf8, whole_row
-from cartlake.llm.tasks import map_values
+from cartlake.llm.tasks import in_runs, map_values
+from cartlake.operators.joins import lookup, union_all
+from cartlake.workspace import materialize
 
 WINDOW = 13
 CONTAMINATED_SHARE = Fraction(1, 20)
 
-# The automaton and the windows take about 100 bytes of each worker's memory per benchmark byte.
-MAX_BENCHMARK_BYTES = 16 << 20
+# An automaton and its windows take about 100 bytes of a worker's memory per byte of their items.
+AUTOMATON_BYTES = 4 << 20
 
-_OVERLAP = "n_words long, n_hit long, items array<string>, spans array<struct<start:long,end:long>>"
+_RANGES = "array<struct<start:long,end:long>>"
+_OVERLAP = f"n_words long, n_hit long, items array<string>, runs {_RANGES}, spans {_RANGES}"
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _NORMAL_FORM = bytes.maketrans(
@@ -42,7 +45,9 @@ _NORMAL_FORM = bytes.maketrans(
 
 
 class BenchmarkIndex:
-    """The automaton over a benchmark, broadcast once its size is known to be within `max_bytes`.
+    """A benchmark to look for. What is broadcast holds `max_bytes` of it, plus one item at most.
+
+    That is one automaton for a usual benchmark. A larger one takes a scan for each such part.
 
     Every column of `texts` is matched by itself, and rows with one id are one item. An item with
     a null id hits words but isn't listed.
@@ -54,27 +59,40 @@ class BenchmarkIndex:
         key: str = "item_id",
         texts: Sequence[str] = ("text",),
         window: int = WINDOW,
-        max_bytes: int = MAX_BENCHMARK_BYTES,
+        max_bytes: int = AUTOMATON_BYTES,
     ):
         items = benchmark.select(
             F.col(key).cast("string").alias("id"), F.explode(F.array(*map(utf8, texts)))
         ).toDF("id", "text")
-        items = items.where(F.length("text") > 0).distinct()
-        size = items.agg(F.sum(F.length("text") + F.length(utf8("id")))).first()[0] or 0
-        if size > max_bytes:
-            raise ValueError(f"The benchmark has {size} bytes, but max_bytes is {max_bytes}")
-        self._window = window
-        self._compiled = benchmark.sparkSession.sparkContext.broadcast(
-            _compile(items.collect(), window)
-        )
+        self._items = items.where(F.length("text") > 0).distinct()
+        self._window, self._max_bytes = window, max_bytes
 
-    def overlap(self, text: str) -> Column:
-        """A struct of `n_words`, `n_hit`, the sorted ids of the `items` found, and `spans`.
+    def scan(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Each `row` of `docs`, as a struct, with its `overlap`.
 
-        Spans are the runs of hit words, as half-open code point offsets in the original text.
+        That has `n_words`, `n_hit`, the sorted ids of the `items` found, and the hit passages as
+        half-open ranges: `runs` of word numbers, and `spans` of code points in the original text.
         """
-        compiled, window = self._compiled, self._window
-        return map_values(utf8(text), lambda raw: _scan(raw, *compiled.value, window), _OVERLAP)
+        rows = docs.select(whole_row(docs), utf8(text), F.sha2(utf8(text), 256))
+        rows = rows.toDF("row", "text", "digest")
+        parts = map(list, in_runs(self._items.toLocalIterator(), _item_bytes, self._max_bytes))
+        part, earlier = next(parts, []), []
+        for following in parts:
+            hits = rows.select("digest", self._overlap(part).alias("hits")).where("hits.n_hit > 0")
+            earlier.append(materialize(hits))
+            part = following
+        if not earlier:
+            return rows.select("row", self._overlap(part).alias("overlap"))
+        found = union_all(earlier).groupBy("digest").agg(F.collect_set("hits").alias("earlier"))
+        rows = lookup(rows, found, "digest", "left")
+        return rows.select("row", self._overlap(part, "earlier").alias("overlap"))
+
+    def _overlap(self, items: list[tuple], *earlier: str) -> Column:
+        window = self._window
+        compiled = self._items.sparkSession.sparkContext.broadcast(_compile(items, window))
+        return map_values(
+            F.struct("text", *earlier), lambda row: _scan(*compiled.value, window, **row), _OVERLAP
+        )
 
 
 def is_contaminated(overlap: Column, share: Fraction = CONTAMINATED_SHARE) -> Column:
@@ -91,17 +109,19 @@ def find_overlaps(
     share: Fraction = CONTAMINATED_SHARE,
 ) -> DataFrame:
     """Each row's `doc_id`, the fields of its overlap, and whether it is `contaminated`."""
-    scanned = docs.select(F.col(key).alias("doc_id"), index.overlap(text).alias("overlap"))
     verdict = is_contaminated(F.col("overlap"), share).alias("contaminated")
-    return scanned.select("doc_id", "overlap.*", verdict)
+    return index.scan(docs, text).select(F.col("row")[key].alias("doc_id"), "overlap.*", verdict)
 
 
 def drop_contaminated(
     docs: DataFrame, index: BenchmarkIndex, text: str = "text", share: Fraction = CONTAMINATED_SHARE
 ) -> DataFrame:
     """The rows that aren't contaminated, with all their columns. Nothing is shuffled."""
-    scanned = docs.select(whole_row(docs).alias("row"), index.overlap(text).alias("overlap"))
-    return scanned.where(~is_contaminated(F.col("overlap"), share)).select("row.*")
+    return index.scan(docs, text).where(~is_contaminated(F.col("overlap"), share)).select("row.*")
+
+
+def _item_bytes(item: tuple) -> int:
+    return sum(len(value or "") for value in item)
 
 
 def _words(raw: bytes) -> list[bytes]:
@@ -140,17 +160,27 @@ def _candidates(
             yield start, start + window
 
 
-def _scan(raw: bytes, automaton: ahocorasick.Automaton, holders: dict, window: int) -> tuple:
-    words, runs, found = _words(raw), [], set()
-    for start, end in sorted(_candidates(words, automaton, window)) if holders else ():
-        if (phrase := b" ".join(words[start:end])) not in holders:
-            continue
-        found.add(phrase)
+def _scan(
+    automaton: ahocorasick.Automaton,
+    holders: dict,
+    window: int,
+    text: bytes,
+    earlier: list[dict] | None = None,
+) -> tuple:
+    """The overlap of a text, including its `earlier` ones with other parts of the benchmark."""
+    words, phrases, runs = _words(text), set(), []
+    hits = [(run["start"], run["end"]) for overlap in earlier or () for run in overlap["runs"]]
+    items = {item for overlap in earlier or () for item in overlap["items"]}
+    for start, end in _candidates(words, automaton, window) if holders else ():
+        if (phrase := b" ".join(words[start:end])) in holders:
+            phrases.add(phrase)
+            hits.append((start, end))
+    items.update(*map(holders.get, phrases))
+    for start, end in sorted(hits):
         if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
         else:
-            runs.append([start, end])
-    places = [word.span() for word in _WORD.finditer(raw.decode(errors="replace"))] if runs else []
+            runs.append((start, end))
+    places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if runs else []
     spans = [(places[start][0], places[end - 1][1]) for start, end in runs]
-    items = sorted({item for phrase in found for item in holders[phrase]} - {None})
-    return len(words), sum(end - start for start, end in runs), items, spans
+    return len(words), sum(end - start for start, end in runs), sorted(items - {None}), runs, spans

@@ -16,6 +16,14 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = "row rank id digest size shard slot path key count copies overlap prediction a.b".split()
 
+SYLLABLES = {"aa": "ka mo ri ta nu", "bb": "sch ung ein ber ta", "cc": "да по ни ст ое"}
+
+
+def speak(lang: str, count: int, seed: int = 0) -> str:
+    """That many words of an invented language."""
+    draw, syllables = random.Random(seed), SYLLABLES[lang].split()
+    return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(count))
+
 
 def words(count: int, seed: int, vocabulary: int = 5000) -> list[str]:
     draw = random.Random(seed)

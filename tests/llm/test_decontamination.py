@@ -56,12 +56,12 @@ def test_the_corpus_matches_brute_force(spark, shop_dir):
     assert any(row[-1] for row in expected)
 
 
-@pytest.mark.parametrize("window", [1, 4, 13])
-def test_overlapping_and_short_items_match_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "max_bytes"), [(1, 9999), (4, 9999), (13, 9999), (13, 400)])
+def test_overlapping_and_short_items_match_brute_force_in_any_parts(spark, window, max_bytes):
     draw = random.Random(window)
     items = [(n, " ".join(words(draw.randrange(5, 30), n, vocabulary=2))) for n in range(25)]
     texts = [",  ".join(words(draw.randrange(60), 100 + n, vocabulary=2)) for n in range(200)]
-    index = BenchmarkIndex(frame(spark, ITEMS, items), window=window)
+    index = BenchmarkIndex(frame(spark, ITEMS, items), window=window, max_bytes=max_bytes)
     found = records(find_overlaps(documents(spark, texts), index).orderBy("doc_id"))
     expected = brute_force(texts, items, window)
     assert [(row["n_words"], row["n_hit"], row["items"]) for row in found] == expected
@@ -94,8 +94,3 @@ def test_empty_tables(spark):
     index = BenchmarkIndex(frame(spark, ITEMS, []))
     assert tuples(find_overlaps(documents(spark, ["a b"]), index), "n_words", "n_hit") == [(2, 0)]
     assert drop_contaminated(documents(spark, []), index).isEmpty()
-
-
-def test_a_benchmark_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="max_bytes"):
-        BenchmarkIndex(frame(spark, ITEMS, [(1, prose(100, 0))]), max_bytes=100)

@@ -1,6 +1,5 @@
 """Language identification on held-out documents and on mixtures of invented languages."""
 
-import random
 import zlib
 
 import numpy as np
@@ -8,16 +7,17 @@ import pytest
 
 from cartlake.llm.language_id import fit_mixture, identify, keep_identified, train
 from cartlake.llm.queries import document_languages
-from tests.llm.corpora import DOCUMENTS, documents, stored_rows, with_clashing_columns
+from tests.llm.corpora import (
+    DOCUMENTS,
+    SYLLABLES,
+    documents,
+    speak,
+    stored_rows,
+    with_clashing_columns,
+)
 from tests.support import frame, records, tuples
 
 LABELLED = "text string, lang string"
-SYLLABLES = {"aa": "ka mo ri ta nu", "bb": "sch ung ein ber ta", "cc": "да по ни ст ое"}
-
-
-def speak(lang: str, count: int, seed: int = 0) -> str:
-    draw, syllables = random.Random(seed), SYLLABLES[lang].split()
-    return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(count))
 
 
 @pytest.fixture(scope="module")

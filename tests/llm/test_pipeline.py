@@ -6,8 +6,7 @@ import pytest
 
 import corpus_pipeline
 from cartlake.llm.token_files import read_documents
-from tests.llm.corpora import with_clashing_columns
-from tests.llm.test_language_id import speak
+from tests.llm.corpora import speak, with_clashing_columns
 from tests.support import frame, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string"
