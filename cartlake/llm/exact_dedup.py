@@ -22,7 +22,7 @@ from cartlake.llm.columns import lower_ascii, or_empty, row_hash, whole_row
 from cartlake.llm.tasks import map_rows
 from cartlake.workspace import materialize
 
-# Also the bound on the broadcast rows, of about 100 bytes each.
+# At most twice as many rows, of about 100 bytes each, are broadcast.
 COUNTERS = 20_000
 
 
@@ -48,19 +48,20 @@ def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     Each has its exact `group_size` and its largest `doc_id` as `keep_id`.
     """
 
+    # Twice the counters undercount by half the limit at most, so no heavy hitter is missed.
     def summarize(rows: Iterator[tuple]) -> Iterable[tuple]:
-        return misra_gries((digest for (digest,) in rows), counters).items()
+        return misra_gries((digest for (digest,) in rows), 2 * counters + 1).items()
 
+    limit = digests.count() / (counters + 1)
     summaries = map_rows(digests.select("digest"), summarize, "digest binary, seen long")
     merged = summaries.groupBy("digest").agg(F.sum("seen").alias("seen"))
-    candidates = merged.orderBy(F.desc("seen"), "digest").limit(counters)
+    candidates = merged.where(F.col("seen") > limit / 2)
     verified = (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
-    too_few = max(digests.count() // (counters + 1), 1)
-    return materialize(verified.where(F.col("group_size") > too_few))
+    return materialize(verified.where(F.col("group_size") > max(limit, 1)))
 
 
 def find_copies(
