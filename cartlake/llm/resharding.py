@@ -30,6 +30,9 @@ from cartlake.llm.columns import unused_name, utf8, whole_row
 from cartlake.llm.min_cost_flow import Arc, min_cost_flow
 from cartlake.operators.ordered import in_order, running_sum
 
+# Lists of files are joined to the rows by broadcast up to this size, and by shuffle beyond it.
+MAX_BROADCAST_BYTES = 128 << 20
+
 Unit = Literal["rows", "bytes"]
 
 
@@ -90,7 +93,7 @@ class Shards:
             starts.append((block.path, block.shard, filled[block.shard]))
             filled[block.shard] += block.rows
         files = self._table(starts, "path string, shard int, first_slot long")
-        rows = self._scan(self.blocks).join(F.broadcast(files), "path", "left")
+        rows = self._scan(self.blocks).join(files, "path", "left")
         slot = F.col("first_slot") + F.col("row_index")
         return rows.select("shard", slot.alias("slot"), "size", "row")
 
@@ -118,9 +121,7 @@ class Shards:
             transfers = self._in_rows(transfers, rows)
         homes = self._table([(b.path, b.shard) for b in affected], "path string, home int")
         moves = self._table(transfers, "file string, start long, end long, shard int")
-        routed = rows.join(F.broadcast(homes), "path").join(
-            F.broadcast(moves), _within_transfer(position), "left"
-        )
+        routed = rows.join(homes, "path").join(moves, _within_transfer(position), "left")
         shard = unused_name(self.like, "shard")
         routed = routed.select("row.*", F.coalesce("shard", "home").alias(shard))
         routed.write.partitionBy(shard).parquet(folder)
@@ -133,7 +134,7 @@ class Shards:
         middle = F.col("upto") - F.col("size") / 2
         moves = self._table(transfers, "file string, start long, end long, shard int")
         taken = sizes.measure(upto=running_sum("size")).rows()
-        taken = taken.join(F.broadcast(moves), _within_transfer(middle)).groupBy("path", "shard")
+        taken = taken.join(moves, _within_transfer(middle)).groupBy("path", "shard")
         bounds = taken.agg(F.min("row_index"), F.max("row_index") + 1).collect()
         return [Transfer(path, start, end, shard) for path, shard, start, end in bounds]
 
@@ -146,7 +147,8 @@ class Shards:
         struct = StructType.fromDDL(schema)
         named = [dict(zip(struct.names, row)) for row in rows]
         table = pa.Table.from_pylist(named, to_arrow_schema(struct))
-        return self.like.sparkSession.createDataFrame(table, struct)
+        frame = self.like.sparkSession.createDataFrame(table, struct)
+        return F.broadcast(frame) if table.nbytes <= MAX_BROADCAST_BYTES else frame
 
 
 def plan_transfers(
