@@ -9,6 +9,7 @@ from cartlake.llm import exact_dedup, html_templates, language_id, mixing, token
 from cartlake.llm.decontamination import BenchmarkIndex, find_overlaps
 from cartlake.llm.jaccard_join import near_duplicate_groups
 from cartlake.llm.resharding import Shards
+from cartlake.llm.tokenizing import word_bpe
 from cartlake.workspace import scratch_path
 
 SHARDS = 8
@@ -51,8 +52,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and report each one's payload as the archives give it back."""
-    archives = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark, "warc"))
-    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    pages = read_table(spark, data_dir, "pages")
+    archives = warc.write_archives(pages, scratch_path(spark, "warc"))
+    size = F.length("payload").cast("long")
+    measures = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     records = warc.read_records(archives).withColumns(measures).drop("payload", "url")
     resolved = warc.resolve_revisits(records, *measures)
     return resolved.select("page_id", *measures, "record_type", "refers_to", "problem")
@@ -74,7 +77,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document as the files give it back."""
     docs, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
-    token_files.write_tokens(docs, folder, token_files.word_bpe())
+    token_files.write_tokens(docs, folder, word_bpe())
     return token_files.checksums(spark, folder)
 
 

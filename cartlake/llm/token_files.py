@@ -13,8 +13,6 @@ columns are ignored. An empty table gives a manifest without files.
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cartlake.llm.columns import utf8
 from cartlake.llm.files import (
@@ -34,26 +31,10 @@ from cartlake.llm.files import (
     save_manifest,
 )
 from cartlake.llm.tasks import in_runs, map_rows
+from cartlake.llm.tokenizing import Encoder, Encoding
 from cartlake.operators.ordered import in_order, running_sum
 from cartlake.workspace import materialize
 
-_TEXT_BYTES_AT_ONCE = 1 << 19
-_REMEMBERED_WORDS = 500_000
-_SPACING_PROBE = " Two  words,\tit's\n\n42 é ́!\r\n"
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """A tokenizer file of the `tokenizers` library and the id that ends a document.
-
-    Set `by_word` for a tokenizer that drops white space. Each different word is then encoded only
-    once, which gives the same ids several times as fast.
-    """
-
-    tokenizer_file: str
-    end_id: int
-    by_word: bool = False
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -63,12 +44,6 @@ class Layout:
     pad_id: int = 0
 
 
-def word_bpe(folder: str | None = None) -> Encoding:
-    """The 49k word BPE in `folder`, by default `TOKENIZER_DIR`, with 1 after each document."""
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    return Encoding(os.path.join(folder, "word_bpe_49k.json"), end_id=1, by_word=True)
-
-
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -82,17 +57,13 @@ def write_tokens(
     That has each file's `path`, `tokens` and `sequences`, and as `first_token` and `first_sequence`
     their numbers in all files before it. Ids take two bytes if the vocabulary allows, else four.
     """
-    spark, tokenizer = docs.sparkSession, Tokenizer.from_file(encoding.tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if encoding.by_word and not _drops_white_space(tokenizer):
-        raise ValueError(f"{encoding.tokenizer_file} encodes white space, so it can't go by word")
+    spark, tokenizer = docs.sparkSession, encoding.load()
     definition = spark.sparkContext.broadcast(tokenizer.to_str())
     largest = max(*tokenizer.get_vocab().values(), encoding.end_id, layout.pad_id)
     id_type = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        documents = _encode(rows, Tokenizer.from_str(definition.value), encoding, id_type)
+        documents = Encoder(definition.value, encoding, id_type).documents(rows)
         files = in_runs(documents, lambda document: len(document[1]), layout.tokens_per_file)
         for number, content in enumerate(files):
             name = new_name(number, ".arrow")
@@ -176,38 +147,6 @@ class TokenFile:
             begun.append(ids[start:])
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    texts = [_SPACING_PROBE, *_SPACING_PROBE.split()]
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-    return whole == [token for word in words for token in word]
-
-
-def _encode(
-    rows: Iterator[tuple], tokenizer: Tokenizer, encoding: Encoding, id_type: np.dtype
-) -> Iterator[tuple[int | None, np.ndarray]]:
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-    def encode_all(texts: Iterable[bytes]) -> Iterator[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        for encoded in tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-            yield array(id_type.char, encoded.ids).tobytes()
-
-    known, end = {}, array(id_type.char, [encoding.end_id]).tobytes()
-    for run in in_runs(rows, lambda row: len(row[1]) + 64, _TEXT_BYTES_AT_ONCE):
-        doc_ids, texts = zip(*run)
-        if encoding.by_word:
-            if len(known) > _REMEMBERED_WORDS:
-                known.clear()
-            split = [text.split() for text in texts]
-            new = set().union(*split).difference(known)
-            known.update(zip(new, encode_all(new)))
-            packed = (b"".join(map(known.__getitem__, words)) for words in split)
-        else:
-            packed = encode_all(texts)
-        yield from zip(doc_ids, (np.frombuffer(ids + end, id_type) for ids in packed))
-
-
 def _cut(documents: Iterable[tuple], size: int) -> Iterator[tuple[np.ndarray, list[tuple]]]:
     """The stream of ids in stretches of `size`, each with the documents that end in it."""
     parts, ends, filled = [], [], 0
