@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
@@ -36,7 +37,9 @@ class RunLog:
         earlier = [name for name in self._files() if name.startswith(f"{dataset.name}.")]
         run = 1 + max((int(name.split(".")[1]) for name in earlier), default=0)
         lines = (json.dumps({**day._asdict(), "run": run}, default=str) + "\n" for day in days)
-        self._storage.create_text(f"{self._folder}/{dataset.name}.{run:06d}.json", "".join(lines))
+        # Both parents may reopen order days at once, under the same number.
+        name = f"{dataset.name}.{run:06d}.{uuid.uuid4().hex[:8]}.json"
+        self._storage.create_text(f"{self._folder}/{name}", "".join(lines))
 
     def reopen(self, dataset: Dataset, days: Iterable[date]) -> None:
         """Note that finished days have to be cleaned again."""

@@ -65,6 +65,9 @@ class KeyedTable(DailySource):
         """
         if not self.days():
             return []
+        if not self._index.days():
+            # The table was written whole, as a plain daily table.
+            self._index.append(self._entries(self.read()).distinct())
         value, *bound = wanted.columns
         since = F.min(bound[0] if bound else F.lit(None).cast("date")).alias("since")
         hashes = wanted.groupBy(F.xxhash64(value).alias("value_hash")).agg(since)

@@ -175,6 +175,13 @@ def test_upserts_only_append_and_compaction_drops_what_they_replaced(lake, rows_
         assert table.log.read().count() == (4 if value == 8 else 8)
 
 
+def test_a_plain_daily_table_can_carry_on_as_a_keyed_one(lake, table, rows_of):
+    things = lake.keyed_table("things", SCHEMA, "partition_date", ["key"], index="key")
+    greatest = F.max_by(F.struct(*SCHEMA.names), "value")
+    plan_upsert(things, rows_of(("a", 5, day(0))), greatest).apply()
+    assert tuples(things.read()) == [("a", 5, day(0)), *ROWS[1:]]
+
+
 def test_restatement_inserts_updates_and_deletes(table, rows_of):
     restated = [("b", 5, day(1)), ("d", 4, day(1))]
     changes = plan_restatement(table, ["key"], table.read([day(0), day(1)]), rows_of(*restated))
