@@ -15,7 +15,7 @@ from cartlake.datasets import LONG, Dataset, schema_of, types_of
 from cartlake.functions.dates import from_epoch_nanos
 from cartlake.operators.joins import union_all
 from cartlake.sources.daily import DailySource, DailyTable, parse_day
-from cartlake.sources.storage import Storage
+from cartlake.sources.storage import DataFile, Storage
 
 _IMPORTS = "dated_files"
 _DAY_IN_PATH = r".*/(\d{4}-\d\d-\d\d)\.parquet"
@@ -157,6 +157,9 @@ class RawTable(DailyTable):
         self.partitions = DailyTable(spark, path, dataset.schema)
         self.dated_files = DatedFiles(spark, path, dataset)
 
+    def files(self, day: date) -> list[DataFile]:
+        return super().files(day) if self._storage.exists(self.day_path(day)) else []
+
     def days(self) -> list[date]:
         return sorted({*super().days(), *self.dated_files.days()})
 

@@ -26,6 +26,10 @@ class Storage:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(self._settings)
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with the scheme and host that Spark would assume for it."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 

@@ -38,6 +38,14 @@ def test_two_days_from_nothing_to_reports(spark, lake, run, tmp_path):
     assert lake.silver(ORDERS).read().select("order_id").distinct().count() == 380
 
 
+def test_a_seeded_lake_is_refreshed_and_a_customer_erased(lake, run):
+    run("seed 2024-03-04 2024-03-05 --customers 1 --products 2 --orders 20")
+    assert "orders insert: 40 rows" in run("refresh")
+    printed = run(f"erase {lake.bronze(CUSTOMERS).read_latest().first().customer_id}")
+    assert "silver/orders: 1 days rewritten" in printed
+    assert lake.silver(ORDERS).read().where("customer_name IS NULL").count() == 20
+
+
 def test_a_feed_moves_between_lakes_as_dated_files(spark, lake, run, tmp_path):
     assert run("generate customers --date 2024-03-04").endswith(": 1000 rows\n")
     run(f"export customers {tmp_path}/files")
