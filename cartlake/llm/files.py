@@ -17,9 +17,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.sources.storage import Storage
+
 MANIFEST = "manifest"
 
 
+def address(spark: SparkSession, folder: str) -> str:
+    """A folder as tasks must name it, lest they take a path without a scheme for a local one."""
+    return Storage(spark, folder).qualified(folder)
+
+
 def new_name(number: int, extension: str) -> str:
     """A name for the running task's file of that number. Names sort by partition and number."""
     partition = TaskContext.get().partitionId()
@@ -48,7 +55,7 @@ def save_manifest(files: DataFrame, folder: str) -> None:
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows given to `save_manifest`, with each file's `path`."""
     files = spark.read.parquet(f"{folder}/{MANIFEST}")
-    return files.withColumn("path", F.concat(F.lit(f"{folder}/"), "name"))
+    return files.withColumn("path", F.concat(F.lit(f"{address(spark, folder)}/"), "name"))
 
 
 def one_per_task(files: DataFrame) -> DataFrame:

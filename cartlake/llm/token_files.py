@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.columns import utf8
 from cartlake.llm.files import (
+    address,
     create,
     new_name,
     one_per_task,
@@ -58,6 +59,7 @@ def write_tokens(
     their numbers in all files before it. Ids take two bytes if the vocabulary allows, else four.
     """
     spark, tokenizer = docs.sparkSession, encoding.load()
+    folder = address(spark, folder)
     definition = spark.sparkContext.broadcast(tokenizer.to_str())
     largest = max(*tokenizer.get_vocab().values(), encoding.end_id, layout.pad_id)
     id_type = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.columns import utf8
 from cartlake.llm.files import (
+    address,
     create,
     new_name,
     one_per_task,
@@ -78,7 +79,7 @@ def write_archives(
 
     Of equal payloads, that with the largest id is a response and the others are revisits of it.
     """
-    options = options or ArchiveOptions()
+    options, folder = options or ArchiveOptions(), address(pages.sparkSession, folder)
     captures = pages.select(F.col(key).cast("long"), url, utf8(html)).toDF("id", "url", "payload")
     captures = captures.withColumn("digest", F.sha1("payload"))
     large = captures.where(F.length("payload") >= options.min_revisit_bytes)
