@@ -14,6 +14,7 @@ _HOST_WEIGHT = 2 / 3
 _MAJORITY = 0.5
 _WHOLE_PAGE = 0.98
 _SHARE_UNDER_HEADLINE = 0.15
+_SHARE_IN_PARAGRAPHS = 0.2
 _LINK_LIST_DENSITY = 0.6
 _LISTS = CONTAINERS - {"td", "tr", "tbody"} | {"ul", "ol"}
 
@@ -131,13 +132,15 @@ def _main_slot(root: Node, headline: Node | None, sizes: Counter, template: Temp
 
 
 def _is_article(node: Node, headline: Node | None, sizes: Counter) -> bool:
-    """Whether it is marked as one, or is a container of both the headline and paragraphs."""
-    if node.tag == "article":
-        return True
-    if not (headline and headline.parent is node and node.parent):
-        return False
-    paragraphs = sum(sizes[child] for child in node.children if child.tag in ("p", ""))
-    return paragraphs >= max(sizes[headline], 1)
+    """Whether it is marked as one, or has running text that going deeper would tear apart."""
+    if node.tag == "article" or not node.parent:
+        return node.tag == "article"
+    filled = [child for child in node.children if sizes[child]]
+    paragraphs = [sizes[child] for child in filled if child.tag in ("p", "")]
+    if headline and headline.parent is node:
+        has_like_parts = len({(child.tag, child.name) for child in filled}) < len(filled)
+        return has_like_parts or sum(paragraphs) >= max(sizes[headline], 1)
+    return len(paragraphs) > 1 and sum(paragraphs) >= _SHARE_IN_PARAGRAPHS * sizes[node]
 
 
 def _between(headline: Node | None, slot: Node) -> list[Node]:

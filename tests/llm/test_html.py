@@ -104,6 +104,8 @@ def test_a_class_whose_order_varies_is_no_template(spark):
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></div>e", "a b c d e"),
         ("<div class='page with-sidebar'><h2 id=related-work>Related work</h2>", "Related work"),
         ("<form><div><p>A page in one form</div></form>", "A page in one form"),
+        ("<div><h1>T</h1><section>a</section><section>b c d e</section></div>", "T a b c d e"),
+        ("<div><p>one<p>two<table><tr><td>a longer cell</table>", "one two a longer cell"),
         ("<div>" * 5000 + "deep", "deep"),
         ("no markup <script>never closed", "no markup"),
     ],
