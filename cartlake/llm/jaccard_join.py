@@ -30,7 +30,7 @@ from xxhash import xxh3_128_digest
 
 from cartlake.llm.columns import row_hash, unused_name, utf8
 from cartlake.llm.parity_sketch import Similarity
-from cartlake.llm.tasks import in_runs, map_rows, rows_of
+from cartlake.llm.tasks import in_runs, map_batches, map_rows, rows_of
 from cartlake.operators.graphs import connected_components
 from cartlake.operators.joins import lookup
 from cartlake.workspace import discard, materialize
@@ -116,7 +116,7 @@ def _blocks(
             yield pa.record_batch([np.concatenate(keys), *repeated], names=names)
 
     names = ["key", "id", "band", "blocks", "allowed"]
-    return rows.mapInArrow(sketch, ", ".join(f"{name} long" for name in names))
+    return map_batches(rows, sketch, ", ".join(f"{name} long" for name in names))
 
 
 def _unpack(shingles: bytes) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import utf8, whole_row
-from cartlake.llm.tasks import map_values, rows_of
+from cartlake.llm.tasks import map_batches, map_values, rows_of
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -81,7 +81,7 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageM
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
     if (named := labelled.select("lang").distinct().count()) > MAX_LANGUAGES:
         raise ValueError(f"{label} has {named} values, but a model holds {MAX_LANGUAGES} languages")
-    partial = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, n long")
+    partial = map_batches(labelled, _count_ngrams, "lang string, bucket long, n long")
     totals = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = pc.unique(totals["lang"]).sort()
     counts = np.zeros((1 << BUCKET_BITS, len(names)))

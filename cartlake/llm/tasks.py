@@ -7,13 +7,15 @@ from itertools import chain
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 
+_INPUT_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_INPUT_BATCH_BYTES = 4 << 20
 _ROWS_CONVERTED_AT_ONCE = 128
 _OUTPUT_BATCH_BYTES = 2 << 20
 _ROW_BYTES = 256
@@ -44,6 +46,12 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in columns))
 
 
+def map_batches(rows: DataFrame, transform: Callable, schema: str | StructType) -> DataFrame:
+    """Stream each partition through `transform`, which takes and yields small Arrow batches."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
 def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -55,7 +63,7 @@ def map_rows(
         for results in in_runs(transform(rows_of(batches)), _row_bytes, _OUTPUT_BATCH_BYTES):
             yield pa.record_batch(list(map(pa.array, zip(*results), layout.types)), schema=layout)
 
-    return rows.mapInArrow(run, struct)
+    return map_batches(rows, run, struct)
 
 
 def map_values(values: Column, function: Callable[[Any], tuple], schema: str) -> Column:
@@ -66,8 +74,15 @@ def map_values(values: Column, function: Callable[[Any], tuple], schema: str) ->
     def run(batch: pa.Array) -> pa.Array:
         return pa.array([function(value.as_py()) for value in batch], layout)
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(run, struct)(values)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own. By default a batch of texts grows to 64 MB."""
+    if spark.conf.get(_INPUT_BATCH_SETTING, None) is None:
+        spark.conf.set(_INPUT_BATCH_SETTING, _INPUT_BATCH_BYTES)
+
+
 def _row_bytes(row: tuple) -> int:
     return _ROW_BYTES + sum([len(value) for value in row if type(value) in (str, bytes)])
