@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import or_empty
+from cartlake.operators.joins import null_safe_join
+from cartlake.workspace import materialize
 
 # Put after the first character of a control string that occurs in a text, and after itself.
 ESCAPE = "\N{SYMBOL FOR ESCAPE}"
@@ -176,14 +178,8 @@ def validate(pieces: DataFrame, template: Template = INSTRUCT, **gathered: Colum
 
     Each of `gathered` is an array column of the pieces, which is returned joined over all of them.
     """
-    columns = [column.alias(name) for name, column in gathered.items()]
-    in_order = F.array_sort(
-        F.collect_list(F.struct("piece", "moves", *columns)),
-        lambda one, other: F.coalesce(
-            F.signum(one["piece"] - other["piece"]), F.when(one["piece"].isNull(), 1).otherwise(-1)
-        ).cast("int"),
-    )
-    whole = pieces.groupBy("conv_id").agg(in_order.alias("pieces"))
+    content = F.struct("piece", "moves", *(value.alias(name) for name, value in gathered.items()))
+    whole = _conversations(pieces.select("conv_id", content.alias("content")))
     state = F.reduce("pieces.moves", F.lit(START), lambda state, moves: moves[state])
     return whole.select(
         "conv_id",
@@ -219,5 +215,17 @@ def read_back(pieces: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     )
 
 
+def _conversations(pieces: DataFrame) -> DataFrame:
+    """The `content` of each conversation's `pieces` in order. A lone piece isn't shuffled."""
+
+    def compare(one: Column, other: Column) -> Column:
+        return F.when(one["piece"].isNull() | (one["piece"] > other["piece"]), 1).otherwise(-1)
+
+    several = materialize(pieces.groupBy("conv_id").count().where("count > 1"))
+    short, long = (null_safe_join(pieces, several, ["conv_id"], how) for how in ("anti", "semi"))
+    long = long.groupBy("conv_id").agg(F.array_sort(F.collect_list("content"), compare))
+    return short.select("conv_id", F.array("content")).union(long).toDF("conv_id", "pieces")
+
+
 def _segment(text: Column, loss: bool) -> Column:
     return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
