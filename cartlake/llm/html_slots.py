@@ -3,68 +3,44 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from cartlake.llm.html_tree import CONTAINERS, HEADINGS, Node, lineage
+from cartlake.llm.html_content import MAJORITY, content, find_headline, text_sizes, totals, without
+from cartlake.llm.html_tree import CONTAINERS, HEADINGS, Kind, Node, lineage
 
 # What all pages of a host say about a slot counts twice as much as what the page at hand says.
 _HOST_WEIGHT = 2 / 3
 
-_MAJORITY = 0.5
-_WHOLE_PAGE = 0.98
 _SHARE_UNDER_HEADLINE = 0.15
 _SHARE_IN_PARAGRAPHS = 0.2
 _LINK_LIST_DENSITY = 0.6
+_BYLINE_CHARS = 60
 _LISTS = CONTAINERS - {"td", "tr", "tbody"} | {"ul", "ol"}
 
 
 class TemplateToken(NamedTuple):
-    """On how many `pages` a token occurs, and the `share` of their slot text that it encloses."""
+    """A token's `pages`, its `share` of their slot text, and whether it `repeats` on any one."""
 
     pages: int
     share: float
+    repeats: bool
 
 
 Template = Mapping[int, TemplateToken]
 
 
-def content(nodes: list[Node]) -> list[Node]:
-    """The nodes outside menus, adverts, comments and whatever else the markup declares as such.
-
-    A declaration doesn't count for a wrapper of the article, or for the header inside one.
-    """
-    sizes, wrappers = text_sizes(nodes), set()
-    for node in nodes:
-        if node.tag == "form" and sizes[node] > _WHOLE_PAGE * sizes[nodes[0]]:
-            wrappers.add(node)
-        elif node.tag in ("h1", "main"):
-            for outer in lineage(node):
-                holds_more = sizes[outer] - sizes[node] > _MAJORITY * sizes[nodes[0]]
-                if node.tag == "main" or holds_more or _heads_an_article(outer):
-                    wrappers.add(outer)
-    kept = {nodes[0]: None}
-    for node in nodes[1:]:
-        if node.parent in kept and (not node.is_furniture or node in wrappers):
-            kept[node] = None
-    return list(kept)
-
-
-def text_sizes(nodes: list[Node], constant: Container[int] = ()) -> Counter:
-    """The characters under each node that are neither linked nor `constant`."""
-    return _totals(nodes, (0 if n.token in constant else len(n.text) - n.linked for n in nodes))
-
-
 def main_text(nodes: list[Node], template: Template) -> str:
     """The blocks of a page's main slot and its headline, joined by spaces."""
     if template and not template[nodes[0].token].share:
         # Pages that all carry the same article make it look like their template.
         template = {}
-    nodes = content(nodes)
+    nodes = content(nodes, template)
+    if headline := find_headline(nodes, template):
+        nodes = without(nodes, set(_trailing_records(nodes, headline, template)))
     sizes = text_sizes(nodes, template)
-    headline = next((n for n in nodes if n.tag == "h1" and _varies(n, template)), None)
     slot = _main_slot(nodes[0], headline, sizes, template)
-    surplus = _totals(nodes, (n.linked - _LINK_LIST_DENSITY * len(n.text) for n in nodes))
+    surplus = totals(nodes, (n.linked - _LINK_LIST_DENSITY * len(n.text) for n in nodes))
 
     inside, blocks = {slot, headline, *_between(headline, slot)}, []
     for node in nodes[1:]:
@@ -87,19 +63,50 @@ def _is_boilerplate(block: Node, slot: Node, template: Template) -> bool:
     return bool(owner) and template[block.token].pages >= owner.pages
 
 
-def _totals(nodes: list[Node], amounts: Iterable[float]) -> Counter:
-    totals = Counter(dict(zip(nodes, amounts)))
-    for node in reversed(nodes[1:]):
-        totals[node.parent] += totals[node]
-    return totals
+def _trailing_records(nodes: list[Node], headline: Node, template: Template) -> Iterator[Node]:
+    """The repeated boxes after the running text, which is how comments look if nothing names them.
+
+    The running text is the first kind of paragraph after the headline that repeats. A box like one
+    that holds it continues the article, and so does a box beside it that has no byline.
+    """
+
+    def shape(node: Node) -> tuple:
+        return node.parent, node.tag, node.name
+
+    def repeats(node: Node) -> bool:
+        return alike[shape(node)] > 1 or (node.token in template and template[node.token].repeats)
+
+    alike, following = Counter(map(shape, nodes)), nodes[nodes.index(headline) :]
+    sizes = text_sizes(nodes, template)
+    first = next((n for n in following if n.tag == "p" and sizes[n] and repeats(n)), None)
+    if not first:
+        return
+    end = max(place for place, node in enumerate(following) if node.token == first.token)
+    holders, beside = set(map(shape, lineage(first))), {first.parent} - {nodes[0]}
+    for node in following[end:]:
+        if node.parent in beside or shape(node) in holders or _has_heading(node):
+            beside.add(node)
+        is_record = _is_record(node) and repeats(node) and shape(node) not in holders
+        if is_record and (_has_byline(node) or (node.name and node not in beside)):
+            yield node
+
+
+def _has_heading(node: Node) -> bool:
+    return any(child.tag in HEADINGS for child in node.children)
 
 
-def _heads_an_article(node: Node) -> bool:
-    return node.tag == "h1" or any(outer.tag in ("article", "main") for outer in lineage(node))
+def _is_record(node: Node) -> bool:
+    has_blocks = any(child.tag in ("p", "div") for child in node.children)
+    return node.tag in ("article", "div", "li") and has_blocks and not _has_heading(node)
 
 
-def _varies(heading: Node, template: Template) -> bool:
-    return any(child.text and child.token not in template for child in heading.children)
+def _has_byline(record: Node) -> bool:
+    """Whether a few words that are no sentence stand before the rest."""
+    opening = record
+    while opening.children:
+        opening = opening.children[0]
+    is_short = 0 < len(opening.text) <= _BYLINE_CHARS and opening.text[-1] not in ".!?"
+    return is_short and len(record.children) > 1 and opening.parent.tag not in HEADINGS
 
 
 def _main_slot(root: Node, headline: Node | None, sizes: Counter, template: Template) -> Node:
@@ -123,8 +130,8 @@ def _main_slot(root: Node, headline: Node | None, sizes: Counter, template: Temp
                 or share(part) - share(headline) >= _SHARE_UNDER_HEADLINE * share(slot)
             )
         ]
-        marked = [part for part in parts if part.tag in ("article", "main")]
-        large = [part for part in parts if share(part) > _MAJORITY * share(slot)]
+        marked = [part for part in parts if part.tag == "article" or part.kind is Kind.MAIN]
+        large = [part for part in parts if share(part) > MAJORITY * share(slot)]
         if not (choice := headed or (marked if len(marked) == 1 else large)):
             break
         slot = choice[0]

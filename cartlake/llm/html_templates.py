@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import utf8
-from cartlake.llm.html_slots import TemplateToken, content, main_text, text_sizes
+from cartlake.llm.html_content import content, text_sizes
+from cartlake.llm.html_slots import TemplateToken, main_text
 from cartlake.llm.html_tree import parse
 from cartlake.llm.tasks import map_rows
 from cartlake.operators.joins import lookup
@@ -33,7 +34,10 @@ from cartlake.workspace import materialize
 
 _ROOT = 0
 _TOKENS = "array<struct<token:long,parent:long,is_text:boolean,chars:long,places:array<int>>>"
-_TEMPLATE = "host string, tokens array<long>, pages array<long>, shares array<double>"
+_TEMPLATE = (
+    "host string, tokens array<long>, pages array<long>, shares array<double>, "
+    "repeats array<boolean>"
+)
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ def host(url: str) -> Column:
 def deduce_templates(
     pages: DataFrame, url: str = "url", html: str = "html", evidence: Evidence = Evidence()
 ) -> DataFrame:
-    """A row per `host`: its template's `tokens`, their `pages` and their `shares` of slot text."""
+    """A row per `host`: its template's `tokens`, and an array per field of `TemplateToken`."""
     sources = pages.select(host(url), F.xxhash64(html), utf8(html)).toDF("host", "page", "html")
     tokenized = map_rows(sources.dropna(), _tokenize, f"host string, page long, tokens {_TOKENS}")
     distinct = materialize(tokenized.dropDuplicates(["host", "page"]))
@@ -62,7 +66,7 @@ def deduce_templates(
 
     tokens = _frequent_tokens(occurrences, distinct.groupBy("host").count(), evidence)
     valid = tokens.join(_valid_classes(occurrences, tokens, evidence), ["host", "class"])
-    members = F.collect_list(F.struct("token", "parent", "is_text", "pages", "chars"))
+    members = F.collect_list(F.struct("token", "parent", "is_text", "pages", "chars", "repeats"))
     return materialize(map_rows(valid.groupBy("host").agg(members), _nest, _TEMPLATE))
 
 
@@ -86,6 +90,7 @@ def _frequent_tokens(occurrences: DataFrame, hosts: DataFrame, evidence: Evidenc
         F.bit_xor(F.xxhash64("page", F.size("places"))).alias("class"),
         F.count("*").alias("pages"),
         F.sum("chars").alias("chars"),
+        F.bool_or(F.size("places") > 1).alias("repeats"),
     )
     repeated = lookup(tokens.where(F.col("pages") >= evidence.min_pages), hosts, "host")
     return materialize(repeated.where(F.col("pages") >= evidence.min_share * F.col("count")))
@@ -134,10 +139,11 @@ def _nest(hosts: Iterator[tuple]) -> Iterator[tuple]:
         varying = {m["token"]: (m["chars"] - constant[m["token"]]) / m["pages"] for m in nested}
         if nested:
             shares = [min(chars / max(varying[_ROOT], 1), 1.0) for chars in varying.values()]
-            yield name, list(varying), [member["pages"] for member in nested], shares
+            counts, repeats = ([m[field] for m in nested] for field in ("pages", "repeats"))
+            yield name, list(varying), counts, shares, repeats
 
 
 def _extract(pages: Iterator[tuple]) -> Iterator[tuple]:
-    for page_id, url, html, tokens, counts, shares in pages:
-        template = dict(zip(tokens, map(TemplateToken, counts, shares))) if tokens else {}
+    for page_id, url, html, tokens, *fields in pages:
+        template = dict(zip(tokens, map(TemplateToken, *fields))) if tokens else {}
         yield page_id, url, main_text(parse(html.decode(errors="replace")), template), bool(tokens)

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import Enum, auto
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -40,6 +41,11 @@ _FURNITURE_WORDS = frozenset(
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Words that cast doubt on that, as in "content-sidebar-wrap" or "post comments-open".
+_LAYOUT_WORDS = frozenset(
+    "article container content entry layout main page post story wrap wrapper".split()
+)
+
 _ATTRIBUTES = r"""(?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -48,17 +54,28 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TITLE = re.compile(r"<title(?:\s[^<>]*+)?>([^<]*+)", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBERS = {"class": re.compile(r"[-_]\d+$"), "id": re.compile(r"\d+")}
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|and|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+class Kind(Enum):
+    """What an element declares itself to be. A doubtful one is furniture or holds the headline."""
+
+    PLAIN = auto()
+    MAIN = auto()
+    DOUBTFUL = auto()
+    FURNITURE = auto()
+
+
+@dataclass(eq=False, slots=True)
 class Node:
     """An element, or a block of `text` without a tag.
 
     Its `token` hashes the path from the root, so it recurs where another page has the same thing in
-    the same role. `linked` counts the characters inside links.
+    the same role. `linked` counts the characters inside links. The root's `name` is the title.
     """
 
     token: int
@@ -67,13 +84,14 @@ class Node:
     name: str = ""
     text: str = ""
     linked: int = 0
-    is_furniture: bool = False
+    kind: Kind = Kind.PLAIN
     children: list[Node] = field(default_factory=list)
 
 
 def parse(html: str) -> list[Node]:
     """The nodes of a page in order, starting with a root. Broken markup never fails."""
-    builder, parts = _TreeBuilder(), _MARKUP.split(html)
+    title = " ".join(unescape(found[1]).split()) if (found := _TITLE.search(html)) else ""
+    builder, parts = _TreeBuilder(title), _MARKUP.split(html)
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         builder.text(text)
         if closing:
@@ -92,26 +110,44 @@ def lineage(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """What an element's attributes call it, without serial numbers, and whether it is furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, Kind]:
+    """What an element's attributes call it, and its kind."""
     if not attributes:
-        return "", tag in _FURNITURE_TAGS
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+        return "", _kind(tag, set())
+    values = {name.lower(): value.strip("\"' ") for name, value in _ATTRIBUTE.findall(attributes)}
     names = [values[name] for name in ("class", "id", "role") if name in values]
     # A heading's id is made from its text, and a class like "has-sidebar" describes a neighbour.
     labels = _MODIFIER.sub("", values.get("class", "") if tag in HEADINGS else " ".join(names))
     words = {word.lower() for word in _NAME_PART.findall(labels)}
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    first_name = "".join(_NAME_PART.findall(names[0].partition(" ")[0])) if names else ""
-    return first_name, is_hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+    is_main = values.get("role", "").lower() == "main"
+    return _name(values), Kind.FURNITURE if is_hidden else _kind("main" if is_main else tag, words)
+
+
+def _name(values: dict[str, str]) -> str:
+    """The first class, or else the id, with `#` for numbers that may change from page to page."""
+    for attribute, serial_number in _SERIAL_NUMBERS.items():
+        if names := values.get(attribute, "").split():
+            return serial_number.sub("#", names[0])
+    return values.get("role", "")
+
+
+def _kind(tag: str, words: set[str]) -> Kind:
+    if tag == "main":
+        return Kind.MAIN
+    if tag in _FURNITURE_TAGS:
+        return Kind.DOUBTFUL if tag == "header" else Kind.FURNITURE
+    if not (declared := words & _FURNITURE_WORDS):
+        return Kind.PLAIN
+    return Kind.DOUBTFUL if declared == {"header"} or words & _LAYOUT_WORDS else Kind.FURNITURE
 
 
 class _TreeBuilder:
-    def __init__(self) -> None:
-        self.nodes = [Node(0, None, "body")]
+    def __init__(self, title: str) -> None:
+        self.nodes = [Node(0, None, "body", title)]
         self._open = self.nodes[0]
         self._open_tags = Counter()
-        self._unnamed = Counter()
+        self._places = Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
         self._skipped_tag, self._skipped_depth = "", 0
 
@@ -124,14 +160,14 @@ class _TreeBuilder:
         if tag in _IGNORED_TAGS:
             self.text(" " if tag in ("br", "hr") else "")
             return
-        name, is_furniture = _describe(tag, attributes)
+        name, kind = _describe(tag, attributes)
         if tag in _BLOCK_TAGS or tag == "template":
-            self._start_block(tag, name, is_furniture)
+            self._start_block(tag, name, kind)
         elif attributes.endswith("/") and tag != "a":
             return
         elif self._skipped_depth:
             self._skipped_depth += tag == self._skipped_tag
-        elif is_furniture:
+        elif kind in (Kind.FURNITURE, Kind.DOUBTFUL):
             self._skipped_tag, self._skipped_depth = tag, 1
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -154,7 +190,7 @@ class _TreeBuilder:
             self._add(text, text=text, linked=min(self._linked, len(text)))
         self._pieces, self._linked = [], 0
 
-    def _start_block(self, tag: str, name: str, is_furniture: bool) -> None:
+    def _start_block(self, tag: str, name: str, kind: Kind) -> None:
         self.end_block()
         if self._open.tag == "p":
             self._close()
@@ -162,11 +198,14 @@ class _TreeBuilder:
             nearest = next(n.tag for n in lineage(self._open) if n.tag in ended or n.tag in _SCOPES)
             if nearest in ended:
                 self.end(nearest)
-        # Containers that nothing names differ in role only by their place among their siblings.
-        role = name
-        if not name and tag in CONTAINERS:
-            role = self._unnamed[self._open, tag] = self._unnamed[self._open, tag] + 1
-        self._open = self._add(f"<{tag} {role}", tag=tag, name=name, is_furniture=is_furniture)
+        # A header that nothing encloses is the site's.
+        if kind is Kind.DOUBTFUL and not self._open.parent and "header" in tag + name.lower():
+            kind = Kind.FURNITURE
+        # Containers that have no name, or a numbered one, differ in role by their place.
+        place = 0
+        if tag in CONTAINERS and (not name or "#" in name):
+            place = self._places[self._open, tag, name] = self._places[self._open, tag, name] + 1
+        self._open = self._add(f"<{tag} {name} {place}", tag=tag, name=name, kind=kind)
         self._open_tags[tag] += 1
 
     def _add(self, content: str, **fields) -> Node:

@@ -17,6 +17,7 @@ from tests.support import frame, records, tuples
 
 PAGES = "page_id long, url string, html string"
 NOTICE = prose(150, -1)
+PIECES = '< > </ <h1> </h1> <h2> <title> <div> </div> <p> <td> <a <nav> " & x Comments'.split()
 
 # Only the first two layouts say what their parts are. The others need the template.
 LAYOUTS = {
@@ -31,9 +32,48 @@ LAYOUTS = {
     "<p>{long}</p></div><div class=c6><p>{other}</p></div></div>",
     "tables": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{notice}<p>{other}</table>"
     "</form>",
+    "digits": "<div class=c1>{other}</div><div class=c2><p>{title}</p>{body}</div><div class=c3>"
+    "{other}</div>",
+    "numbered": "<div id=box-1>{other}</div><div id=box-2><p>{title}</p>{body}</div>",
     "bare": "<div>{notice}</div><div><h2>{title}</h2>{body}</div><div>{other}</div>",
 }
 
+# Wrappers whose names sound like furniture, and headlines that aren't the page's first `h1`.
+LAYOUTS |= {
+    "wrap": "<title>{title} | Site</title><h1>Site</h1><div class=content-sidebar-wrap><div><h2>"
+    "{title}</h2>{body}</div><div class=sidebar>{other}</div></div><div class=f1>{notice}</div>",
+    "columns": "<div class='layout sidebar-left'><div class=sidebar>{long}</div><article><h1>"
+    "{title}</h1>{body}</article></div><div id=comments>{long}{long}{long}{long}</div>",
+    "state": "<div class='post comments-open'><h1>{title}</h1>{body}</div><div class=sidebar>"
+    "{notice}{long}</div>",
+    "role": "<div class=nav-and-text><div role=navigation>{menu}</div><div role=main><h2>{title}"
+    "</h2>{body}</div></div><div class=z1>{long}</div>",
+    "header": "<header>{menu}</header><article><header><h2>{title}</h2></header><div>{body}</div>"
+    "</article><footer>{notice}</footer>",
+    "post": "<div class=post><div class=post-header><h1>{title}</h1></div><div class=post-body>"
+    "{body}</div><div class=post-footer>{other}</div><div class=post-comments><h2>{other}</h2>",
+    "logo": "<div><h1><a href=/>Site</a></h1></div><div class=w1><h2>{title}</h2><div class=b2>"
+    "{body}</div></div><div class=c3><p>{other}</div>",
+    "cell": "<title>Site: {title}</title><table><tr><td>{menu}<td><div class=t1>{title}</div>"
+    "<div class=x2>{body}</div><td>{other}</table>",
+    "teaser": "<div class=a1><h2>{title}</h2>{body}</div><article><h3><a href=/x>{other}</a></h3>"
+    "<p>{other}</article><div>{notice}</div>",
+}
+
+# Adverts and comments that only a caption or their form gives away.
+LAYOUTS |= {
+    "captions": "<article><h1>{title}</h1><div class=b7><small>Advertisement</small><p>{other}"
+    "</div>{body}<section><h3>2 comments</h3><div><p>{long}</div><div><p>{other}</div></section>",
+    "list": "<div class=a1><div class=a2><h1>{title}</h1></div><div class=a3>{body}</div><ol><li>"
+    "<b>ann</b><p>{long}<li><b>bob</b><p>{other}</ol></div>",
+    "flat": "<div class=m1>{menu}</div><h1>{title}</h1>{body}<div class=y2><div class=c3><p>{long}"
+    "</div><div class=c3><p>{long}</div></div>",
+    "thread": "<div class=w1><div class=p2><h2>{title}</h2>{body}</div><div class=c3><div class=d4>"
+    "<p>{long}</div><div class=d4><p>{long}</div></div></div>",
+    "signed": "<div class=p1><h1>{title}</h1>{body}<div class=d2><span>ann</span><p>{long}</div>"
+    "<div class=d2><span>bob</span><p>{other}</p><a href=#r>Reply</a></div></div>",
+}
+
 
 def site(layout: str, count: int) -> list[tuple[str, str]]:
     """Pages with their articles. Some are tiny, and a third have one paragraph in common."""
@@ -83,6 +123,33 @@ def test_an_optional_box_is_template_and_an_empty_slot_gives_no_text(spark):
     assert dict(tuples(found, "page_id", "text")) == dict(enumerate(articles))
 
 
+def test_a_lone_comment_is_known_by_its_repeats_on_other_pages(spark):
+    layout, comment = "<div><h1>{}</h1><p>{}<p>{}</p>{}</div>", "<div class=d2>reader{}<p>{}</div>"
+    articles = [[prose(30, 3 * n + part) for part in range(3)] for n in range(12)]
+    threads = [comment.format(n, prose(40, 100 + n)) * (n % 3) for n in range(12)]
+    rows = [(n, "http://a/", layout.format(*articles[n], threads[n])) for n in range(12)]
+    pages = frame(spark, PAGES, rows)
+    found = extract_text(pages, deduce_templates(pages))
+    assert dict(tuples(found, "page_id", "text")) == dict(enumerate(map(" ".join, articles)))
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<ol><li><p>c<li><p>d</ol>",
+        "<ul><li>c<ul><li>d</ul><li>e<ul><li>f</ul></ul>",
+        "<div class=part><h2>c</h2><p>d</div><div class=part><h2>e</h2><p>f</div>",
+        "<div class=part><p>c.<p>d.</div><div class=part><p>e.<p>f.</div>",
+        "<div class=quote>c<p>d</div><div class=quote>e<p>f</div><p>g",
+        "<table><tr><td>Comments<td>c<tr><td>Advert<td>d</table>",
+        "<h2>Comments</h2><p>c",
+    ],
+)
+def test_parts_of_an_article_are_not_taken_for_comments(rest):
+    page = f"<div><h1>T</h1><p>a<p>b</p>{rest}</div>"
+    assert main_text(parse(page), {}).split() == re.sub("<[^>]*>", " ", page).split()
+
+
 def test_a_class_whose_order_varies_is_no_template(spark):
     boxes = ["<dl><dt>One</dl>", "<pre>Two</pre>"]
     rows = [
@@ -114,7 +181,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(parse(page), {}) == text
 
 
-@given(st.lists(st.sampled_from('< > </ <h1> </h1> <div> </div> <p> <td> <a <nav> " & x'.split())))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_no_markup_fails(pieces):
     main_text(parse("".join(pieces)), {})
 
