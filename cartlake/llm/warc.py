@@ -158,7 +158,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         F.max("total_length").alias("total_length"),
         F.greatest(F.count_if(is_first), F.lit(1)).alias("captures"),
     )
-    block = F.reduce("parts.block", F.lit(b""), lambda joined, part: F.concat(joined, part))
+    # Only strings can be joined in one pass. These casts keep the bytes, valid as text or not.
+    block = F.concat_ws("", F.col("parts.block").cast("array<string>")).cast("binary")
     is_gapless = F.col("parts.segment") == F.sequence(F.lit(1).cast("long"), F.size("parts"))
     problem = (
         F.when(~is_gapless, "segments are missing or conflict")

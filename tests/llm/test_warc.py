@@ -1,7 +1,9 @@
 """Web archives as a round trip, and hand-made archives. All pages and damage are made up."""
 
 import gzip
+import random
 from collections import Counter
+from hashlib import sha1
 
 import pytest
 from hypothesis import given
@@ -95,6 +97,17 @@ def test_segments_are_ordered_and_verified_and_damage_is_reported(spark, tmp_pat
     }
 
 
+def test_a_binary_record_of_very_many_segments_comes_back_whole(spark, tmp_path):
+    payload = random.Random(0).randbytes(8 << 20)
+    message = HEAD + encode_chunks(payload, 1 << 16)
+    *parts, last = [message[start : start + 512] for start in range(0, len(message), 512)]
+    stored = [segment("film", number, part) for number, part in enumerate(parts, 1)]
+    stored.append(segment("film", len(parts) + 1, last, len(message)))
+    (tmp_path / "a.warc").write_bytes(b"".join(reversed(stored)))
+    (record,) = records(read_records(list_archives(spark, str(tmp_path))))
+    assert record["problem"] is None and sha1(record["payload"]).digest() == sha1(payload).digest()
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     archives = write_archives(frame(spark, PAGES, []), str(tmp_path))
     assert archives.isEmpty() and resolve_revisits(read_records(archives)).isEmpty()
