@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Container, Iterable, Iterator
 
 from cartlake.llm.html_tree import CONTAINERS, HEADINGS, Kind, Node, lineage
 
+Totals = dict[Node, float]
+
 MAJORITY = 0.5
 _WHOLE_PAGE = 0.98
 
@@ -20,17 +22,17 @@ _CAPTION = re.compile(
 )
 
 
-def totals(nodes: list[Node], amounts: Iterable[float]) -> Counter:
-    """For each node, the sum of its own amount and of those of all nodes inside it."""
-    sums = Counter(dict(zip(nodes, amounts)))
+def totals(nodes: list[Node], amounts: Iterable[float]) -> Totals:
+    """For each node, its own amount plus those of the nodes inside it. Other nodes have 0."""
+    sums = defaultdict(int, zip(nodes, amounts))
     for node in reversed(nodes[1:]):
         sums[node.parent] += sums[node]
     return sums
 
 
-def text_sizes(nodes: list[Node], constant: Container[int] = ()) -> Counter:
+def text_sizes(nodes: list[Node], constant: Container[int] = ()) -> Totals:
     """The characters under each node that are neither linked nor `constant`."""
-    return totals(nodes, (0 if n.token in constant else len(n.text) - n.linked for n in nodes))
+    return totals(nodes, [0 if n.token in constant else len(n.text) - n.linked for n in nodes])
 
 
 def content(nodes: list[Node], constant: Container[int] = ()) -> list[Node]:
@@ -41,9 +43,11 @@ def content(nodes: list[Node], constant: Container[int] = ()) -> list[Node]:
     wrappers = _wrappers(nodes)
     furniture = {node for node in nodes if node.kind is Kind.FURNITURE} - wrappers
     nodes = without(nodes, furniture)
-    wrappers.update(lineage(find_headline(nodes, constant, wrappers)))
-    doubtful = {node for node in nodes if node.kind is Kind.DOUBTFUL}
-    return without(nodes, doubtful.union(_captioned(nodes)) - wrappers)
+    doubtful = {node for node in nodes if node.kind is Kind.DOUBTFUL}.union(_captioned(nodes))
+    if doubtful <= wrappers:
+        return nodes
+    headline = find_headline(nodes, constant, wrappers)
+    return without(nodes, doubtful.difference(wrappers, lineage(headline)))
 
 
 def without(nodes: list[Node], unwanted: Container[Node]) -> list[Node]:

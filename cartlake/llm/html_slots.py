@@ -6,7 +6,15 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from cartlake.llm.html_content import MAJORITY, content, find_headline, text_sizes, totals, without
+from cartlake.llm.html_content import (
+    MAJORITY,
+    Totals,
+    content,
+    find_headline,
+    text_sizes,
+    totals,
+    without,
+)
 from cartlake.llm.html_tree import CONTAINERS, HEADINGS, Kind, Node, lineage
 
 # What all pages of a host say about a slot counts twice as much as what the page at hand says.
@@ -76,8 +84,10 @@ def _trailing_records(nodes: list[Node], headline: Node, template: Template) ->
     def repeats(node: Node) -> bool:
         return alike[shape(node)] > 1 or (node.token in template and template[node.token].repeats)
 
-    alike, following = Counter(map(shape, nodes)), nodes[nodes.index(headline) :]
-    sizes = text_sizes(nodes, template)
+    following = nodes[nodes.index(headline) :]
+    if not (records := set(filter(_is_record, following))):
+        return
+    alike, sizes = Counter(map(shape, nodes)), text_sizes(nodes, template)
     first = next((n for n in following if n.tag == "p" and sizes[n] and repeats(n)), None)
     if not first:
         return
@@ -86,7 +96,7 @@ def _trailing_records(nodes: list[Node], headline: Node, template: Template) ->
     for node in following[end:]:
         if node.parent in beside or shape(node) in holders or _has_heading(node):
             beside.add(node)
-        is_record = _is_record(node) and repeats(node) and shape(node) not in holders
+        is_record = node in records and repeats(node) and shape(node) not in holders
         if is_record and (_has_byline(node) or (node.name and node not in beside)):
             yield node
 
@@ -96,8 +106,9 @@ def _has_heading(node: Node) -> bool:
 
 
 def _is_record(node: Node) -> bool:
-    has_blocks = any(child.tag in ("p", "div") for child in node.children)
-    return node.tag in ("article", "div", "li") and has_blocks and not _has_heading(node)
+    if node.tag not in ("article", "div", "li") or _has_heading(node):
+        return False
+    return any(child.tag in ("p", "div") for child in node.children)
 
 
 def _has_byline(record: Node) -> bool:
@@ -109,7 +120,7 @@ def _has_byline(record: Node) -> bool:
     return is_short and len(record.children) > 1 and opening.parent.tag not in HEADINGS
 
 
-def _main_slot(root: Node, headline: Node | None, sizes: Counter, template: Template) -> Node:
+def _main_slot(root: Node, headline: Node | None, sizes: Totals, template: Template) -> Node:
     """Descend while a container has most of the varying text, or much of it under the headline."""
 
     def share(node: Node) -> float:
@@ -138,7 +149,7 @@ def _main_slot(root: Node, headline: Node | None, sizes: Counter, template: Temp
     return slot
 
 
-def _is_article(node: Node, headline: Node | None, sizes: Counter) -> bool:
+def _is_article(node: Node, headline: Node | None, sizes: Totals) -> bool:
     """Whether it is marked as one, or has running text that going deeper would tear apart."""
     if node.tag == "article" or not node.parent:
         return node.tag == "article"

@@ -54,6 +54,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_DESCRIBING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _TITLE = re.compile(r"<title(?:\s[^<>]*+)?>([^<]*+)", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBERS = {"class": re.compile(r"[-_]\d+$"), "id": re.compile(r"\d+")}
@@ -112,7 +113,7 @@ def lineage(node: Node | None) -> Iterator[Node]:
 
 def _describe(tag: str, attributes: str) -> tuple[str, Kind]:
     """What an element's attributes call it, and its kind."""
-    if not attributes:
+    if not _DESCRIBING.search(attributes):
         return "", _kind(tag, set())
     values = {name.lower(): value.strip("\"' ") for name, value in _ATTRIBUTE.findall(attributes)}
     names = [values[name] for name in ("class", "id", "role") if name in values]
@@ -186,6 +187,8 @@ class _TreeBuilder:
             self.end_block()
 
     def end_block(self) -> None:
+        if not self._pieces:
+            return
         if text := " ".join("".join(self._pieces).split()):
             self._add(text, text=text, linked=min(self._linked, len(text)))
         self._pieces, self._linked = [], 0
