@@ -11,7 +11,9 @@ from cartlake.operators.joins import lookup, union_all
 from cartlake.workspace import discard, materialize
 
 STEPS_PER_PASS = 6
+NODES_PER_RELAY = 1 << 16
 
+# Real nodes are numbered above the hub, and relays below it.
 _HUB = -1
 
 
@@ -78,7 +80,8 @@ def page_rank(
 
     Random jumps go through one extra node, the hub, instead of being added as a global sum. That
     leaves the scores of the real nodes in the same proportions and makes a step one join and one
-    aggregate, so several steps run as one query.
+    aggregate, so several steps run as one query. The hub reaches the nodes through relays, so that
+    no join key has an edge to every node.
     """
     key = nodes.columns[0]
     edges = materialize(edges)
@@ -104,7 +107,7 @@ def page_rank(
             mass.join(start.toDF("_node", "start"), "_node", "left")
             .agg(
                 F.sum(F.abs(F.col("mass") - F.coalesce("start", F.lit(0.0)))),
-                F.sum(F.when(F.col("_node") != _HUB, F.col("mass"))),
+                F.sum(F.when(F.col("_node") > _HUB, F.col("mass"))),
             )
             .first()
         )
@@ -120,11 +123,15 @@ def _moves(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> Dat
     sources = nodes.select(F.col(key).alias("source"), "_node", "out_weight")
     targets = nodes.select(F.col(key).alias("target"), F.col("_node").alias("_next"))
     numbered = lookup(lookup(edges, sources, "source"), targets, "target")
-    # The hub keeps half its walkers for another step, which damps swings to and from it.
+    relay = hub - 1 - F.call_function("div", "_node", F.lit(NODES_PER_RELAY))
+    served = nodes.select("_node", relay.alias("_relay"))
+    relays = served.groupBy("_relay").count()
+    # The hub keeps most of its walkers for another step, which damps swings to and from it.
     moves = [
         numbered.select("_node", "_next", damping * F.col("weight") / F.col("out_weight")),
         nodes.select("_node", hub, F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)),
-        nodes.select(hub, "_node", F.lit(0.5 / size)),
-        nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(0.5)),
+        relays.select(hub, "_relay", 0.25 * F.col("count") / size),
+        served.join(relays, "_relay").select("_relay", "_node", 1 / F.col("count")),
+        nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(0.75)),
     ]
     return union_all(move.toDF("_node", "_next", "chance") for move in moves)

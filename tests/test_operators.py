@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import minutes
 from cartlake.functions.draws import Draws
-from cartlake.operators import ordered, similarity
+from cartlake.operators import graphs, ordered, similarity
 from cartlake.operators.copies import number_copies, unfold
 from cartlake.operators.graphs import connected_components, page_rank
 from cartlake.operators.joins import lookup, with_parent
@@ -209,7 +209,8 @@ def test_components_span_long_chains_stars_and_cycles(spark, chance):
 
 
 @pytest.mark.parametrize("edge_count", [0, 120])
-def test_page_rank_solves_the_walk_exactly(spark, chance, edge_count):
+def test_page_rank_solves_the_walk_exactly(spark, chance, edge_count, monkeypatch):
+    monkeypatch.setattr(graphs, "NODES_PER_RELAY", 3)
     size = 30
     weights = np.zeros((size, size))
     for _ in range(edge_count):
