@@ -49,6 +49,7 @@ from cartlake.workspace import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_MAGIC = b"\x1f\x8b"
+_LONGS = range(-(1 << 63), 1 << 63)
 _STORED = (
     "record_id string, record_type string, url string, page_id long, original_id string, "
     "block binary, problem string, segment long, total_length long"
@@ -131,18 +132,22 @@ def read_records(archives: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit those columns of its response, and that page's id as `refers_to`.
 
+    A revisit also has its response's `problem`, unless an intact copy of that is stored too.
     `records` are stored first, so derive what is needed from the payloads before calling this.
     """
     records = materialize(records)
-    responses = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("original_id"), F.struct("page_id", *columns).alias("original")
+    intact_first = F.min_by(F.struct("page_id", "problem", *columns), F.isnotnull("problem"))
+    responses = (
+        records.where("record_type = 'response'")
+        .groupBy(F.col("record_id").alias("original_id"))
+        .agg(intact_first.alias("original"))
     )
+    missing = F.when(F.isnull("original"), "the revisited response is missing")
     revisits = records.where(F.isnotnull("original_id"))
-    resolved = lookup(revisits, responses.dropDuplicates(["original_id"]), "original_id", "left")
-    resolved = resolved.withColumns(
+    resolved = lookup(revisits, responses, "original_id", "left").withColumns(
         {name: F.col("original")[name] for name in columns}
         | {"refers_to": F.col("original.page_id")}
-        | {"problem": F.when(F.isnull("original"), "the revisited response is missing")}
+        | {"problem": missing.otherwise(F.col("original.problem"))}
     )
     others = records.where(F.isnull("original_id"))
     return others.unionByName(resolved.drop("original"), allowMissingColumns=True)
@@ -226,20 +231,29 @@ def _scan(paths: Iterator[tuple], segments: bool) -> Iterator[tuple]:
             stream = gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
             try:
                 for headers, block in parse_records(stream):
-                    if ("warc-segment-number" in headers) == segments:
+                    is_segment = "warc-segment-number" in headers
+                    if is_segment and not _origin(headers):
+                        if not segments:
+                            yield _stored_row(headers, block, "the segment names no origin")
+                    elif is_segment == segments:
                         yield _stored_row(headers, block)
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 if not segments:
                     yield _stored_row({}, None, f"{path} is damaged: {error}")
 
 
+def _origin(headers: dict[str, str]) -> str | None:
+    return headers.get("warc-segment-origin-id") or headers.get("warc-record-id")
+
+
 def _stored_row(headers: dict[str, str], block: bytes | None, problem: str | None = None) -> tuple:
     def number(name: str) -> int | None:
         value = headers.get(name, "")
-        return int(value) if value.removeprefix("-").isdecimal() and len(value) <= 20 else None
+        is_number = value.removeprefix("-").isdecimal() and len(value) <= 20
+        return int(value) if is_number and int(value) in _LONGS else None
 
     return (
-        headers.get("warc-segment-origin-id") or headers.get("warc-record-id"),
+        _origin(headers),
         headers.get("warc-type"),
         headers.get("warc-target-uri"),
         number("page-id"),

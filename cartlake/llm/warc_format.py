@@ -11,6 +11,7 @@ _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
+_BYTES_READ_AT_ONCE = 16 << 20
 
 
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
@@ -33,11 +34,20 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name, _, value = line.partition(":")
                 headers[name := name.strip().lower()] = value.strip()
         length = int(headers.get("content-length", -1))
-        if length < 0 or len(block := stream.read(length)) < length:
+        if length < 0 or len(block := _read(stream, length)) < length:
             raise ValueError("a record is cut off")
         yield headers, block
 
 
+def _read(stream: BinaryIO, length: int) -> bytes:
+    """Up to `length` bytes, in steps, so that a damaged length reserves no memory."""
+    parts = []
+    while length and (part := stream.read(min(length, _BYTES_READ_AT_ONCE))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def http_head(content_type: str) -> bytes:
     fields = f"Content-Type: {content_type}\r\nTransfer-Encoding: chunked"
     return f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode()

@@ -111,3 +111,51 @@ def test_a_binary_record_of_very_many_segments_comes_back_whole(spark, tmp_path)
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     archives = write_archives(frame(spark, PAGES, []), str(tmp_path))
     assert archives.isEmpty() and resolve_revisits(read_records(archives)).isEmpty()
+
+
+def response(record_id: str, block: bytes = MESSAGE, **headers: object) -> bytes:
+    return format_record({"WARC-Type": "response", "WARC-Record-ID": record_id} | headers, block)
+
+
+def outcomes(spark, folder) -> Counter:
+    """How often each record comes with each payload, or with the end of its problem."""
+    stored = resolve_revisits(read_records(list_archives(spark, str(folder))), "payload")
+    return Counter(
+        (row["record_id"], row["problem"].split(": ")[-1] if row["problem"] else row["payload"])
+        for row in records(stored)
+    )
+
+
+def test_absurd_numbers_in_headers_fail_no_task(spark, tmp_path):
+    huge = 10**19
+    stored = [response("id", **{"Page-ID": huge}), segment("far", 1, MESSAGE)]
+    stored += [segment("far", huge, b"", len(MESSAGE)), segment("long", 1, MESSAGE, huge)]
+    for length in (1 << 45, huge):
+        endless = b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % length
+        (tmp_path / f"{length}.warc").write_bytes(endless)
+    (tmp_path / "a.warc").write_bytes(b"".join(stored))
+    assert outcomes(spark, tmp_path) == {
+        ("id", b"hello, archives"): 1,
+        ("far", "segments are missing or conflict"): 1,
+        ("long", "the last segment is missing"): 1,
+        (None, "a record is cut off"): 2,
+    }
+
+
+def test_a_revisit_shares_the_fate_of_its_response(spark, tmp_path):
+    stored = [response("broken", MESSAGE[:-30])]
+    stored += [response("mended", MESSAGE[:-30]), response("mended")]
+    for name in ("broken", "mended"):
+        headers = {"WARC-Type": "revisit", "WARC-Record-ID": f"to {name}", "WARC-Refers-To": name}
+        stored.append(format_record(headers, b""))
+    (tmp_path / "a.warc").write_bytes(b"".join(stored))
+    found = outcomes(spark, tmp_path)
+    assert found["to broken", "the chunked framing is broken"] == 1
+    assert found["to mended", b"hello, archives"] == 1 and found.total() == 5
+
+
+def test_segments_that_name_no_origin_are_not_gathered(spark, tmp_path):
+    headers = {"WARC-Type": "continuation", "WARC-Segment-Number": 2}
+    nameless = [format_record(headers, b"%d" % number) for number in range(50)]
+    (tmp_path / "a.warc").write_bytes(b"".join(nameless))
+    assert outcomes(spark, tmp_path) == {(None, "the segment names no origin"): 50}
