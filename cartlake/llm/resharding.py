@@ -8,15 +8,17 @@ Spark does for any scan.
 
 A row's size is the UTF-8 bytes of its text plus 1, so a null or empty text counts 1. A row is never
 divided, however long. Rows are known by their place in a file, so nulls, ties and repeats are kept
-as they are, like all columns under any names. An empty table gives shards without files.
+as they are, like all columns under any names, including those that a partitioned table has only in
+its folder names. An empty table gives shards without files.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import starmap
 from typing import Literal, NamedTuple
 from urllib.parse import unquote
 
@@ -26,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartlake.llm.columns import unused_name, utf8, whole_row
+from cartlake.llm.columns import quoted, unused_name, utf8
 from cartlake.llm.min_cost_flow import Arc, min_cost_flow
+from cartlake.operators.joins import union_all
 from cartlake.operators.ordered import in_order, running_sum
 
 # Lists of files are joined to the rows by broadcast up to this size, and by shuffle beyond it.
@@ -139,9 +142,16 @@ class Shards:
         return [Transfer(path, start, end, shard) for path, shard, start, end in bounds]
 
     def _scan(self, blocks: Sequence[Block]) -> DataFrame:
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(block.path)) for block in blocks]
-        table = self.like.sparkSession.read.schema(self.like.schema).parquet(*paths)
-        return _located(table, self.text)
+        columns, by_root = self.like.columns, defaultdict(list)
+        for path in (unquote(block.path) for block in blocks):
+            by_root[_partition_root(path, columns)].append(_without_wildcards(path))
+
+        def scan(root: str | None, paths: list[str]) -> DataFrame:
+            reader = self.like.sparkSession.read.schema(self.like.schema)
+            table = (reader.option("basePath", root) if root else reader).parquet(*paths)
+            return _located(table, self.text, columns)
+
+        return union_all(starmap(scan, by_root.items())) if by_root else scan(None, [])
 
     def _table(self, rows: Iterable[tuple], schema: str) -> DataFrame:
         struct = StructType.fromDDL(schema)
@@ -191,13 +201,28 @@ def _within_transfer(position: Column) -> Column:
     return (F.col("path") == F.col("file")) & in_stretch
 
 
-def _located(table: DataFrame, text: str) -> DataFrame:
+def _partition_root(path: str, columns: Sequence[str]) -> str | None:
+    """The folder above those that give a file's rows some of `columns`; None if there are none."""
+    root, names = path.rpartition("/")[0], set()
+    while folder := re.fullmatch(r"(.*)/([^/=]+)=[^/]*", root):
+        root = folder[1]
+        names.add(unquote(folder[2]))
+    return None if names.isdisjoint(columns) else root
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _located(table: DataFrame, text: str, columns: Sequence[str]) -> DataFrame:
     place = table.metadataColumn("_metadata")
     size = F.length(utf8(text)).cast("long") + 1
-    rows = table.select(place["file_path"], place["row_index"], size, whole_row(table))
+    row = F.struct(*map(quoted, columns))
+    rows = table.select(place["file_path"], place["row_index"], size, row)
     return rows.toDF("path", "row_index", "size", "row")
 
 
 def _measure(table: DataFrame, text: str) -> list[tuple[str, int, int]]:
     """The path, rows and bytes of each file that has rows."""
-    return sorted(_located(table, text).groupBy("path").agg(F.count("*"), F.sum("size")).collect())
+    files = _located(table, text, [text]).groupBy("path")
+    return sorted(files.agg(F.count("*"), F.sum("size")).collect())

@@ -14,7 +14,7 @@ from cartlake.llm.min_cost_flow import Arc, min_cost_flow
 from cartlake.llm.queries import document_shards
 from cartlake.llm.resharding import Block, Shards, Transfer, plan_transfers
 from tests.llm.corpora import CLASHING, documents
-from tests.support import assert_matches_sql, assert_same_rows, records, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, records, tuples
 
 NODES = st.integers(0, 3)
 
@@ -107,3 +107,16 @@ def test_an_empty_table_gives_empty_shards(spark, tmp_path):
     old = Shards.of_files(spark.read.parquet(str(tmp_path / "old")))
     new = old.reshard(old.even_capacities(8, "rows"), "rows", str(tmp_path / "new"))
     assert new.read().isEmpty()
+
+
+def test_columns_that_stand_in_folder_names_are_kept(spark, tmp_path):
+    sources = ["web", "a/b = c%", "007", None]
+    rows = [(n, f"text {n}", sources[n % 4], n % 3) for n in range(120)]
+    table = frame(spark, "doc_id long, text string, source string, year int", rows)
+    table.coalesce(1).write.partitionBy("source", "year").parquet(str(tmp_path / "old"))
+    shards = Shards.of_files(spark.read.parquet(str(tmp_path / "old")))
+    for count in (8, 5):
+        shards.reshard(shards.even_capacities(count, "rows"), "rows", str(tmp_path / str(count)))
+        shards = Shards.load(spark, str(tmp_path / str(count)))
+        assert Counter(tuples(shards.read().select("row.*"))) == Counter(rows)
+    assert any("/old/" in block.path for block in shards.blocks)
