@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.columns import or_empty
 from cartlake.operators.joins import null_safe_join
+from cartlake.operators.ordered import in_order, running_count
 from cartlake.workspace import materialize
 
 # Put after the first character of a control string that occurs in a text, and after itself.
@@ -154,22 +155,25 @@ def format_conversations(
 ) -> DataFrame:
     """A row per `conv_id` and `piece` of so many turn numbers, with its `segments` and `text`.
 
-    Nearly every conversation is one piece, and an endless one is spread over many tasks. `moves`
-    maps each state to the one in which the piece leaves the machine, for `validate` to chain.
+    Nearly every conversation is one piece, and an endless one is spread over many tasks. Where
+    repeated or null numbers give a piece more turns than that, it has a row for each `part`.
+    `moves` maps each state to the one in which the row leaves the machine, for `validate` to chain.
     """
     number = F.col(turn).cast("long")
-    entry = F.struct(number, or_empty(role).alias("role"), or_empty(text).alias("text"))
+    said = or_empty(role).alias("role"), or_empty(text).alias("text")
+    entry = F.struct(number.alias("turn"), *said)
     piece = F.call_function("div", number, F.lit(turns_per_piece))
+    entries = rows.select(F.col(key).alias("conv_id"), piece.alias("piece"), entry.alias("entry"))
     pieces = (
-        rows.select(F.col(key).alias("conv_id"), piece.alias("piece"), entry.alias("entry"))
-        .groupBy("conv_id", "piece")
+        _in_parts(entries, turns_per_piece)
+        .groupBy("conv_id", "piece", "part")
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
     )
     states = F.lit(template.states)
     ends = F.transform(states, lambda state: F.reduce("turns.role", state, template.step))
     segments = F.flatten(F.transform("turns", lambda one: template.emit(one["role"], one["text"])))
     moves = F.map_from_arrays(states, ends)
-    formatted = pieces.select("conv_id", "piece", segments.alias("segments"), moves.alias("moves"))
+    formatted = pieces.withColumns({"segments": segments, "moves": moves}).drop("turns")
     return formatted.withColumn("text", F.array_join("segments.text", ""))
 
 
@@ -178,7 +182,8 @@ def validate(pieces: DataFrame, template: Template = INSTRUCT, **gathered: Colum
 
     Each of `gathered` is an array column of the pieces, which is returned joined over all of them.
     """
-    content = F.struct("piece", "moves", *(value.alias(name) for name, value in gathered.items()))
+    place = F.struct(F.isnull("piece").alias("is_last"), "piece", "part").alias("place")
+    content = F.struct(place, "moves", *(value.alias(name) for name, value in gathered.items()))
     whole = _conversations(pieces.select("conv_id", content.alias("content")))
     state = F.reduce("pieces.moves", F.lit(START), lambda state, moves: moves[state])
     return whole.select(
@@ -215,11 +220,24 @@ def read_back(pieces: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     )
 
 
+def _in_parts(entries: DataFrame, size: int) -> DataFrame:
+    """Add the `part` of its piece that each entry falls into, if a part holds `size` at most."""
+    keys = ["conv_id", "piece"]
+    crowded = materialize(entries.groupBy(*keys).count().where(F.col("count") > size))
+    entries = entries.withColumn("part", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return entries
+    usual, tied = (null_safe_join(entries, crowded, keys, how) for how in ("anti", "semi"))
+    counted = in_order(tied, keys, ["entry"]).measure(place=running_count()).rows()
+    part = F.call_function("div", F.col("place") - 1, F.lit(size))
+    return usual.unionByName(counted.withColumn("part", part).drop("place"))
+
+
 def _conversations(pieces: DataFrame) -> DataFrame:
     """The `content` of each conversation's `pieces` in order. A lone piece isn't shuffled."""
 
     def compare(one: Column, other: Column) -> Column:
-        return F.when(one["piece"].isNull() | (one["piece"] > other["piece"]), 1).otherwise(-1)
+        return F.when(one["place"] > other["place"], 1).otherwise(-1)
 
     several = materialize(pieces.groupBy("conv_id").count().where("count > 1"))
     short, long = (null_safe_join(pieces, several, ["conv_id"], how) for how in ("anti", "semi"))

@@ -74,6 +74,18 @@ def test_odd_rows_and_an_endless_conversation(spark, many_tasks):
     ]
 
 
+def test_turns_that_share_a_number_or_have_none_never_crowd_one_row(spark, many_tasks):
+    turns = [(0, "user", f"{n:02d}") for n in range(35)] + [(1, "assistant", "same")] * 30
+    turns += [(50, "user", "alone")] + [(None, "assistant", f"{n:02d}") for n in range(25)]
+    rows = [(None, *turn) for turn in reversed(turns)] + [(1, 0, "user", "hi")]
+    pieces = format_conversations(frame(spark, TURNS, rows).repartition(3), turns_per_piece=10)
+    assert max(len(piece["segments"]) for piece in records(pieces)) == 3 * 10
+    assert tuples(read_back(pieces), "conv_id", "turns_sha256") == [
+        (1, digest([("user", "hi")])),
+        (None, digest([turn[1:] for turn in turns])),
+    ]
+
+
 @pytest.mark.parametrize("role", [Role("[INST]", "END"), Role("###", "END"), Role("<u>", "[/INS")])
 def test_an_ambiguous_template_is_refused(role):
     with pytest.raises(ValueError):
