@@ -92,19 +92,38 @@ def _is_title(text: str, title: str) -> bool:
 
 def _wrappers(nodes: list[Node]) -> set[Node]:
     """The elements whose content proves that they hold the article, whatever they are called."""
-    sizes, wrappers = text_sizes(nodes), set()
+    sizes, in_article = text_sizes(nodes), set()
+    wrappers = _with_ancestors(node for node in nodes if node.kind is Kind.MAIN)
+    over_headline = _with_ancestors(node for node in nodes if node.tag == "h1")
+    shortest = _shortest_headlines([node for node in nodes if node in over_headline], sizes)
     for node in nodes:
         if node.tag == "form" and sizes[node] > _WHOLE_PAGE * sizes[nodes[0]]:
             wrappers.add(node)
-        elif node.kind is Kind.MAIN:
-            wrappers.update(lineage(node))
-        elif node.tag == "h1":
-            in_article = False
-            for outer in reversed(list(lineage(node))):
-                in_article |= outer.tag in ("article", "h1") or outer.kind is Kind.MAIN
-                if in_article or sizes[outer] - sizes[node] > MAJORITY * sizes[nodes[0]]:
-                    wrappers.add(outer)
-    return wrappers
+        if node not in over_headline:
+            continue
+        if node.parent in in_article or node.tag in ("article", "h1") or node.kind is Kind.MAIN:
+            in_article.add(node)
+        elif sizes[node] - shortest[node] > MAJORITY * sizes[nodes[0]]:
+            wrappers.add(node)
+    return wrappers | in_article
+
+
+def _with_ancestors(nodes: Iterable[Node]) -> set[Node]:
+    """The nodes and the elements around them, none of which is visited twice."""
+    found = set()
+    for node in nodes:
+        while node and node not in found:
+            found.add(node)
+            node = node.parent
+    return found
+
+
+def _shortest_headlines(over_headline: list[Node], sizes: Totals) -> Totals:
+    """For each of these nodes, the size of the shortest `h1` at or under it."""
+    shortest = {node: sizes[node] for node in over_headline}
+    for node in reversed(over_headline[1:]):
+        shortest[node.parent] = min(shortest[node.parent], shortest[node])
+    return shortest
 
 
 def _captioned(nodes: list[Node]) -> Iterator[Node]:

@@ -59,6 +59,7 @@ _TITLE = re.compile(r"<title(?:\s[^<>]*+)?>([^<]*+)", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBERS = {"class": re.compile(r"[-_]\d+$"), "id": re.compile(r"\d+")}
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|and|tag|category)[-_]\S*")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -91,7 +92,7 @@ class Node:
 
 def parse(html: str) -> list[Node]:
     """The nodes of a page in order, starting with a root. Broken markup never fails."""
-    title = " ".join(unescape(found[1]).split()) if (found := _TITLE.search(html)) else ""
+    title = " ".join(_decode(found[1]).split()) if (found := _TITLE.search(html)) else ""
     builder, parts = _TreeBuilder(title), _MARKUP.split(html)
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         builder.text(text)
@@ -111,6 +112,15 @@ def lineage(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
+def _decode(text: str) -> str:
+    """The text with its character references decoded."""
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses numbers of thousands of digits. Eight are already beyond any character.
+        return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, Kind]:
     """What an element's attributes call it, and its kind."""
     if not _DESCRIBING.search(attributes):
@@ -154,7 +164,7 @@ class _TreeBuilder:
 
     def text(self, text: str) -> None:
         if text and not self._skipped_depth:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decode(text))
             self._linked += self._in_link * len(self._pieces[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:

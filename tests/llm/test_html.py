@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -186,6 +187,18 @@ def test_no_markup_fails(pieces):
     main_text(parse("".join(pieces)), {})
 
 
+def test_a_character_reference_of_any_length_is_decoded():
+    page = f"<title>&#{'1' * 5000};</title><p>&#{'0' * 5000}65; &amp; &#{'9' * 5000}; &#0;"
+    assert main_text(parse(page), {}) == "A & \ufffd \ufffd"
+
+
+@pytest.mark.parametrize("tag", ["h1", "main"])
+def test_elements_that_are_never_closed_take_linear_time(tag):
+    started = time.process_time()
+    text = main_text(parse("<article>" + f"<{tag}>word " * 30_000), {})
+    assert text.split() == ["word"] * 30_000 and time.process_time() - started < 10
+
+
 def test_odd_rows(spark):
     long, same = prose(200_000, 0), "<div><p>The only article</p></div>"
     rows = [(1, "http://a/", None), (2, "http://a/", ""), (3, None, "<p>x"), (None, "::", "<p>y")]
