@@ -12,6 +12,7 @@ import uuid
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn("path", F.concat(F.lit(f"{address(spark, folder)}/"), "name"))
 
 
+def list_manifest(folder: str) -> list[dict]:
+    """`read_manifest` for a reader without Spark: a record per file, in the order of writing."""
+    system, inner = _locate(f"{folder}/{MANIFEST}")
+    files = pq.read_table(inner, filesystem=system, partitioning=None).sort_by("name").to_pylist()
+    return [file | {"path": f"{folder}/{file['name']}"} for file in files]
+
+
 def one_per_task(files: DataFrame) -> DataFrame:
     """Spread rows that are tiny themselves but each stand for a large file at `path`."""
     return files.repartitionByRange(max(files.count(), 1), "path")

@@ -13,8 +13,11 @@ columns are ignored. An empty table gives a manifest without files.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from cartlake.llm.columns import utf8
 from cartlake.llm.files import (
     address,
     create,
+    list_manifest,
     new_name,
     one_per_task,
     open_file,
@@ -36,6 +40,8 @@ from cartlake.llm.tokenizing import Encoder, Encoding
 from cartlake.operators.ordered import in_order, running_sum
 from cartlake.workspace import materialize
 
+_FILES_KEPT_OPEN = 128
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -118,6 +124,8 @@ class TokenFile:
         self._source = open_file(path)
         self._reader = pa.ipc.open_file(self._source)
         self._per_batch = int(self._reader.schema.metadata[b"sequences_per_batch"])
+        last = self._reader.num_record_batches - 1
+        self._length = last * self._per_batch + self._reader.get_batch(last).num_rows
 
     def __enter__(self) -> TokenFile:
         return self
@@ -126,8 +134,7 @@ class TokenFile:
         self._source.close()
 
     def __len__(self) -> int:
-        last = self._reader.num_record_batches - 1
-        return last * self._per_batch + self._reader.get_batch(last).num_rows
+        return self._length
 
     def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """A sequence's ids and its bit mask, neither of them copied."""
@@ -149,6 +156,30 @@ class TokenFile:
             begun.append(ids[start:])
 
 
+class TokenFolder:
+    """The sequences of all of a folder's files by one number. It needs no Spark session.
+
+    It holds only the manifest, so it can be pickled for the workers of a data loader.
+    """
+
+    def __init__(self, folder: str):
+        self._files = list_manifest(folder)
+        self._length = sum(file["sequences"] for file in self._files)
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """A sequence's ids and its bit mask, neither of them copied."""
+        number = range(len(self))[number]
+        file = self._files[bisect_right(self._files, number, key=itemgetter("first_sequence")) - 1]
+        return _opened(file["path"])[number - file["first_sequence"]]
+
+
+# A file's name is never used again, so an open file can't be out of date.
+_opened = lru_cache(_FILES_KEPT_OPEN)(TokenFile)
+
+
 def _cut(documents: Iterable[tuple], size: int) -> Iterator[tuple[np.ndarray, list[tuple]]]:
     """The stream of ids in stretches of `size`, each with the documents that end in it."""
     parts, ends, filled = [], [], 0

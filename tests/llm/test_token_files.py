@@ -1,6 +1,7 @@
 """Token files against the tokenizer applied to whole texts."""
 
 import os
+import pickle
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from cartlake.llm.queries import token_checksums
-from cartlake.llm.token_files import Layout, TokenFile, read_documents, write_tokens
+from cartlake.llm.token_files import Layout, TokenFile, TokenFolder, read_documents, write_tokens
 from cartlake.llm.tokenizing import Encoder, Encoding, word_bpe
 from tests.llm.corpora import DOCUMENTS, documents, prose, stored_rows, with_clashing_columns
 from tests.support import frame, records, tuples
@@ -86,6 +87,18 @@ def test_any_sequence_is_a_view_of_its_file(spark, tmp_path):
     assert stream == [token for ids in encode(word_bpe(), texts) for token in ids]
 
 
+def test_a_folder_is_one_list_of_sequences_that_outlive_their_open_files(spark, tmp_path):
+    texts = [prose(12, n) for n in range(150)]
+    layout = Layout(sequence_length=16, sequences_per_batch=2, tokens_per_file=1)
+    assert write_tokens(documents(spark, texts), str(tmp_path), word_bpe(), layout).count() == 150
+    sequences = pickle.loads(pickle.dumps(TokenFolder(str(tmp_path))))
+    views = list(sequences)
+    stream = np.concatenate([ids[mask.to_numpy(zero_copy_only=False)] for ids, mask in views])
+    assert stream.tolist() == [token for ids in encode(word_bpe(), texts) for token in ids]
+    assert len(views) == len(sequences) and not any(ids.flags.owndata for ids, _ in views)
+    assert sequences[-1][0].tolist() == views[-1][0].tolist()
+
+
 def test_a_stray_file_is_ignored_and_a_folder_is_written_once(spark, tmp_path):
     write_tokens(documents(spark, ["one"]), str(tmp_path), word_bpe())
     (tmp_path / "part-0000000-00000-lost.arrow").write_bytes(b"left by a lost executor")
@@ -102,3 +115,4 @@ def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word(spark, tmp_path):
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     assert write_tokens(documents(spark, []), str(tmp_path), word_bpe()).isEmpty()
     assert read_documents(spark, str(tmp_path)).isEmpty()
+    assert list(TokenFolder(str(tmp_path))) == []
