@@ -4,13 +4,14 @@
 
 Every stage takes all that the one before it kept. Its result is written as Parquet and read again,
 so no stage is recomputed when an executor is lost, and a stopped run resumes after the last
-finished stage.
+finished stage. The token files are written to a `tokens-*` folder beside the stages.
 """
 
 from __future__ import annotations
 
 import argparse
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the token files, and return their `folder` with each document's place and checksum."""
-    folder = scratch_path(spark, "tokens")
+    folder = f"{output}/tokens-{uuid.uuid4().hex}" if output else scratch_path(spark, "tokens")
     token_files.write_tokens(docs, folder, word_bpe())
     return token_files.checksums(spark, folder).withColumn("folder", F.lit(folder))
 
@@ -63,11 +66,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, keeping each one's result in a folder under `output`.
 
-    Stages that `output` holds finished aren't run again. By default it is a new shared folder.
+    Stages that `output` holds finished aren't run again, and an `output` that was begun from other
+    input files is refused. By default it is a new shared folder.
     """
     output = output or scratch_path(spark, "corpus")
     storage, docs = Storage(spark, output), read_table(spark, sf_dir, "documents")
+    inputs = "".join(_describe_files(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    if not storage.exists(marker := f"{output}/inputs.txt"):
+        storage.create_text(marker, inputs)
+    elif storage.read_text(marker) != inputs:
+        raise FileExistsError(f"{output} holds the stages of other input files; name a new folder")
     for name, stage in STAGES:
+        stage = partial(stage, output=output) if stage is write_tokens else stage
         finished, draft = f"{output}/{name}", f"{output}/draft-{uuid.uuid4().hex}"
         if not storage.exists(finished):
             stage(spark, docs, sf_dir).write.parquet(draft)
@@ -76,6 +86,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _describe_files(spark: SparkSession, sf_dir: str, name: str) -> str:
+    """A line that changes with the name, size or time of any of a table's files that has rows."""
+    table = read_table(spark, sf_dir, name)
+    file = table.metadataColumn("_metadata")
+    version = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    versions = table.select(version.alias("version")).distinct()
+    count, digest = versions.agg(F.count("*"), F.hex(F.bit_xor("version"))).first()
+    return f"{name}: {count} files, digest {digest}\n"
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
