@@ -51,9 +51,21 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     mixed = spark.read.parquet(f"{output}/source_mixing")
     sources = Counter(source for (source,) in tuples(mixed, "source"))
     assert sources[None] == 3 and abs(sources["y"] - 2 * sources["x"]) <= 2
+    assert index.first()["folder"].startswith(f"{output}/tokens-")
     stored = read_documents(spark, index.first()["folder"])
     assert tuples(stored, "doc_id") == tuples(index, "doc_id") == tuples(mixed, "doc_id")
 
 
+@pytest.mark.parametrize("table", ["documents", "benchmark"])
+def test_stages_of_other_input_are_not_resumed(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    data_dir, output = write_tables(spark, tmp_path, [(1, "a", "aa", "x")]), f"{tmp_path}/output"
+    assert corpus_pipeline.run(spark, data_dir, output).count() == 1
+    grown = f"{data_dir}/{table}.parquet"
+    spark.read.parquet(grown).write.mode("append").parquet(grown)
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.run(spark, data_dir, output)
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
