@@ -2,6 +2,9 @@
 
 Ids, amounts and dates stay, so references and totals hold. A well-formed email becomes a fixed
 well-formed one, so cleaning the erased raw rows keeps and rejects the same rows as before.
+
+Sources send records again, so the lake keeps the erased ids and erases what arrives under them
+later. A person who returns needs a new account.
 """
 
 from __future__ import annotations
@@ -10,11 +13,12 @@ import logging
 from collections.abc import Collection
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, ORDERS, PRODUCTS, Dataset
+from cartlake.datasets import CUSTOMERS, DATE, ORDERS, PRODUCTS, TEXT, Dataset, schema_of
 from cartlake.functions.dates import is_one_of
 from cartlake.functions.text import is_email, is_present
 from cartlake.operators.joins import union_all
@@ -28,26 +32,34 @@ from cartlake.plans.silver.rejects import quarantine_days, quarantine_table
 from cartlake.sources.daily import DailyTable, days_in
 from cartlake.sources.dated_files import DatedFiles
 from cartlake.sources.lake import Lake
+from cartlake.sources.progress import catching_up
 from cartlake.sources.storage import Storage
 from cartlake.workspace import concurrently, materialize
 
 PERSONAL_COLUMNS = ("customer_name", "email", "phone", "city", "state")
 ERASED_EMAIL = "erased@example.invalid"
 
+# Ids go into the plan as a filter. More than this many take a further pass over the lake.
+IDS_PER_PASS = 10_000
+
 log = logging.getLogger(__name__)
 
 
 def erased_values(rows: DataFrame, customer_ids: Collection[str]) -> dict[str, Column]:
     """What each personal column of `rows` holds once those customers are erased."""
     is_subject = F.col("customer_id").isin(*customer_ids)
-    stand_ins = {"email": F.when(is_email("email"), ERASED_EMAIL)}
     return {
-        name: F.when(is_subject, stand_ins.get(name)).otherwise(F.col(name))
-        for name in PERSONAL_COLUMNS
-        if name in rows.columns
+        name: F.when(is_subject, stand_in).otherwise(F.col(name))
+        for name, stand_in in _stand_ins(rows).items()
     }
 
 
+def requests_table(lake: Lake) -> DailyTable:
+    """Every `customer_id` whose erasure was asked for, with the day on which it first was."""
+    schema = schema_of(customer_id=TEXT, requested_on=DATE)
+    return lake.table("state/erased_customers", schema, "requested_on")
+
+
 def erase(lake: Lake, *customer_ids: str) -> dict[str, list[date]]:
     """Erase customers from the lake, and return by table path the days that were rewritten.
 
@@ -57,6 +69,7 @@ def erase(lake: Lake, *customer_ids: str) -> dict[str, list[date]]:
     """
     if not customer_ids:
         raise ValueError("Name at least one customer to erase")
+    _record_requests(lake, customer_ids)
 
     def erase_from(store: DailyTable | DatedFiles) -> list[date]:
         def erased(rows: DataFrame) -> DataFrame:
@@ -85,6 +98,33 @@ def erase(lake: Lake, *customer_ids: str) -> dict[str, list[date]]:
     return rewritten
 
 
+def erase_redelivered(lake: Lake, ids_per_pass: int = IDS_PER_PASS) -> int:
+    """Erase again the erased customers whose personal data came back, and return their number.
+
+    Only raw days that are new or have changed since the last call are searched.
+    """
+    requests = requests_table(lake)
+    if not requests.days():
+        return 0
+    customers, orders = lake.feed(CUSTOMERS), lake.feed(ORDERS)
+    with (
+        catching_up(lake, "erasure/customers", customers) as customer_days,
+        catching_up(lake, "erasure/orders", orders) as order_days,
+    ):
+        arrived = customers.read(customer_days), orders.read(order_days)
+        named = union_all(_personal(rows).select("customer_id") for rows in arrived).distinct()
+        subjects = materialize(named.join(requests.read(), "customer_id", "left_semi"))
+        for customer_ids in batched((key for (key,) in subjects.toLocalIterator()), ids_per_pass):
+            erase(lake, *customer_ids)
+        return subjects.count()
+
+
+def busiest_buyers(orders: DataFrame, count: int) -> list[str]:
+    """The ids with the most raw order rows, ties going to the least."""
+    buyers = orders.where(is_present("customer_id")).groupBy("customer_id").count()
+    return [key for key, _ in buyers.orderBy(F.desc("count"), "customer_id").take(count)]
+
+
 def erase_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and order rows of three layers, once the second busiest buyer is erased."""
     lake = Lake.scratch(spark, data_dir)
@@ -96,9 +136,7 @@ def erase_customer(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine_days(lake, dataset, feed.days(), stored_parents(lake, dataset))
 
     concurrently(spark, store, (CUSTOMERS, ORDERS))
-    orders = lake.feed(ORDERS).read()
-    buyers = orders.where(is_present("customer_id")).groupBy("customer_id").count()
-    subjects = [key for key, _ in buyers.orderBy(F.desc("count"), "customer_id").take(2)[1:]]
+    subjects = busiest_buyers(lake.feed(ORDERS).read(), 2)[1:]
     rewritten = erase(lake, *subjects) if subjects else {}
 
     def stored_rows(layer: str, dataset: Dataset, table: DailyTable) -> DataFrame:
@@ -120,6 +158,14 @@ def erase_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*identity, *PERSONAL_COLUMNS, *times, "day_rewritten")
 
 
+def _record_requests(lake: Lake, customer_ids: Collection[str]) -> None:
+    requests = requests_table(lake)
+    ids = F.explode(F.array_distinct(F.lit(list(customer_ids)))).alias("customer_id")
+    new = lake.spark.range(1).select(ids).join(requests.read(), "customer_id", "left_anti")
+    if not new.isEmpty():
+        requests.append(new.withColumn("requested_on", F.current_date()))
+
+
 def _personal_stores(lake: Lake) -> list[DailyTable | DatedFiles]:
     stores = [holding_table(lake), released_table(lake), dimension_table(lake, CUSTOMERS).log]
     for table in (master_table, sightings_table, history_table, current_table):
@@ -131,10 +177,20 @@ def _personal_stores(lake: Lake) -> list[DailyTable | DatedFiles]:
     return stores
 
 
+def _stand_ins(rows: DataFrame) -> dict[str, Column]:
+    stand_ins = dict.fromkeys(PERSONAL_COLUMNS, F.lit(None).cast("string"))
+    stand_ins["email"] = F.when(is_email("email"), ERASED_EMAIL)
+    return {name: value for name, value in stand_ins.items() if name in rows.columns}
+
+
+def _personal(rows: DataFrame) -> DataFrame:
+    """The rows that an erasure of their customer would change."""
+    stand_ins = _stand_ins(rows)
+    return rows.where(F.array(*stand_ins) != F.array(*stand_ins.values()))
+
+
 def _unerased(rows: DataFrame, customer_ids: Collection[str]) -> DataFrame:
-    values = erased_values(rows, customer_ids)
-    own = rows.where(F.col("customer_id").isin(*customer_ids))
-    return own.where(F.array(*values) != F.array(*values.values()))
+    return _personal(rows.where(F.col("customer_id").isin(*customer_ids)))
 
 
 def _leftovers_holding(table: DailyTable, customer_ids: Collection[str]) -> list[str]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import DATASETS, ORDERS, Dataset
 from cartlake.functions.draws import hash_inputs
 from cartlake.operators.joins import union_all
+from cartlake.plans.customers.erasure import erase_redelivered
 from cartlake.plans.incremental.customers import CUSTOMER_HISTORY, CUSTOMER_MASTER
 from cartlake.plans.incremental.orders import CURRENT_ORDERS, DAILY_SALES
 from cartlake.plans.silver.backfill import DAYS_PER_STEP, planned_steps
@@ -37,6 +38,8 @@ def refresh(lake: Lake, days_per_step: int = DAYS_PER_STEP) -> DataFrame:
     """Update Silver, the quarantine, held orders, the maintained tables and the buyer sketches.
 
     Returns the Silver rows that changed, with their `change_type` and old and new `created_at`.
+    Erased customers stay erased: the lake's own raw rows lose their data before anything is derived
+    from them, and what is derived from feeds that lie elsewhere loses it afterwards.
     """
 
     def clean_layers(lake: Lake) -> DataFrame:
@@ -46,7 +49,12 @@ def refresh(lake: Lake, days_per_step: int = DAYS_PER_STEP) -> DataFrame:
         return changes
 
     jobs = [clean_layers, update_buyer_sketches, *(table.update for table in MAINTAINED_TABLES)]
-    return concurrently(lake.spark, lambda job: job(lake), jobs)[0]
+    if lake.data_dir == lake.root:
+        erase_redelivered(lake)
+    changes = concurrently(lake.spark, lambda job: job(lake), jobs)[0]
+    if lake.data_dir != lake.root:
+        erase_redelivered(lake)
+    return changes
 
 
 def refresh_silver(lake: Lake, days_per_step: int = DAYS_PER_STEP) -> DataFrame:

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartlake.datasets import CUSTOMERS, ORDERS, PRODUCTS
-from cartlake.plans.customers.erasure import erase
+from cartlake.plans.customers.erasure import erase, erase_redelivered, requests_table
 from cartlake.plans.customers.golden import write_golden_records
 from cartlake.plans.gold.star import load_star
 from cartlake.plans.refresh import refresh
 from cartlake.plans.silver.jobs import stored_parents
 from cartlake.plans.silver.rules import clean
+from cartlake.sources.lake import Lake
 from tests.support import (
     assert_same_rows,
     at,
@@ -21,6 +22,7 @@ from tests.support import (
     row,
     stopping_after_write,
     stored_files,
+    tuples,
 )
 
 PLACE = {"customer_name": "Secret Name", "city": "Secretpur", "state": "Secret Pradesh"}
@@ -68,3 +70,28 @@ def test_an_imported_file_is_erased_and_what_a_stopped_job_left_is_named(spark,
         erase(lake, "me")
     assert files_with_secrets(lake) <= stored_files(f"{table.path}/_rewrite-stopped")
     assert table.read().count() == 1
+
+
+def test_only_erased_customers_are_erased_when_their_rows_come_again(lake):
+    land(lake, CUSTOMERS, row(CUSTOMERS, "me", **PLACE), row(CUSTOMERS, "c1"))
+    assert erase_redelivered(lake) == 0
+    erase(lake, "me", "me", "not yet here", "never here")
+    land(lake, CUSTOMERS, row(CUSTOMERS, "me", **PLACE), row(CUSTOMERS, "c2", at(1), city="Pune"))
+    land(lake, ORDERS, row(ORDERS, "o1", at(2), customer_id="not yet here", **PLACE))
+    untouched = stored_files(lake.bronze(CUSTOMERS).day_path(day(1)))
+
+    assert erase_redelivered(lake, ids_per_pass=1) == 2
+    assert not files_with_secrets(lake) and untouched < stored_files(lake.root)
+    assert tuples(lake.bronze(CUSTOMERS).read([day(1)]), "city") == [("Pune",)]
+    assert erase_redelivered(lake) == 0 and requests_table(lake).read().count() == 3
+
+
+@pytest.mark.parametrize("own_feeds", [True, False])
+def test_a_refresh_brings_no_erased_customer_back(spark, tmp_path, own_feeds):
+    source = Lake(spark, str(tmp_path / "source"))
+    lake = source if own_feeds else Lake(spark, str(tmp_path / "derived"), source.root)
+    erase(lake, "me")
+    land(source, CUSTOMERS, row(CUSTOMERS, "me", **PLACE, **CONTACTS))
+    refresh(lake)
+    assert tuples(lake.silver(CUSTOMERS).read(), "customer_id") == [("me",)]
+    assert not files_with_secrets(lake) and bool(files_with_secrets(source)) != own_feeds
