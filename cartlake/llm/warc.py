@@ -16,7 +16,6 @@ import gzip
 import io
 import string
 import uuid
-import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -44,11 +43,11 @@ from cartlake.llm.warc_format import (
     http_payload,
     parse_records,
 )
+from cartlake.llm.warc_recovery import read_archive
 from cartlake.operators.joins import lookup, salted_lookup
 from cartlake.workspace import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_GZIP_MAGIC = b"\x1f\x8b"
 _LONGS = range(-(1 << 63), 1 << 63)
 _STORED = (
     "record_id string, record_type string, url string, page_id long, original_id string, "
@@ -113,7 +112,7 @@ def read_records(archives: DataFrame) -> DataFrame:
     """The logical records in the files at `path`, with their segments put together again.
 
     Returns `record_id`, `record_type`, `url`, `page_id`, a revisit's `original_id`, a response's
-    `payload`, and the `problem` that kept a record or the rest of a file from being read.
+    `payload`, and the `problem` that kept a record or a stretch of a file from being read.
     """
     # Reading the files twice costs less than shuffling or storing the unsegmented majority.
     files = one_per_task(archives.select("path"))
@@ -147,7 +146,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     resolved = lookup(revisits, responses, "original_id", "left").withColumns(
         {name: F.col("original")[name] for name in columns}
         | {"refers_to": F.col("original.page_id")}
-        | {"problem": missing.otherwise(F.col("original.problem"))}
+        | {"problem": F.coalesce("problem", missing, "original.problem")}
     )
     others = records.where(F.isnull("original_id"))
     return others.unionByName(resolved.drop("original"), allowMissingColumns=True)
@@ -224,29 +223,23 @@ def _records(
 
 
 def _scan(paths: Iterator[tuple], segments: bool) -> Iterator[tuple]:
-    """Either the segments or the other records of each file, up to any damage in it."""
+    """Either the intact segments of each file, or its other records and its damage."""
     for (path,) in paths:
         with open_file(path) as file:
-            stream = io.BufferedReader(file, 1 << 20)
-            stream = gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
-            try:
-                for headers, block in parse_records(stream):
-                    is_segment = "warc-segment-number" in headers
-                    if is_segment and not _origin(headers):
-                        if not segments:
-                            yield _stored_row(headers, block, "the segment names no origin")
-                    elif is_segment == segments:
-                        yield _stored_row(headers, block)
-            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                if not segments:
-                    yield _stored_row({}, None, f"{path} is damaged: {error}")
+            for headers, block, damage in read_archive(io.BufferedReader(file, 1 << 20)):
+                is_segment = "warc-segment-number" in headers
+                problem = damage and f"{path} is damaged: {damage}"
+                if is_segment and not _origin(headers):
+                    problem = problem or "the segment names no origin"
+                if segments == (is_segment and not problem):
+                    yield _stored_row(headers, block, problem)
 
 
 def _origin(headers: dict[str, str]) -> str | None:
     return headers.get("warc-segment-origin-id") or headers.get("warc-record-id")
 
 
-def _stored_row(headers: dict[str, str], block: bytes | None, problem: str | None = None) -> tuple:
+def _stored_row(headers: dict[str, str], block: bytes | None, problem: str | None) -> tuple:
     def number(name: str) -> int | None:
         value = headers.get(name, "")
         is_number = value.removeprefix("-").isdecimal() and len(value) <= 20

@@ -36,6 +36,8 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         length = int(headers.get("content-length", -1))
         if length < 0 or len(block := _read(stream, length)) < length:
             raise ValueError("a record is cut off")
+        if stream.read(1).strip():
+            raise ValueError("a record doesn't end where it says")
         yield headers, block
 
 

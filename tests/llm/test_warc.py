@@ -1,6 +1,7 @@
 """Web archives as a round trip, and hand-made archives. All pages and damage are made up."""
 
 import gzip
+import io
 import random
 from collections import Counter
 from hashlib import sha1
@@ -19,6 +20,7 @@ from cartlake.llm.warc import (
     write_archives,
 )
 from cartlake.llm.warc_format import encode_chunks, format_record, http_head, http_payload
+from cartlake.llm.warc_recovery import read_archive
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import assert_matches_sql, frame, records, tuples
 
@@ -159,3 +161,34 @@ def test_segments_that_name_no_origin_are_not_gathered(spark, tmp_path):
     nameless = [format_record(headers, b"%d" % number) for number in range(50)]
     (tmp_path / "a.warc").write_bytes(b"".join(nameless))
     assert outcomes(spark, tmp_path) == {(None, "the segment names no origin"): 50}
+
+
+def test_any_changed_byte_costs_one_compressed_record_at_most():
+    blocks = [random.Random(n).randbytes(size) for n, size in enumerate([16_100, 300, 40_000, 0])]
+    first, second, *rest = (gzip.compress(format_record({}, block)) for block in blocks)
+    for place in range(len(second)):
+        changed = second[:place] + bytes([second[place] ^ 0x55]) + second[place + 1 :]
+        found = list(read_archive(io.BytesIO(b"".join([first, changed, *rest, bytes(20_000)]))))
+        intact = [record.block for record in found if not record.damage]
+        assert len(found) == 4 and intact in (blocks, blocks[:1] + blocks[2:])
+
+
+@given(st.lists(st.integers(0, 40_000)), st.booleans())
+def test_records_of_any_size_are_read_from_one_member_or_many(sizes, as_one):
+    blocks = [random.Random(size).randbytes(size // 2) + bytes(size) for size in sizes]
+    stored = [format_record({}, block) for block in blocks]
+    packed = b"".join(map(gzip.compress, [b"".join(stored)] if as_one else stored))
+    found = [record.damage or record.block for record in read_archive(io.BytesIO(packed))]
+    assert found == blocks
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_reading_goes_on_after_damage(spark, tmp_path, pack):
+    swallowing = b"WARC/1.1\r\nContent-Length: 25\r\n\r\nshort\r\n\r\n"
+    stored = [response("a"), b"noise\r\n", b"more noise", response("b"), swallowing, response("c")]
+    (tmp_path / "a.warc").write_bytes(b"".join(map(pack, stored)))
+    assert outcomes(spark, tmp_path) == {
+        **{(name, b"hello, archives"): 1 for name in "abc"},
+        (None, "a record doesn't start with a WARC version"): 1,
+        (None, "a record doesn't end where it says"): 1,
+    }
