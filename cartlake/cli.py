@@ -8,6 +8,7 @@ import os
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Dataset
 from cartlake.plans.bronze import jobs as bronze
@@ -17,7 +18,9 @@ from cartlake.plans.customers.erasure import erase
 from cartlake.plans.customers.golden import write_golden_records
 from cartlake.plans.day import run_day, seed_history
 from cartlake.plans.finance.accounts import write_order_fact
-from cartlake.plans.gold.star import update_star
+from cartlake.plans.gold.star import DIMENSIONS, FACTS, dimension_table, fact_table, update_star
+from cartlake.plans.incremental.customers import history_table, master_table, sightings_table
+from cartlake.plans.incremental.orders import current_table
 from cartlake.plans.models import forecast, recommendations, risks, segments
 from cartlake.plans.refresh import MAINTAINED_TABLES, refresh
 from cartlake.plans.silver.backfill import DAYS_PER_STEP, backfill
@@ -63,6 +66,19 @@ STREAMS = {
     "shopping_sessions": sessions.start_sessions,
 }
 
+KEYED_TABLES = (
+    master_table,
+    sightings_table,
+    history_table,
+    current_table,
+    *(partial(dimension_table, dataset=dataset) for dataset in DIMENSIONS),
+    *(partial(fact_table, dataset=dataset) for dataset in FACTS),
+    layers.catalog_table,
+    payments.alerts_table,
+    payments.matches_table,
+    sessions.sessions_table,
+)
+
 Options = argparse.Namespace
 
 
@@ -154,9 +170,12 @@ def mask_command(lake: Lake, options: Options) -> None:
 
 
 def compact_command(lake: Lake, options: Options) -> None:
-    """Merge the small files of fragmented raw days."""
+    """Merge the small files of fragmented raw days, and if asked those of the keyed tables."""
     for dataset in _chosen(options):
         print(f"{dataset.name}: {len(compact(lake.bronze(dataset).partitions))} days compacted")
+    for table in (open_table(lake) for open_table in KEYED_TABLES if options.keyed):
+        if table.days():
+            print(f"{table.path}: {len(table.compact())} days compacted")
 
 
 def ingest_command(lake: Lake, options: Options) -> None:
@@ -264,7 +283,8 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("folder")
     export.add_argument("--as-folders", action="store_true", help="for days too large for one file")
     add(mask_command).add_argument("target")
-    add(compact_command, "datasets")
+    compaction = add(compact_command, "datasets")
+    compaction.add_argument("--keyed", action="store_true", help="also drop superseded rows")
     add(ingest_command, "dataset", "inbox")
     add(stream_command, "inbox").add_argument("name", choices=STREAMS)
     add(build_command).add_argument("name", choices=BUILDS)

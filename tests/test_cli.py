@@ -4,9 +4,10 @@ import pytest
 
 from cartlake import cli
 from cartlake.datasets import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
+from cartlake.plans.incremental.orders import current_table
 from cartlake.sources.lake import Lake
 from cartlake.streaming.layers import catalog_table
-from tests.support import assert_same_rows, deliver, row, tuples
+from tests.support import assert_same_rows, at, deliver, land, row, tuples
 
 
 @pytest.fixture
@@ -64,5 +65,20 @@ def test_streams_take_in_what_has_arrived_and_end(lake, run, tmp_path):
     assert tuples(catalog_table(lake).read(), "product_id") == [("p1",)]
 
 
+def test_a_compacted_keyed_table_reads_the_same_as_plain_files(spark, lake, run):
+    for number, status in enumerate(["Placed", "Shipped"]):
+        land(lake, ORDERS, row(ORDERS, "o1", at(number), order_status=status))
+        run("update current_orders")
+    table = current_table(lake)
+    assert spark.read.parquet(table.path).count() == 3
+    assert run("compact --keyed").endswith("current/orders: 1 days compacted\n")
+    for rows in (table.read(), spark.read.parquet(table.path)):
+        assert tuples(rows, "order_id", "order_status") == [("o1", "Shipped")]
+    assert run("compact --keyed").endswith("current/orders: 0 days compacted\n")
+    land(lake, ORDERS, row(ORDERS, "o1", at(2), order_status="Delivered"))
+    assert run("update current_orders") == "0 inserted, 1 updated, 0 deleted\n"
+    assert tuples(table.read(), "order_status") == [("Delivered",)]
+
+
 def test_a_missing_input_ends_with_a_message(run):
     assert "bronze/customers has no daily partition" in run("generate orders", status=1)
