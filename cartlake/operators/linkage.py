@@ -5,8 +5,11 @@ agreement is for a match than by chance. That chance is measured for the very va
 different entities hold it, or a spelling one edit away. So a placeholder that many people give
 counts for nothing, while a value that one person gives thousands of times loses none of its weight.
 
-Records that agree exactly are compared with the least of them rather than in pairs, and near
-agreement is sought among different spellings, so the work grows in proportion to the records.
+A pattern says which fields are the same and which are near. Records with equal values in those
+fields can stand in for each other, as agreeing on a further field never lowers a score. So under
+each pattern a record is compared only with the least holder of each combination of values that fits
+its own. That gives the same entities, and every record the same best score, as scoring all pairs,
+with work that grows with the records and their neighbouring spellings.
 """
 
 from __future__ import annotations
@@ -14,12 +17,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.graphs import star_edges
 from cartlake.operators.joins import lookup
 from cartlake.operators.similarity import neighbouring_spellings
 from cartlake.workspace import materialize
@@ -27,6 +29,8 @@ from cartlake.workspace import materialize
 # Before any evidence, a record is expected to have this many duplicates among all the others.
 DUPLICATES_PER_RECORD = 0.2
 
+_DIFFERENT, _SAME, _NEAR = range(3)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -34,8 +38,7 @@ class Field:
 
     Different values of `owner` count as different entities. `strangers` is how many entities are
     expected to hold a value by chance when no others are seen to. Those seen count to the power of
-    `crowding`, which is above 1 where a shared value is probably nobody's own. Near spellings are
-    sought among the records that share one of the columns `within`.
+    `crowding`, which is above 1 where a shared value is probably nobody's own.
     """
 
     name: str
@@ -43,7 +46,6 @@ class Field:
     strangers: float
     same: float
     near: float = 0.0
-    within: tuple[str, ...] = ()
     crowding: float = 1.0
 
 
@@ -60,78 +62,110 @@ def link_records(
     agree on the others without being the same. A null agrees with nothing.
     """
     size = max(records.count(), 1)
-    profiles = materialize(_with_frequencies(records, key, fields))
-    pairs = _exact_candidates(records, key, fields, identifying)
-    pairs = pairs.union(_near_candidates(records, key, fields)).distinct()
-    pairs = lookup(pairs, profiles.select(key, F.struct("*").alias("one")), key)
-    pairs = lookup(pairs, profiles.select(key, F.struct("*")).toDF("anchor", "other"), "anchor")
-
-    odds = math.prod(_weight(field, size) for field in fields) * DUPLICATES_PER_RECORD / size
-    agreeing = F.array(*(F.when(_is_same(f) | _is_near(f), f.name) for f in fields))
-    missing = (F.size(F.array_except(F.lit(sorted(needed)), agreeing)) for needed in identifying)
-    possible = pairs.where(F.array_min(F.array(*missing)) == 0)
-    scored = possible.select(key, "anchor", (odds / (1 + odds)).alias("probability"))
+    held = _held_values(records, key, fields)
+    values = held.dropna().groupBy("field", "value").agg(F.count_distinct("owner").alias("owners"))
+    values = materialize(values)
+    neighbours = materialize(_neighbours(values, fields))
+    profiles = materialize(records.join(_frequencies(held, values, neighbours, key, fields), key))
+    ones, others = (profiles.select(key, F.struct("*").alias(end)) for end in ("one", "other"))
+    probability = _probability(fields, size)
+
+    # A partner can only make a near spelling commoner, so no pair with just this pattern scores
+    # more than either of its records does against itself.
+    patterns = _with_patterns(ones, fields, identifying).withColumn("other", F.col("one"))
+    pairs = _candidates(patterns.where(probability >= threshold), neighbours, key, fields)
+    pairs = lookup(lookup(pairs, ones, key), others.withColumnRenamed(key, "anchor"), "anchor")
+    compared = pairs.withColumns({_outcome(field): _compare(field) for field in fields})
+    scored = compared.select(key, "anchor", probability.alias("probability"))
     return scored.where(F.col("probability") >= threshold)
 
 
-def _with_frequencies(records: DataFrame, key: str, fields: Sequence[Field]) -> DataFrame:
-    """Add for each field the entities that hold the record's value, and those near it."""
+def _held_values(records: DataFrame, key: str, fields: Sequence[Field]) -> DataFrame:
     entries = (
         F.struct(F.lit(f.name).alias("field"), F.col(f.name).alias("value"), F.xxhash64(f.owner))
         for f in fields
     )
-    held = records.select(key, F.inline(F.array(*entries))).toDF(key, "field", "value", "owner")
-    values = held.dropna().groupBy("field", "value").agg(F.count_distinct("owner").alias("owners"))
-    values = materialize(values)
+    return records.select(key, F.inline(F.array(*entries))).toDF(key, "field", "value", "owner")
+
+
+def _neighbours(values: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Each `value` of a `field` with every `neighbour` one edit away, and that one's `owners`."""
     fuzzy = values.where(F.col("field").isin([field.name for field in fields if field.near]))
-    nearby = neighbouring_spellings(fuzzy, "value", ["field"]).groupBy("one.field", "one.value")
-    nearby = nearby.agg(F.sum("other.owners").alias("nearby"))
+    return neighbouring_spellings(fuzzy, "value", ["field"]).select(
+        "one.field", "one.value", F.col("other.value").alias("neighbour"), "other.owners"
+    )
+
+
+def _frequencies(
+    held: DataFrame, values: DataFrame, neighbours: DataFrame, key: str, fields: Sequence[Field]
+) -> DataFrame:
+    """For each record and field, the entities that hold its value, and those near it."""
+    nearby = neighbours.groupBy("field", "value").agg(F.sum("owners").alias("nearby"))
     values = values.join(nearby, ["field", "value"], "left")
     counts = (
         F.max(F.when(F.col("field") == field.name, F.col(count))).alias(f"{field.name}_{count}")
         for field in fields
         for count in ("owners", "nearby")
     )
-    return records.join(lookup(held, values, ["field", "value"]).groupBy(key).agg(*counts), key)
+    return lookup(held, values, ["field", "value"]).groupBy(key).agg(*counts)
 
 
-def _exact_candidates(
-    records: DataFrame, key: str, fields: Sequence[Field], identifying: Sequence[set[str]]
+def _with_patterns(
+    records: DataFrame, fields: Sequence[Field], identifying: Sequence[set[str]]
 ) -> DataFrame:
-    """For each set of fields that can identify, every record with the least that agrees on them."""
-    names = [field.name for field in fields]
-    subsets = (subset for size in range(len(names)) for subset in combinations(names, size + 1))
-    # `concat` is null if any field is.
-    joined = [
-        F.concat(*(F.concat(name, F.lit("\0")) for name in subset))
-        for subset in subsets
-        if any(needed <= set(subset) for needed in identifying)
-    ]
-    holders = records.select(key, F.posexplode(F.array(*joined)).alias("subset", "values"))
-    return star_edges(holders.dropna(), key, ["subset", "values"]).select(key, "anchor")
-
-
-def _near_candidates(records: DataFrame, key: str, fields: Sequence[Field]) -> DataFrame:
-    """The least records of two spellings that are one edit apart and share another value."""
-    entries = [
-        F.array(F.lit(f"{field.name} within {shared}"), shared, field.name)
-        for field in fields
-        for shared in field.within
-    ]
-    listed = records.select(key, F.explode(F.array(*entries).cast("array<array<string>>")))
-    parts = (F.col("col")[n].alias(name) for n, name in enumerate(["search", "shared", "value"]))
-    spellings = listed.groupBy(*parts).agg(F.min(key).alias("least"))
-    pairs = neighbouring_spellings(spellings, "value", ["search", "shared"])
-    return pairs.where("one.least > other.least").select("one.least", "other.least")
-
-
-def _is_same(field: Field) -> Column:
-    return F.col("one")[field.name] == F.col("other")[field.name]
-
-
-def _is_near(field: Field) -> Column:
-    distance = F.levenshtein(F.col("one")[field.name], F.col("other")[field.name], 1)
-    return F.lit(bool(field.near)) & (distance == 1)
+    """Repeat each record for every identifying pattern of outcomes that its values allow."""
+    choices = ((_DIFFERENT, _SAME, _NEAR) if f.near else (_DIFFERENT, _SAME) for f in fields)
+    patterns = []
+    for outcomes in product(*choices):
+        pattern = dict(zip(fields, outcomes))
+        agreeing = {field.name for field in fields if pattern[field] != _DIFFERENT}
+        if any(needed <= agreeing for needed in identifying):
+            patterns.append(F.struct(*(F.lit(pattern[f]).alias(_outcome(f)) for f in fields)))
+    records = records.select("*", F.inline(F.array(*patterns)))
+    for field in fields:
+        outcome, one = F.col(_outcome(field)), F.col("one")
+        records = records.where((outcome != _SAME) | one[field.name].isNotNull())
+        records = records.where((outcome != _NEAR) | one[f"{field.name}_nearby"].isNotNull())
+    return records
+
+
+def _candidates(
+    patterns: DataFrame, neighbours: DataFrame, key: str, fields: Sequence[Field]
+) -> DataFrame:
+    """Under each pattern, pair a record with the least holder of every combination that fits it."""
+    outcomes = [_outcome(field) for field in fields]
+    combination = [*outcomes, *(field.name for field in fields)]
+    used = (F.when(F.col(_outcome(f)) != _DIFFERENT, F.col("one")[f.name]) for f in fields)
+    holders = patterns.select(key, *outcomes, *(value.otherwise("") for value in used))
+    holders = holders.toDF(key, *combination)
+    anchors = holders.groupBy(*combination).agg(F.min(key).alias("anchor"), F.count("*").alias("n"))
+    anchors = anchors.where((F.col("n") > 1) | F.array_contains(F.array(*outcomes), _NEAR))
+    # An anchor is respelled in each near field, so that equality finds the records that it fits.
+    for field in (field for field in fields if field.near):
+        spellings = neighbours.where(F.col("field") == field.name)
+        on = [field.name, _outcome(field)]
+        spellings = spellings.select("value", F.lit(_NEAR), "neighbour").toDF(*on, "neighbour")
+        anchors = lookup(anchors, spellings, on, "left")
+        anchors = anchors.withColumn(field.name, F.coalesce("neighbour", field.name))
+        anchors = anchors.drop("neighbour")
+    pairs = lookup(holders, anchors, combination).where(F.col(key) != F.col("anchor"))
+    ends = F.greatest(key, "anchor").alias(key), F.least(key, "anchor").alias("anchor")
+    return pairs.select(*ends).distinct()
+
+
+def _outcome(field: Field) -> str:
+    return f"{field.name}_outcome"
+
+
+def _compare(field: Field) -> Column:
+    one, other = F.col("one")[field.name], F.col("other")[field.name]
+    is_near = F.lit(bool(field.near)) & (F.levenshtein(one, other, 1) == 1)
+    return F.when(one == other, _SAME).when(is_near, _NEAR).otherwise(_DIFFERENT)
+
+
+def _probability(fields: Sequence[Field], size: int) -> Column:
+    odds = math.prod(_weight(field, size) for field in fields) * DUPLICATES_PER_RECORD / size
+    return odds / (1 + odds)
 
 
 def _weight(field: Field, size: int) -> Column:
@@ -139,5 +173,6 @@ def _weight(field: Field, size: int) -> Column:
     others = F.greatest(F.col("one")[f"{field.name}_owners"] - 2, F.lit(0))
     nearby = F.greatest(*(F.col(end)[f"{field.name}_nearby"] for end in ("one", "other")))
     same = field.same * size / (field.strangers + others**field.crowding)
-    agreement = F.when(_is_same(field), same).when(_is_near(field), field.near * size / nearby)
+    outcome = F.col(_outcome(field))
+    agreement = F.when(outcome == _SAME, same).when(outcome == _NEAR, field.near * size / nearby)
     return F.greatest(agreement, F.lit(1 - field.same - field.near))

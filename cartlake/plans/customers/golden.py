@@ -27,9 +27,9 @@ ACCOUNTS_TABLE = "identity/accounts"
 PEOPLE_TABLE = "identity/people"
 
 FIELDS = (
-    Field("name", "contact", strangers=1, same=0.8, near=0.17, within=("place", "email", "phone")),
+    Field("name", "contact", strangers=1, same=0.8, near=0.17),
     Field("place", "name", strangers=1, same=0.8),
-    Field("email", "name", strangers=0.01, same=0.55, near=0.03, within=("name",), crowding=2),
+    Field("email", "name", strangers=0.01, same=0.55, near=0.03, crowding=2),
     Field("phone", "name", strangers=0.01, same=0.55, crowding=2),
 )
 
