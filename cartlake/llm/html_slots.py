@@ -48,18 +48,39 @@ def main_text(nodes: list[Node], template: Template) -> str:
         nodes = without(nodes, set(_trailing_records(nodes, headline, template)))
     sizes = text_sizes(nodes, template)
     slot = _main_slot(nodes[0], headline, sizes, template)
-    surplus = totals(nodes, (n.linked - _LINK_LIST_DENSITY * len(n.text) for n in nodes))
+    starts = {slot, headline, *_between(headline, slot)}
+    menu_blocks = _menu_blocks(nodes, slot, starts, template)
 
-    inside, blocks = {slot, headline, *_between(headline, slot)}, []
+    inside, blocks = set(starts), []
     for node in nodes[1:]:
-        if node.parent not in inside or (node.tag in _LISTS and surplus[node] > 0):
+        if node.parent not in inside:
             continue
         inside.add(node)
-        if node.text and not _is_boilerplate(node, slot, template):
+        if node.text and node not in menu_blocks and not _is_boilerplate(node, slot, template):
             blocks.append(node.text)
     return " ".join(blocks)
 
 
+def _menu_blocks(nodes: list[Node], slot: Node, starts: set[Node], template: Template) -> set[Node]:
+    """The texts of the lists and boxes below `starts` that are mostly links.
+
+    In an article that the page marks as such, links may be its own sources or titles. There only
+    the texts that recur in the host's template make a menu, and only they are part of it.
+    """
+    is_marked = any(map(_is_marked, lineage(slot)))
+    suspects = {node for node in nodes if node.text and (not is_marked or node.token in template)}
+    amounts = (n.linked * (n in suspects) - _LINK_LIST_DENSITY * len(n.text) for n in nodes)
+    surplus, in_menu = totals(nodes, amounts), dict.fromkeys(starts, False)
+    for node in nodes[1:]:
+        if node.parent in in_menu and node not in starts:
+            in_menu[node] = in_menu[node.parent] or (node.tag in _LISTS and surplus[node] > 0)
+    return set(filter(in_menu.get, suspects))
+
+
+def _is_marked(node: Node) -> bool:
+    return node.tag == "article" or node.kind is Kind.MAIN
+
+
 def _is_boilerplate(block: Node, slot: Node, template: Template) -> bool:
     """Whether a text comes with every use of the slot, or of the named element around it.
 
@@ -141,7 +162,7 @@ def _main_slot(root: Node, headline: Node | None, sizes: Totals, template: Templ
                 or share(part) - share(headline) >= _SHARE_UNDER_HEADLINE * share(slot)
             )
         ]
-        marked = [part for part in parts if part.tag == "article" or part.kind is Kind.MAIN]
+        marked = [part for part in parts if _is_marked(part)]
         large = [part for part in parts if share(part) > MAJORITY * share(slot)]
         if not (choice := headed or (marked if len(marked) == 1 else large)):
             break

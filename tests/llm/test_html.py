@@ -151,6 +151,30 @@ def test_parts_of_an_article_are_not_taken_for_comments(rest):
     assert main_text(parse(page), {}).split() == re.sub("<[^>]*>", " ", page).split()
 
 
+@pytest.mark.parametrize("opening", ["<article>", "<main><div>", "<div role=main>"])
+@pytest.mark.parametrize(
+    "links",
+    [
+        "<ul><li><a href=/1>first source</a><li><a href=/2>second source</a></ul>",
+        "<table><tr><td><a href=/1>a linked title</a><td>1999</table>",
+        "<section><h2>See</h2><div><a href=/1>the whole report</a></div></section>",
+    ],
+)
+def test_a_marked_article_keeps_its_lists_of_links(opening, links):
+    page = f"{opening}<h1>T</h1><p>a<p>b</p>{links}"
+    assert main_text(parse(page), {}).split() == re.sub("<[^>]*>", " ", page).split()
+
+
+def test_a_marked_article_loses_only_the_links_that_recur(spark):
+    layout = "<article><h1>{}</h1><p>{}<p>{}</p><div><ul><li><a href=/s>{}</a></ul>{}</div>"
+    menu = f"<ol><li><a href=/1>{prose(20, -2)}</a><li><a href=/2>{prose(20, -3)}</a></ol>"
+    articles = [[prose(10, 10 + 4 * n + part) for part in range(4)] for n in range(12)]
+    rows = [(n, "http://a/", layout.format(*articles[n], menu * (n % 2))) for n in range(12)]
+    pages = frame(spark, PAGES, rows)
+    found = extract_text(pages, deduce_templates(pages))
+    assert dict(tuples(found, "page_id", "text")) == dict(enumerate(map(" ".join, articles)))
+
+
 def test_a_class_whose_order_varies_is_no_template(spark):
     boxes = ["<dl><dt>One</dl>", "<pre>Two</pre>"]
     rows = [
