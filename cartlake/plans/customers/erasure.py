@@ -10,10 +10,8 @@ later. A person who returns needs a new account.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from datetime import date
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, DATE, ORDERS, PRODUCTS, TEXT, Dataset, schema_of
 from cartlake.functions.dates import is_one_of
 from cartlake.functions.text import is_email, is_present
-from cartlake.operators.joins import union_all
+from cartlake.operators.joins import lookup, union_all
 from cartlake.plans.customers.golden import ACCOUNTS_TABLE, PEOPLE_TABLE
 from cartlake.plans.gold.star import dimension_table
 from cartlake.plans.incremental.customers import history_table, master_table, sightings_table
@@ -39,21 +37,9 @@ from cartlake.workspace import concurrently, materialize
 PERSONAL_COLUMNS = ("customer_name", "email", "phone", "city", "state")
 ERASED_EMAIL = "erased@example.invalid"
 
-# Ids go into the plan as a filter. More than this many take a further pass over the lake.
-IDS_PER_PASS = 10_000
-
 log = logging.getLogger(__name__)
 
 
-def erased_values(rows: DataFrame, customer_ids: Collection[str]) -> dict[str, Column]:
-    """What each personal column of `rows` holds once those customers are erased."""
-    is_subject = F.col("customer_id").isin(*customer_ids)
-    return {
-        name: F.when(is_subject, stand_in).otherwise(F.col(name))
-        for name, stand_in in _stand_ins(rows).items()
-    }
-
-
 def requests_table(lake: Lake) -> DailyTable:
     """Every `customer_id` whose erasure was asked for, with the day on which it first was."""
     schema = schema_of(customer_id=TEXT, requested_on=DATE)
@@ -69,36 +55,13 @@ def erase(lake: Lake, *customer_ids: str) -> dict[str, list[date]]:
     """
     if not customer_ids:
         raise ValueError("Name at least one customer to erase")
-    _record_requests(lake, customer_ids)
-
-    def erase_from(store: DailyTable | DatedFiles) -> list[date]:
-        def erased(rows: DataFrame) -> DataFrame:
-            return rows.withColumns(erased_values(rows, customer_ids))
-
-        if isinstance(store, DailyTable):
-            store.recover()
-        if not store.days():
-            return []
-        days = days_in(_unerased(store.read(), customer_ids), store.day_column)
-        if isinstance(store, DatedFiles):
-            store.transform(days, erased)
-        elif days:
-            store.rewrite(erased(store.read(days)), days)
-        log.info("%s: %d days rewritten", store.path, len(days))
-        return days
-
-    stores, rewritten = _personal_stores(lake), {}
-    for store, days in zip(stores, concurrently(lake.spark, erase_from, stores)):
-        if days:
-            rewritten[store.path] = sorted({*rewritten.get(store.path, ()), *days})
-    _erase_golden_records(lake, customer_ids)
-    tables = (store for store in stores if isinstance(store, DailyTable))
-    if stale := [path for table in tables for path in _leftovers_holding(table, customer_ids)]:
-        raise FileExistsError(f"Remove these folders of stopped jobs to finish: {', '.join(stale)}")
-    return rewritten
+    ids = F.explode(F.array_distinct(F.lit(list(customer_ids)))).alias("customer_id")
+    subjects = materialize(lake.spark.range(1, numPartitions=1).select(ids))
+    _record_requests(lake, subjects)
+    return _erase_subjects(lake, subjects)
 
 
-def erase_redelivered(lake: Lake, ids_per_pass: int = IDS_PER_PASS) -> int:
+def erase_redelivered(lake: Lake) -> int:
     """Erase again the erased customers whose personal data came back, and return their number.
 
     Only raw days that are new or have changed since the last call are searched.
@@ -114,9 +77,9 @@ def erase_redelivered(lake: Lake, ids_per_pass: int = IDS_PER_PASS) -> int:
         arrived = customers.read(customer_days), orders.read(order_days)
         named = union_all(_personal(rows).select("customer_id") for rows in arrived).distinct()
         subjects = materialize(named.join(requests.read(), "customer_id", "left_semi"))
-        for customer_ids in batched((key for (key,) in subjects.toLocalIterator()), ids_per_pass):
-            erase(lake, *customer_ids)
-        return subjects.count()
+        if count := subjects.count():
+            _erase_subjects(lake, subjects)
+        return count
 
 
 def busiest_buyers(orders: DataFrame, count: int) -> list[str]:
@@ -158,10 +121,37 @@ def erase_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*identity, *PERSONAL_COLUMNS, *times, "day_rewritten")
 
 
-def _record_requests(lake: Lake, customer_ids: Collection[str]) -> None:
+def _erase_subjects(lake: Lake, subjects: DataFrame) -> dict[str, list[date]]:
+    """Erase any number of different `customer_id`s in one pass over the lake."""
+    erased = partial(_erased, subjects=subjects)
+
+    def erase_from(store: DailyTable | DatedFiles) -> list[date]:
+        if isinstance(store, DailyTable):
+            store.recover()
+        if not store.days():
+            return []
+        days = days_in(_unerased(store.read(), subjects), store.day_column)
+        if isinstance(store, DatedFiles):
+            store.transform(days, erased)
+        elif days:
+            store.rewrite(erased(store.read(days)), days)
+        log.info("%s: %d days rewritten", store.path, len(days))
+        return days
+
+    stores, rewritten = _personal_stores(lake), {}
+    for store, days in zip(stores, concurrently(lake.spark, erase_from, stores)):
+        if days:
+            rewritten[store.path] = sorted({*rewritten.get(store.path, ()), *days})
+    _erase_golden_records(lake, subjects)
+    tables = (store for store in stores if isinstance(store, DailyTable))
+    if stale := [path for table in tables for path in _leftovers_holding(table, subjects)]:
+        raise FileExistsError(f"Remove these folders of stopped jobs to finish: {', '.join(stale)}")
+    return rewritten
+
+
+def _record_requests(lake: Lake, subjects: DataFrame) -> None:
     requests = requests_table(lake)
-    ids = F.explode(F.array_distinct(F.lit(list(customer_ids)))).alias("customer_id")
-    new = lake.spark.range(1).select(ids).join(requests.read(), "customer_id", "left_anti")
+    new = subjects.join(requests.read(), "customer_id", "left_anti")
     if not new.isEmpty():
         requests.append(new.withColumn("requested_on", F.current_date()))
 
@@ -189,27 +179,34 @@ def _personal(rows: DataFrame) -> DataFrame:
     return rows.where(F.array(*stand_ins) != F.array(*stand_ins.values()))
 
 
-def _unerased(rows: DataFrame, customer_ids: Collection[str]) -> DataFrame:
-    return _personal(rows.where(F.col("customer_id").isin(*customer_ids)))
+def _erased(rows: DataFrame, subjects: DataFrame, key: str = "customer_id") -> DataFrame:
+    """All the rows, with stand-ins for the personal values of the subjects."""
+    marked = lookup(rows, subjects.withColumn("_is_subject", F.lit(True)), key, "left")
+    values = {
+        name: F.when(F.col("_is_subject"), stand_in).otherwise(F.col(name))
+        for name, stand_in in _stand_ins(rows).items()
+    }
+    return marked.withColumns(values).select(*rows.columns)
+
+
+def _unerased(rows: DataFrame, subjects: DataFrame, key: str = "customer_id") -> DataFrame:
+    return lookup(_personal(rows), subjects, key, "left_semi")
 
 
-def _leftovers_holding(table: DailyTable, customer_ids: Collection[str]) -> list[str]:
+def _leftovers_holding(table: DailyTable, subjects: DataFrame) -> list[str]:
     reader = table.spark.read.schema(table.schema)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     reader = reader.option("ignoreCorruptFiles", True)
     folders = ((path, reader.parquet(f"{path}/*")) for path in table.leftovers())
-    return [path for path, rows in folders if not _unerased(rows, customer_ids).isEmpty()]
+    return [path for path, rows in folders if not _unerased(rows, subjects).isEmpty()]
 
 
-def _erase_golden_records(lake: Lake, customer_ids: Collection[str]) -> None:
+def _erase_golden_records(lake: Lake, subjects: DataFrame) -> None:
     """A merged record may hold values of any of the person's accounts, so it is erased whole."""
     if not Storage(lake.spark, lake.root).exists(f"{lake.path(PEOPLE_TABLE)}/_SUCCESS"):
         return
     accounts = lake.spark.read.parquet(lake.path(ACCOUNTS_TABLE))
-    owners = accounts.where(F.col("customer_id").isin(*customer_ids)).select("person_id")
-    person_ids = [person for (person,) in owners.collect()]
+    owners = lookup(accounts, subjects, "customer_id", "left_semi").select("person_id").distinct()
     people = lake.spark.read.parquet(lake.path(PEOPLE_TABLE))
-    people = people.withColumn("customer_id", F.col("person_id"))
-    if not _unerased(people, person_ids).isEmpty():
-        erased = people.withColumns(erased_values(people, person_ids)).drop("customer_id")
-        lake.save(PEOPLE_TABLE, materialize(erased))
+    if not _unerased(people, owners, "person_id").isEmpty():
+        lake.save(PEOPLE_TABLE, materialize(_erased(people, owners, "person_id")))

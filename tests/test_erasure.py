@@ -1,17 +1,19 @@
 """Erasure, judged by what any file of the lake still holds. The person is made up."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from cartlake.datasets import CUSTOMERS, ORDERS, PRODUCTS
 from cartlake.plans.customers.erasure import erase, erase_redelivered, requests_table
-from cartlake.plans.customers.golden import write_golden_records
+from cartlake.plans.customers.golden import ACCOUNTS_TABLE, PEOPLE_TABLE, write_golden_records
 from cartlake.plans.gold.star import load_star
 from cartlake.plans.refresh import refresh
 from cartlake.plans.silver.jobs import stored_parents
 from cartlake.plans.silver.rules import clean
+from cartlake.sources.daily import DailyTable
 from cartlake.sources.lake import Lake
 from tests.support import (
     assert_same_rows,
@@ -80,12 +82,30 @@ def test_only_erased_customers_are_erased_when_their_rows_come_again(lake):
     land(lake, ORDERS, row(ORDERS, "o1", at(2), customer_id="not yet here", **PLACE))
     untouched = stored_files(lake.bronze(CUSTOMERS).day_path(day(1)))
 
-    assert erase_redelivered(lake, ids_per_pass=1) == 2
+    assert erase_redelivered(lake) == 2
     assert not files_with_secrets(lake) and untouched < stored_files(lake.root)
     assert tuples(lake.bronze(CUSTOMERS).read([day(1)]), "city") == [("Pune",)]
     assert erase_redelivered(lake) == 0 and requests_table(lake).read().count() == 3
 
 
+def test_a_day_is_rewritten_once_however_many_erased_customers_come_again(spark, lake, many_tasks):
+    ids, requests = [f"c{n}" for n in range(10_001)], requests_table(lake)
+    requests.append(frame(spark, requests.schema.toDDL(), [(key, day(0)) for key in ids]))
+    land(lake, CUSTOMERS, *(row(CUSTOMERS, key, **PLACE) for key in ids), row(CUSTOMERS, None))
+    accounts = [(key, "c0") for key in ids] + [("other", "other")]
+    lake.save(ACCOUNTS_TABLE, frame(spark, "customer_id string, person_id string", accounts))
+    people = [("c0", "Secretpur"), ("other", "Pune")]
+    lake.save(PEOPLE_TABLE, frame(spark, "person_id string, city string", people))
+
+    with mock.patch.object(DailyTable, "rewrite", autospec=True, side_effect=DailyTable.rewrite):
+        assert erase_redelivered(lake) == len(ids)
+        assert DailyTable.rewrite.call_count == 1
+    assert not files_with_secrets(lake)
+    stored = lake.bronze(CUSTOMERS).read().select("customer_id", "city")
+    assert_same_rows(stored, [(None, "Pune"), *((key, None) for key in ids)])
+    assert tuples(spark.read.parquet(lake.path(PEOPLE_TABLE))) == [("c0", None), ("other", "Pune")]
+
+
 @pytest.mark.parametrize("own_feeds", [True, False])
 def test_a_refresh_brings_no_erased_customer_back(spark, tmp_path, own_feeds):
     source = Lake(spark, str(tmp_path / "source"))
