@@ -2,6 +2,9 @@
 
 Each id sets two bits in each of the four words of one block (Putze et al., "Cache-, Hash- and
 Space-Efficient Bloom Filters", 2007). At 16 bits per id, about one unknown id in 750 passes.
+
+A sieve is such a filter of bounded size, which is broadcast to set aside the rows that an exact
+step has to shuffle. The fuller it is, the more rows it catches needlessly, but it never misses one.
 """
 
 from __future__ import annotations
@@ -17,6 +20,9 @@ from cartlake.operators.joins import lookup
 
 IDS_PER_BLOCK = 16
 
+# 8 MB of bits. With four million hashes in them, under 1% of other rows are caught.
+SIEVE_WORDS = 1 << 20
+
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
@@ -39,6 +45,34 @@ def certainly_absent(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
     return probed.where(~reduce(operator.and_, bits_set)).select(*rows.columns)
 
 
+def sieve_of(hashes: DataFrame) -> DataFrame:
+    """The sieve that catches the values of a single column of 64-bit hashes."""
+    words = hashes.toDF("_hash").groupBy(_word_number().alias("_word_number"))
+    return words.agg(F.bit_or(_sieve_bits()).alias("_word"))
+
+
+def sift(
+    rows: DataFrame, sieve: DataFrame, *hashes: Column, also: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows for which any of `hashes` may be in the sieve or `also` is true, and the others."""
+    marked = rows.withColumn("_caught", F.lit(False) if also is None else also.eqNullSafe(True))
+    bits = _sieve_bits()
+    is_caught = F.col("_caught") | F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    for value in hashes:
+        probes = marked.withColumn("_hash", value).withColumn("_word_number", _word_number())
+        probed = probes.join(F.broadcast(sieve), "_word_number", "left")
+        marked = probed.select(*rows.columns, is_caught.alias("_caught"))
+    return marked.where("_caught").drop("_caught"), marked.where("NOT _caught").drop("_caught")
+
+
+def _word_number() -> Column:
+    return F.pmod(F.shiftright("_hash", 24), SIEVE_WORDS)
+
+
+def _sieve_bits() -> Column:
+    return F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {6 * n}) & 63))" for n in range(4)))
+
+
 def _block(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), blocks)
 

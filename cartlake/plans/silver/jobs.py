@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Dataset
 from cartlake.operators.joins import lookup, union_all
-from cartlake.plans.silver.rules import RULES, Parents, clean
+from cartlake.plans.silver.rules import RULES, Parents, clean_screened
 from cartlake.plans.silver.run_log import CleanedDay, RunLog
-from cartlake.sources.daily import MissingPartitionError, days_in
+from cartlake.sources.daily import FlatTable, MissingPartitionError, as_they_lie, days_in
 from cartlake.sources.lake import Lake
 from cartlake.workspace import concurrently
 
@@ -43,10 +43,12 @@ def clean_days(
     feed, silver = lake.feed(dataset), lake.silver(dataset)
     days = feed.require(days)
     parents = stored_parents(lake, dataset, through=days[-1])
-    kept = clean(feed.read(days), dataset, lake.vocabulary, parents)
+    # Only an export mixes days in its files.
+    by_day = not isinstance(feed, FlatTable)
+    kept = clean_screened(feed.read(days), dataset, lake.vocabulary, parents, by_day)
     if dataset in RULES[ORDERS].parents:
         _reopen_order_days(lake, dataset, days, kept)
-    silver.replace(kept, days)
+    silver.replace(kept, days, as_they_lie if by_day else None)
 
     before, after = (dict(table.row_counts(days).collect()) for table in (feed, silver))
     cleaned = [CleanedDay(dataset.name, day, before.get(day, 0), after.get(day, 0)) for day in days]

@@ -22,6 +22,7 @@ from cartlake.plans.silver.rules import (
     has_valid_values,
     known_on,
     orphan_reason,
+    screen,
     standardize,
     with_known_days,
 )
@@ -59,7 +60,8 @@ def hold_and_release(lake: Lake, parents: Parents, days: Collection[date] | None
     days = feed.require(days) if days is None or days else []
     earlier = holding.read().unionByName(released.read()).drop(*_KNOWN_DAYS).dropDuplicates(_KEYS)
     earlier = earlier.withColumn("_was_held", F.lit(True))
-    valid = first_of_day(feed.read(days), ORDERS).where(has_valid_values(ORDERS))
+    doubtful = screen(feed.read(days), ORDERS, parents, watched=earlier).doubtful
+    valid = first_of_day(doubtful, ORDERS).where(has_valid_values(ORDERS))
     candidates = (
         standardize(valid, ORDERS, lake.vocabulary)
         .join(earlier.select(*_KEYS, "_was_held"), _KEYS, "left")

@@ -23,6 +23,7 @@ from cartlake.plans.silver.rules import (
     content_reason,
     first_of_day,
     has_valid_values,
+    screen,
     with_known_days,
 )
 from cartlake.sources.daily import DailyTable
@@ -30,7 +31,9 @@ from cartlake.sources.lake import Lake
 from cartlake.workspace import concurrently
 
 
-def tag_rejects(raw: DataFrame, dataset: Dataset, parents: Parents = NO_PARENTS) -> DataFrame:
+def tag_rejects(
+    raw: DataFrame, dataset: Dataset, parents: Parents = NO_PARENTS, sieve: DataFrame | None = None
+) -> DataFrame:
     """Every raw row, unchanged, with its `reject_reason`; null for the rows that cleaning keeps."""
     flagged = flag_repeats(raw, [dataset.key, "partition_date"], "_is_repeat")
     reason = (
@@ -38,7 +41,7 @@ def tag_rejects(raw: DataFrame, dataset: Dataset, parents: Parents = NO_PARENTS)
         .when(F.col("_is_repeat"), DUPLICATE_KEY)
         .otherwise(content_reason(dataset))
     )
-    judged = with_known_days(flagged, dataset, parents, partial(salted_lookup, raw=raw))
+    judged = with_known_days(flagged, dataset, parents, partial(salted_lookup, raw=raw), sieve)
     return judged.select(*raw.columns, reason.alias("reject_reason"))
 
 
@@ -91,7 +94,9 @@ def quarantine_days(
     """
     feed = lake.feed(dataset)
     days = feed.require(days)
-    tagged = tag_rejects(feed.read(days), dataset, parents or parents_from_feeds(lake, dataset))
+    parents = parents or parents_from_feeds(lake, dataset)
+    doubtful, _, sieve = screen(feed.read(days), dataset, parents)
+    tagged = tag_rejects(doubtful, dataset, parents, sieve)
     quarantine_table(lake, dataset).replace(tagged.dropna(subset="reject_reason"), days)
 
 

@@ -15,6 +15,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, MONEY_TYPES, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Dataset
 from cartlake.functions.money import money
 from cartlake.functions.text import is_email, is_present, squish, title_case
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, union_all
+from cartlake.operators.membership import sieve_of, sift
 from cartlake.operators.records import earliest
 from cartlake.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+from cartlake.workspace import materialize
 
 NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
@@ -100,13 +103,30 @@ def known_on(parent: Dataset) -> str:
     return f"{parent.record}_known_on"
 
 
-def with_known_days(
-    rows: DataFrame, dataset: Dataset, parents: Parents, join: Callable[..., DataFrame] = lookup
-) -> DataFrame:
-    """Add the first day on which each of a row's parents is in the clean layer, or null."""
+def _needed(dataset: Dataset, parents: Parents) -> tuple[Dataset, ...]:
     for parent in RULES[dataset].parents:
         if parent not in parents:
             raise ValueError(f"Cleaning {dataset.name} needs the clean {parent.name}")
+    return RULES[dataset].parents
+
+
+def with_known_days(
+    rows: DataFrame,
+    dataset: Dataset,
+    parents: Parents,
+    join: Callable[..., DataFrame] = lookup,
+    sieve: DataFrame | None = None,
+) -> DataFrame:
+    """Add the first day on which each of a row's parents is in the clean layer, or null.
+
+    Rows whose references the `sieve` of a `screen` clears aren't joined, and get their own day.
+    """
+    needed = _needed(dataset, parents)
+    if needed and sieve is not None:
+        suspect, cleared = sift(rows, sieve, *(F.xxhash64(parent.key) for parent in needed))
+        in_time = cleared.withColumns(dict.fromkeys(map(known_on, needed), F.col("partition_date")))
+        return with_known_days(suspect, dataset, parents, join).unionByName(in_time)
+    for parent in needed:
         first_day = F.min("partition_date").alias(known_on(parent))
         rows = join(rows, parents[parent].groupBy(parent.key).agg(first_day), parent.key, "left")
     return rows
@@ -144,3 +164,56 @@ def clean(
 ) -> DataFrame:
     """The rows that pass the feed's rules, standardised. Cleaning them again changes nothing."""
     return clean_unique(first_of_day(raw, dataset), dataset, vocabulary, parents)
+
+
+class Screened(NamedTuple):
+    """Raw rows in two parts, and the sieve of the repeated ids and the suspect references."""
+
+    doubtful: DataFrame
+    sound: DataFrame
+    sieve: DataFrame
+
+
+def screen(
+    raw: DataFrame, dataset: Dataset, parents: Parents, watched: DataFrame | None = None
+) -> Screened:
+    """Split raw rows into those that a rule may reject and those that certainly pass all rules.
+
+    The rows of one id and day stay together, and are doubtful if that pair is among `watched`.
+    This runs a job that shuffles only hashes and references, never whole rows.
+    """
+    own = F.xxhash64(dataset.key, "partition_date")
+    suspects = [raw.groupBy(own.alias("hash")).count().where("count > 1").drop("count")]
+    if watched is not None:
+        suspects.append(watched.select(own.alias("hash")))
+    references = {parent: F.xxhash64(parent.key) for parent in _needed(dataset, parents)}
+    for parent, reference in references.items():
+        early = _used_before_known(raw, parents[parent], parent.key)
+        suspects.append(early.select(reference.alias("hash")))
+    sieve = materialize(sieve_of(union_all(suspects)))
+    is_faulty = ~(is_present(dataset.key) & has_valid_values(dataset)).eqNullSafe(True)
+    return Screened(*sift(raw, sieve, own, *references.values(), also=is_faulty), sieve)
+
+
+def _used_before_known(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    day = F.col("partition_date")
+    known = parent.dropna(subset=key).select(key, day.alias("known"))
+    sightings = union_all([rows.select(key, day.alias("used")), known])
+    first = sightings.groupBy(key).agg(*(F.min(name).alias(name) for name in ("used", "known")))
+    return first.where("known IS NULL OR known > used")
+
+
+def clean_screened(
+    raw: DataFrame, dataset: Dataset, vocabulary: Vocabulary, parents: Parents, by_day: bool = False
+) -> DataFrame:
+    """The rows of `clean`, for which only the doubtful ones are shuffled. `raw` is read repeatedly.
+
+    With `by_day` those end up grouped by day. The others stay in the splits that they were read in.
+    """
+    doubtful, sound, sieve = screen(raw, dataset, parents)
+    valid = first_of_day(doubtful, dataset).where(has_valid_values(dataset))
+    judged = with_known_days(valid, dataset, parents, sieve=sieve)
+    kept = judged.where(orphan_reason(dataset).isNull()).select(*raw.columns)
+    if by_day:
+        kept = kept.hint("rebalance", "partition_date")
+    return standardize(sound.union(kept), dataset, vocabulary).select(*dataset.schema.names)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.functions.dates import is_one_of
 from cartlake.sources.storage import DataFile, Storage
-from cartlake.workspace import materialize
+from cartlake.workspace import compressed, materialize
 
 _REWRITE_PREFIX = "_rewrite-"
 _BATCH_PREFIX = "_batch-"
@@ -45,6 +45,11 @@ def days_in(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(found for (found,) in rows.select(day).distinct().collect() if found)
 
 
+def as_they_lie(rows: DataFrame) -> DataFrame:
+    """The arrangement for rows that need no shuffle, such as those read from daily files."""
+    return rows
+
+
 class DailySource(ABC):
     """Parquet rows with an explicit schema, each belonging to the day in its `day_column`."""
 
@@ -117,11 +122,11 @@ def _appender(rows: DataFrame) -> DataFrameWriter:
     # Hadoop commits all finished task output in a work folder that jobs share by default, so it
     # would also add what a killed job left there. An attempt number of our own separates the two.
     attempt = secrets.randbits(31)
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    return compressed(rows).mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 def _replacer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return compressed(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 class _Staged(NamedTuple):
@@ -178,13 +183,19 @@ class DailyTable(DailySource):
             files |= dict.fromkeys(staged.days, [staged.folder])
         return {day: hashlib.sha1(repr(held).encode()).hexdigest() for day, held in files.items()}
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         """Add rows under their days, matching columns by name. Nothing is deduplicated."""
         self.recover()
-        _appender(self._by_day(self._conform(rows))).partitionBy(self.day_column).parquet(self.path)
+        arranged = (arrange or self._by_day)(self._conform(rows))
+        _appender(arranged).partitionBy(self.day_column).parquet(self.path)
 
     def append_once(
-        self, rows: DataFrame, receipt: str, note: str = "", days: Collection[date] = ()
+        self,
+        rows: DataFrame,
+        receipt: str,
+        note: str = "",
+        days: Collection[date] = (),
+        arrange: Arrange | None = None,
     ) -> None:
         """Append all the rows or none, unless the table already has the `receipt` of that name.
 
@@ -196,7 +207,7 @@ class DailyTable(DailySource):
             return
         with self._storage.staging_folder(self.path, _BATCH_PREFIX) as folder:
             batch = self._batch(_Staged(folder, set()))
-            batch.append(rows)
+            batch.append(rows, arrange)
             for day in set(days) - set(batch.days()):
                 batch.append_to_day(rows.limit(0), day)
             self._storage.create_text(f"{folder}/receipt", f"{receipt}\n{note}")
@@ -228,14 +239,16 @@ class DailyTable(DailySource):
         _appender(self._conform(rows).drop(self.day_column)).parquet(self.day_path(day))
         return self.read([day]).count()
 
-    def replace(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace(
+        self, rows: DataFrame, days: Collection[date], arrange: Arrange | None = None
+    ) -> None:
         """Make each of `days` hold just its share of `rows`, even none. Other days are untouched.
 
         After a stop, run it again. If `rows` can't be recomputed because they come from this very
         table, use `rewrite` instead.
         """
         self.recover()
-        self._overwrite(self._conform(rows), set(days))
+        self._overwrite(self._conform(rows), set(days), arrange)
 
     def rewrite(
         self,
@@ -252,7 +265,7 @@ class DailyTable(DailySource):
         """
         self.recover()
         with self._storage.staging_folder(self.path, _REWRITE_PREFIX) as folder:
-            self._conform(rows).write.parquet(f"{folder}/rows")
+            compressed(self._conform(rows)).parquet(f"{folder}/rows")
             if check:
                 check(self._scan(f"{folder}/rows", None))
             self._commit(_Staged(folder, set(days)), arrange)

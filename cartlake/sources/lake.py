@@ -16,7 +16,7 @@ from cartlake.sources.dated_files import RawTable
 from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.storage import Storage
 from cartlake.vocabulary import DEFAULT_VOCABULARY, StoredVocabulary, Vocabulary
-from cartlake.workspace import scratch_path
+from cartlake.workspace import compressed, scratch_path
 
 VOCABULARY_SCHEMA = schema_of(term_id=LONG, field_name=TEXT, term=TEXT, parent_term=TEXT)
 
@@ -69,7 +69,7 @@ class Lake:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the lake's unpartitioned table of that name, and read them back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        compressed(rows).mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def bronze(self, dataset: Dataset) -> RawTable:

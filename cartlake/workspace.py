@@ -12,7 +12,7 @@ from typing import TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cartlake.session import is_local
 from cartlake.sources.storage import Storage
@@ -45,6 +45,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def compressed(rows: DataFrame) -> DataFrameWriter:
+    """A writer with the session's codec, or else Zstandard, which unlike Snappy shrinks hex ids."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, kept until the application ends.
 
@@ -58,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         shared = shared_folder(spark)
         path = Storage(spark, shared).temporary_folder(shared, "intermediate-")
     with _releasing_shuffles(spark):
-        rows.write.mode("append").parquet(path)
+        compressed(rows).mode("append").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = path
     return stored

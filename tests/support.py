@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,6 +26,7 @@ from cartlake.sources.lake import VOCABULARY_SCHEMA, Lake
 from cartlake.vocabulary import DEFAULT_VOCABULARY
 
 FIRST_DAY = date(2024, 3, 4)
+BULK = 4000
 
 # Valid rows to vary. The people and addresses are made up for the tests.
 VALID_VALUES = {
@@ -184,6 +187,26 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes the Spark jobs that `job` starts write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for one in jobs for stage in one.stageIds if tracker.getStageInfo(stage)}
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def bulky_text(number: int) -> str:
+    """A made-up text of `BULK` characters that a shuffle can't compress."""
+    return random.Random(number).randbytes(BULK // 2).hex()
+
+
 @contextmanager
 def stopping_after_write(number: int = 1) -> Iterator[None]:
     """Interrupt a job as soon as it has made that many changes to the lake's daily tables."""
