@@ -35,6 +35,7 @@ from cartlake.datasets import (
 )
 from cartlake.functions.dates import is_one_of, week_start
 from cartlake.operators.joins import lookup, union_all
+from cartlake.operators.membership import sieve_of, sift
 from cartlake.operators.ordered import number_rows
 from cartlake.operators.records import latest
 from cartlake.plans.incremental.progress import INCREMENT_DAYS
@@ -100,17 +101,19 @@ def load_star(lake: Lake, days: Collection[date] | None = None) -> dict[Dataset,
 
 def flat_facts(lake: Lake) -> DataFrame:
     """All stored facts, each with the leading attributes of the versions that it points at."""
-    facts = union_all(
-        fact_table(lake, dataset).read().withColumn("dataset", F.lit(dataset.name))
-        for dataset in FACTS
-    )
-    columns = ["dataset", _RECORD, "first_seen", *Measures._fields]
+    columns, versions = ["dataset", _RECORD, "first_seen", *Measures._fields], {}
     for dataset, attributes in DIMENSIONS.items():
         shown = [_key_of(dataset), *attributes]
-        versions = dimension_table(lake, dataset).read().select(*shown)
-        facts = lookup(facts, versions, _key_of(dataset), "left")
+        versions[dataset] = dimension_table(lake, dataset).read().select(*shown)
         columns += shown
-    return facts.select(*columns)
+
+    def flat(dataset: Dataset) -> DataFrame:
+        facts = fact_table(lake, dataset).read()
+        for parent in _referenced(dataset):
+            facts = lookup(facts, versions[parent], _key_of(parent), "left")
+        return facts.withColumn("dataset", F.lit(dataset.name))
+
+    return union_all(map(flat, FACTS)).select(*columns)
 
 
 def update_star(lake: Lake) -> DataFrame:
@@ -174,16 +177,19 @@ def _load_facts(
 ) -> ChangeCounts:
     table, sightings = fact_table(lake, dataset), _plan_sightings(lake, dataset, days)
     changed = sightings.old.unionByName(sightings.new)
-    rows = sightings.rows_with(_RECORD, changed)
+    rows = sightings.new.unionByName(sightings.kept_with(_RECORD, changed))
     records = latest(rows, [_RECORD], first_seen=F.min("created_at"))
     repointed = [_facts_to_repoint(table, one, versions[one]) for one in _referenced(dataset)]
     stored = materialize(union_all([table.rows_with(_RECORD, changed), *repointed]).distinct())
 
     columns = [*_record_types(dataset), "first_seen"]
     unchanged = stored.join(changed, _RECORD, "left_anti")
-    restated = facts = materialize(records.select(*columns).union(unchanged.select(*columns)))
+    facts = records.select(*columns).union(unchanged.select(*columns))
+    # A first load has no stored versions to search for, and so reads its facts only once.
+    restated = facts = materialize(facts) if table.days() else facts
     for parent in _referenced(dataset):
-        restated = _point_at(restated, parent, versions[parent].rows_with(parent.key, facts))
+        known = versions[parent].new.unionByName(versions[parent].kept_with(parent.key, facts))
+        restated = _point_at(restated, parent, known)
     restated = restated.withColumn("week", week_start("first_seen"))
     counts = plan_restatement(table, table.keys, stored, restated).apply()
     sightings.apply()
@@ -200,7 +206,8 @@ def _facts_to_repoint(facts: KeyedTable, parent: Dataset, versions: Changes) ->
     since = F.when(F.col("oldest") < F.col("start"), F.col("start")).alias("since")
     reach = materialize(starts.select(key, since))
     weeks = facts.days_holding(reach.withColumn("since", week_start("since")))
-    candidates = lookup(facts.read(weeks), reach, key)
+    likely, _ = sift(facts.read(weeks), sieve_of(reach.select(F.xxhash64(key))), F.xxhash64(key))
+    candidates = lookup(likely, reach, key)
     return candidates.where("since IS NULL OR first_seen >= since").drop("since")
 
 

@@ -53,20 +53,23 @@ class Changes:
     def __bool__(self) -> bool:
         return any(self.counts)
 
+    def kept(self, days: Collection[date] | None = None) -> DataFrame:
+        """The stored rows of those days, or of all, that will stay. Valid until `apply`."""
+        return self._staying(self._table.read(days))
+
+    def kept_with(self, column: str, wanted: DataFrame) -> DataFrame:
+        """The stored `KeyedTable.rows_with` that will stay. Valid until `apply`."""
+        return self._staying(self._table.rows_with(column, wanted))
+
     def preview(self, days: Collection[date] | None = None) -> DataFrame:
         """Those days of the table, or all, as they will be. Valid until `apply`."""
-        kept = self._table.read(days)
-        if self.counts.updated or self.counts.deleted:
-            kept = null_safe_join(kept, self.old, self._keys, "left_anti")
         new = self.new if days is None else self.new.where(is_one_of(self._table.day_column, days))
-        return new.unionByName(kept)
+        return new.unionByName(self.kept(days))
 
     def rows_with(self, column: str, wanted: DataFrame) -> DataFrame:
         """`KeyedTable.rows_with` as it will be. Valid until `apply`."""
-        stored = self._table.rows_with(column, wanted)
-        kept = null_safe_join(stored, self.old, self._keys, "left_anti")
         new = null_safe_join(self.new, wanted.select(column).distinct(), [column], "left_semi")
-        return new.unionByName(kept)
+        return new.unionByName(self.kept_with(column, wanted))
 
     def apply(self) -> ChangeCounts:
         """Write the changes. A plain daily table has to rewrite the days that lose a row."""
@@ -82,6 +85,11 @@ class Changes:
         log.info("%s: %d inserted, %d updated, %d deleted", self._table.path, *self.counts)
         return self.counts
 
+    def _staying(self, stored: DataFrame) -> DataFrame:
+        if self.counts.updated or self.counts.deleted:
+            return null_safe_join(stored, self.old, self._keys, "left_anti")
+        return stored
+
 
 def plan_upsert(table: KeyedTable, incoming: DataFrame, merged: Column) -> Changes:
     """The changes that fold `incoming` rows, any number per key, into the table.

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from cartlake.datasets import BOOLEAN, DATE, LONG, schema_of, types_of
 from cartlake.functions import ColumnOrName, as_column
 from cartlake.operators.joins import null_safe_join
+from cartlake.operators.membership import sieve_of, sift
 from cartlake.sources.compaction import compact, fragmented_days
-from cartlake.sources.daily import DailySource, DailyTable, days_in
+from cartlake.sources.daily import DailySource, DailyTable, as_they_lie, days_in
 
 BATCHES_PER_COMPACTION = 50
 
@@ -56,7 +57,14 @@ class KeyedTable(DailySource):
         return self.log.versions()
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return self._live_rows(self.days() if days is None else days, lambda rows: rows)
+        days = set(self.days() if days is None else days)
+        changed = self._days_with_retractions() & days
+        live = self.log.read(days - changed)
+        if changed:
+            logged, place = self.log.read(changed), F.xxhash64(*self._place)
+            doubtful, others = sift(logged, sieve_of(logged.where(_RETRACTED).select(place)), place)
+            live = live.union(others).union(self._unretracted(doubtful))
+        return live.select(*self.schema.names)
 
     def days_holding(self, wanted: DataFrame) -> list[date]:
         """The days with an indexed value that is in the first column of `wanted`, and perhaps more.
@@ -76,10 +84,20 @@ class KeyedTable(DailySource):
 
     def rows_with(self, column: str, wanted: DataFrame) -> DataFrame:
         """The rows that have one of the values of `wanted` in an indexed column."""
-        values = wanted.select(column).distinct()
-        return self._live_rows(
-            self.days_holding(values), lambda rows: null_safe_join(rows, values, [column], "semi")
-        )
+        values, value_hash = wanted.select(column), F.xxhash64(column)
+
+        def found_in(days: set[date]) -> DataFrame:
+            if not days:
+                return self.log.read([])
+            likely, _ = sift(self.log.read(days), sieve_of(values.select(value_hash)), value_hash)
+            return null_safe_join(likely, values.distinct(), [column], "semi")
+
+        days = set(self.days_holding(values))
+        changed = self._days_with_retractions() & days
+        live = found_in(days - changed)
+        if changed:
+            live = live.union(self._unretracted(found_in(changed)))
+        return live.select(*self.schema.names)
 
     def next_batch(self) -> int:
         """The number that the next change will have."""
@@ -91,7 +109,7 @@ class KeyedTable(DailySource):
         number, old = self.next_batch(), old if old_days else old.limit(0)
         if self._indexed is not None:
             # The index goes first, as an entry without a row does no harm.
-            self._index.append(self._entries(new).subtract(self._entries(old)))
+            self._index.append(self._entries(new).subtract(self._entries(old)), as_they_lie)
         retractions = old.select(*self._place, F.lit(True).alias(_RETRACTED))
         rows = new.withColumn(_RETRACTED, F.lit(False)).unionByName(retractions, True)
         self._append(rows, number, self._days_with_retractions() | set(old_days))
@@ -124,16 +142,9 @@ class KeyedTable(DailySource):
         notes = self.log.receipt_notes(_RECEIPTS, [self.log.receipt_count(_RECEIPTS)])
         return set(map(date.fromisoformat, " ".join(notes).split()))
 
-    def _live_rows(
-        self, days: Collection[date], narrow: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        changed = self._days_with_retractions() & set(days)
-        live = narrow(self.log.read(set(days) - changed))
-        if changed:
-            # Rows without marks were written by a compaction, and precede all batches.
-            logged = narrow(self.log.read(changed))
-            retractions = logged.where(_RETRACTED).select(*self._place, F.col(_BATCH).alias("_by"))
-            rows = logged.where(~F.equal_null(_RETRACTED, F.lit(True)))
-            is_later = F.col("_by") > F.coalesce(_BATCH, F.lit(0))
-            live = live.union(null_safe_join(rows, retractions, self._place, "anti", is_later))
-        return live.select(*self.schema.names)
+    def _unretracted(self, logged: DataFrame) -> DataFrame:
+        # Rows without marks were written by a compaction, and precede all batches.
+        retractions = logged.where(_RETRACTED).select(*self._place, F.col(_BATCH).alias("_by"))
+        rows = logged.where(~F.equal_null(_RETRACTED, F.lit(True)))
+        is_later = F.col("_by") > F.coalesce(_BATCH, F.lit(0))
+        return null_safe_join(rows, retractions, self._place, "anti", is_later)
