@@ -27,7 +27,7 @@ from cartlake.plans.incremental.orders import current_table
 from cartlake.plans.silver.jobs import clean_history, stored_parents
 from cartlake.plans.silver.orphans import holding_table, released_table
 from cartlake.plans.silver.rejects import quarantine_days, quarantine_table
-from cartlake.sources.daily import DailyTable, days_in
+from cartlake.sources.daily import DailyTable, as_they_lie, days_in
 from cartlake.sources.dated_files import DatedFiles
 from cartlake.sources.lake import Lake
 from cartlake.sources.progress import catching_up
@@ -37,6 +37,9 @@ from cartlake.workspace import concurrently, materialize
 PERSONAL_COLUMNS = ("customer_name", "email", "phone", "city", "state")
 ERASED_EMAIL = "erased@example.invalid"
 
+# Up to this many ids are sent to every task. More are joined by a shuffle.
+MAX_BROADCAST_SUBJECTS = 100_000
+
 log = logging.getLogger(__name__)
 
 
@@ -90,16 +93,21 @@ def busiest_buyers(orders: DataFrame, count: int) -> list[str]:
 
 def erase_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and order rows of three layers, once the second busiest buyer is erased."""
-    lake = Lake.scratch(spark, data_dir)
-    clean_history(lake, CUSTOMERS, PRODUCTS, ORDERS)
+    source = Lake.scratch(spark, data_dir)
+    lake = Lake(spark, source.root, vocabulary=source.vocabulary)
 
     def store(dataset: Dataset) -> None:
-        feed = lake.feed(dataset)
-        lake.bronze(dataset).append(feed.read())
-        quarantine_days(lake, dataset, feed.days(), stored_parents(lake, dataset))
+        lake.bronze(dataset).append(source.feed(dataset).read())
+
+    def quarantine(dataset: Dataset) -> None:
+        quarantine_days(lake, dataset, lake.feed(dataset).days(), stored_parents(lake, dataset))
 
+    # Rows are grouped by day once, for the raw layer, and the other two are derived from that.
     concurrently(spark, store, (CUSTOMERS, ORDERS))
-    subjects = busiest_buyers(lake.feed(ORDERS).read(), 2)[1:]
+    clean_history(source, PRODUCTS)
+    clean_history(lake, CUSTOMERS, ORDERS)
+    concurrently(spark, quarantine, (CUSTOMERS, ORDERS))
+    subjects = busiest_buyers(source.feed(ORDERS).read(), 2)[1:]
     rewritten = erase(lake, *subjects) if subjects else {}
 
     def stored_rows(layer: str, dataset: Dataset, table: DailyTable) -> DataFrame:
@@ -123,6 +131,9 @@ def erase_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _erase_subjects(lake: Lake, subjects: DataFrame) -> dict[str, list[date]]:
     """Erase any number of different `customer_id`s in one pass over the lake."""
+    arrange = None
+    if subjects.count() <= MAX_BROADCAST_SUBJECTS:
+        subjects, arrange = F.broadcast(subjects), as_they_lie
     erased = partial(_erased, subjects=subjects)
 
     def erase_from(store: DailyTable | DatedFiles) -> list[date]:
@@ -134,7 +145,7 @@ def _erase_subjects(lake: Lake, subjects: DataFrame) -> dict[str, list[date]]:
         if isinstance(store, DatedFiles):
             store.transform(days, erased)
         elif days:
-            store.rewrite(erased(store.read(days)), days)
+            store.rewrite(erased(store.read(days)), days, arrange=arrange)
         log.info("%s: %d days rewritten", store.path, len(days))
         return days
 
