@@ -23,8 +23,9 @@ from cartlake.functions.dates import month_start
 from cartlake.functions.money import money
 from cartlake.functions.text import is_present
 from cartlake.plans.silver.jobs import stored_parents
-from cartlake.plans.silver.rules import Parents, clean_unique, first_of_day, has_valid_values
+from cartlake.plans.silver.rules import Parents, clean_screened, has_valid_values
 from cartlake.sources.changes import plan_restatement, plan_upsert
+from cartlake.sources.daily import days_in
 from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.lake import Lake
 from cartlake.streaming.runner import Inbox, start_batches, stream_id, writer_for
@@ -76,12 +77,15 @@ def apply_orders_to_silver(lake: Lake, orders: DataFrame, parents: Parents) -> N
     if not firsts:
         return
     silver = lake.silver(ORDERS)
-    winners = first_of_day(orders, ORDERS).join(firsts.new, keys, "left_semi")
+    winners = clean_screened(orders, ORDERS, lake.vocabulary, parents)
+    # Only on a day that was seen before can a row lose to one of an earlier batch.
+    if set(state.days()) & set(days_in(orders, "partition_date")):
+        winners = winners.join(firsts.new, keys, "left_semi")
     counts = plan_restatement(
         silver,
         keys,
         stored=silver.read(firsts.days).join(firsts.new, keys, "left_semi"),
-        restated=clean_unique(winners, ORDERS, lake.vocabulary, parents),
+        restated=winners,
     ).apply()
     firsts.apply()
     kept = counts.inserted + counts.updated
