@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.datasets import DATE, LONG, ORDERS, TEXT, TIMESTAMP, schema_of
-from cartlake.functions.dates import day_of, each_day, minutes
+from cartlake.functions.dates import day_literal, day_of, each_day, is_one_of, minutes
 from cartlake.functions.text import blank_to_null
 from cartlake.operators.joins import lookup
 from cartlake.operators.timelines import with_session_start
@@ -21,6 +24,9 @@ from cartlake.workspace import materialize
 
 QUIET_MINUTES = 30
 
+# An account with more orders than this is cut into slices instead of going to one task.
+ORDERS_PER_WINDOW = 20_000
+
 
 def _covered_days() -> Column:
     return each_day(day_of("session_start"), day_of("session_end"))
@@ -41,14 +47,28 @@ def sessions_table(lake: Lake) -> KeyedTable:
 
 def sessions_of(orders: DataFrame) -> DataFrame:
     """One row per session, from one row per order."""
-    return (
-        with_session_start(orders, "customer_id", "created_at", minutes(QUIET_MINUTES))
-        .groupBy("customer_id", "session_start")
-        .agg(
-            F.max("created_at").alias("session_end"),
-            F.count("*").alias("order_count"),
-            F.count_distinct("product_id").alias("product_count"),
-        )
+    orders = orders.withColumn("_account", F.xxhash64("customer_id"))
+    sizes = orders.groupBy("_account").count()
+    busy = materialize(sizes.where(F.col("count") > ORDERS_PER_WINDOW))
+
+    moment, gap = F.col("created_at"), minutes(QUIET_MINUTES)
+    timeline = Window.partitionBy("customer_id").orderBy(moment)
+    opening = F.when(moment <= F.lag(moment).over(timeline) + gap, None).otherwise(moment)
+    start = F.max("_opening").over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    ordinary = orders.join(F.broadcast(busy), "_account", "left_anti")
+    sessions = _totals(ordinary.withColumn("_opening", opening).withColumn("session_start", start))
+    if busy.isEmpty():
+        return sessions
+    crowded = orders.join(F.broadcast(busy), "_account", "left_semi")
+    crowded = crowded.select("customer_id", "created_at", "product_id")
+    return sessions.union(_totals(with_session_start(crowded, "customer_id", "created_at", gap)))
+
+
+def _totals(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("customer_id", "session_start").agg(
+        F.max("created_at").alias("session_end"),
+        F.count("*").alias("order_count"),
+        F.count_distinct("product_id").alias("product_count"),
     )
 
 
@@ -66,11 +86,11 @@ def _apply_orders(lake: Lake, orders: DataFrame) -> None:
     first = F.min_by(F.struct(*placed.schema.names), "created_at")
     changes = plan_upsert(placed, orders, first)
     if changes:
-        _restate_sessions(sessions_table(lake), changes)
+        _restate_sessions(sessions_table(lake), changes, placed.days())
         changes.apply()
 
 
-def _restate_sessions(sessions: KeyedTable, orders: Changes) -> None:
+def _restate_sessions(sessions: KeyedTable, orders: Changes, stored_days: Collection[date]) -> None:
     """Redo the sessions that reach into a day on which their customer has a change nearby.
 
     Only the days that those sessions cover are read, however late an order comes.
@@ -78,18 +98,25 @@ def _restate_sessions(sessions: KeyedTable, orders: Changes) -> None:
     place, moment, gap = ["customer_id", "day"], F.col("created_at"), minutes(QUIET_MINUTES)
     changed = orders.old.unionByName(orders.new).dropna(subset="customer_id")
     nearby = each_day(day_of(moment - gap), day_of(moment + gap)).alias("day")
-    touched = changed.select("customer_id", nearby).distinct()
-    candidates = sessions.read(sessions.days_holding(touched.select("day")))
-    reaching = lookup(candidates.withColumn("day", _covered_days()), touched, place, "left_semi")
-    reopened = materialize(reaching.drop("day").distinct())
+    touched = changed.select("customer_id", nearby)
+    end_days = sessions.days_holding(touched.select("day"))
+    reopened = sessions.read(end_days)
+    if end_days:
+        in_reach = touched.where(F.col("day") <= day_literal(end_days[-1])).distinct()
+        reaching = lookup(reopened.withColumn("day", _covered_days()), in_reach, place, "left_semi")
+        reopened = materialize(reaching.drop("day").distinct())
 
     # A touched day is redone whole, and another only where a reopened session covers it.
-    spans = reopened.withColumn("day", _covered_days()).unionByName(touched, True)
+    spans = reopened.withColumn("day", _covered_days()).unionByName(touched.distinct(), True)
+    spans = spans.where(is_one_of("day", stored_days))
+    days = days_in(spans, "day")
     spans = spans.groupBy(*place).agg(
         F.collect_list(F.struct("session_start", "session_end")).alias("spans")
     )
     is_outside = F.forall("spans", lambda one: ~moment.between(one.session_start, one.session_end))
-    affected = lookup(orders.preview(days_in(spans, "day")), spans, place)
-    restated = sessions_of(affected.where(~is_outside.eqNullSafe(True)).drop("spans"))
-    restated = restated.withColumn("end_day", day_of("session_end"))
+    affected = orders.new.dropna(subset=place)
+    if days:
+        stored = lookup(orders.kept(days), spans, place).where(~is_outside.eqNullSafe(True))
+        affected = affected.unionByName(materialize(stored.drop("spans")))
+    restated = sessions_of(affected).withColumn("end_day", day_of("session_end"))
     plan_restatement(sessions, sessions.keys, reopened, restated).apply()
