@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ NODES_PER_RELAY = 1 << 16
 # Real nodes are numbered above the hub, and relays below it.
 _HUB = -1
 
+# The hub keeps most of its walkers for another step, which damps swings to and from it.
+_HUB_RELEASE = 0.25
+
 
 def star_edges(holders: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Link each `node` to the least `anchor` that holds the same keys.
@@ -90,33 +94,65 @@ def page_rank(
         nodes = nodes.join(weights, key, "left").fillna(0, total)
     # The numbers are stored before anything uses them, so a retried task can't shift them.
     nodes = materialize(nodes.withColumn("_node", F.monotonically_increasing_id()))
-    size = nodes.count()
+    size, with_edges = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") > 0)).first()
     if size == 0:
         return nodes.drop("_node").withColumn("score", F.lit(0.0))
 
     moves = materialize(_moves(nodes, edges, size, damping))
-    mass = materialize(nodes.select("_node", F.lit(1 / size).alias("mass")))
-    change = 1.0
-    while change >= tolerance:
-        start = mass
-        for _ in range(STEPS_PER_PASS):
-            flows = lookup(moves, mass, "_node").groupBy(F.col("_next").alias("_node"))
-            mass = flows.agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
-        mass = materialize(mass)
-        change, on_real_nodes = (
-            mass.join(start.toDF("_node", "start"), "_node", "left")
-            .agg(
-                F.sum(F.abs(F.col("mass") - F.coalesce("start", F.lit(0.0)))),
-                F.sum(F.when(F.col("_node") > _HUB, F.col("mass"))),
-            )
-            .first()
-        )
-        discard(start)
+    first = _first_mass(nodes, moves, size, jumping=1 - damping * with_edges / size)
+    mass, on_real_nodes = _settle(moves, first, tolerance)
     discard(edges, moves)
     scores = mass.select("_node", (F.col("mass") / on_real_nodes).alias("score"))
     return nodes.join(scores, "_node").drop("_node")
 
 
+def _first_mass(nodes: DataFrame, moves: DataFrame, size: int, jumping: float) -> DataFrame:
+    """Even `mass` on the real nodes, and as much on hub and relays as their jumps keep there."""
+    real = 1 / (1 + jumping + jumping / _HUB_RELEASE)
+    from_hub = moves.where(F.col("_node") == _HUB)
+    share = F.when(F.col("_next") == _HUB, 1.0).otherwise(F.col("chance"))
+    waiting = from_hub.select("_next", share * (real * jumping / _HUB_RELEASE))
+    return nodes.select("_node", F.lit(real / size).alias("mass")).union(waiting)
+
+
+def _walk(moves: DataFrame, mass: DataFrame) -> DataFrame:
+    """The `mass` on each node after the steps of one pass."""
+    # Spark would infer this filter for all steps but the last. With it, they share one shuffle.
+    moves = moves.where(F.col("_next").isNotNull())
+    for _ in range(STEPS_PER_PASS):
+        flows = lookup(moves, mass, "_node").groupBy(F.col("_next").alias("_node"))
+        mass = flows.agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
+    return mass
+
+
+def _settle(moves: DataFrame, first: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """The `mass` once a pass shifts it by less than `tolerance`, and its sum over the real nodes.
+
+    A pass starts from the blend of the last two results that is nearest to standing still
+    (Anderson, "Iterative Procedures for Nonlinear Integral Equations", 1965). Should a pass fail to
+    halve the change, all later ones start from the last result, which always converges.
+    """
+    mass, shift, turn = F.col("mass"), F.col("shift"), F.col("shift") - F.col("last_shift")
+    state = materialize(first.withColumns({"shift": F.lit(0.0), "last_mass": mass}))
+    changes, blend = [], 0.0
+    while not changes or changes[-1] >= tolerance:
+        start = state.select("_node", mass + blend * (F.col("last_mass") - mass), mass, shift)
+        start = start.toDF("_node", "start", "last_mass", "last_shift")
+        walked = _walk(moves, start.select("_node", F.col("start").alias("mass")))
+        walked = walked.join(start, "_node", "left").fillna(0.0, start.columns[1:])
+        previous, state = state, materialize(walked.withColumn("shift", mass - F.col("start")))
+        discard(previous)
+        change, on_real_nodes, best_blend = state.agg(
+            F.sum(F.abs(shift)),
+            F.sum(F.when(F.col("_node") > _HUB, mass)),
+            F.try_divide(F.sum(shift * turn), F.sum(turn * turn)),
+        ).first()
+        changes.append(change)
+        is_gaining = len(changes) > 1 and all(new < old / 2 for old, new in pairwise(changes))
+        blend = best_blend if is_gaining and best_blend else 0.0
+    return state, on_real_nodes
+
+
 def _moves(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
     """The `chance` that a walker at `_node` goes to `_next`."""
     key, hub = nodes.columns[0], F.lit(_HUB)
@@ -126,12 +162,11 @@ def _moves(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> Dat
     relay = hub - 1 - F.call_function("div", "_node", F.lit(NODES_PER_RELAY))
     served = nodes.select("_node", relay.alias("_relay"))
     relays = served.groupBy("_relay").count()
-    # The hub keeps most of its walkers for another step, which damps swings to and from it.
     moves = [
         numbered.select("_node", "_next", damping * F.col("weight") / F.col("out_weight")),
         nodes.select("_node", hub, F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)),
-        relays.select(hub, "_relay", 0.25 * F.col("count") / size),
+        relays.select(hub, "_relay", _HUB_RELEASE * F.col("count") / size),
         served.join(relays, "_relay").select("_relay", "_node", 1 / F.col("count")),
-        nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(0.75)),
+        nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(1 - _HUB_RELEASE)),
     ]
     return union_all(move.toDF("_node", "_next", "chance") for move in moves)
