@@ -28,24 +28,30 @@ RECOMMENDATIONS = 10
 # Unseen neighbours added to each product's total, which holds back products with little evidence.
 SMOOTHING = 10
 
+# So many best sellers are sent to every task. Customers who reach further are spread over tasks.
+COMMON_REACH = 1000
+
+# Companions are looked up so many places at a time, so that rows multiply only after the shuffle.
+PLACES_PER_PAGE = 32
+
 _PURCHASE = ["customer_id", "product_id"]
 
 
 def find_companions(steps: DataFrame) -> DataFrame:
     """Each product's `companion`s, bought right before or after it, with their `confidence`."""
     moves = steps.where(F.col("previous_product") != F.col("product_id"))
-    forward = moves.select(*_PURCHASE, F.col("previous_product").alias("companion"))
-    backward = forward.toDF("customer_id", "companion", "product_id")
-    pairs = (
-        forward.unionByName(backward)
-        .groupBy("product_id", "companion")
-        .agg(F.count_distinct("customer_id").alias("buyers"))
+    ends = ["previous_product", "product_id"]
+    counted = materialize(
+        moves.groupBy(F.least(*ends).alias("product_id"), F.greatest(*ends).alias("companion")).agg(
+            F.count_distinct("customer_id").alias("buyers")
+        )
     )
+    pairs = counted.unionByName(counted.toDF("companion", "product_id", "buyers"))
     totals = pairs.groupBy("product_id").agg(F.sum("buyers").alias("total"))
     # Any pair can occur once by chance, so the first buyer doesn't count.
     confidence = ((F.col("buyers") - 1) / (F.col("total") + SMOOTHING)).alias("confidence")
-    rules = lookup(pairs, totals, "product_id").select("product_id", "companion", confidence)
-    return rules.where("confidence > 0")
+    rules = lookup(pairs.where("buyers > 1"), totals, "product_id")
+    return rules.select("product_id", "companion", confidence)
 
 
 def score_candidates(history: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -55,8 +61,8 @@ def score_candidates(history: DataFrame, count: int = RECOMMENDATIONS) -> DataFr
     popularity = (F.count("*") / owned.count()).alias("popularity")
     products = owned.groupBy("product_id").agg(popularity)
     products = materialize(number_rows(products, [F.desc("popularity"), "product_id"], "place"))
-    reach = owned.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
-    best_sellers = lookup(_places(reach), products, "place").selectExpr("*", "popularity AS score")
+    reach = materialize(owned.groupBy("customer_id").agg((F.count("*") + count).alias("reach")))
+    best_sellers = _best_sellers(reach, products).selectExpr("*", "popularity AS score")
 
     as_companions = products.select(F.col("product_id").alias("companion"), "popularity")
     rules = lookup(find_companions(steps), as_companions, "companion")
@@ -66,15 +72,44 @@ def score_candidates(history: DataFrame, count: int = RECOMMENDATIONS) -> DataFr
     lengths = ranked.groupBy("product_id").agg(F.max("place").alias("length"))
     wanted = lookup(lookup(owned, lengths, "product_id"), reach, "customer_id")
     wanted = wanted.select(*_PURCHASE, F.least("length", "reach").alias("reach"))
-    companions = lookup(_places(wanted), ranked, ["product_id", "place"])
+    pages = wanted.withColumn("pages", F.ceil(F.col("reach") / PLACES_PER_PAGE))
+    paged = ranked.withColumn("page", F.floor((F.col("place") - 1) / PLACES_PER_PAGE))
+    companions = lookup(unfold(pages, "pages", "page"), paged, ["product_id", "page"])
+    companions = companions.where("place <= reach")
+    offers = [best_sellers, companions.withColumn("product_id", F.col("companion"))]
+    # What a customer owns joins in without a score, and so rules its product out.
+    rows = union_all([*offers, owned]).select(*_PURCHASE, "popularity", "score")
     return (
-        union_all([best_sellers, companions.withColumn("product_id", F.col("companion"))])
-        .groupBy(*_PURCHASE)
-        .agg(F.max("popularity").alias("popularity"), F.max("score").alias("score"))
-        .join(owned, _PURCHASE, "left_anti")
+        _by_customer(rows, reach)
+        .groupBy(*_PURCHASE, "spread")
+        .agg(
+            F.max("popularity").alias("popularity"),
+            F.max("score").alias("score"),
+            F.bool_or(F.isnull("score")).alias("is_owned"),
+        )
+        .where("NOT is_owned")
+        .drop("spread", "is_owned")
     )
 
 
+def _best_sellers(reach: DataFrame, products: DataFrame) -> DataFrame:
+    """Each customer with the products in the places that they reach."""
+    is_common = F.col("place") <= COMMON_REACH
+    near = _places(reach.withColumn("reach", F.least("reach", F.lit(COMMON_REACH))))
+    far = _places(reach.where(F.col("reach") > COMMON_REACH)).where(~is_common)
+    common = near.join(F.broadcast(products.where(is_common)), "place")
+    return common.unionByName(lookup(far, products, "place"))
+
+
+def _by_customer(rows: DataFrame, reach: DataFrame) -> DataFrame:
+    """Keep a customer's rows together, where they compress well, but `spread` a large account's."""
+    account = F.xxhash64("customer_id")
+    large = reach.where(F.col("reach") > COMMON_REACH).select(account.alias("large")).distinct()
+    spread = F.when(F.col("large").isNotNull(), F.hash("product_id")).alias("spread")
+    marked = rows.join(F.broadcast(large), account == F.col("large"), "left")
+    return marked.select(*rows.columns, spread).repartition("customer_id", "spread")
+
+
 def _places(rows: DataFrame) -> DataFrame:
     """Each row once for every `place` from 1 through its `reach`."""
     return unfold(rows, "reach", "place").withColumn("place", F.col("place") + 1)
@@ -99,9 +134,13 @@ def recommend(lake: Lake) -> DataFrame:
     chosen = run.save("recommendations", top_per_customer(candidates, "score"))
 
     offers = {"hits": chosen, "best_seller_hits": top_per_customer(candidates, "popularity")}
-    taken = union_all(
-        offer.select(*_PURCHASE, F.lit(name).alias("offer")) for name, offer in offers.items()
-    ).join(purchases.where(~is_history).select(*_PURCHASE).distinct(), _PURCHASE)
+    offered = F.collect_list("product_id").alias("offered")
+    lists = union_all(
+        offer.groupBy("customer_id").agg(offered).withColumn("offer", F.lit(name))
+        for name, offer in offers.items()
+    )
+    taken = lookup(purchases.where(~is_history).select(*_PURCHASE), lists, "customer_id")
+    taken = taken.where(F.array_contains("offered", F.col("product_id")))
     hits = taken.select("offer", "customer_id").distinct()
     run.report_quality(hits.agg(*(F.count_if(F.col("offer") == n).alias(n) for n in offers)))
     return chosen
