@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from cartlake.datasets import LONG, Dataset, schema_of, types_of
 from cartlake.functions.dates import from_epoch_nanos
 from cartlake.operators.joins import union_all
-from cartlake.sources.daily import DailySource, DailyTable, parse_day
+from cartlake.sources.daily import Arrange, DailySource, DailyTable, as_they_lie, parse_day
 from cartlake.sources.storage import DataFile, Storage
+from cartlake.workspace import compressed
 
 _IMPORTS = "dated_files"
 _DAY_IN_PATH = r".*/(\d{4}-\d\d-\d\d)\.parquet"
@@ -74,7 +75,7 @@ class DatedFiles(DailySource):
                 staged.append(rows)
             else:
                 by_day = rows.to(self.schema).repartition(self.day_column)
-                writer = by_day.write.option("maxRecordsPerFile", 0)
+                writer = compressed(by_day).option("maxRecordsPerFile", 0)
                 writer.partitionBy(self.day_column).parquet(staged.path)
             days = staged.days()
             if taken := sorted(set(days) & set(self.days())):
@@ -103,7 +104,8 @@ class DatedFiles(DailySource):
         table.recover()
         if new:
             note = "\n".join(f"{day} {self._size(day)} {self._row_count(day)}" for day in new)
-            table.append_once(self.read(new), f"{_IMPORTS}/{uuid.uuid4().hex}", note, new)
+            receipt = f"{_IMPORTS}/{uuid.uuid4().hex}"
+            table.append_once(self.read(new), receipt, note, new, as_they_lie)
         return new
 
     def transform(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
@@ -172,9 +174,11 @@ class RawTable(DailyTable):
         own, dated = super().versions(), self.dated_files.versions()
         return {day: own.get(day, "") + dated.get(day, "") for day in own | dated}
 
-    def replace(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace(
+        self, rows: DataFrame, days: Collection[date], arrange: Arrange | None = None
+    ) -> None:
         self._import(days)
-        super().replace(rows, days)
+        super().replace(rows, days, arrange)
 
     def rewrite(self, rows: DataFrame, days: Collection[date], **options) -> None:
         self._import(days)
