@@ -147,17 +147,18 @@ def start_matching(lake: Lake, inbox: Inbox) -> StreamingQuery:
 
 def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
     # Every success is kept, as a late order row can move its order's window onto any of them.
-    # Only the earliest in a window is used, so storing a replayed batch again does no harm.
+    # Only the earliest in a window is used, so storing a replayed row or batch again does no harm.
     has_payment = F.col("payment_id").isNotNull()
     paid = events.where(has_payment).withColumn("day", day_of("created_at"))
     successes = lake.table("state/successful_payments", paid.schema, "day")
-    successes.append(paid.distinct())
+    successes.append(paid)
 
     matches = matches_table(lake)
     stored = materialize(matches.rows_with("order_id", events))
+    arrived = events.where(~has_payment).withColumnRenamed("created_at", "placed_at")
+    sightings = union_all([stored, arrived])
     orders = (
-        union_all([stored, events.where(~has_payment).withColumnRenamed("created_at", "placed_at")])
-        .groupBy("order_id")
+        sightings.groupBy("order_id")
         .agg(F.min("placed_at").alias("placed_at"))
         .withColumn("day", day_of("placed_at"))
     )
@@ -165,7 +166,8 @@ def _apply_orders_and_payments(lake: Lake, events: DataFrame) -> None:
         F.col("placed_at") - minutes(EARLIEST_PAYMENT_MINUTES),
         F.col("placed_at") + minutes(LATEST_PAYMENT_MINUTES),
     )
-    nearby = successes.read(with_neighbours(days_in(orders, "day"), -1, 1)).drop("day")
+    days = with_neighbours(days_in(sightings, day_of("placed_at")), -1, 1)
+    nearby = successes.read(days).drop("day")
     settlements = (
         lookup(nearby, orders, "order_id")
         .where(in_time)
