@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.membership import repeated_hashes, sieve_of, sift
+from cartlake.workspace import materialize
+
 ROWS_PER_CHUNK = 100_000
 
 
@@ -31,8 +34,15 @@ def unfold(rows: DataFrame, count: str, name: str, chunk: int = ROWS_PER_CHUNK)
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Number each set of identical rows from 0, so that together with `name` all rows differ.
 
-    Copies are counted before the shuffle and unfolded after it.
+    This runs a job that counts hashes, and reads `rows` repeatedly. Only rows that may have a copy
+    are shuffled whole; they are counted before the shuffle and unfolded after it.
     """
+    row_hash = F.xxhash64(*rows.columns)
+    doubtful, single = sift(rows, materialize(sieve_of(repeated_hashes(rows, row_hash))), row_hash)
+    return single.withColumn(name, F.lit(0).cast("long")).unionByName(_numbered(doubtful, name))
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
     # Grouping would turn -0.0 into 0.0, so doubles are also grouped by sign and then carried over.
     doubles = [column for column, kind in rows.dtypes if kind in ("double", "float")]
     others = [column for column in rows.columns if column not in doubles]

@@ -51,17 +51,30 @@ def sieve_of(hashes: DataFrame) -> DataFrame:
     return words.agg(F.bit_or(_sieve_bits()).alias("_word"))
 
 
-def sift(
-    rows: DataFrame, sieve: DataFrame, *hashes: Column, also: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows for which any of `hashes` may be in the sieve or `also` is true, and the others."""
-    marked = rows.withColumn("_caught", F.lit(False) if also is None else also.eqNullSafe(True))
+def repeated_hashes(rows: DataFrame, value: Column) -> DataFrame:
+    """Each `hash` that more than one row has as its `value`. Only the hashes are shuffled."""
+    return rows.groupBy(value.alias("hash")).count().where("count > 1").drop("count")
+
+
+def flag_caught(
+    rows: DataFrame, sieve: DataFrame, flag: str, *hashes: Column, also: Column | None = None
+) -> DataFrame:
+    """Add `flag`, which is true if any of `hashes` may be in the sieve or `also` is true."""
+    marked = rows.withColumn(flag, F.lit(False) if also is None else also.eqNullSafe(True))
     bits = _sieve_bits()
-    is_caught = F.col("_caught") | F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    is_caught = F.col(flag) | F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
     for value in hashes:
         probes = marked.withColumn("_hash", value).withColumn("_word_number", _word_number())
         probed = probes.join(F.broadcast(sieve), "_word_number", "left")
-        marked = probed.select(*rows.columns, is_caught.alias("_caught"))
+        marked = probed.select(*rows.columns, is_caught.alias(flag))
+    return marked
+
+
+def sift(
+    rows: DataFrame, sieve: DataFrame, *hashes: Column, also: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows for which any of `hashes` may be in the sieve or `also` is true, and the others."""
+    marked = flag_caught(rows, sieve, "_caught", *hashes, also=also)
     return marked.where("_caught").drop("_caught"), marked.where("NOT _caught").drop("_caught")
 
 

@@ -29,7 +29,8 @@ def assign_random(facts: DataFrame, parents: DataFrame, draw: Column) -> DataFra
     # Stored, so that Spark knows their size before it decides whether to shuffle the facts.
     numbered = materialize(number_rows(parents, parents.columns, "_parent_no"))
     drawn = facts.withColumn("_parent_no", F.pmod(draw, parent_count) + 1)
-    return lookup(drawn, numbered, "_parent_no").drop("_parent_no")
+    # Stored parents get a shuffle of their own anyway, without the hash column of a `lookup`.
+    return drawn.join(numbered, "_parent_no").drop("_parent_no")
 
 
 def exact_sample(rows: DataFrame, fraction: float, seed: int | str) -> DataFrame:

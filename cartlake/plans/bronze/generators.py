@@ -105,8 +105,9 @@ def new_orders(
     buyers = customers.select("customer_id", *CUSTOMER_ATTRIBUTES, *_recorded(CUSTOMERS, run))
     price = money("selling_price").alias("unit_price")
     goods = products.select("product_id", *PRODUCT_ATTRIBUTES, price, *_recorded(PRODUCTS, run))
-    orders = assign_random(_numbers(customers.sparkSession, count), buyers, draws.bits("customer"))
-    orders = assign_random(orders, goods, draws.bits("product"))
+    # Customers come last: a large day then lies by customer, so its payments compress well too.
+    orders = assign_random(_numbers(customers.sparkSession, count), goods, draws.bits("product"))
+    orders = assign_random(orders, buyers, draws.bits("customer"))
     quantity = draws.integer("quantity", *ORDER_QUANTITY)
     columns = {
         "order_id": draws.uuid("order_id"),

@@ -24,7 +24,7 @@ from cartlake.datasets import CUSTOMERS, MONEY_TYPES, ORDERS, PAYMENTS, PRODUCTS
 from cartlake.functions.money import money
 from cartlake.functions.text import is_email, is_present, squish, title_case
 from cartlake.operators.joins import lookup, union_all
-from cartlake.operators.membership import sieve_of, sift
+from cartlake.operators.membership import flag_caught, repeated_hashes, sieve_of, sift
 from cartlake.operators.records import earliest
 from cartlake.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from cartlake.workspace import materialize
@@ -119,19 +119,30 @@ def with_known_days(
 ) -> DataFrame:
     """Add the first day on which each of a row's parents is in the clean layer, or null.
 
-    Rows whose references the `sieve` of a `screen` clears aren't joined, and get their own day.
+    A reference that the `sieve` of a `screen` clears gets its row's own day. Only rows and parents
+    with an id that it catches are joined.
     """
     needed = _needed(dataset, parents)
     if needed and sieve is not None:
         suspect, cleared = sift(rows, sieve, *(F.xxhash64(parent.key) for parent in needed))
         in_time = cleared.withColumns(dict.fromkeys(map(known_on, needed), F.col("partition_date")))
-        return with_known_days(suspect, dataset, parents, join).unionByName(in_time)
+        for parent in needed:
+            reference, name = F.xxhash64(parent.key), known_on(parent)
+            caught, _ = sift(parents[parent].select(parent.key, "partition_date"), sieve, reference)
+            joined = join(suspect, _first_days(caught, parent), parent.key, "left")
+            flagged = flag_caught(joined, sieve, "_is_suspect", reference)
+            known = F.when(F.col("_is_suspect"), F.col(name)).otherwise(F.col("partition_date"))
+            suspect = flagged.withColumn(name, known).drop("_is_suspect")
+        return suspect.unionByName(in_time)
     for parent in needed:
-        first_day = F.min("partition_date").alias(known_on(parent))
-        rows = join(rows, parents[parent].groupBy(parent.key).agg(first_day), parent.key, "left")
+        rows = join(rows, _first_days(parents[parent], parent), parent.key, "left")
     return rows
 
 
+def _first_days(rows: DataFrame, parent: Dataset) -> DataFrame:
+    return rows.groupBy(parent.key).agg(F.min("partition_date").alias(known_on(parent)))
+
+
 def orphan_reason(dataset: Dataset) -> Column:
     """For rows from `with_known_days`, the first parent that was missing on their day, or null."""
     reasons = [
@@ -183,7 +194,7 @@ def screen(
     This runs a job that shuffles only hashes and references, never whole rows.
     """
     own = F.xxhash64(dataset.key, "partition_date")
-    suspects = [raw.groupBy(own.alias("hash")).count().where("count > 1").drop("count")]
+    suspects = [repeated_hashes(raw, own)]
     if watched is not None:
         suspects.append(watched.select(own.alias("hash")))
     references = {parent: F.xxhash64(parent.key) for parent in _needed(dataset, parents)}

@@ -1,11 +1,66 @@
 """A day without faulty rows reaches Silver without a shuffle of its rows."""
 
-from cartlake.datasets import PAYMENTS
+import pytest
+
+from cartlake.datasets import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
+from cartlake.operators import membership
+from cartlake.operators.copies import number_copies
+from cartlake.plans.bronze.generators import Run
+from cartlake.plans.bronze.jobs import append_payments
 from cartlake.plans.silver.jobs import clean_days
-from tests.support import BULK, bulky_text, land, row, shuffled_bytes
+from cartlake.plans.silver.rules import clean_screened
+from tests.support import (
+    BULK,
+    assert_same_rows,
+    at,
+    bulky_text,
+    day,
+    frame,
+    land,
+    row,
+    shuffled_bytes,
+    tuples,
+)
 
 
 def test_only_hashes_of_a_valid_day_are_shuffled(spark, lake):
     land(lake, PAYMENTS, *(row(PAYMENTS, bulky_text(n)) for n in range(200)))
     assert 0 < shuffled_bytes(spark, lambda: clean_days(lake, PAYMENTS)) < 5 * BULK
     assert lake.silver(PAYMENTS).read().count() == 200
+
+
+def test_only_repeated_orders_are_shuffled_to_get_their_payments(spark, lake):
+    orders = [row(ORDERS, bulky_text(n)) for n in range(200)]
+    land(lake, ORDERS, *orders, orders[0], orders[0])
+    assert 0 < shuffled_bytes(spark, lambda: append_payments(lake, Run(day(0)))) < 5 * BULK
+    payments = lake.bronze(PAYMENTS).read()
+    assert tuples(payments, "order_id") == tuples(lake.bronze(ORDERS).read(), "order_id")
+    assert len(set(tuples(payments, "payment_id"))) == 202
+
+
+@pytest.mark.parametrize("words", [1, membership.SIEVE_WORDS])
+def test_rows_that_only_hash_alike_are_not_numbered_as_copies(spark, words, monkeypatch):
+    monkeypatch.setattr(membership, "SIEVE_WORDS", words)
+    single = [("x", None), (None, "x"), *((f"once {n}", None) for n in range(50))]
+    double = [(None, None), *((f"twice {n}", None) for n in range(50))]
+    numbered = number_copies(frame(spark, "a string, b string", single + double * 2), "n")
+    assert numbered.dtypes[-1] == ("n", "bigint")
+    expected = [(*values, 0) for values in single + double] + [(*values, 1) for values in double]
+    assert_same_rows(numbered, expected)
+
+
+def test_only_the_parents_of_suspect_references_are_shuffled_after_screening(spark, lake):
+    ids = [bulky_text(n) for n in range(200)]
+    land(lake, CUSTOMERS, *(row(CUSTOMERS, key) for key in ids))
+    land(lake, PRODUCTS, row(PRODUCTS, "p1"), row(PRODUCTS, "late", at(1)))
+    orders = [
+        row(ORDERS, "sound", customer_id=ids[0]),
+        row(ORDERS, "too early", customer_id=ids[1], product_id="late"),
+        row(ORDERS, "in time", at(1), customer_id=ids[1], product_id="late"),
+        row(ORDERS, "unknown", customer_id="nobody"),
+        row(ORDERS, "anonymous", customer_id=None),
+    ]
+    parents = {parent: lake.bronze(parent).read() for parent in (CUSTOMERS, PRODUCTS)}
+    kept = clean_screened(frame(spark, ORDERS, orders), ORDERS, lake.vocabulary, parents)
+    assert 0 < shuffled_bytes(spark, kept.collect) < 50 * BULK
+    assert tuples(kept, "order_id") == [("in time",), ("sound",)]
