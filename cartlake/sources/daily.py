@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from cartlake.functions.dates import is_one_of
 from cartlake.sources.storage import DataFile, Storage
-from cartlake.workspace import compressed, materialize
+from cartlake.workspace import compressed, concurrently, materialize
 
 _REWRITE_PREFIX = "_rewrite-"
 _BATCH_PREFIX = "_batch-"
 _RECEIPTS = "_receipts"
+_EMPTIED = "emptied"
 
 Arrange = Callable[[DataFrame], DataFrame]
 
@@ -261,14 +262,19 @@ class DailyTable(DailySource):
 
         The rows are first staged beside the table, where `check` may reject them by raising. A stop
         up to then changes nothing. After a later stop, `read` serves those days from the staged
-        copy until the next write finishes the job. `arrange` distributes the rows over files.
+        copy until the next write finishes the job. `arrange` distributes the rows over files. Rows
+        that stay `as_they_lie` are written only once, as their staged files are moved into place.
         """
         self.recover()
         with self._storage.staging_folder(self.path, _REWRITE_PREFIX) as folder:
-            compressed(self._conform(rows)).parquet(f"{folder}/rows")
+            staged, rows = _Staged(folder, set(days)), self._conform(rows)
+            if arrange is as_they_lie:
+                self._batch(staged).append(rows.where(is_one_of(self.day_column, days)), arrange)
+            else:
+                compressed(rows).parquet(f"{folder}/rows")
             if check:
                 check(self._scan(f"{folder}/rows", None))
-            self._commit(_Staged(folder, set(days)), arrange)
+            self._commit(staged, arrange)
 
     def recover(self) -> None:
         """Finish a write that was stopped after its rows had been staged."""
@@ -293,7 +299,9 @@ class DailyTable(DailySource):
         return None
 
     def _is_batch(self, staged: _Staged) -> bool:
-        return staged.folder.startswith(f"{self.path}/{_BATCH_PREFIX}")
+        """Whether the staged rows add to their days, as a rewrite's do once it has emptied them."""
+        is_append = staged.folder.startswith(f"{self.path}/{_BATCH_PREFIX}")
+        return is_append or self._storage.exists(f"{staged.folder}/{_EMPTIED}")
 
     def _batch(self, staged: _Staged) -> DailyTable:
         return DailyTable(self.spark, f"{staged.folder}/rows", self.schema, self.day_column)
@@ -304,17 +312,35 @@ class DailyTable(DailySource):
 
     def _publish(self, staged: _Staged, arrange: Arrange | None = None) -> None:
         receipt = f"{staged.folder}/receipt"
-        if not self._is_batch(staged):
+        if self._is_batch(staged):
+            self._move_in(staged)
+        elif self._batch(staged).days():
+            self._swap_in(staged)
+        else:
             self._overwrite(self._scan(f"{staged.folder}/rows", None), staged.days, arrange)
-        elif self._storage.exists(receipt):
-            batch = self._batch(staged)
-            for day in staged.days:
-                for path, _ in batch.files(day):
-                    self._storage.rename(path, f"{self.day_path(day)}/{path.rpartition('/')[2]}")
+        if self._storage.exists(receipt):
             name = self._storage.read_text(receipt).partition("\n")[0]
             self._storage.rename(receipt, f"{self.path}/{_RECEIPTS}/{name}")
         self._storage.rename(f"{staged.folder}/days", f"{staged.folder}/days.published")
 
+    def _move_in(self, staged: _Staged) -> None:
+        batch = self._batch(staged)
+        for day in batch.days():
+            for path, _ in batch.files(day):
+                self._storage.rename(path, f"{self.day_path(day)}/{path.rpartition('/')[2]}")
+
+    def _swap_in(self, staged: _Staged) -> None:
+        """Replace days with files that are staged by day: write them as empty, then fill them."""
+        batch = self._batch(staged)
+        self._overwrite(self._read_folders(set()), staged.days, as_they_lie)
+        self._storage.create_text(f"{staged.folder}/{_EMPTIED}")
+        for day in batch.days():
+            # If the file just written stayed empty, compaction would take the day for fragmented.
+            if blank := next(self._storage.data_files(self.day_path(day)), None):
+                first = next(self._storage.data_files(batch.day_path(day)))
+                self._storage.replace_content(blank.path, first.path)
+        self._move_in(staged)
+
     def _read_folders(self, days: set[date]) -> DataFrame:
         if not days:
             return self.spark.createDataFrame([], self.schema).limit(0)
@@ -342,5 +368,9 @@ class DailyTable(DailySource):
         writer.partitionBy(self.day_column).parquet(self.path)
         missing = days - self._days_among(self._storage.names(self.path))
         stale = {day for day, old in old_files.items() if old and self._storage.exists(old.path)}
-        for day in missing | stale:
-            rows.limit(0).drop(self.day_column).write.mode("overwrite").parquet(self.day_path(day))
+        nothing = rows.limit(0).drop(self.day_column)
+
+        def write_empty(day: date) -> None:
+            compressed(nothing).mode("overwrite").parquet(self.day_path(day))
+
+        concurrently(self.spark, write_empty, missing | stale)

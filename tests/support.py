@@ -189,6 +189,15 @@ def final_plan(rows: DataFrame) -> str:
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many bytes the Spark jobs that `job` starts write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
+def written_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the Spark jobs that `job` starts write to files."""
+    return sum(stage.outputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -199,7 +208,7 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for one in jobs for stage in one.stageIds if tracker.getStageInfo(stage)}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def bulky_text(number: int) -> str:

@@ -1,8 +1,26 @@
 """Rows that come back after an erasure are erased without shuffling their days."""
 
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
 from cartlake.datasets import ORDERS
 from cartlake.plans.customers.erasure import erase, erase_redelivered
-from tests.support import BULK, at, bulky_text, land, row, shuffled_bytes, tuples
+from cartlake.sources.compaction import fragmented_days
+from cartlake.sources.daily import as_they_lie
+from cartlake.sources.storage import Storage
+from tests.support import (
+    BULK,
+    at,
+    bulky_text,
+    day,
+    land,
+    row,
+    shuffled_bytes,
+    tuples,
+    written_rows,
+)
 
 
 def test_redelivered_days_are_not_shuffled(spark, lake):
@@ -14,3 +32,55 @@ def test_redelivered_days_are_not_shuffled(spark, lake):
     stored = lake.bronze(ORDERS).read()
     assert stored.count() == 202
     assert tuples(stored.where("city IS NULL"), "order_id") == [("s0",), ("s1",)]
+
+
+def test_redelivered_days_are_written_once_and_get_no_further_file(spark, lake):
+    erase(lake, "c2")
+    others = [row(ORDERS, f"o{n}", at(n % 3), city="Agra") for n in range(30)]
+    back = [row(ORDERS, f"s{n}", at(n), customer_id="c2", city="Pune") for n in range(2)]
+    land(lake, ORDERS, *others, *back)
+    table = lake.bronze(ORDERS)
+    before = table.versions()
+    # Two days of eleven rows, and the one id to erase.
+    assert written_rows(spark, lambda: erase_redelivered(lake)) == 2 * 11 + 1
+    assert tuples(table.read(), "city") == [("Agra",)] * 30 + [(None,)] * 2
+    assert [held for held, now in table.versions().items() if now == before[held]] == [day(2)]
+    assert fragmented_days(table) == {}
+
+
+@pytest.mark.parametrize("moves", range(7))
+def test_moved_files_replace_their_days_whole_wherever_that_stops(spark, lake, monkeypatch, moves):
+    land(lake, ORDERS, *(row(ORDERS, f"a{n}", at(n)) for n in range(4)))
+    land(lake, ORDERS, *(row(ORDERS, f"b{n}", at(n)) for n in range(2)))
+    table, done = lake.bronze(ORDERS), []
+    changed = table.read().withColumn("quantity", F.lit(2))
+    parts = [changed.where(f"order_id IN ('{x}0', '{x}1', '{x}3')") for x in "ab"]
+    rewritten = [("a0", 2), ("a1", 2), ("a3", 1), ("b0", 2), ("b1", 2)]
+    expected = rewritten if moves else tuples(table.read(), "order_id", "quantity")
+
+    def unless_stopped(move):
+        def move_or_stop(*arguments):
+            if len(done) == moves:
+                raise InterruptedError
+            done.append(move(*arguments))
+
+        return move_or_stop
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        for move in (Storage.rename, Storage.replace_content):
+            patch.setattr(Storage, move.__name__, unless_stopped(move))
+        table.rewrite(parts[0].union(parts[1]), [day(0), day(1), day(2)], arrange=as_they_lie)
+    assert tuples(table.read(), "order_id", "quantity") == expected
+    table.recover()
+    assert tuples(spark.read.parquet(table.path), "order_id", "quantity") == expected
+    assert tuples(table.read(), "order_id", "quantity") == expected
+    assert table.days() == [day(n) for n in range(4)]
+
+
+def test_files_are_also_moved_into_a_day_whose_folder_holds_none(lake):
+    land(lake, ORDERS, row(ORDERS, "o1"))
+    table = lake.bronze(ORDERS)
+    Path(table.day_path(day(1))).mkdir()
+    later = table.read().withColumn("partition_date", F.lit(day(1)))
+    table.rewrite(later, [day(0), day(1)], arrange=as_they_lie)
+    assert tuples(table.read(), "order_id", "partition_date") == [("o1", day(1))]
