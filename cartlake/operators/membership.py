propagate_late_batches: reuse a refresh's screening and change counts

Symptom: The first refresh scanned the raw orders 20 times and the raw payments 6 times.
Evidence: Silver, the quarantine and the held orders each screened the same days, doubtful orders were scanned and shuffled twice for Silver, and every set of changes was read back only to be counted.
Fix: Work each of these out once: the layers share one screening whose doubtful rows are stored until they are derived, both branches of the parent lookup share a shuffle, and changes are counted while they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4362 -> 5077 s, shuffle 27.21 -> 23.49 GB, spill 0.00 -> 0.00 GB, read 24.99 -> 17.19 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 523 -> 523 MB; at 6 GB of input CPU 17097 -> 16389 s, shuffle 188.41 -> 160.99 GB, spill 0.03 -> 0.02 GB, read 146.72 -> 101.89 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 873 -> 738 MB; with hot keys, at 1 GB of input CPU 4658 -> 4223 s, shuffle 28.21 -> 24.53 GB, spill 0.00 -> 0.00 GB, read 24.53 -> 17.13 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, union_all
 
 IDS_PER_BLOCK = 16
 
@@ -51,6 +52,13 @@ def sieve_of(hashes: DataFrame) -> DataFrame:
     return words.agg(F.bit_or(_sieve_bits()).alias("_word"))
 
 
+def merge_sieves(sieves: Sequence[DataFrame]) -> DataFrame:
+    """The sieve that catches whatever one of them does."""
+    if len(sieves) == 1:
+        return sieves[0]
+    return union_all(sieves).groupBy("_word_number").agg(F.bit_or("_word").alias("_word"))
+
+
 def repeated_hashes(rows: DataFrame, value: Column) -> DataFrame:
     """Each `hash` that more than one row has as its `value`. Only the hashes are shuffled."""
     return rows.groupBy(value.alias("hash")).count().where("count > 1").drop("count")

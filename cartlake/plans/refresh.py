@@ -24,6 +24,7 @@ from cartlake.plans.silver.jobs import clean_together, stored_parents
 from cartlake.plans.silver.orphans import hold_and_release
 from cartlake.plans.silver.rejects import quarantine_days
 from cartlake.plans.silver.run_log import RunLog
+from cartlake.plans.silver.screenings import Screenings
 from cartlake.plans.sketches.summaries import update_buyer_sketches
 from cartlake.sources.lake import Lake
 from cartlake.sources.progress import catching_up
@@ -43,9 +44,10 @@ def refresh(lake: Lake, days_per_step: int = DAYS_PER_STEP) -> DataFrame:
     """
 
     def clean_layers(lake: Lake) -> DataFrame:
-        changes = refresh_silver(lake, days_per_step)
         jobs = [_refresh_held_orders, *(partial(_refresh_quarantine, dataset=d) for d in DATASETS)]
-        concurrently(lake.spark, lambda job: job(lake), jobs)
+        with Screenings() as screenings:
+            changes = refresh_silver(lake, days_per_step, screenings)
+            concurrently(lake.spark, lambda job: job(lake, screenings), jobs)
         return changes
 
     jobs = [clean_layers, update_buyer_sketches, *(table.update for table in MAINTAINED_TABLES)]
@@ -57,29 +59,32 @@ def refresh(lake: Lake, days_per_step: int = DAYS_PER_STEP) -> DataFrame:
     return changes
 
 
-def refresh_silver(lake: Lake, days_per_step: int = DAYS_PER_STEP) -> DataFrame:
+def refresh_silver(
+    lake: Lake, days_per_step: int = DAYS_PER_STEP, screenings: Screenings | None = None
+) -> DataFrame:
     """Clean the pending days, and compare their rows as stored before and after."""
     nothing = _stored_rows(lake, {ORDERS: ()})
     changes = [_differences(nothing, nothing)]
     for step in planned_steps(lake, days_per_step):
         # What a stopped run left of a day that was never finished isn't Silver yet.
         logged = {d: set(days) & set(RunLog(lake).cleaned_days(d)) for d, days in step.items()}
-        before = materialize(_stored_rows(lake, logged))
-        clean_together(lake, step)
+        before = materialize(_stored_rows(lake, logged)) if any(logged.values()) else nothing
+        clean_together(lake, step, screenings)
         changes.append(materialize(_differences(before, _stored_rows(lake, step))))
     return union_all(changes)
 
 
-def _refresh_quarantine(lake: Lake, dataset: Dataset) -> None:
+def _refresh_quarantine(lake: Lake, screenings: Screenings, dataset: Dataset) -> None:
     with catching_up(lake, f"quarantine/{dataset.name}", lake.silver(dataset)) as days:
         if days:
-            quarantine_days(lake, dataset, days, stored_parents(lake, dataset, through=days[-1]))
+            parents = stored_parents(lake, dataset, through=days[-1])
+            quarantine_days(lake, dataset, days, parents, screenings.of(dataset, days))
 
 
-def _refresh_held_orders(lake: Lake) -> None:
+def _refresh_held_orders(lake: Lake, screenings: Screenings) -> None:
     if lake.silver(ORDERS).days():
         with catching_up(lake, "held_orders", lake.silver(ORDERS)) as days:
-            hold_and_release(lake, stored_parents(lake, ORDERS), days)
+            hold_and_release(lake, stored_parents(lake, ORDERS), days, screenings.of(ORDERS, days))
 
 
 def _stored_rows(lake: Lake, days_by_dataset: Mapping[Dataset, Collection[date]]) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, Dataset
 from cartlake.operators.joins import lookup, union_all
-from cartlake.plans.silver.rules import RULES, Parents, clean_screened
+from cartlake.plans.silver.rules import RULES, Parents, clean_screened, screen
 from cartlake.plans.silver.run_log import CleanedDay, RunLog
+from cartlake.plans.silver.screenings import Screenings
 from cartlake.sources.daily import FlatTable, MissingPartitionError, as_they_lie, days_in
 from cartlake.sources.lake import Lake
 from cartlake.workspace import concurrently
@@ -34,18 +35,26 @@ def stored_parents(lake: Lake, dataset: Dataset, through: date = date.max) -> Pa
 
 
 def clean_days(
-    lake: Lake, dataset: Dataset, days: Collection[date] | None = None
+    lake: Lake,
+    dataset: Dataset,
+    days: Collection[date] | None = None,
+    screenings: Screenings | None = None,
 ) -> list[CleanedDay]:
     """Clean the named raw days, by default the latest, and replace those days of Silver.
 
     Finished order days that this gives or costs a parent become pending for the next backfill.
+    Pass `screenings` if the quarantine or the held orders of the same days are to follow.
     """
     feed, silver = lake.feed(dataset), lake.silver(dataset)
     days = feed.require(days)
     parents = stored_parents(lake, dataset, through=days[-1])
     # Only an export mixes days in its files.
     by_day = not isinstance(feed, FlatTable)
-    kept = clean_screened(feed.read(days), dataset, lake.vocabulary, parents, by_day)
+    raw = feed.read(days)
+    screened = screen(raw, dataset, parents)
+    if screenings:
+        screened = screenings.keep(dataset, days, screened)
+    kept = clean_screened(raw, dataset, lake.vocabulary, parents, by_day, screened)
     if dataset in RULES[ORDERS].parents:
         _reopen_order_days(lake, dataset, days, kept)
     silver.replace(kept, days, as_they_lie if by_day else None)
@@ -78,12 +87,14 @@ def _reopen_order_days(lake: Lake, parent: Dataset, days: list[date], kept: Data
 
 
 def clean_together(
-    lake: Lake, days_by_dataset: Mapping[Dataset, Collection[date] | None]
+    lake: Lake,
+    days_by_dataset: Mapping[Dataset, Collection[date] | None],
+    screenings: Screenings | None = None,
 ) -> list[CleanedDay]:
     """Clean several datasets side by side. Those with parents wait, and don't run if one fails."""
 
     def job(dataset: Dataset) -> list[CleanedDay]:
-        return clean_days(lake, dataset, days_by_dataset[dataset])
+        return clean_days(lake, dataset, days_by_dataset[dataset], screenings)
 
     independent = [dataset for dataset in days_by_dataset if not RULES[dataset].parents]
     dependent = [dataset for dataset in days_by_dataset if RULES[dataset].parents]

@@ -18,6 +18,7 @@ from cartlake.plans.silver.rejects import parents_from_feeds
 from cartlake.plans.silver.rules import (
     RULES,
     Parents,
+    Screened,
     first_of_day,
     has_valid_values,
     known_on,
@@ -49,19 +50,27 @@ def _released_on() -> Column:
     return F.when(customer.isNotNull() & product.isNotNull(), F.greatest(customer, product))
 
 
-def hold_and_release(lake: Lake, parents: Parents, days: Collection[date] | None = None) -> None:
+def hold_and_release(
+    lake: Lake,
+    parents: Parents,
+    days: Collection[date] | None = None,
+    screened: Screened | None = None,
+) -> None:
     """Hold the orphans of those raw days, by default the latest, and release all that can go.
 
     Of other days only the held and released orders are judged again, since their parents may have
     changed. An order is written to its new table before it leaves the old one, and leaves both only
     for Silver or because a rule rejects it. So the job can be stopped and repeated at any point.
+
+    Pass `screened` if Silver has just been written from that screening of those days. A held order
+    that it found sound is then in Silver, and needn't be watched.
     """
     feed, holding, released = lake.feed(ORDERS), holding_table(lake), released_table(lake)
     days = feed.require(days) if days is None or days else []
     earlier = holding.read().unionByName(released.read()).drop(*_KNOWN_DAYS).dropDuplicates(_KEYS)
     earlier = earlier.withColumn("_was_held", F.lit(True))
-    doubtful = screen(feed.read(days), ORDERS, parents, watched=earlier).doubtful
-    valid = first_of_day(doubtful, ORDERS).where(has_valid_values(ORDERS))
+    screened = screened or screen(feed.read(days), ORDERS, parents, watched=earlier)
+    valid = first_of_day(screened.doubtful, ORDERS).where(has_valid_values(ORDERS))
     candidates = (
         standardize(valid, ORDERS, lake.vocabulary)
         .join(earlier.select(*_KEYS, "_was_held"), _KEYS, "left")

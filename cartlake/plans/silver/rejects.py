@@ -20,6 +20,7 @@ from cartlake.plans.silver.rules import (
     REJECT_REASONS,
     RULES,
     Parents,
+    Screened,
     content_reason,
     first_of_day,
     has_valid_values,
@@ -87,15 +88,17 @@ def quarantine_days(
     dataset: Dataset,
     days: Collection[date] | None = None,
     parents: Parents = NO_PARENTS,
+    screened: Screened | None = None,
 ) -> None:
     """Store the rejected rows of those days, by default the latest, in place of earlier ones.
 
     Pass Silver's `parents` if they are up to date. Otherwise all raw ones are judged anew.
+    Pass `screened` if those days have already been screened against these parents.
     """
     feed = lake.feed(dataset)
     days = feed.require(days)
     parents = parents or parents_from_feeds(lake, dataset)
-    doubtful, _, sieve = screen(feed.read(days), dataset, parents)
+    doubtful, _, sieve = screened or screen(feed.read(days), dataset, parents)
     tagged = tag_rejects(doubtful, dataset, parents, sieve)
     quarantine_table(lake, dataset).replace(tagged.dropna(subset="reject_reason"), days)
 

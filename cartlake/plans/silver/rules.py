@@ -215,13 +215,23 @@ def _used_before_known(rows: DataFrame, parent: DataFrame, key: str) -> DataFram
 
 
 def clean_screened(
-    raw: DataFrame, dataset: Dataset, vocabulary: Vocabulary, parents: Parents, by_day: bool = False
+    raw: DataFrame,
+    dataset: Dataset,
+    vocabulary: Vocabulary,
+    parents: Parents,
+    by_day: bool = False,
+    screened: Screened | None = None,
 ) -> DataFrame:
     """The rows of `clean`, for which only the doubtful ones are shuffled. `raw` is read repeatedly.
 
     With `by_day` those end up grouped by day. The others stay in the splits that they were read in.
+    Pass `screened` if `raw` has already been through `screen`.
     """
-    doubtful, sound, sieve = screen(raw, dataset, parents)
+    doubtful, sound, sieve = screened or screen(raw, dataset, parents)
+    if RULES[dataset].parents:
+        # No parent is in time for a row without a day. Spark would push that test down for the
+        # cleared rows alone, and so scan and shuffle once for them and again for the suspect ones.
+        doubtful = doubtful.where(F.col("partition_date").isNotNull())
     valid = first_of_day(doubtful, dataset).where(has_valid_values(dataset))
     judged = with_known_days(valid, dataset, parents, sieve=sieve)
     kept = judged.where(orphan_reason(dataset).isNull()).select(*raw.columns)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import is_one_of
@@ -25,6 +25,10 @@ class ChangeCounts(NamedTuple):
     deleted: int = 0
 
 
+def _as_dates(unix_days: Collection[int]) -> list[date]:
+    return [date(1970, 1, 1) + timedelta(days) for days in sorted(unix_days)]
+
+
 class Changes:
     """The rows that differ between a table and what it should become.
 
@@ -37,18 +41,23 @@ class Changes:
         self._table = table
         self._keys = list(keys)
         old, new = F.col("old"), F.col("new")
-        pairs = materialize(pairs.where(~old.eqNullSafe(new)).select("old", "new"))
+        differing, summary = pairs.where(~old.eqNullSafe(new)).select("old", "new"), Observation()
+        # Days are observed as numbers, since observed dates pass through Java's Julian calendar.
+        observed = differing.observe(
+            summary,
+            F.count_if(old.isNull()).alias("inserted"),
+            F.count_if(old.isNotNull() & new.isNotNull()).alias("updated"),
+            F.count_if(new.isNull()).alias("deleted"),
+            F.collect_set(F.unix_date(old[table.day_column])).alias("old_days"),
+            F.collect_set(F.unix_date(new[table.day_column])).alias("new_days"),
+        )
+        pairs = materialize(observed)
         self.old = pairs.where(old.isNotNull()).select("old.*")
         self.new = pairs.where(new.isNotNull()).select("new.*")
-        *counts, self._old_days, new_days = pairs.agg(
-            F.count_if(old.isNull()),
-            F.count_if(old.isNotNull() & new.isNotNull()),
-            F.count_if(new.isNull()),
-            F.collect_set(old[table.day_column]),
-            F.collect_set(new[table.day_column]),
-        ).first()
+        *counts, old_days, new_days = summary.get.values()
         self.counts = ChangeCounts(*counts)
-        self.days = sorted({*self._old_days, *new_days})
+        self._old_days = _as_dates(old_days)
+        self.days = _as_dates({*old_days, *new_days})
 
     def __bool__(self) -> bool:
         return any(self.counts)

@@ -192,6 +192,11 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
 
 
+def read_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the Spark jobs that `job` starts read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
 def written_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many rows the Spark jobs that `job` starts write to files."""
     return sum(stage.outputRecords() for stage in _stages_of(spark, job))
