@@ -68,6 +68,14 @@ FACTS = {
 _RECORD = "record_id"
 
 
+class _FactLoad(NamedTuple):
+    """The `stored` facts that a load restates, and the `facts`, still without keys, they become."""
+
+    sightings: Changes
+    stored: DataFrame
+    facts: DataFrame
+
+
 def dimension_table(lake: Lake, dataset: Dataset) -> KeyedTable:
     schema = schema_of(**{_key_of(dataset): LONG}, **types_of(dataset.clean_schema), week=DATE)
     keys = [dataset.key, "created_at"]
@@ -95,7 +103,12 @@ def load_star(lake: Lake, days: Collection[date] | None = None) -> dict[Dataset,
             return dict(zip(datasets, concurrently(lake.spark, job, datasets)))
 
         versions = each(lambda dataset: _plan_versions(lake, dataset, due[dataset]), DIMENSIONS)
-        facts = each(lambda dataset: _load_facts(lake, dataset, due[dataset], versions), FACTS)
+        has_facts = any(fact_table(lake, dataset).days() for dataset in FACTS)
+        changed = [parent for parent in DIMENSIONS if has_facts and versions[parent]]
+        reaches = each(lambda parent: _reach(parent, versions[parent]), changed)
+        loads = each(lambda dataset: _plan_facts(lake, dataset, due[dataset], reaches), FACTS)
+        timelines = each(lambda parent: _timelines(parent, versions[parent], loads), DIMENSIONS)
+        facts = each(lambda dataset: _load_facts(lake, dataset, loads[dataset], timelines), FACTS)
         return each(lambda dataset: versions[dataset].apply(), DIMENSIONS) | facts
 
 
@@ -172,51 +185,80 @@ def _plan_sightings(lake: Lake, dataset: Dataset, days: Collection[date]) -> Cha
     return plan_restatement(table, keys, _loaded_from(table, days), rows)
 
 
-def _load_facts(
-    lake: Lake, dataset: Dataset, days: Collection[date], versions: Mapping[Dataset, Changes]
-) -> ChangeCounts:
-    table, sightings = fact_table(lake, dataset), _plan_sightings(lake, dataset, days)
-    changed = sightings.old.unionByName(sightings.new)
-    rows = sightings.new.unionByName(sightings.kept_with(_RECORD, changed))
-    records = latest(rows, [_RECORD], first_seen=F.min("created_at"))
-    repointed = [_facts_to_repoint(table, one, versions[one]) for one in _referenced(dataset)]
-    stored = materialize(union_all([table.rows_with(_RECORD, changed), *repointed]).distinct())
-
-    columns = [*_record_types(dataset), "first_seen"]
-    unchanged = stored.join(changed, _RECORD, "left_anti")
-    facts = records.select(*columns).union(unchanged.select(*columns))
-    # A first load has no stored versions to search for, and so reads its facts only once.
-    restated = facts = materialize(facts) if table.days() else facts
-    for parent in _referenced(dataset):
-        known = versions[parent].new.unionByName(versions[parent].kept_with(parent.key, facts))
-        restated = _point_at(restated, parent, known)
-    restated = restated.withColumn("week", week_start("first_seen"))
-    counts = plan_restatement(table, table.keys, stored, restated).apply()
-    sightings.apply()
-    return counts
+def _touched(changes: Changes) -> DataFrame:
+    """The rows that the changes take out or put in."""
+    if changes.counts.updated or changes.counts.deleted:
+        return changes.old.unionByName(changes.new)
+    return changes.new
 
 
-def _facts_to_repoint(facts: KeyedTable, parent: Dataset, versions: Changes) -> DataFrame:
-    """The facts from a changed version on, or all of its id's if no older version stays."""
-    if not versions or not facts.days():
-        return facts.read([])
-    key, changed = parent.key, versions.old.unionByName(versions.new)
+def _reach(parent: Dataset, versions: Changes) -> DataFrame:
+    """Each changed id, and `since` when its facts are affected; null if no older version stays."""
+    key, changed = parent.key, _touched(versions)
     oldest = versions.rows_with(key, changed).groupBy(key).agg(F.min("created_at").alias("oldest"))
     starts = changed.groupBy(key).agg(F.min("created_at").alias("start")).join(oldest, key, "left")
     since = F.when(F.col("oldest") < F.col("start"), F.col("start")).alias("since")
-    reach = materialize(starts.select(key, since))
-    weeks = facts.days_holding(reach.withColumn("since", week_start("since")))
-    likely, _ = sift(facts.read(weeks), sieve_of(reach.select(F.xxhash64(key))), F.xxhash64(key))
+    return materialize(starts.select(key, since))
+
+
+def _plan_facts(
+    lake: Lake, dataset: Dataset, days: Collection[date], reaches: Mapping[Dataset, DataFrame]
+) -> _FactLoad:
+    table, sightings = fact_table(lake, dataset), _plan_sightings(lake, dataset, days)
+    changed, columns = _touched(sightings), [*_record_types(dataset), "first_seen"]
+    rows = sightings.new.unionByName(sightings.kept_with(_RECORD, changed))
+    records = latest(rows, [_RECORD], first_seen=F.min("created_at")).select(*columns)
+    if not table.days():
+        # A first load has no stored versions to search for, and so reads its facts only once.
+        return _FactLoad(sightings, table.read([]), records)
+    relevant = [reaches[parent] for parent in _referenced(dataset) if parent in reaches]
+    stored = materialize(_affected_facts(table, changed, relevant))
+    unchanged = stored.join(changed, _RECORD, "left_anti").select(*columns)
+    return _FactLoad(sightings, stored, materialize(records.union(unchanged)))
+
+
+def _affected_facts(table: KeyedTable, changed: DataFrame, reaches: list[DataFrame]) -> DataFrame:
+    """The stored facts of the changed records, and those within the reach of changed versions."""
+    by_week = (reach.withColumn("since", week_start("since")) for reach in reaches)
+    record_weeks, *reached_weeks = table.days_holding_each([changed.select(_RECORD), *by_week])
+    repointed = map(_facts_to_repoint, map(table.read, reached_weeks), reaches)
+    return union_all([table.rows_with(_RECORD, changed, record_weeks), *repointed]).distinct()
+
+
+def _facts_to_repoint(facts: DataFrame, reach: DataFrame) -> DataFrame:
+    """The facts from a changed version on, or all of its id's if no older version stays."""
+    key = reach.columns[0]
+    likely, _ = sift(facts, sieve_of(reach.select(F.xxhash64(key))), F.xxhash64(key))
     candidates = lookup(likely, reach, key)
     return candidates.where("since IS NULL OR first_seen >= since").drop("since")
 
 
-def _point_at(facts: DataFrame, parent: Dataset, versions: DataFrame) -> DataFrame:
-    """Add the key of the last version up to `first_seen`, or else of the first."""
+def _timelines(parent: Dataset, versions: Changes, loads: Mapping[Dataset, _FactLoad]) -> DataFrame:
+    """The `timeline` of versions of each id that the facts of any of the loads refer to."""
+    referring = (load.facts for dataset, load in loads.items() if parent in _referenced(dataset))
+    wanted = union_all(facts.select(parent.key) for facts in referring)
+    known = versions.new.unionByName(versions.kept_with(parent.key, wanted))
     # Silver has one row per id and day, which bounds the list however many facts the id has.
+    timeline = F.sort_array(F.collect_list(F.struct("created_at", _key_of(parent))))
+    return materialize(known.groupBy(parent.key).agg(timeline.alias("timeline")))
+
+
+def _load_facts(
+    lake: Lake, dataset: Dataset, load: _FactLoad, timelines: Mapping[Dataset, DataFrame]
+) -> ChangeCounts:
+    table, restated = fact_table(lake, dataset), load.facts
+    for parent in _referenced(dataset):
+        restated = _point_at(restated, parent, timelines[parent])
+    restated = restated.withColumn("week", week_start("first_seen"))
+    counts = plan_restatement(table, table.keys, load.stored, restated).apply()
+    load.sightings.apply()
+    return counts
+
+
+def _point_at(facts: DataFrame, parent: Dataset, timelines: DataFrame) -> DataFrame:
+    """Add the key of the last version up to `first_seen`, or else of the first."""
     key = _key_of(parent)
-    timeline = F.sort_array(F.collect_list(F.struct("created_at", key))).alias("timeline")
-    joined = lookup(facts, versions.groupBy(parent.key).agg(timeline), parent.key, "left")
+    joined = lookup(facts, timelines, parent.key, "left")
     in_force = F.filter("timeline", lambda version: version["created_at"] <= F.col("first_seen"))
     version = F.coalesce(F.try_element_at(in_force, F.lit(-1)), F.get("timeline", 0))
     return joined.withColumn(key, version[key]).drop("timeline")

@@ -59,7 +59,7 @@ def clean_days(
         _reopen_order_days(lake, dataset, days, kept)
     silver.replace(kept, days, as_they_lie if by_day else None)
 
-    before, after = (dict(table.row_counts(days).collect()) for table in (feed, silver))
+    before, after = feed.counts(days), silver.counts(days)
     cleaned = [CleanedDay(dataset.name, day, before.get(day, 0), after.get(day, 0)) for day in days]
     for counts in cleaned:
         log.info("%s %s: %d rows before cleaning, %d after", *counts)

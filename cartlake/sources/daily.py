@@ -97,6 +97,10 @@ class DailySource(ABC):
         """The `row_count` of each of those days that has rows."""
         return self.read(days).groupBy(self.day_column).agg(F.count("*").alias("row_count"))
 
+    def counts(self, days: Collection[date]) -> dict[date, int]:
+        """The `row_counts` of those days, by day."""
+        return dict(self.row_counts(days).collect())
+
     def _scan(self, path: str, days: Collection[date] | None) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
         return rows if days is None else rows.where(is_one_of(self.day_column, days))
@@ -112,6 +116,9 @@ class FlatTable(DailySource):
     def days(self) -> list[date]:
         return sorted(self._counts)
 
+    def counts(self, days: Collection[date]) -> dict[date, int]:
+        return {day: self._counts[day] for day in days if day in self._counts}
+
     def versions(self) -> dict[date, str]:
         return {day: str(count) for day, count in self._counts.items()}
 

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from cartlake.datasets import BOOLEAN, DATE, LONG, schema_of, types_of
 from cartlake.functions import ColumnOrName, as_column
-from cartlake.operators.joins import null_safe_join
+from cartlake.functions.dates import day_literal
+from cartlake.operators.joins import null_safe_join, union_all
 from cartlake.operators.membership import sieve_of, sift
 from cartlake.sources.compaction import compact, fragmented_days
 from cartlake.sources.daily import DailySource, DailyTable, as_they_lie, days_in
@@ -71,19 +72,20 @@ class KeyedTable(DailySource):
 
         A second column gives for each value the earliest day of interest.
         """
-        if not self.days():
-            return []
-        if not self._index.days():
-            # The table was written whole, as a plain daily table.
-            self._index.append(self._entries(self.read()).distinct())
-        value, *bound = wanted.columns
-        since = F.min(bound[0] if bound else F.lit(None).cast("date")).alias("since")
-        hashes = wanted.groupBy(F.xxhash64(value).alias("value_hash")).agg(since)
-        found = self._index.read().join(hashes, "value_hash")
-        return days_in(found.where("since IS NULL OR day >= since"), "day")
-
-    def rows_with(self, column: str, wanted: DataFrame) -> DataFrame:
-        """The rows that have one of the values of `wanted` in an indexed column."""
+        return days_in(self._search_index([wanted]), "search_0") if self.days() else []
+
+    def days_holding_each(self, searches: Sequence[DataFrame]) -> list[list[date]]:
+        """The `days_holding` of each of several searches, from one pass over the index."""
+        found = self._search_index(searches).distinct().collect() if self.days() else []
+        return [sorted({days[n] for days in found} - {None}) for n in range(len(searches))]
+
+    def rows_with(
+        self, column: str, wanted: DataFrame, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """The rows that have one of the values of `wanted` in an indexed column.
+
+        Pass the `days_holding` those values if they are already known.
+        """
         values, value_hash = wanted.select(column), F.xxhash64(column)
 
         def found_in(days: set[date]) -> DataFrame:
@@ -92,7 +94,7 @@ class KeyedTable(DailySource):
             likely, _ = sift(self.log.read(days), sieve_of(values.select(value_hash)), value_hash)
             return null_safe_join(likely, values.distinct(), [column], "semi")
 
-        days = set(self.days_holding(values))
+        days = set(self.days_holding(values) if days is None else days)
         changed = self._days_with_retractions() & days
         live = found_in(days - changed)
         if changed:
@@ -129,6 +131,24 @@ class KeyedTable(DailySource):
     def _place(self) -> list[str]:
         return list(dict.fromkeys([*self.keys, self.day_column]))
 
+    def _search_index(self, searches: Sequence[DataFrame]) -> DataFrame:
+        """The wanted entries, with their day in column `search_<n>` if that search finds them."""
+        if not self._index.days():
+            # The table was written whole, as a plain daily table.
+            self._index.append(self._entries(self.read()).distinct())
+
+        def hashed(wanted: DataFrame, name: str) -> DataFrame:
+            value, *bound = wanted.columns
+            since = F.coalesce(*bound[:1], first_day)
+            return wanted.select(F.xxhash64(value).alias("value_hash"), since.alias(name))
+
+        first_day, day = day_literal(self.days()[0]), F.col("day")
+        names = [f"search_{number}" for number in range(len(searches))]
+        asked = union_all(map(hashed, searches, names))
+        bounds = asked.groupBy("value_hash").agg(*(F.min(name).alias(name) for name in names))
+        found = self._index.read().join(bounds, "value_hash")
+        return found.select(*(F.when(day >= F.col(name), day).alias(name) for name in names))
+
     def _entries(self, rows: DataFrame) -> DataFrame:
         values = rows.select(as_column(self._indexed), self.day_column).toDF("value", "day")
         entries = values.select(F.xxhash64("value"), "day", F.trunc("day", "year"))
