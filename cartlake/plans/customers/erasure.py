erase_customer: derive Silver and the quarantine from one screening

Symptom: The stored raw orders were scanned 16 times, 13 of them before anything was erased.
Evidence: The quarantine repeated Silver's screening (2.8 million rows read, 48 MB shuffled), then searched all raw orders for the doubtful ones three more times.
Fix: The quarantine takes the screening that Silver was written from, and its stored doubtful rows are discarded before the erasure so that no work file keeps personal data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1876 -> 1702 s, shuffle 6.82 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 6.07 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 525 -> 436 MB; at 6 GB of input CPU 4851 -> 5238 s, shuffle 46.46 -> 40.63 GB, spill 0.00 -> 0.00 GB, read 50.52 -> 34.30 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1743 -> 1775 s, shuffle 8.16 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 6.41 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 524 -> 470 MB.

@@ -27,6 +27,7 @@ from cartlake.plans.incremental.orders import current_table
 from cartlake.plans.silver.jobs import clean_history, stored_parents
 from cartlake.plans.silver.orphans import holding_table, released_table
 from cartlake.plans.silver.rejects import quarantine_days, quarantine_table
+from cartlake.plans.silver.screenings import Screenings
 from cartlake.sources.daily import DailyTable, as_they_lie, days_in
 from cartlake.sources.dated_files import DatedFiles
 from cartlake.sources.lake import Lake
@@ -100,13 +101,15 @@ def erase_customer(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.bronze(dataset).append(source.feed(dataset).read())
 
     def quarantine(dataset: Dataset) -> None:
-        quarantine_days(lake, dataset, lake.feed(dataset).days(), stored_parents(lake, dataset))
+        days, parents = lake.feed(dataset).days(), stored_parents(lake, dataset)
+        quarantine_days(lake, dataset, days, parents, screenings.of(dataset, days))
 
     # Rows are grouped by day once, for the raw layer, and the other two are derived from that.
     concurrently(spark, store, (CUSTOMERS, ORDERS))
     clean_history(source, PRODUCTS)
-    clean_history(lake, CUSTOMERS, ORDERS)
-    concurrently(spark, quarantine, (CUSTOMERS, ORDERS))
+    with Screenings() as screenings:
+        clean_history(lake, CUSTOMERS, ORDERS, screenings=screenings)
+        concurrently(spark, quarantine, (CUSTOMERS, ORDERS))
     subjects = busiest_buyers(source.feed(ORDERS).read(), 2)[1:]
     rewritten = erase(lake, *subjects) if subjects else {}
 

@@ -107,9 +107,12 @@ def clean_latest(lake: Lake) -> list[CleanedDay]:
     return clean_together(lake, dict.fromkeys(DATASETS))
 
 
-def clean_history(lake: Lake, *datasets: Dataset) -> list[CleanedDay]:
+def clean_history(
+    lake: Lake, *datasets: Dataset, screenings: Screenings | None = None
+) -> list[CleanedDay]:
     """Clean every raw day of the datasets, whether or not it was cleaned before."""
-    return clean_together(lake, {dataset: lake.feed(dataset).days() for dataset in datasets})
+    history = {dataset: lake.feed(dataset).days() for dataset in datasets}
+    return clean_together(lake, history, screenings)
 
 
 def _silver_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
